@@ -33,6 +33,11 @@ def adjusted_skewness(value: Column | str) -> Column:
     return F.when(n > 2, F.skewness(value) * F.try_divide(F.sqrt(n * (n - 1)), n - 2))
 
 
+def in_order_of(key: str, value: str) -> Column:
+    """A group's values as an array, sorted by a key that is unique within the group."""
+    return F.sort_array(F.collect_list(F.struct(key, value)))[value]
+
+
 def whole_partition(window: WindowSpec) -> WindowSpec:
     """The frame of all rows. It keeps the window's order, so it shares that window's sort."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,11 +1,16 @@
 """Conversions between Arrow columns and NumPy arrays. A null becomes NaN, and NaN a null."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 
+def stack_columns(columns: Iterable[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
+
+
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Lists of ``width`` doubles each as the rows of a matrix."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
@@ -16,10 +21,17 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_vectors(lists: pa.Array) -> list[np.ndarray]:
+    """Lists of doubles of any length. A null list is empty."""
+    values = lists.values.to_numpy(zero_copy_only=False)
+    return [values[start:end] for start, end in pairwise(lists.offsets.to_numpy())]
+
+
+def from_vectors(vectors: Sequence[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, vectors)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([[], *vectors]), from_pandas=True))
+
+
 def map_lists(function: Callable[[np.ndarray], np.ndarray], lists: pa.Array) -> pa.Array:
     """Apply ``function`` to each list of doubles."""
-    values = lists.values.to_numpy(zero_copy_only=False)
-    bounds = lists.offsets.to_numpy()
-    results = [function(values[start:end]) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
-    offsets = np.cumsum([0, *map(len, results)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([[], *results]), from_pandas=True))
+    return from_vectors([function(vector) for vector in to_vectors(lists)])

@@ -2,10 +2,9 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES
-from shelfcast.operators.ordering import exact_quantiles
+from shelfcast.operators.ordering import column_medians
 
 
 class ModelError(ValueError):
@@ -28,6 +27,4 @@ def feature_vector() -> VectorAssembler:
 
 def feature_medians(inputs: DataFrame) -> dict[str, float]:
     """The exact median of each feature's non-null values, or 0 if it has none."""
-    values = inputs.select(*[F.col(name).cast("double") for name in FEATURES]).unpivot([], None, "feature", "value")
-    medians = exact_quantiles(values, ["feature"], "value", {"median": 0.5}).select("feature", "median")
-    return dict.fromkeys(FEATURES, 0.0) | dict(medians.collect())
+    return dict.fromkeys(FEATURES, 0.0) | column_medians(inputs, FEATURES)

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import FEATURES, LABEL
+from shelfcast.defaults import FEATURES
 from shelfcast.kernels.predictors import LinearPredictor
-from shelfcast.models.common import ModelError, feature_medians, feature_vector, require_rows
+from shelfcast.models.common import ModelError, feature_medians, require_rows
+from shelfcast.models.least_squares import pool, product_sums, solve
 from shelfcast.sources.readers import local_rows
 from shelfcast.sources.tables import WEIGHTS
 
@@ -63,7 +63,6 @@ def fit_linear(train_inputs: DataFrame) -> LinearModel:
     """
     require_rows(train_inputs)
     medians = feature_medians(train_inputs)
-    rows = feature_vector().transform(train_inputs.withColumns(_filled_features(medians)))
-    # The iteration settings only matter for collinear features, where MLlib solves the small system iteratively.
-    fitted = LinearRegression(labelCol=LABEL, solver="normal", regParam=0.0, maxIter=2_000, tol=1e-14).fit(rows)
-    return LinearModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)), medians)
+    filled = train_inputs.withColumns({**_filled_features(medians), "all": F.lit(0)})
+    intercept, *weights = solve(pool(product_sums(filled, "all"), []), []).first()["weights"]
+    return LinearModel(intercept, dict(zip(FEATURES, weights, strict=True)), medians)

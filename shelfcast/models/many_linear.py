@@ -1,59 +1,20 @@
-"""Many least-squares models from one pass over the data.
-
-A linear fit needs only the sums of all pairwise products of its columns, and those sums add up across
-groups. One aggregation therefore serves any number of models, pooled and cumulative ones included,
-and a group with a third of the rows shuffles no more than any other.
-"""
+"""Families of linear models: one per category, and one per test month."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES, LABEL
 from shelfcast.functions.dates import year_month
 from shelfcast.functions.errors import non_negative, wape
-from shelfcast.kernels.arrays import map_lists
-from shelfcast.kernels.least_squares import solve_normal_equations
+from shelfcast.models.least_squares import pool, prediction, product_sums, solve
 from shelfcast.models.linear import INTERCEPT
 from shelfcast.operators.joins import lookup_join
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import TRAIN
 
 
-def product_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and ``cell``, the ``product_sum`` of one pair among 1, the features and the label."""
-    pairs = combinations_with_replacement(["1", *FEATURES, LABEL], 2)
-    sums = F.expr("array(" + ", ".join(f"sum(double({a}) * {b})" for a, b in pairs) + ")")
-    return rows.groupBy(*keys).agg(sums.alias("sums")).select(*keys, F.posexplode("sums").alias("cell", "product_sum"))
-
-
-def solve(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``fit_rows`` and its ``weights``, intercept first. Sums of finer groups are pooled."""
-
-    @F.arrow_udf("array<double>")
-    def least_squares(cells: pa.Array) -> pa.Array:
-        return map_lists(solve_normal_equations, cells)
-
-    return (
-        sums.where(F.isnotnull("product_sum"))
-        .groupBy(*keys, "cell")
-        .agg(F.sum("product_sum").alias("product_sum"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "product_sum")))["product_sum"].alias("cells"))
-        .where(F.size("cells") > 0)
-        .select(*keys, F.get("cells", 0).cast("long").alias("fit_rows"), least_squares("cells").alias("weights"))
-    )
-
-
-def prediction(weights: str) -> Column:
-    """The unclipped value of the model whose weights are in the array column ``weights``."""
-    terms = (F.get(weights, position) * F.col(name) for position, name in enumerate(FEATURES, start=1))
-    return sum(terms, F.get(weights, 0))
-
-
 def weights_by_term(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     named = F.map_from_arrays(F.lit([INTERCEPT, *FEATURES]), "weights")
     return models.select(*keys, F.explode(named).alias("term", "weight"))
@@ -65,8 +26,9 @@ def _is_train() -> Column:
 
 def fit_category_models(rows: DataFrame) -> DataFrame:
     """Per category with train rows: its own ``weights``, and the ``global_weights`` of all train rows."""
-    sums = materialize(product_sums(rows.where(_is_train()), ["category"]))
-    return solve(sums, ["category"]).withColumn("global_weights", solve(sums, []).select("weights").scalar())
+    sums = materialize(pool(product_sums(rows.where(_is_train()), "category"), ["category"]))
+    global_weights = solve(pool(sums, []), []).select("weights").scalar()
+    return solve(sums, ["category"]).withColumn("global_weights", global_weights)
 
 
 def compare_category_models(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -98,7 +60,8 @@ def rolling_origin_backtest(rows: DataFrame) -> DataFrame:
     # Train rows have no test month, and null sorts first.
     dated = rows.withColumn("month", F.when(~_is_train(), F.trunc("sale_date", "month")))
     earlier = Window.partitionBy("cell").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    sums_before = product_sums(dated, ["month"]).withColumn("product_sum", F.sum("product_sum").over(earlier))
+    sums = pool(product_sums(dated, "month"), ["month"])
+    sums_before = sums.withColumn("product_sum", F.sum("product_sum").over(earlier))
     return (
         lookup_join(dated.where(~_is_train()), materialize(solve(sums_before, ["month"])), ["month"])
         .withColumn("abs_error", F.abs(non_negative(prediction("weights")) - F.col(LABEL)))

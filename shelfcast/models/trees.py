@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES
+from shelfcast.kernels.arrays import stack_columns
 from shelfcast.kernels.predictors import TreePredictor
 from shelfcast.models.common import ModelError
 
@@ -45,8 +46,7 @@ class TreeModel:
 
         @F.arrow_udf("double")
         def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            features = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-            return pa.array(predictor.predict(features))
+            return pa.array(predictor.predict(stack_columns(columns)))
 
         return sum_of_leaves(*FEATURES)
 

@@ -2,14 +2,14 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import BASE_FEATURES, LABEL, TOLERANCE, WARM_UP_DAYS
+from shelfcast.defaults import BASE_FEATURES, LABEL, TOLERANCE
 from shelfcast.operators.calendars import Calendar
-from shelfcast.operators.features import feature_days, panel_features
-from shelfcast.operators.joins import shuffle_join
-from shelfcast.operators.panel import daily_sku_sales, densify, keyed_sales
+from shelfcast.operators.features import Splits, panel_for, with_base_features
+from shelfcast.operators.joins import lookup_join, shuffle_join
+from shelfcast.operators.panel import keyed_sales
 from shelfcast.operators.spans import Span, date_literal
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import TRAIN
@@ -28,17 +28,15 @@ def feature_changes(
     stored rows reflect these calendars and all sales received before then. Each SKU is then only
     recomputed from the first day that a newer sale can reach; without it, everything is.
     """
-    days = feature_days(sales, calendar)
-    scope = materialize(_first_days_to_refresh(sales, Span.of(stored), days, received_since))
-    in_scope = F.col("sale_date") >= F.col("refresh_from")
-
-    first = F.date_sub(F.greatest("refresh_from", date_literal(days.first)), WARM_UP_DAYS)
-    last = F.date_add(date_literal(days.last), 1)
-    panel = densify(shuffle_join(daily_sku_sales(sales), scope, ["sku_id"]), first, last, "refresh_from")
-    new = panel_features(panel, calendar, split_date, days).where(in_scope)
+    splits = Splits.of_sales(sales, calendar, split_date)
+    scope = materialize(_first_days_to_refresh(sales, Span.of(stored), splits.days, received_since))
+
+    panel = panel_for(sales, splits)
+    days = panel.unfold(shuffle_join(panel.skus(), scope, ["sku_id"]), splits.days, since=F.col("refresh_from"))
     # A stored SKU that has vanished from the sales has no scope, and all its rows are deleted.
-    old = shuffle_join(stored, scope, ["sku_id"], "left").where(F.isnull("refresh_from") | in_scope)
-    return _differences(old, new)
+    is_in_scope = F.isnull("refresh_from") | (F.col("sale_date") >= F.col("refresh_from"))
+    old = lookup_join(stored, scope, ["sku_id"], "left").where(is_in_scope)
+    return _differences(old, with_base_features(days, calendar, splits))
 
 
 def _first_days_to_refresh(
@@ -76,12 +74,7 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows with the changes applied. Applying the same changes again alters nothing."""
-    stored_then_change = Window.partitionBy("sku_id").orderBy("sale_date", F.asc_nulls_first("change_type"))
-    is_overridden = F.lead("sale_date").over(stored_then_change).eqNullSafe(F.col("sale_date"))
-    return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .withColumn("is_overridden", is_overridden)
-        .where(~F.col("is_overridden") & ~F.col("change_type").eqNullSafe(DELETE))
-        .select(*stored.columns)
-    )
+    """The stored rows with the changes applied."""
+    outdated = changes.where(F.col("change_type") != INSERT).select(*_KEY)
+    incoming = changes.where(F.col("change_type") != DELETE).select(*stored.columns)
+    return lookup_join(stored, outdated, _KEY, "left_anti").unionByName(incoming)

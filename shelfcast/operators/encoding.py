@@ -1,106 +1,139 @@
-"""The three features that are added after the split: 28-day SKU statistics and the category encoding."""
+"""Model inputs: the feature rows with 28-day SKU statistics and the category encoding added."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES, LABEL, STATS_DAYS
-from shelfcast.functions.stats import preceding
-from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.ordering import BLOCK, text_block, with_earlier_totals
+from shelfcast.functions.history import next_day_target, sku_rolling_stats
+from shelfcast.functions.stats import in_order_of, whole_partition
+from shelfcast.kernels.encoding import running_means
+from shelfcast.operators.calendars import Calendar
+from shelfcast.operators.features import Splits, panel_for, panel_of_table, with_base_features
+from shelfcast.operators.joins import lookup_join, shuffle_join
+from shelfcast.operators.ordering import BLOCK
+from shelfcast.operators.panel import Panel
+from shelfcast.operators.spans import date_literal, spread_by
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import TRAIN
-
-_ROW_COLUMNS = ("sku_id", "sale_date", "split_name", "category")
+from shelfcast.sources.tables import TEST, TRAIN
 
 
-def sku_rolling_stats(rows: DataFrame, within: Sequence[str] = (), n_days: int = STATS_DAYS) -> DataFrame:
-    """Add the mean and sample deviation of the SKU's ``n_days`` previous quantities, null if it has fewer.
+def model_inputs(sales: DataFrame, calendar: Calendar, splits: Splits | None = None) -> DataFrame:
+    """The fifteen features and the label, with each split worked out on its own.
 
-    The history starts anew for each value of the ``within`` columns.
+    A SKU's first 28 rows of each split have no statistics, and ``is_complete`` is false. ``category_te``
+    is the mean label of the category's earlier rows in the split, ordered by date and then SKU. A
+    category's first row takes the mean label of the whole split.
     """
-    history = Window.partitionBy("sku_id", *within).orderBy("sale_date")
-    return rows.withColumns(
-        {
-            f"sku_avg_{n_days}d": preceding(F.avg, "daily_qty", history, n_days),
-            f"sku_std_{n_days}d": preceding(F.stddev_samp, "daily_qty", history, n_days),
-        }
-    )
+    splits = splits or Splits.of_sales(sales, calendar)
+    panel = panel_for(sales, splits)
+    blocks = panel.skus_in_blocks()
+    days = panel.unfold(category_target_encoding(panel, blocks, splits), splits.days)
+    return _within_splits(with_base_features(days, calendar, splits), splits, _mean_labels(panel, blocks, splits))
 
 
-def running_category_mean(rows: DataFrame) -> DataFrame:
-    """Add ``category_te``: the mean label of the earlier rows of the same category and split, if any.
+def model_inputs_of_table(rows: DataFrame) -> DataFrame:
+    """:func:`model_inputs` for stored train or test rows, or both."""
+    splits = Splits.of_table(rows)
+    panel = panel_of_table(rows, splits)
+    blocks = panel.skus_in_blocks()
+    encoded = category_target_encoding(panel, blocks, splits).drop("category")
+    days = shuffle_join(rows, encoded, ["sku_id"]).withColumn("day_no", panel.day_no("sale_date"))
+    return _within_splits(days, splits, _mean_labels(panel, blocks, splits))
 
-    Rows are ordered by date and then SKU.
 
-    One category may hold a third of the data, so it is never sorted in one place. Its SKUs are dealt
-    into ordered blocks, one per task, and the running mean is carried from day to day and from block
-    to block. The ``block`` column stays on the result, which is partitioned by it.
+def leak_free_model_inputs(sales: DataFrame, calendar: Calendar, splits: Splits | None = None) -> DataFrame:
+    """Like :func:`model_inputs`, but over one unbroken history and without any label of the row's own day.
+
+    ``category_te`` is the category's mean label on earlier dates, or on its first day the mean train label.
     """
-    category_then_sku = F.concat_ws("\0", "category", "sku_id")
-    counted = with_earlier_totals(
-        rows.withColumn(BLOCK, text_block(rows, category_then_sku)),
-        group=["category", "split_name"],
-        pieces=["sale_date", BLOCK],
-        order=["sku_id"],
-        measures={"earlier_qty": F.col(LABEL), "n_earlier": F.lit(1)},
-        task_of=BLOCK,
+    splits = splits or Splits.of_sales(sales, calendar)
+    panel = panel_for(sales, splits)
+    skus = spread_by(materialize(panel.skus()), "sku_id")
+
+    earlier_days = _before_this_row(Window.partitionBy("category").orderBy("sale_date"))
+    encodings = materialize(
+        _label_totals(panel.unfold(skus, splits.days), "category", "sale_date")
+        .withColumn("mean_label", F.sum("label_sum").over(earlier_days) / F.sum("n_labels").over(earlier_days))
+        .groupBy("category")
+        .agg(in_order_of("sale_date", "mean_label").alias("encoding"))
     )
-    return counted.withColumn("category_te", F.try_divide("earlier_qty", "n_earlier")).drop("earlier_qty", "n_earlier")
+    days = with_base_features(panel.unfold(lookup_join(skus, encodings, ["category"]), splits.days), calendar, splits)
+    days_so_far = F.datediff("sale_date", date_literal(splits.days.first))
+    encoding = F.coalesce(F.get("encoding", days_so_far), _mean_labels(panel, skus, splits.train)[TRAIN.name])
+    return _with_late_features(days, days_so_far, encoding)
 
 
-def category_target_encoding(rows: DataFrame) -> DataFrame:
-    """:func:`running_category_mean`, in which a category's first row takes the mean label of its split."""
-    split_means = (
-        rows.groupBy("split_name")
-        .agg(F.avg(LABEL).alias("mean_label"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("split_name", "mean_label"))))
-    )
-    fallback = F.try_element_at(split_means.scalar(), F.col("split_name"))
-    return running_category_mean(rows).withColumn("category_te", F.coalesce("category_te", fallback))
+def complete_rows(inputs: DataFrame) -> DataFrame:
+    """The model inputs that have all their features."""
+    return inputs.where("is_complete").drop("is_complete")
 
 
-def prior_day_encoding(rows: DataFrame) -> DataFrame:
-    """Add ``category_te`` as the mean label of the category on earlier dates, over both splits.
+def category_target_encoding(panel: Panel, blocks: DataFrame, splits: Splits) -> DataFrame:
+    """Give each SKU of ``blocks`` an ``encoding`` for every position of ``qty``; null where nothing came before.
 
-    No label of the row's own day leaks in. A category's first day takes the mean train label.
+    A running mean over a category would normally put the whole category, perhaps a third of the data, in
+    one task. Here each block of SKUs is only told where the mean stands on each day when its turn comes.
+    That takes two windows over totals: one as long as there are blocks, one as long as there are days.
     """
-    day_totals = materialize(
-        rows.groupBy("category", "sale_date", "split_name").agg(
-            F.sum(LABEL).alias("label_sum"), F.count("*").alias("n_labels")
+    by_block = Window.partitionBy("sale_date", "category").orderBy(BLOCK)
+    stretch = F.when(splits.days.contains("sale_date"), splits.name_of(F.col("sale_date")))
+    earlier_days = _before_this_row(Window.partitionBy("category", BLOCK, stretch).orderBy("sale_date"))
+
+    def of_earlier_blocks(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(_before_this_row(by_block)), F.lit(0.0))
+
+    def so_far(name: str) -> Column:
+        return F.col(name) + F.coalesce(F.sum(f"day_{name}").over(earlier_days), F.lit(0.0))
+
+    measures = ("label_sum", "n_labels")
+    starting_points = (
+        _label_totals(panel.unfold(blocks, panel.span.widened(after=-1)), "category", BLOCK, "sale_date")
+        .withColumns({f"day_{name}": F.sum(name).over(whole_partition(by_block)) for name in measures})
+        .withColumns({name: of_earlier_blocks(name) for name in measures})
+        .repartition("category", BLOCK)
+        .withColumns({name: so_far(name) for name in measures})
+        .groupBy("category", BLOCK)
+        .agg(
+            in_order_of("sale_date", "label_sum").alias("label_sums"),
+            in_order_of("sale_date", "n_labels").alias("label_counts"),
         )
     )
-    earlier = Window.partitionBy("category").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_mean = F.sum("label_sum").over(earlier) / F.sum("n_labels").over(earlier)
-    train_days = day_totals.where(F.col("split_name") == TRAIN.name)
-    train_mean = train_days.agg(F.sum("label_sum") / F.sum("n_labels")).scalar()
-    encodings = day_totals.select(
-        "category", "sale_date", F.coalesce(earlier_mean, train_mean).alias("category_te")
+    return (
+        blocks.where(F.size("qty") > 1)
+        .unionByName(starting_points, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+        .sortWithinPartitions(BLOCK, "category", F.asc_nulls_first("sku_id"))
+        .mapInArrow(running_means, "sku_id string, category string, qty array<double>, encoding array<double>")
     )
-    return lookup_join(rows, encodings, ["category", "sale_date"])
 
 
-def model_inputs(rows: DataFrame) -> DataFrame:
-    """The fifteen features and the label, with each split worked out on its own.
+def _before_this_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    A SKU's first 28 rows of each split therefore have no statistics, and ``is_complete`` is false.
-    """
-    return _as_model_inputs(sku_rolling_stats(category_target_encoding(rows), within=["split_name", BLOCK]))
 
+def _label_totals(days: DataFrame, *keys: str) -> DataFrame:
+    return days.groupBy(*keys).agg(F.sum(next_day_target()).alias("label_sum"), F.count("*").alias("n_labels"))
 
-def leak_free_model_inputs(rows: DataFrame) -> DataFrame:
-    """Like :func:`model_inputs`, but over one unbroken history and without labels of the same day."""
-    return _as_model_inputs(prior_day_encoding(sku_rolling_stats(rows)))
 
+def _mean_labels(panel: Panel, skus: DataFrame, splits: Splits) -> Column:
+    """A map from each split's name to its mean label."""
+    is_train = splits.train.days.contains("sale_date")
+    means = [F.avg(F.when(is_in_split, next_day_target())) for is_in_split in (is_train, ~is_train)]
+    return panel.unfold(skus, splits.days).agg(F.map_from_arrays(F.lit([TRAIN.name, TEST.name]), F.array(*means))).scalar()
 
-def complete_rows(inputs: DataFrame) -> DataFrame:
-    """The model inputs that have all their features."""
-    return inputs.where("is_complete").drop("is_complete")
 
+def _within_splits(days: DataFrame, splits: Splits, mean_labels: Column) -> DataFrame:
+    days_so_far = F.datediff("sale_date", splits.first_day_of_split(F.col("sale_date")))
+    encoding = F.coalesce(F.get("encoding", "day_no"), mean_labels[F.col("split_name")])
+    return _with_late_features(days, days_so_far, encoding)
 
-def _as_model_inputs(rows: DataFrame) -> DataFrame:
-    is_complete = F.lit(True)
-    for feature in FEATURES:
-        is_complete &= F.isnotnull(feature)
-    return rows.select(*_ROW_COLUMNS, *FEATURES, LABEL, is_complete.alias("is_complete"))
+
+def _with_late_features(days: DataFrame, days_so_far: Column, encoding: Column) -> DataFrame:
+    is_complete = days_so_far >= STATS_DAYS
+    stats = sku_rolling_stats()
+    return (
+        days.withColumns({**stats, "category_te": encoding, "is_complete": is_complete})
+        .withColumns({name: F.when(F.col("is_complete"), F.col(name)) for name in stats})
+        .select("sku_id", "sale_date", "split_name", "category", *FEATURES, LABEL, "is_complete")
+    )

@@ -1,90 +1,111 @@
 """From sales to train and test rows: twelve features and the next day's demand as label."""
 
-from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, LAGS, ROLLING_DAYS, SPLIT_DATE, WARM_UP_DAYS
-from shelfcast.functions.stats import preceding
+from shelfcast.defaults import LABEL, SPLIT_DATE, WARM_UP_DAYS
+from shelfcast.functions.history import lag_features, next_day_target, rolling_mean_features
 from shelfcast.operators.calendars import Calendar
-from shelfcast.operators.panel import dense_panel, sales_span, sku_history
+from shelfcast.operators.panel import Panel, sales_span
 from shelfcast.operators.spans import Span, date_literal
 from shelfcast.session import run_together
 from shelfcast.sources.tables import TEST, TRAIN
 
 
-def lag_features(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Add ``qty_lag_<k>``: the SKU's quantity ``k`` days earlier."""
-    return panel.withColumns({f"qty_lag_{k}": F.lag("daily_qty", k).over(sku_history()) for k in lags})
+@dataclass(frozen=True)
+class Splits:
+    """The days of the feature rows: train before ``split_date`` and test from it on."""
 
+    days: Span
+    split_date: date = SPLIT_DATE
 
-def rolling_mean_features(panel: DataFrame, lengths: Sequence[int] = ROLLING_DAYS) -> DataFrame:
-    """Add ``qty_roll_<n>``: the SKU's mean quantity over the ``n`` days before the row's own."""
-    return panel.withColumns({f"qty_roll_{n}": preceding(F.avg, "daily_qty", sku_history(), n) for n in lengths})
+    @classmethod
+    def complete_within(cls, panel_span: Span, holiday_span: Span, split_date: date = SPLIT_DATE) -> "Splits":
+        """The days on which no feature and no label is missing.
 
+        All SKUs share the panel's days, so this range replaces a null check of every column. That way
+        incomplete rows are never generated, even if a stray date stretches the panel over a century.
+        """
+        return cls(panel_span.widened(before=-WARM_UP_DAYS, after=-1).overlap(holiday_span), split_date)
 
-def next_day_target(panel: DataFrame) -> DataFrame:
-    """Add the label. A row's date is thus one day earlier than the demand that it predicts."""
-    return panel.withColumn(LABEL, F.lead("daily_qty").over(sku_history()))
+    @classmethod
+    def of_sales(cls, sales: DataFrame, calendar: Calendar, split_date: date = SPLIT_DATE) -> "Splits":
+        spans = run_together(sales.sparkSession, [lambda: sales_span(sales), calendar.holiday_span])
+        return cls.complete_within(*spans, split_date)
 
+    @classmethod
+    def of_table(cls, rows: DataFrame) -> "Splits":
+        """The days of stored feature rows, checked to be the same unbroken range for all SKUs."""
+        first_test_day = F.min(F.when(F.col("split_name") == TEST.name, F.col("sale_date")))
+        first, last, split_date, n_days, is_even = (
+            rows.groupBy("sale_date", "split_name")
+            .count()
+            .agg(F.min("sale_date"), F.max("sale_date"), first_test_day, F.count("*"), F.min("count") == F.max("count"))
+            .first()
+        )
+        days = Span.between(first, last)
+        if n_days != len(days) or is_even is False:
+            raise ValueError("A feature table must hold every SKU on every one of its days")
+        return cls(days, split_date or days.last + timedelta(1))
 
-def split_name(split_date: date) -> Column:
-    """``train`` for rows before the split date, ``test`` from it on."""
-    return F.when(F.col("sale_date") < date_literal(split_date), TRAIN.name).otherwise(TEST.name)
+    @property
+    def train(self) -> "Splits":
+        return Splits(self.days.before(self.split_date), self.split_date)
 
+    @property
+    def test(self) -> "Splits":
+        return Splits(self.days.since(self.split_date), self.split_date)
 
-def complete_days(panel_span: Span, holiday_span: Span) -> Span:
-    """The days on which no feature and no label is missing.
+    def name_of(self, day: Column) -> Column:
+        return F.when(day < date_literal(self.split_date), TRAIN.name).otherwise(TEST.name)
 
-    All SKUs share the panel's days, so this range replaces a null check of every column. That way
-    days without complete rows are never generated, and unused features are never computed.
-    """
-    return panel_span.widened(before=-WARM_UP_DAYS, after=-1).overlap(holiday_span)
+    def first_day_of_split(self, day: Column) -> Column:
+        return F.when(day < date_literal(self.split_date), date_literal(self.days.first)).otherwise(
+            date_literal(self.test.days.first)
+        )
 
 
-def feature_days(sales: DataFrame, calendar: Calendar) -> Span:
-    """The :func:`complete_days` of these sales."""
-    return complete_days(*run_together(sales.sparkSession, [lambda: sales_span(sales), calendar.holiday_span]))
+def panel_for(sales: DataFrame, splits: Splits) -> Panel:
+    """Just the part of the panel that the features and labels of these days need."""
+    return Panel.of_sales(sales, splits.days.widened(before=WARM_UP_DAYS, after=1))
 
 
-def feature_rows(
-    sales: DataFrame, calendar: Calendar, split_date: date = SPLIT_DATE, days: Span | None = None
-) -> DataFrame:
-    """The train and test rows, told apart by ``split_name``.
+def panel_of_table(rows: DataFrame, splits: Splits) -> Panel:
+    """The quantities that stored feature rows cover: the first day's own, and then every label."""
+    is_first_day = F.col("sale_date") == date_literal(splits.days.first)
+    labels = rows.where(F.col(LABEL) != 0).withColumns({"sale_date": F.date_add("sale_date", 1), "daily_qty": F.col(LABEL)})
+    daily = rows.where(is_first_day).unionByName(labels).select("sku_id", "category", "sale_date", "daily_qty")
+    return Panel(daily, splits.days.widened(after=1))
 
-    ``days`` may be any part of :func:`feature_days`, to build only that part. Both shuffles move
-    sparse daily sums; the dense rows stay in the task that generates them.
-    """
-    days = feature_days(sales, calendar) if days is None else days
-    panel = dense_panel(sales, days.widened(before=WARM_UP_DAYS, after=1))
-    return panel_features(panel, calendar, split_date, days).select(*TRAIN.columns)
 
+def with_base_features(unfolded: DataFrame, calendar: Calendar, splits: Splits) -> DataFrame:
+    """Add the twelve features, the label and the split's name to days of a panel."""
+    columns = {
+        **lag_features(),
+        **rolling_mean_features(),
+        LABEL: next_day_target(),
+        "split_name": splits.name_of(F.col("sale_date")),
+    }
+    return calendar.attach(unfolded, splits.days).withColumns(columns)
 
-def panel_features(panel: DataFrame, calendar: Calendar, split_date: date, days: Span) -> DataFrame:
-    """Add features, label and split name to a panel, and keep its rows within ``days``."""
-    labelled = panel.transform(lag_features).transform(rolling_mean_features).transform(next_day_target)
-    return calendar.attach(labelled, days).withColumn("split_name", split_name(split_date))
 
-
-def time_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The train rows and the test rows."""
-    return rows.where(F.col("split_name") == TRAIN.name), rows.where(F.col("split_name") == TEST.name)
+def feature_rows(sales: DataFrame, calendar: Calendar, splits: Splits | None = None) -> DataFrame:
+    """The train and test rows, told apart by ``split_name``. Pass ``splits.test``, say, to build only those."""
+    splits = splits or Splits.of_sales(sales, calendar)
+    panel = panel_for(sales, splits)
+    return with_base_features(panel.unfold(panel.skus(), splits.days), calendar, splits).select(*TRAIN.columns)
 
 
-def shared_days(rows: DataFrame) -> Span:
-    """The days of a feature table, checked to be the same unbroken range for all SKUs."""
-    per_day = rows.groupBy("sale_date").count()
-    first, last, n_days, fewest, most = per_day.agg(
-        F.min("sale_date"), F.max("sale_date"), F.count("*"), F.min("count"), F.max("count")
-    ).first()
-    days = Span.between(first, last)
-    if n_days != len(days) or fewest != most:
-        raise ValueError("A feature table must hold every SKU on every one of its days")
-    return days
+def label_rows(sales: DataFrame, splits: Splits) -> DataFrame:
+    """Only the keys, category and label of :func:`feature_rows`: all that measuring a forecast needs."""
+    panel = Panel.of_sales(sales, splits.days.widened(after=1))
+    days = panel.unfold(panel.skus(), splits.days)
+    return days.select("sku_id", "sale_date", "category", next_day_target().alias(LABEL))
 
 
-def skus_with_history(train: DataFrame, min_rows: int) -> DataFrame:
-    """The ``sku_id`` of each SKU with at least ``min_rows`` rows."""
-    return train.groupBy("sku_id").count().where(F.col("count") >= min_rows).select("sku_id")
+def time_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train rows and the test rows."""
+    return rows.where(F.col("split_name") == TRAIN.name), rows.where(F.col("split_name") == TEST.name)

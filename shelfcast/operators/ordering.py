@@ -1,87 +1,51 @@
-"""Running totals, ranks and exact quantiles over groups of any size.
+"""Ranks and exact quantiles over groups of any size.
 
-A window function gives each group to one task. These operators cut a group into consecutive pieces
-instead, and tell each piece only the totals of what came before it.
+A window function gives each group to one task. These operators cut a group into consecutive blocks
+instead, and tell each block only how many rows came before it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import attach_summary
-from shelfcast.session import shuffle_partitions
+from shelfcast.functions.stats import whole_partition
 from shelfcast.sources.scratch import materialize
 
 BLOCK = "block"
 
+# The middle of a sample this large misses the true median less than once in a million times.
+_GUESS_ROWS = 50_000
+_MIDDLE = (0.485, 0.515)
 
-def with_earlier_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    pieces: Sequence[str],
-    order: Sequence[Column | str],
-    measures: Mapping[str, Column],
-    task_of: str | None = None,
-) -> DataFrame:
-    """Add, under each name in ``measures``, its sum over all earlier rows of the group (0 if none).
 
-    Rows are ordered by the ``pieces`` columns and then by ``order``. Every piece gets one extra leading
-    row with the totals of the earlier pieces, so a window within the piece gives the total over the
-    whole group, with one shuffle and no join. ``rows`` is read twice and must be the same both times.
+def _in_ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # Range bounds come from a sample and may differ between runs, so the outcome is written down.
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
-    ``task_of`` may name a piece column that holds a shuffle partition's number. The result is then
-    partitioned by that column alone, and later windows that include it need no further shuffle.
-    """
-    measured = rows.withColumns(dict(measures))
-    stacked = measured.withColumn("is_own_row", F.lit(True))
-    if pieces:
-        piece_totals = measured.groupBy(*group, *pieces).agg(*[F.sum(name).alias(name) for name in measures])
-        carried = with_earlier_totals(
-            piece_totals, group, pieces[:-1], pieces[-1:], {name: F.col(name) for name in measures}
-        )
-        stacked = stacked.unionByName(carried.withColumn("is_own_row", F.lit(False)), allowMissingColumns=True)
-    if task_of:
-        stacked = stacked.repartitionById(shuffle_partitions(rows.sparkSession), task_of)
-
-    piece = Window.partitionBy(*pieces, *group).orderBy("is_own_row", *order)
-    earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in measures}
-    return stacked.withColumns(totals).where("is_own_row").drop("is_own_row")
-
-
-def text_block(rows: DataFrame, key: Column) -> Column:
-    """The shuffle partition of a text key, if its distinct values are dealt out evenly and in order.
-
-    Only the first key of each partition is collected. With those fixed in the expression, every
-    evaluation agrees, so ``rows`` needs no checkpoint.
-    """
-    n_blocks = shuffle_partitions(rows.sparkSession)
-    in_ranges = rows.select(key.alias("key")).distinct().repartitionByRange(n_blocks, "key")
-    first_keys = in_ranges.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
-    bounds = sorted(row["key"] for row in first_keys.collect())[1:]
-    return _search(key, bounds, 0, len(bounds))
 
+def _sum_before(weight: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def _search(key: Column, bounds: Sequence[str], low: int, high: int) -> Column:
-    """The number of ``bounds`` at or below ``key``, by binary search."""
-    if low == high:
-        return F.lit(low)
-    middle = (low + high) // 2
-    below, above = _search(key, bounds, low, middle), _search(key, bounds, middle + 1, high)
-    return F.when(key < bounds[middle], below).otherwise(above)
 
-
-def _in_ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds come from a sample and may differ between runs, so the outcome is written down.
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+def _block_offsets(blocks: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Per group and block: its ``block_weight``, the ``offset`` of earlier blocks, and the ``group_weight``."""
+    in_order = Window.partitionBy(*keys).orderBy(BLOCK)
+    return (
+        blocks.groupBy(*keys, BLOCK)
+        .agg(F.sum(weight).alias("block_weight"))
+        .withColumn("offset", _sum_before("block_weight", in_order))
+        .withColumn("group_weight", F.sum("block_weight").over(whole_partition(in_order)))
+    )
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     blocks = _in_ordered_blocks(rows, order)
-    counted = with_earlier_totals(blocks, [], [BLOCK], order, {name: F.lit(1)})
-    return counted.withColumn(name, (F.col(name) + 1).cast("int")).drop(BLOCK)
+    rank = F.col("offset") + F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order))
+    offsets = _block_offsets(blocks, [], F.lit(1))
+    return blocks.join(offsets, BLOCK).select(*rows.columns, rank.cast("int").alias(name))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, rank_name: str) -> DataFrame:
@@ -89,26 +53,66 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, rank_name:
     return rows.orderBy(*order).limit(n).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Per group, ``n_values`` and the named quantiles of its non-null values, linearly interpolated.
 
     Spark's ``percentile`` gathers a group's distinct values in one task's memory. This counts its way
-    to the wanted positions instead.
+    to the blocks that hold the wanted positions, and sorts only those.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     blocks = _in_ordered_blocks(counts, [*keys, value])
-    placed = with_earlier_totals(blocks, keys, [BLOCK], [value], {"n_smaller": F.col("n_equal")})
-    sized = attach_summary(placed, blocks.groupBy(*keys).agg(F.sum("n_equal").alias("n_values")), keys)
 
-    def value_at(position: Column) -> Column:
-        offset = position - F.col("n_smaller")
-        return F.max(F.when((offset >= 0) & (offset < F.col("n_equal")), F.col(value)))
+    def position(level: float) -> Column:
+        return (F.col("group_weight") - 1) * level
 
-    def quantile(level: float) -> Column:
-        position = (F.col("n_values") - 1) * level
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * (position - F.floor(position))
+    def covers(start: str, length: str, wanted: Column) -> Column:
+        return (wanted >= F.col(start)) & (wanted < F.col(start) + F.col(length))
 
-    return sized.groupBy(*keys, "n_values").agg(*[quantile(p).alias(name) for name, p in levels.items()])
+    def value_at(wanted: Column) -> Column:
+        return F.max(F.when(covers("n_smaller", "n_equal", wanted), F.col(value)))
+
+    def quantile(level: float) -> Column:
+        lower, upper = value_at(F.floor(position(level))), value_at(F.ceil(position(level)))
+        return lower + (upper - lower) * (position(level) - F.floor(position(level)))
+
+    positions = F.array(*[rounded(position(level)) for level in levels.values() for rounded in (F.floor, F.ceil)])
+    wanted_blocks = _block_offsets(blocks, keys, F.col("n_equal")).where(
+        F.exists(positions, lambda wanted: covers("offset", "block_weight", wanted))
+    )
+    n_smaller = F.col("offset") + _sum_before("n_equal", Window.partitionBy(*keys, BLOCK).orderBy(value))
+    return (
+        blocks.join(wanted_blocks, [*keys, BLOCK])
+        .withColumn("n_smaller", n_smaller)
+        .groupBy(*keys, "group_weight")
+        .agg(*[quantile(level).alias(name) for name, level in levels.items()])
+        .withColumnRenamed("group_weight", "n_values")
+    )
+
+
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each column that has non-null values. ``rows`` are read more than once.
+
+    A sample tells roughly where each median lies, which spares most values from being shuffled. It has
+    no bearing on the result: after a wrong guess, all values are taken.
+    """
+    sample = rows.sample(min(_GUESS_ROWS / max(rows.count(), 1), 1.0), seed=0)
+    guesses = dict(zip(columns, sample.approxQuantile(list(columns), _MIDDLE, 0.002), strict=True))
+    return medians_near(rows, {name: guess or (-math.inf, math.inf) for name, guess in guesses.items()})
+
+
+def medians_near(rows: DataFrame, guesses: Mapping[str, Sequence[float]]) -> dict[str, float]:
+    """The exact median of each column, found fastest if it lies between the two values guessed for it."""
+    medians = _medians_within(rows, guesses)
+    missed = {name: (-math.inf, math.inf) for name, median in medians.items() if not math.isfinite(median)}
+    return medians | _medians_within(rows, missed) if missed else medians
+
+
+def _medians_within(rows: DataFrame, bounds: Mapping[str, Sequence[float]]) -> dict[str, float]:
+    """Values beyond a bound count as infinite, so they fold into one. A median out there is not finite."""
+    folded = [
+        F.when(F.col(name) < low, -math.inf).when(F.col(name) > high, math.inf).otherwise(F.col(name))
+        for name, (low, high) in bounds.items()
+    ]
+    values = rows.select(F.posexplode(F.array(*folded)).alias("column_no", "value"))
+    medians = exact_quantiles(values, ["column_no"], "value", {"median": 0.5}).collect()
+    return {list(bounds)[row["column_no"]]: row["median"] for row in medians}

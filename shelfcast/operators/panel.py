@@ -1,19 +1,21 @@
-"""The panel: one row per SKU and day, with 0 where nothing was sold."""
+"""The panel: every SKU's demand on every day, with 0 where nothing was sold."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.stats import total, whole_partition
-from shelfcast.operators.spans import Span, date_literal, fill_days, spread_by
+from shelfcast.functions.history import quantity_after
+from shelfcast.functions.stats import total
+from shelfcast.operators.ordering import BLOCK
+from shelfcast.operators.spans import Span, date_literal, spread_by
+from shelfcast.session import shuffle_partitions
+from shelfcast.sources.scratch import materialize
 
 SKU_DAY = ("sale_date", "sku_id", "category")
 
 
-def sku_history() -> WindowSpec:
-    """A SKU's rows in date order. With one row per day, the calendar bounds every partition."""
-    return Window.partitionBy("sku_id").orderBy("sale_date")
-
-
 def keyed_sales(sales: DataFrame) -> DataFrame:
     """The sales that have a date, a SKU and a category."""
     return sales.where(F.isnotnull("sale_date") & F.isnotnull("sku_id") & F.isnotnull("category"))
@@ -51,25 +53,81 @@ def sales_span(sales: DataFrame) -> Span:
     return Span.of(keyed_sales(sales))
 
 
-def dense_panel(sales: DataFrame, span: Span | None = None) -> DataFrame:
-    """Every SKU's ``daily_qty`` on every day of ``span``, by default the whole sales period.
+@dataclass(frozen=True)
+class Panel:
+    """The demand of all SKUs over the same ``span`` of days.
+
+    Most SKUs sell on few days, so the dense panel is several times the size of the ``daily`` sums behind
+    it. It therefore travels as one row per SKU, with the days in the array ``qty``. It becomes a row per
+    day only in the task that uses those rows, and is never sorted or shuffled in that form.
 
     A SKU that was ever sold under several categories has no single series and is left out.
     """
-    span = sales_span(sales) if span is None else span
-    first, last = date_literal(span.first), date_literal(span.last)
-    # Sales outside the span only tell which SKUs and categories exist, so they share a day at each end.
-    near_span = F.greatest(F.least("sale_date", F.date_add(last, 1)), F.date_sub(first, 1))
-    return densify(daily_sku_sales(keyed_sales(sales).withColumn("sale_date", near_span)), first, last)
-
-
-def densify(daily: DataFrame, first: Column, last: Column, *kept_columns: str) -> DataFrame:
-    """The panel rows of ``daily`` SKU sales from ``first`` through ``last``, which may differ by SKU."""
-    all_days = whole_partition(sku_history())
-    accepted = (
-        spread_by(daily, "sku_id")
-        .withColumn("has_one_category", F.min("category").over(all_days) == F.max("category").over(all_days))
-        .where("has_one_category")
-    )
-    filled = fill_days(accepted, ["sku_id"], "daily_qty", first, last)
-    return filled.select("sku_id", "sale_date", "category", "daily_qty", *kept_columns)
+
+    daily: DataFrame
+    span: Span
+
+    @classmethod
+    def of_sales(cls, sales: DataFrame, span: Span | None = None) -> "Panel":
+        """The panel over the whole sales period, or over any part of it."""
+        span = sales_span(sales) if span is None else span
+        # Sales outside the span only tell which SKUs and categories exist, so they can share one date.
+        day_or_outside = F.when(span.contains("sale_date"), F.col("sale_date")).otherwise(
+            F.date_sub(date_literal(span.first), 1)
+        )
+        return cls(daily_sku_sales(keyed_sales(sales).withColumn("sale_date", day_or_outside)), span)
+
+    def skus(self) -> DataFrame:
+        """``sku_id``, ``category`` and ``qty``, partitioned by SKU."""
+        return self._gather(spread_by(self.daily, "sku_id"))
+
+    def skus_in_blocks(self) -> DataFrame:
+        """:meth:`skus` in one ``block`` per shuffle partition, numbered in the order of their codes.
+
+        The blocks' bounds come from a sample and may differ between runs, so the outcome is written down.
+        """
+        in_ranges = self.daily.repartitionByRange(shuffle_partitions(self.daily.sparkSession), "sku_id")
+        return materialize(self._gather(in_ranges).withColumn(BLOCK, F.spark_partition_id()))
+
+    def position(self, day: date) -> int:
+        """Where a day lies in ``qty``, counted from 0."""
+        return (day - self.span.first).days
+
+    def day_no(self, day: Column | str) -> Column:
+        return F.datediff(day, date_literal(self.span.first))
+
+    def unfold(self, skus: DataFrame, days: Span, since: Column | None = None) -> DataFrame:
+        """A row for each SKU and each of ``days``, adding ``day_no``, ``sale_date`` and ``daily_qty``.
+
+        ``since`` may give a SKU a later first day of its own.
+        """
+        first, last = F.lit(self.position(days.first)), F.lit(self.position(days.last))
+        if since is not None:
+            first = F.greatest(first, self.day_no(since))
+        return skus.withColumn("day_no", F.explode(F.when(first <= last, F.sequence(first, last)))).withColumns(
+            {"sale_date": F.date_add(date_literal(self.span.first), "day_no"), "daily_qty": quantity_after(0)}
+        )
+
+    def _gather(self, daily: DataFrame) -> DataFrame:
+        sale = F.struct(self.day_no("sale_date").alias("day_no"), "daily_qty")
+        sold = F.collect_list(F.when(self.span.contains("sale_date") & (F.col("daily_qty") != 0), sale))
+
+        def zeros_up_to(day_no: Column, previous_sale: Column) -> Column:
+            return F.array_repeat(F.lit(0.0), day_no - F.coalesce(previous_sale["day_no"] + 1, F.lit(0)))
+
+        def zeros_then_sale(this: Column, index: Column) -> Column:
+            return F.array_append(zeros_up_to(this["day_no"], F.get("sold", index - 1)), this["daily_qty"])
+
+        zeros_at_end = zeros_up_to(F.lit(len(self.span)), F.try_element_at("sold", F.lit(-1)))
+        return (
+            daily.groupBy("sku_id")
+            .agg(F.min("category").alias("category"), F.max("category").alias("other"), F.sort_array(sold).alias("sold"))
+            .where(F.col("category") == F.col("other"))
+            .select("sku_id", "category", F.concat(F.flatten(F.transform("sold", zeros_then_sale)), zeros_at_end).alias("qty"))
+        )
+
+
+def dense_panel(sales: DataFrame, span: Span | None = None) -> DataFrame:
+    """The panel as one row per SKU and day, also before a SKU's first sale and after its last."""
+    panel = Panel.of_sales(sales, span)
+    return panel.unfold(panel.skus(), panel.span).select("sku_id", "sale_date", "category", "daily_qty")

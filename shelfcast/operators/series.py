@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.stats import total, whole_partition
-from shelfcast.operators.spans import fill_days, spread_by
+from shelfcast.operators.spans import spread_by
 
 TOTAL, CATEGORY, SKU = "total", "category", "sku"
 SERIES = ("series_level", "series_id")
@@ -57,8 +57,23 @@ def observed_series(sales: DataFrame, levels: Sequence[str] = (TOTAL,)) -> DataF
 
 
 def resample_daily(series: DataFrame) -> DataFrame:
-    """Fill each series with 0 between its own first and last date; ``is_filled`` marks the added days."""
-    return fill_days(series, SERIES[::-1], "qty")
+    """Fill each series with 0 between its own first and last date; ``is_filled`` marks the added days.
+
+    Each row generates the gap after it, so there is no grid to join with, and the dense result keeps
+    the partitioning of the sparse input.
+    """
+    is_filled = F.col("offset") > 0
+    return (
+        series.withColumn("gap", F.coalesce(_gap_after(), F.lit(0)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("sale_date", F.date_add("sale_date", "offset"))
+        .withColumns({"qty": F.when(is_filled, 0.0).otherwise(F.col("qty")), "is_filled": is_filled})
+        .drop("gap", "offset")
+    )
+
+
+def _gap_after() -> Column:
+    return F.datediff(F.lead("sale_date").over(in_date_order()), "sale_date") - 1
 
 
 def dense_series(sales: DataFrame, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
@@ -74,7 +89,7 @@ def daily_total_sales(sales: DataFrame) -> DataFrame:
 def missing_dates(series: DataFrame) -> DataFrame:
     """The days inside each observed series that have no sales row, and how many the series has."""
     return (
-        series.withColumn("gap", F.datediff(F.lead("sale_date").over(in_date_order()), "sale_date") - 1)
+        series.withColumn("gap", _gap_after())
         .where(F.col("gap") > 0)
         .withColumn("missing_days", F.sum("gap").over(whole_partition(in_date_order())))
         .withColumn("offset", F.explode(F.sequence(F.lit(1), "gap")))

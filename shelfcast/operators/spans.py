@@ -1,10 +1,9 @@
-"""Ranges of days, and filling the gaps in daily data."""
+"""Ranges of days."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import shuffle_partitions
@@ -76,36 +75,3 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     cannot know that every row is about to become hundreds.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def fill_days(
-    daily: DataFrame, keys: Sequence[str], value: str, first: Column | None = None, last: Column | None = None
-) -> DataFrame:
-    """Give every key each day from ``first`` through ``last``, by default its own first and last.
-
-    ``daily`` has one row per key and ``sale_date``. Added days have ``value`` 0 and ``is_filled``
-    true. Each row generates the stretch up to the next one, so there is no grid to join with, and
-    the dense result keeps the partitioning of the sparse input.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("sale_date")
-    day = F.col("sale_date")
-    end_of_gap = F.date_sub(F.lead(day).over(in_order), 1)
-    start = day
-    if first is not None:
-        start = F.when(F.lag(day).over(in_order).isNull(), first).otherwise(F.greatest(day, first))
-    stop = F.coalesce(end_of_gap, day) if last is None else F.least(end_of_gap, last)
-
-    is_filled = F.col("day") != day
-    return (
-        daily.withColumns({"start": start, "stop": stop})
-        .where(F.col("start") <= F.col("stop"))
-        .withColumn("day", F.explode(F.sequence("start", "stop")))
-        .withColumns(
-            {
-                "sale_date": F.col("day"),
-                value: F.when(is_filled, 0.0).otherwise(F.col(value)),
-                "is_filled": is_filled,
-            }
-        )
-        .drop("start", "stop", "day")
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import SPLIT_DATE
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.changes import apply_changes, feature_changes
-from shelfcast.operators.features import complete_days, feature_rows
+from shelfcast.operators.features import Splits, feature_rows
 from shelfcast.operators.panel import sku_category_map
 from shelfcast.operators.spans import Span
 from shelfcast.plans.reporting import log_rows
@@ -40,8 +40,9 @@ def build_feature_splits(sales: DataFrame, calendar: Calendar, store: Store, spl
     with store.transaction() as change:
         categories = change.replace(SKU_CATEGORIES, sku_category_map(sales))
         report_rejected_skus(categories)
-        days = complete_days(Span.of(categories, "first_date", "last_date"), calendar.holiday_span())
-        write_splits(change, feature_rows(sales, calendar, split_date, days), split_date)
+        panel_span = Span.of(categories, "first_date", "last_date")
+        splits = Splits.complete_within(panel_span, calendar.holiday_span(), split_date)
+        write_splits(change, feature_rows(sales, calendar, splits), split_date)
 
 
 def write_splits(change: Transaction, rows: DataFrame, split_date: date) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import comparison, error_analysis
+from shelfcast.operators.features import Splits, label_rows
 from shelfcast.operators.forecastability import demand_classes
 from shelfcast.operators.sketches import approx_quantiles
 from shelfcast.plans import evaluation
@@ -12,7 +13,7 @@ from shelfcast.sources.store import Store
 
 
 def _store_with_comparison(shop: Shop, grain: str) -> Store:
-    store = shop.store_with(shop.test_days)
+    store = shop.store_with(shop.splits.test)
     evaluation.compare_forecasts(store, grains=[grain], forecasts=shop.forecasts)
     return store
 
@@ -40,7 +41,7 @@ def compare_matched_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_comparisons(shop: Shop) -> tuple[DataFrame, DataFrame]:
-    return shop.pairs(), comparison.compare_monthly(shop.forecasts, shop.feature_rows(shop.test_days))
+    return shop.pairs(), comparison.compare_monthly(shop.forecasts, shop.test_labels)
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +64,13 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error and bias by the number of days ahead."""
     shop = Shop(spark, data_dir)
     stepped = error_analysis.with_step_no(shop.forecasts)
-    return error_analysis.error_by_horizon(comparison.compare_daily(stepped, shop.feature_rows(shop.test_days)))
+    return error_analysis.error_by_horizon(comparison.compare_daily(stepped, shop.test_labels))
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error by demand class and by holiday, fasting or ordinary day."""
     shop = Shop(spark, data_dir)
-    return error_analysis.error_by_segment(shop.pairs(), demand_classes(shop.sales), shop.calendar, shop.test_days)
+    return error_analysis.error_by_segment(shop.pairs(), demand_classes(shop.sales), shop.calendar, shop.splits.test.days)
 
 
 def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, whether each model beats repeating the last train week."""
     shop = Shop(spark, data_dir)
-    return error_analysis.forecast_skill_vs_naive(shop.pairs(), shop.feature_rows(shop.train_days.newest(7)))
+    last_train_week = label_rows(shop.sales, Splits(shop.splits.train.days.newest(7)))
+    return error_analysis.forecast_skill_vs_naive(shop.pairs(), last_train_week)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,13 @@ def refresh_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fifteen features and the label, with each split worked out on its own."""
     shop = Shop(spark, data_dir)
-    return encoding.model_inputs(materialize(shop.feature_rows(shop.days)))
+    return encoding.model_inputs(shop.sales, shop.calendar)
 
 
 def leak_free_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three late features over one unbroken history, without labels of the same day."""
     shop = Shop(spark, data_dir)
-    return encoding.leak_free_model_inputs(shop.feature_rows(shop.days)).drop(*BASE_FEATURES, "is_complete")
+    return encoding.leak_free_model_inputs(shop.sales, shop.calendar).drop(*BASE_FEATURES, "is_complete")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, LINEAR, TREES
+from shelfcast.defaults import LINEAR, MIN_BACKTEST_ROWS, TREES
 from shelfcast.models import recursion, scoring
 from shelfcast.models.saved import load_model
 from shelfcast.operators import comparison
-from shelfcast.operators.encoding import model_inputs
 from shelfcast.plans import evaluation, forecasting
 from shelfcast.queries.shop import Shop
 from shelfcast.sources.scratch import materialize
@@ -18,22 +18,20 @@ from shelfcast.sources.store import Store
 BACKTEST_ORIGINS = tuple(date(2023 + month // 12, month % 12 + 1, 1) for month in range(2, 14))
 
 
-def _test_inputs(shop: Shop) -> DataFrame:
-    return model_inputs(materialize(shop.feature_rows(shop.test_days)))
-
-
 def score_linear_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row scored by the linear model, which fills the missing features itself."""
     shop = Shop(spark, data_dir)
     model = load_model(shop.inputs, LINEAR)
-    return scoring.score_rows(_test_inputs(shop), model)
+    return scoring.score_rows(shop.model_inputs(shop.splits.test), model)
 
 
 def walk_forward_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible test day scored one day ahead by the tree model."""
     shop = Shop(spark, data_dir)
     model = load_model(shop.inputs, TREES)
-    return scoring.walk_forward_scores(shop.feature_rows(shop.train_days), _test_inputs(shop), model)
+    scores = scoring.walk_forward_scores(shop.model_inputs(shop.splits.test), model)
+    # Every SKU has a train row on every train day, so either all are eligible or none is.
+    return scores.where(F.lit(len(shop.splits.train.days) >= MIN_BACKTEST_ROWS))
 
 
 def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,19 +43,19 @@ def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's monthly predicted against actual demand per SKU."""
     shop = Shop(spark, data_dir)
-    return evaluation.walk_forward_backtest(shop.store_with(shop.days), TREES, shop.inputs)
+    return evaluation.walk_forward_backtest(shop.store_with(shop.splits), TREES, shop.inputs)
 
 
 def backtest_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest overall, by month, by category, for the top SKUs and for one sample SKU."""
     shop = Shop(spark, data_dir)
-    store = shop.store_with(shop.days)
+    store = shop.store_with(shop.splits)
     evaluation.walk_forward_backtest(store, TREES, shop.inputs)
     return evaluation.report_backtest_errors(store)
 
 
 def _recursive_forecast(shop: Shop, model_type: str, horizon_days: int) -> DataFrame:
-    store = shop.store_with(shop.train_days)
+    store = shop.store_with(shop.splits.train)
     daily = forecasting.forecast_test_period(store, shop.calendar, model_type, [horizon_days], shop.inputs)
     return daily.drop(*forecasting.FORECAST_RUN)
 
@@ -83,5 +81,4 @@ def recursive_backtest_by_origin(spark: SparkSession, data_dir: str) -> DataFram
     """How the linear model's error grows with each day ahead, from twelve monthly origins."""
     shop = Shop(spark, data_dir)
     model = load_model(shop.inputs, LINEAR)
-    labels = materialize(shop.feature_rows(shop.days).select("sku_id", "sale_date", "category", LABEL))
-    return recursion.backtest_by_origin(labels, shop.calendar, model, BACKTEST_ORIGINS)
+    return recursion.backtest_by_origin(shop.sales, shop.calendar, model, BACKTEST_ORIGINS)

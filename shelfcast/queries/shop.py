@@ -4,11 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.defaults import SPLIT_DATE
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.comparison import compare_daily, current_runs
-from shelfcast.operators.features import feature_days, feature_rows
-from shelfcast.operators.spans import Span
+from shelfcast.operators.encoding import model_inputs
+from shelfcast.operators.features import Splits, feature_rows, label_rows
 from shelfcast.plans.features import read_calendar, write_splits
 from shelfcast.sources import tables
 from shelfcast.sources.readers import Inputs
@@ -45,28 +44,23 @@ class Shop:
         return current_runs(self.inputs.read(tables.ISSUED_FORECASTS))
 
     @cached_property
-    def days(self) -> Span:
-        """The days of the train and test tables together."""
-        return feature_days(self.sales, self.calendar)
+    def splits(self) -> Splits:
+        return Splits.of_sales(self.sales, self.calendar)
 
-    @property
-    def train_days(self) -> Span:
-        return self.days.before(SPLIT_DATE)
-
-    @property
-    def test_days(self) -> Span:
-        return self.days.since(SPLIT_DATE)
+    @cached_property
+    def test_labels(self) -> DataFrame:
+        return label_rows(self.sales, self.splits.test)
 
-    def feature_rows(self, days: Span) -> DataFrame:
-        return feature_rows(self.sales, self.calendar, SPLIT_DATE, days)
+    def model_inputs(self, splits: Splits) -> DataFrame:
+        return model_inputs(self.sales, self.calendar, splits)
 
     def pairs(self) -> DataFrame:
         """The current forecasts matched to test labels."""
-        return compare_daily(self.forecasts, self.feature_rows(self.test_days))
+        return compare_daily(self.forecasts, self.test_labels)
 
-    def store_with(self, days: Span) -> Store:
-        """A temporary store whose train and test tables hold these days: a job that reads one needs no more."""
+    def store_with(self, splits: Splits) -> Store:
+        """A temporary store with the train table, the test table or both, for a job to read."""
         store = Store.temporary(self.inputs.spark)
         with store.transaction() as change:
-            write_splits(change, self.feature_rows(days), SPLIT_DATE)
+            write_splits(change, feature_rows(self.sales, self.calendar, splits), splits.split_date)
         return store
