@@ -17,7 +17,7 @@ class LinearPredictor:
     def predict(self, features: np.ndarray) -> np.ndarray:
         filled = np.where(np.isnan(features), self.fill_values, features)
         # Term by term, since a matrix product may round a row differently from one batch to the next.
-        prediction = np.full(len(features), self.intercept)
+        prediction = np.full(len(features), self.intercept, dtype=float)
         for column, weight in zip(filled.T, self.weights, strict=True):
             prediction += weight * column
         return prediction
