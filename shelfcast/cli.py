@@ -129,7 +129,8 @@ def _train(args: Namespace, inputs: Inputs, store: Store) -> None:
         case "boosted":
             training.train_boosted_model(store, _boosting(args))
         case "tuned":
-            training.tune_boosted_model(model_inputs_of_table(store.read(tables.TRAIN)), store, settings=_boosting(args))
+            train_inputs = model_inputs_of_table(store.read(tables.TRAIN))
+            training.tune_boosted_model(train_inputs, store, settings=_boosting(args))
         case "linear":
             training.train_linear_model(store)
         case "per-category":
@@ -273,6 +274,13 @@ def _show(args: Namespace, inputs: Inputs, store: Store) -> None:
         print(name, snapshot.model_path(name), sep="\n    ")
 
 
+@command("superseded")
+def _superseded(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """List the folders of earlier table versions. No job ever deletes them."""
+    for folder in store.superseded_folders():
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand analysis and forecasting.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

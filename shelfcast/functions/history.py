@@ -16,15 +16,21 @@ from shelfcast.defaults import LAGS, ROLLING_DAYS, STATS_DAYS
 
 
 def _days_before(n_days: int) -> list[str]:
-    return [f"get(qty, day_no - {k})" for k in range(1, n_days + 1)]
+    # With NaN for a missing day the arithmetic needs no null checks. That halves the generated code,
+    # which the JVM would stop optimizing if it grew too long.
+    return [f"coalesce(get(qty, day_no - {k}), double('NaN'))" for k in range(1, n_days + 1)]
+
+
+def _null_if_nan(expression: str) -> Column:
+    return F.expr(f"nanvl({expression}, NULL)")
 
 
 def quantity_after(n_days: int) -> Column:
-    return F.get("qty", F.col("day_no") + n_days)
+    return F.expr(f"get(qty, day_no + {n_days})")
 
 
 def mean_before(n_days: int) -> Column:
-    return F.expr(f"({' + '.join(_days_before(n_days))}) / {n_days}")
+    return _null_if_nan(f"({' + '.join(_days_before(n_days))}) / {n_days}")
 
 
 def deviation_before(n_days: int) -> Column:
@@ -32,12 +38,12 @@ def deviation_before(n_days: int) -> Column:
     newest, *others = _days_before(n_days)
     gaps = [f"({value} - {newest})" for value in others]
     squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    return F.expr(f"sqrt(({squares} - pow({' + '.join(gaps)}, 2) / {n_days}) / {n_days - 1})")
+    return _null_if_nan(f"sqrt(({squares} - pow({' + '.join(gaps)}, 2) / {n_days}) / {n_days - 1})")
 
 
 def lag_features(lags: Sequence[int] = LAGS) -> dict[str, Column]:
     """``qty_lag_<k>``: the quantity ``k`` days earlier."""
-    return {f"qty_lag_{k}": F.expr(_days_before(k)[-1]) for k in lags}
+    return {f"qty_lag_{k}": quantity_after(-k) for k in lags}
 
 
 def rolling_mean_features(lengths: Sequence[int] = ROLLING_DAYS) -> dict[str, Column]:

@@ -60,8 +60,3 @@ def over_full_frame(
 def trailing(statistic: Callable[[str], Column], value: str, window: WindowSpec, n_rows: int) -> Column:
     """A statistic of the latest ``n_rows`` rows, the current one included."""
     return over_full_frame(statistic, value, window, 1 - n_rows, 0)
-
-
-def preceding(statistic: Callable[[str], Column], value: str, window: WindowSpec, n_rows: int) -> Column:
-    """A statistic of the ``n_rows`` rows before the current one."""
-    return over_full_frame(statistic, value, window, -n_rows, -1)

@@ -22,7 +22,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 
 def to_vectors(lists: pa.Array) -> list[np.ndarray]:
-    """Lists of doubles of any length. A null list is empty."""
+    """Lists of numbers of any length. A null list is empty."""
     values = lists.values.to_numpy(zero_copy_only=False)
     return [values[start:end] for start, end in pairwise(lists.offsets.to_numpy())]
 

@@ -3,6 +3,14 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+# The normal quantile of a two-sided 95% band.
+_Z_95 = 1.96
+
+
+def fill_gaps(days: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values of numbered days, in any order, as one value per day from the first to the last."""
+    return np.bincount(days - days.min(), values)
+
 
 def _shifted(values: np.ndarray, max_lag: int) -> np.ndarray:
     """A view whose row ``k`` is ``values[k:]``, padded with zeros."""
@@ -19,6 +27,16 @@ def autocorrelations(values: np.ndarray, max_lag: int) -> np.ndarray:
     return products / products[0]
 
 
+def bartlett_band(acf: np.ndarray, n_values: int) -> np.ndarray:
+    """How far from 0 each lag may lie by chance, given the correlations at all smaller lags."""
+    variance = (2 * np.cumsum(acf[:-1] ** 2) - 1) / n_values
+    return np.concatenate([0 * acf[:1], _Z_95 * np.sqrt(variance)])
+
+
+def white_noise_band(correlations: np.ndarray, n_values: int) -> np.ndarray:
+    return _Z_95 / np.sqrt(np.full(len(correlations), n_values))
+
+
 def partial_autocorrelations(values: np.ndarray, max_lag: int) -> np.ndarray:
     """Lags 0 to ``max_lag`` below half the series' length, by the Durbin-Levinson recursion."""
     acf = autocorrelations(values, min(max_lag, (len(values) - 1) // 2))

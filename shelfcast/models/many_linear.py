@@ -33,24 +33,27 @@ def fit_category_models(rows: DataFrame) -> DataFrame:
 
 def compare_category_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Per category, the train RMSE and test MAE of its own model and of the global one."""
+    is_own, predicted = F.col("is_own"), F.col("predicted")
 
-    def train_rmse(predicted: str) -> Column:
-        return F.sqrt(F.avg(F.when(_is_train(), (F.col(predicted) - F.col(LABEL)) ** 2)))
+    def train_rmse(is_model: Column) -> Column:
+        return F.sqrt(F.avg(F.when(is_model & _is_train(), (predicted - F.col(LABEL)) ** 2)))
 
-    def test_mae(predicted: str) -> Column:
-        return F.avg(F.when(~_is_train(), F.abs(non_negative(predicted) - F.col(LABEL))))
+    def test_mae(is_model: Column) -> Column:
+        return F.avg(F.when(is_model & ~_is_train(), F.abs(non_negative(predicted) - F.col(LABEL))))
 
+    # The models score one after the other: both in one expression is more code than the JVM will optimize.
+    both_models = F.stack(F.lit(2), F.lit(True), "weights", F.lit(False), "global_weights").alias("is_own", "model")
     return (
-        lookup_join(rows, models, ["category"])
-        .withColumns({"own": prediction("weights"), "global": prediction("global_weights")})
+        lookup_join(rows, models.select("category", both_models), ["category"])
+        .withColumn("predicted", prediction("model"))
         .groupBy("category")
         .agg(
-            F.count_if(_is_train()).alias("train_rows"),
-            F.count_if(~_is_train()).alias("test_rows"),
-            train_rmse("own").alias("own_train_rmse"),
-            train_rmse("global").alias("global_train_rmse"),
-            test_mae("own").alias("own_test_mae"),
-            test_mae("global").alias("global_test_mae"),
+            F.count_if(is_own & _is_train()).alias("train_rows"),
+            F.count_if(is_own & ~_is_train()).alias("test_rows"),
+            train_rmse(is_own).alias("own_train_rmse"),
+            train_rmse(~is_own).alias("global_train_rmse"),
+            test_mae(is_own).alias("own_test_mae"),
+            test_mae(~is_own).alias("global_test_mae"),
         )
     )
 

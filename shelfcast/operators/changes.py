@@ -63,7 +63,7 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         return F.abs(F.col(f"new.{name}") - F.col(f"old.{name}"))
 
     has_moved = F.greatest(*map(gap, ("daily_qty", *BASE_FEATURES, LABEL))) > TOLERANCE
-    is_relabelled = (F.col("new.category") != F.col("old.category")) | (F.col("new.split_name") != F.col("old.split_name"))
+    is_relabelled = F.struct("new.category", "new.split_name") != F.struct("old.category", "old.split_name")
     change_type = F.when(F.isnull("old"), INSERT).when(F.isnull("new"), DELETE).when(has_moved | is_relabelled, UPDATE)
     return (
         shuffle_join(packed(old, "old"), packed(new, "new"), _KEY, "full")

@@ -68,7 +68,8 @@ def compare_monthly(forecasts: DataFrame, test: DataFrame, run: Sequence[str] =
     """Monthly sums of daily forecasts against the whole month's demand, even if it is forecast in part."""
     return (
         shuffle_join(monthly_forecast(forecasts, run), monthly_actuals(test), ["sku_id", "year_month"])
-        .select(*run, "sku_id", "year_month", F.col("predicted_qty").cast("double").alias(PREDICTED_MONTHLY), ACTUAL_MONTHLY)
+        .withColumn(PREDICTED_MONTHLY, F.col("predicted_qty").cast("double"))
+        .select(*run, "sku_id", "year_month", PREDICTED_MONTHLY, ACTUAL_MONTHLY)
         .withColumns(error_columns(ACTUAL_MONTHLY, PREDICTED_MONTHLY, ZeroPolicy.FLOOR))
     )
 

@@ -1,75 +1,82 @@
 """Correlograms: how a demand series correlates with its own past at many lags.
 
 Pairing every day with each of 40 to 90 earlier days would multiply the rows by as much. Instead, Spark
-gathers each series into one array of at most one value per day, and NumPy takes the lagged products.
+gathers each series into one row of at most one value per day, and NumPy takes the lagged products.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.kernels.arrays import map_lists
-from shelfcast.kernels.correlation import autocorrelations, lag_correlations, partial_autocorrelations
+from shelfcast.kernels.arrays import from_vectors, to_vectors
+from shelfcast.kernels.correlation import (
+    autocorrelations,
+    bartlett_band,
+    fill_gaps,
+    lag_correlations,
+    partial_autocorrelations,
+    white_noise_band,
+)
 from shelfcast.operators.series import SERIES
 
-# The normal quantile of a two-sided 95% band.
-Z_95 = 1.96
 
+def _one_row_per_series(series: DataFrame) -> DataFrame:
+    points = F.collect_list(F.struct(F.unix_date("sale_date").alias("day"), "qty"))
+    return series.groupBy(*SERIES).agg(points.alias("points"))
 
-def _as_arrays(series: DataFrame) -> DataFrame:
-    by_date = F.sort_array(F.collect_list(F.struct("sale_date", "qty")))
-    return series.groupBy(*SERIES).agg(by_date["qty"].alias("values"))
 
+def _correlogram(
+    series: DataFrame,
+    name: str,
+    correlate: Callable[[np.ndarray], np.ndarray],
+    band_of: Callable[[np.ndarray, int], np.ndarray],
+) -> DataFrame:
+    """Correlations and bands from lag 0, of each series with its gaps as zeros and of its daily changes."""
 
-def _levels_and_differences(series: DataFrame) -> DataFrame:
-    """Each series twice: its ``values`` as they are, and as day-to-day changes."""
-    n_changes = F.size("values") - 1
-    changes = F.zip_with(F.slice("values", 2, n_changes), F.slice("values", 1, n_changes), lambda a, b: a - b)
-    forms = F.create_map(F.lit("level"), "values", F.lit("difference"), changes)
-    return _as_arrays(series).select(*SERIES, F.explode(forms).alias("series_form", "values"))
+    @F.arrow_udf(f"array<struct<{name}: double, band: double>>")
+    def per_lag(days: pa.Array, quantities: pa.Array, n_differences: pa.Array) -> pa.Array:
+        filled = map(fill_gaps, to_vectors(days), to_vectors(quantities))
+        forms = list(map(np.diff, filled, n_differences.to_pylist()))
+        values = list(map(correlate, forms))
+        bands = from_vectors(list(map(band_of, values, map(len, forms))))
+        lags = pa.StructArray.from_arrays([from_vectors(values).values, bands.values], [name, "band"])
+        return pa.ListArray.from_arrays(bands.offsets, lags)
 
+    both_forms = F.posexplode(F.lit(["level", "difference"])).alias("n_differences", "series_form")
+    all_lags = F.posexplode(per_lag("points.day", "points.qty", "n_differences")).alias("lag_k", "lag")
+    return (
+        _one_row_per_series(series)
+        .select("*", both_forms)
+        .select(*SERIES, "series_form", all_lags)
+        .select(*SERIES, "series_form", "lag_k", "lag.*")
+    )
 
-def _per_lag(kernel: Callable[[np.ndarray, int], np.ndarray], max_lag: int) -> Column:
-    @F.arrow_udf("array<double>")
-    def correlogram(series: pa.Array) -> pa.Array:
-        return map_lists(lambda values: kernel(values, max_lag), series)
 
-    # Otherwise Catalyst copies the call into a filter ahead of the explode, and Python runs twice.
-    return correlogram.asNondeterministic()("values")
+def autocorrelation(series: DataFrame, max_lag: int = 40) -> DataFrame:
+    """The autocorrelation of each series and of its changes, with Bartlett's 95% band. Gaps count as 0."""
+    return _correlogram(series, "acf", lambda values: autocorrelations(values, max_lag), bartlett_band)
 
 
-def autocorrelation(dense: DataFrame, max_lag: int = 40) -> DataFrame:
-    """The autocorrelation of each series and of its changes, with Bartlett's 95% band."""
-    lag = F.col("lag_k")
-    squares_below = F.aggregate(F.slice("all_lags", 2, lag - 1), F.lit(0.0), lambda sum_, r: sum_ + r * r)
-    band = F.when(lag == 0, 0.0).otherwise(Z_95 * F.sqrt((1 + 2 * squares_below) / F.col("n")))
-    return (
-        _levels_and_differences(dense)
-        .withColumns({"n": F.size("values"), "all_lags": _per_lag(autocorrelations, max_lag)})
-        .select("*", F.posexplode("all_lags").alias("lag_k", "acf"))
-        .select(*SERIES, "series_form", "lag_k", "acf", F.when(F.isnotnull("acf"), band).alias("band"))
-    )
+def partial_autocorrelation(series: DataFrame, max_lag: int = 40) -> DataFrame:
+    """The Yule-Walker partial autocorrelation of the same two forms, with its 95% band."""
+    return _correlogram(series, "pacf", lambda values: partial_autocorrelations(values, max_lag), white_noise_band)
 
 
-def partial_autocorrelation(dense: DataFrame, max_lag: int = 40) -> DataFrame:
-    """The Yule-Walker partial autocorrelation of each series and of its changes, with its 95% band."""
-    return (
-        _levels_and_differences(dense)
-        .withColumns({"n": F.size("values"), "all_lags": _per_lag(partial_autocorrelations, max_lag)})
-        .select("*", F.posexplode("all_lags").alias("lag_k", "pacf"))
-        .select(*SERIES, "series_form", "lag_k", "pacf", (Z_95 / F.sqrt("n")).alias("band"))
-    )
+def lag_correlation(series: DataFrame, max_lag: int = 90) -> DataFrame:
+    """The Pearson correlation of each series with itself 1 to ``max_lag`` values earlier. Gaps are skipped."""
 
+    @F.arrow_udf("array<double>")
+    def per_lag(days: pa.Array, quantities: pa.Array) -> pa.Array:
+        in_date_order = map(np.take, to_vectors(quantities), map(np.argsort, to_vectors(days)))
+        return from_vectors([lag_correlations(values, max_lag) for values in in_date_order])
 
-def lag_correlation(series: DataFrame, max_lag: int = 90) -> DataFrame:
-    """The Pearson correlation of each series with itself 1 to ``max_lag`` values earlier."""
     return (
-        _as_arrays(series)
-        .withColumns({"n": F.size("values").cast("long"), "all_lags": _per_lag(lag_correlations, max_lag)})
-        .select("*", F.posexplode("all_lags").alias("position", "correlation"))
-        .withColumn("lag_k", F.col("position") + 1)
-        .select(*SERIES, "lag_k", (F.col("n") - F.col("lag_k")).alias("n_pairs"), "correlation")
+        _one_row_per_series(series)
+        .withColumn("n_values", F.size("points").cast("long"))
+        .select(*SERIES, "n_values", F.posexplode(per_lag("points.day", "points.qty")).alias("skipped", "correlation"))
+        .withColumn("lag_k", F.col("skipped") + 1)
+        .select(*SERIES, "lag_k", (F.col("n_values") - F.col("lag_k")).alias("n_pairs"), "correlation")
     )

@@ -120,7 +120,8 @@ def _mean_labels(panel: Panel, skus: DataFrame, splits: Splits) -> Column:
     """A map from each split's name to its mean label."""
     is_train = splits.train.days.contains("sale_date")
     means = [F.avg(F.when(is_in_split, next_day_target())) for is_in_split in (is_train, ~is_train)]
-    return panel.unfold(skus, splits.days).agg(F.map_from_arrays(F.lit([TRAIN.name, TEST.name]), F.array(*means))).scalar()
+    by_name = F.map_from_arrays(F.lit([TRAIN.name, TEST.name]), F.array(*means))
+    return panel.unfold(skus, splits.days).agg(by_name).scalar()
 
 
 def _within_splits(days: DataFrame, splits: Splits, mean_labels: Column) -> DataFrame:

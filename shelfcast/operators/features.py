@@ -76,7 +76,8 @@ def panel_for(sales: DataFrame, splits: Splits) -> Panel:
 def panel_of_table(rows: DataFrame, splits: Splits) -> Panel:
     """The quantities that stored feature rows cover: the first day's own, and then every label."""
     is_first_day = F.col("sale_date") == date_literal(splits.days.first)
-    labels = rows.where(F.col(LABEL) != 0).withColumns({"sale_date": F.date_add("sale_date", 1), "daily_qty": F.col(LABEL)})
+    as_next_day = {"sale_date": F.date_add("sale_date", 1), "daily_qty": F.col(LABEL)}
+    labels = rows.where(F.col(LABEL) != 0).withColumns(as_next_day)
     daily = rows.where(is_first_day).unionByName(labels).select("sku_id", "category", "sale_date", "daily_qty")
     return Panel(daily, splits.days.widened(after=1))
 

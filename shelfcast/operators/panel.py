@@ -119,11 +119,13 @@ class Panel:
             return F.array_append(zeros_up_to(this["day_no"], F.get("sold", index - 1)), this["daily_qty"])
 
         zeros_at_end = zeros_up_to(F.lit(len(self.span)), F.try_element_at("sold", F.lit(-1)))
+        every_day = F.concat(F.flatten(F.transform("sold", zeros_then_sale)), zeros_at_end)
+        has_one_category = F.min("category") == F.max("category")
         return (
             daily.groupBy("sku_id")
-            .agg(F.min("category").alias("category"), F.max("category").alias("other"), F.sort_array(sold).alias("sold"))
-            .where(F.col("category") == F.col("other"))
-            .select("sku_id", "category", F.concat(F.flatten(F.transform("sold", zeros_then_sale)), zeros_at_end).alias("qty"))
+            .agg(F.when(has_one_category, F.min("category")).alias("category"), F.sort_array(sold).alias("sold"))
+            .where(F.isnotnull("category"))
+            .select("sku_id", "category", every_day.alias("qty"))
         )
 
 

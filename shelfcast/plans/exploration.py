@@ -7,7 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators import catalogue, correlation, forecastability, impact, quality, rankings, seasonality, series, trends
+from shelfcast.operators import (
+    catalogue,
+    correlation,
+    forecastability,
+    impact,
+    quality,
+    rankings,
+    seasonality,
+    series,
+    trends,
+)
 from shelfcast.operators import events as event_profiles
 from shelfcast.plans.reporting import log_rows
 from shelfcast.session import run_together
@@ -125,8 +135,8 @@ def _series_sections(observed: DataFrame, dense: DataFrame) -> Sections:
         "seasonal_decomposition": partial(seasonality.seasonal_decomposition, dense),
         "moving_averages": partial(trends.moving_averages, dense),
         "year_over_year": partial(trends.year_over_year, dense),
-        "autocorrelation": partial(correlation.autocorrelation, dense),
-        "partial_autocorrelation": partial(correlation.partial_autocorrelation, dense),
+        "autocorrelation": partial(correlation.autocorrelation, observed),
+        "partial_autocorrelation": partial(correlation.partial_autocorrelation, observed),
         "lag_correlation": partial(correlation.lag_correlation, observed),
         "rolling_volatility": partial(trends.rolling_volatility, observed),
         "daily_pct_change": partial(trends.daily_pct_change, observed),

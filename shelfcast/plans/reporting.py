@@ -14,5 +14,9 @@ def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
     if not log.isEnabledFor(level):
         return
     for row in rows.take(MAX_LOGGED_ROWS):
-        values = (f"{name}={value:.4f}" if isinstance(value, float) else f"{name}={value}" for name, value in row.asDict().items())
+        values = (f"{name}={_shown(value)}" for name, value in row.asDict().items())
         log.log(level, "%s: %s", title, ", ".join(values))
+
+
+def _shown(value: object) -> str:
+    return f"{value:.4f}" if isinstance(value, float) else str(value)

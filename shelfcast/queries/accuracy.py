@@ -18,6 +18,11 @@ def _store_with_comparison(shop: Shop, grain: str) -> Store:
     return store
 
 
+def monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test period's demand per SKU and month, whether or not it was forecast."""
+    return comparison.monthly_actuals(Shop(spark, data_dir).test_labels)
+
+
 def compare_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily forecast against the demand that followed."""
     return _store_with_comparison(Shop(spark, data_dir), "daily").read(tables.DAILY_COMPARISON).drop("horizon_days")
@@ -70,7 +75,8 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error by demand class and by holiday, fasting or ordinary day."""
     shop = Shop(spark, data_dir)
-    return error_analysis.error_by_segment(shop.pairs(), demand_classes(shop.sales), shop.calendar, shop.splits.test.days)
+    classes = demand_classes(shop.sales)
+    return error_analysis.error_by_segment(shop.pairs(), classes, shop.calendar, shop.splits.test.days)
 
 
 def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,21 +18,25 @@ SELECT model_type, sku_id, forecast_date, year_month, predicted_qty, target_qty,
 FROM ({CURRENT_RUNS}) JOIN ({_TEST}) USING (sku_id, forecast_date)
 """
 
-_MONTHLY_ERRORS = """
+MONTHLY_ACTUALS = f"""
+SELECT sku_id, strftime(sale_date, '%Y-%m') AS year_month, sum(target_qty) AS actual_monthly_qty
+FROM ({_TEST}) GROUP BY ALL
+"""
+
+MONTHLY_ERRORS = """
 abs(actual_monthly_qty - predicted_monthly_qty) AS abs_error,
 100 * abs(actual_monthly_qty - predicted_monthly_qty) / greatest(actual_monthly_qty, 1) AS pct_error
 """
 
 MONTHLY_COMPARISON = f"""
-SELECT model_type, sku_id, year_month, predicted_monthly_qty, actual_monthly_qty, {_MONTHLY_ERRORS}
+SELECT model_type, sku_id, year_month, predicted_monthly_qty, actual_monthly_qty, {MONTHLY_ERRORS}
 FROM (SELECT model_type, sku_id, year_month, sum(predicted_qty)::DOUBLE AS predicted_monthly_qty
       FROM ({CURRENT_RUNS}) GROUP BY ALL)
-JOIN (SELECT sku_id, strftime(sale_date, '%Y-%m') AS year_month, sum(target_qty) AS actual_monthly_qty
-      FROM ({_TEST}) GROUP BY ALL) USING (sku_id, year_month)
+JOIN ({MONTHLY_ACTUALS}) USING (sku_id, year_month)
 """
 
 MATCHED_DAYS_COMPARISON = f"""
-SELECT *, {_MONTHLY_ERRORS}
+SELECT *, {MONTHLY_ERRORS}
 FROM (SELECT model_type, sku_id, year_month, count(*) AS n_days,
              sum(predicted_qty)::DOUBLE AS predicted_monthly_qty, sum(target_qty) AS actual_monthly_qty
       FROM ({DAILY_COMPARISON}) GROUP BY ALL)
@@ -111,7 +115,8 @@ def error_report_of(monthly: str) -> str:
     WITH months AS MATERIALIZED (
         SELECT model_type, sku_id, year_month, actual_monthly_qty AS a, predicted_monthly_qty AS p, pct_error AS e
         FROM ({monthly})),
-    skus AS (SELECT model_type, sku_id, sum(a) AS demand, avg(a) AS a, avg(p) AS p, avg(e) AS e FROM months GROUP BY 1, 2)
+    skus AS (
+        SELECT model_type, sku_id, sum(a) AS demand, avg(a) AS a, avg(p) AS p, avg(e) AS e FROM months GROUP BY 1, 2)
     SELECT model_type, 'overall' AS section, 'all' AS label, avg(a) AS actual_qty, avg(p) AS predicted_qty,
            avg(e) AS pct_error
     FROM months GROUP BY model_type

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import events, impact
+from shelfcast.operators import calendars, events, impact
 from shelfcast.operators.series import CATEGORY, SKU, TOTAL, dense_series, observed_days
 from shelfcast.queries.shop import Shop
 
@@ -27,6 +27,11 @@ def period_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.period_durations(Shop(spark, data_dir).periods)
 
 
+def holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that count as holidays in every other query."""
+    return calendars.holiday_dates(Shop(spark, data_dir).events)
+
+
 def holiday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total demand on each holiday that had sales."""
     shop = Shop(spark, data_dir)

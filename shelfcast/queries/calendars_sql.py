@@ -28,6 +28,8 @@ PERIOD_DURATIONS = """
 SELECT fasting_name, start_date, end_date, (end_date - start_date + 1)::INT AS duration_days FROM fasting_periods
 """
 
+HOLIDAY_DATES = "SELECT DISTINCT event_date FROM calendar_events WHERE is_holiday = 1 AND event_date IS NOT NULL"
+
 HOLIDAY_SALES = f"SELECT sale_date, total_qty FROM ({DAILY_TOTAL_SALES}) WHERE {_IS_HOLIDAY}"
 
 HOLIDAY_MEAN_SALES = f"""

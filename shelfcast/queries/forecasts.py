@@ -5,15 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LINEAR, MIN_BACKTEST_ROWS, TREES
+from shelfcast.defaults import LABEL, LINEAR, MIN_BACKTEST_ROWS, TREES
 from shelfcast.models import recursion, scoring
 from shelfcast.models.saved import load_model
 from shelfcast.operators import comparison
+from shelfcast.operators.features import Splits
 from shelfcast.plans import evaluation, forecasting
 from shelfcast.queries.shop import Shop
+from shelfcast.sources import tables
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
 
+HORIZONS = {TREES: 150, LINEAR: 90}
+
 # The first day of each month from March 2023 through February 2024.
 BACKTEST_ORIGINS = tuple(date(2023 + month // 12, month % 12 + 1, 1) for month in range(2, 14))
 
@@ -54,20 +58,44 @@ def backtest_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.report_backtest_errors(store)
 
 
-def _recursive_forecast(shop: Shop, model_type: str, horizon_days: int) -> DataFrame:
-    store = shop.store_with(shop.splits.train)
-    daily = forecasting.forecast_test_period(store, shop.calendar, model_type, [horizon_days], shop.inputs)
-    return daily.drop(*forecasting.FORECAST_RUN)
+def forecast_seed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each SKU's forecast starts from: its 28 latest labels, one per row, and its frozen encoding."""
+    shop = Shop(spark, data_dir)
+    seeds = recursion.seeds_from_train(shop.store_with(shop.splits.train).read(tables.TRAIN)).rows
+    return seeds.select("sku_id", "last_date", "category_te", F.posexplode("history").alias("position", LABEL))
+
+
+def _store_with_forecast(shop: Shop, splits: Splits, model_type: str) -> Store:
+    store = shop.store_with(splits)
+    forecasting.forecast_test_period(store, shop.calendar, model_type, [HORIZONS[model_type]], shop.inputs)
+    return store
+
+
+def _forecast_table(shop: Shop, model_type: str, table: tables.Table) -> DataFrame:
+    return _store_with_forecast(shop, shop.splits.train, model_type).read(table).drop(*forecasting.FORECAST_RUN)
 
 
 def recursive_forecast_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """150 days from the end of the train period by the tree model, each prediction fed back."""
-    return _recursive_forecast(Shop(spark, data_dir), TREES, 150)
+    return _forecast_table(Shop(spark, data_dir), TREES, tables.DAILY_FORECAST)
 
 
 def recursive_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """90 days from the end of the train period by the linear model, each prediction fed back."""
-    return _recursive_forecast(Shop(spark, data_dir), LINEAR, 90)
+    return _forecast_table(Shop(spark, data_dir), LINEAR, tables.DAILY_FORECAST)
+
+
+def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That linear forecast summed per SKU and month."""
+    return _forecast_table(Shop(spark, data_dir), LINEAR, tables.MONTHLY_FORECAST)
+
+
+def recursive_monthly_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That linear forecast against actual demand per SKU and month."""
+    shop = Shop(spark, data_dir)
+    store = _store_with_forecast(shop, shop.splits, LINEAR)
+    evaluation.compare_forecasts(store, [LINEAR], ["monthly"])
+    return store.read(tables.MONTHLY_COMPARISON).drop(*forecasting.FORECAST_RUN)
 
 
 def forecast_beyond_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from shelfcast.defaults import FEATURES
-from shelfcast.queries.accuracy_sql import error_report_of
+from shelfcast.queries.accuracy_sql import MONTHLY_ACTUALS, MONTHLY_ERRORS, error_report_of
 from shelfcast.queries.features_sql import CALENDAR_DAYS, DENSE_PANEL, FEATURE_SPLITS, MODEL_INPUTS
 
 
@@ -76,7 +76,8 @@ def _linear_recursion(seeds: str, n_steps: int, skipped: int, is_weekend: str, f
     """Step ``seeds`` of (sku_id, last day, history from newest to oldest, category_te) forward."""
 
     def if_known(n_values: int, statistic: str) -> str:
-        return f"if(len(history) >= {skipped + n_values}, {statistic}(history[{skipped + 1}:{skipped + n_values}]), NULL)"
+        oldest = skipped + n_values
+        return f"if(len(history) >= {oldest}, {statistic}(history[{skipped + 1}:{oldest}]), NULL)"
 
     features = {
         **{f"qty_lag_{k}": f"history[{skipped + k}]" for k in (1, 7, 14)},
@@ -117,6 +118,23 @@ SELECT sku_id, feature_date AS forecast_date, predicted_qty, strftime(feature_da
 FROM ({_forecast_from("[DATE '2023-09-12']", 90)})
 """
 
+MONTHLY_LINEAR_FORECAST = f"""
+SELECT sku_id, year_month, sum(predicted_qty)::BIGINT AS predicted_qty, count(*) AS n_days
+FROM ({LINEAR_FORECAST}) GROUP BY ALL
+"""
+
+MONTHLY_LINEAR_COMPARISON = f"""
+SELECT sku_id, year_month, predicted_qty::DOUBLE AS predicted_monthly_qty, actual_monthly_qty, {MONTHLY_ERRORS}
+FROM ({MONTHLY_LINEAR_FORECAST}) JOIN ({MONTHLY_ACTUALS}) USING (sku_id, year_month)
+"""
+
+FORECAST_SEEDS = f"""
+SELECT sku_id, max(sale_date) OVER sku AS last_date, arg_max(category_te, sale_date) OVER sku AS category_te,
+       (27 - (last_date - sale_date))::INT AS position, target_qty
+FROM ({MODEL_INPUTS}) WHERE split_name = 'train' AND is_complete WINDOW sku AS (PARTITION BY sku_id)
+QUALIFY position >= 0 AND count(*) OVER sku >= 30
+"""
+
 ERROR_BY_ORIGIN = f"""
 SELECT feature_date - step_no + 1 AS origin_date, step_no, count(*) AS n_pairs,
        sum(f.predicted_qty)::BIGINT AS predicted_qty, sum(target_qty) AS actual_qty,

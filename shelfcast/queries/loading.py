@@ -32,7 +32,8 @@ def ingest_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the price lists with its ``load_status``, and its typed values if that is ``ok``."""
     store = Store.temporary(spark)
     ingest.ingest_products(_export_lines(spark, data_dir, tables.PRODUCT_EXPORT), store)
-    lines = store.read(tables.LOADED_PRODUCTS).unionByName(store.read(tables.PRODUCT_QUARANTINE), allowMissingColumns=True)
+    accepted, rejected = store.read(tables.LOADED_PRODUCTS), store.read(tables.PRODUCT_QUARANTINE)
+    lines = accepted.unionByName(rejected, allowMissingColumns=True)
     status = F.coalesce("reason", F.lit("ok")).alias("load_status")
     return lines.select("file_name", "line_no", status, *tables.PRODUCTS.columns)
 

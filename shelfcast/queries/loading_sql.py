@@ -9,6 +9,7 @@ list_transform(
 """
 _NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"
 _DAY = "'[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?'"
+_PRODUCT_HEADERS = "['SKU ID', 'product category', 'price in birr']"
 
 
 def _field(position: str) -> str:
@@ -35,8 +36,8 @@ WITH lines AS (SELECT *, {_FIELDS} AS fields FROM product_export),
 headers AS (SELECT file_name, min(line_no) AS header_no, arg_min(fields, line_no) AS header FROM lines GROUP BY 1),
 judged AS (
     SELECT *, {_field("list_position(header, 'price in birr')")} AS price_text,
-           CASE WHEN list_sort(list_filter(header, lambda name: name IN ('SKU ID', 'price in birr', 'product category')))
-                     <> ['SKU ID', 'price in birr', 'product category'] THEN 'bad_header'
+           CASE WHEN list_sort(list_filter(header, lambda name: name IN {_PRODUCT_HEADERS}))
+                     <> list_sort({_PRODUCT_HEADERS}) THEN 'bad_header'
                 WHEN len(fields) <> len(header) THEN 'bad_fields'
                 WHEN NOT regexp_full_match(price_text, {_NUMBER}) THEN 'bad_price' ELSE 'ok' END AS load_status
     FROM lines JOIN headers USING (file_name) WHERE line_no > header_no AND line_text <> '')
@@ -74,7 +75,8 @@ LATEST_SKU_FEATURES = """
 WITH daily AS (
     SELECT sku_id, sale_date, sum(quantity) AS qty FROM sku_sales
     WHERE sale_date IS NOT NULL AND sku_id IS NOT NULL GROUP BY ALL),
-ages AS (SELECT sku_id, max(sale_date) + 1 AS feature_date, unnest(range(1, 29))::INT AS age FROM daily GROUP BY sku_id),
+ages AS (
+    SELECT sku_id, max(sale_date) + 1 AS feature_date, unnest(range(1, 29))::INT AS age FROM daily GROUP BY sku_id),
 recent AS (
     SELECT ages.*, coalesce(qty, 0) AS qty
     FROM ages LEFT JOIN daily ON daily.sku_id = ages.sku_id AND sale_date = feature_date - age)

@@ -34,6 +34,16 @@ def top_skus_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_skus_by_quantity(Shop(spark, data_dir).sales)
 
 
+def top_skus_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five SKUs that were sold most often."""
+    return rankings.top_by_rows(Shop(spark, data_dir).sales, "sku_id", rank_name="sku_rank")
+
+
+def top_categories_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five categories that were sold from most often."""
+    return rankings.top_by_rows(Shop(spark, data_dir).sales, "category", rank_name="category_rank")
+
+
 def approx_active_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different SKUs that each category sold, per month and ever."""
     return sketches.approx_active_skus(Shop(spark, data_dir).sales)

@@ -43,17 +43,17 @@ _ROW_CHECKS = (
     ("products", "repeated_key", "(SELECT count(*) FROM products p WHERE p.sku_id = t.sku_id) > 1"),
     ("products", "bad_price", "price IS NULL OR price <= 0"),
     ("calendar_events", "null_key", "event_date IS NULL"),
-    ("calendar_events", "repeated_key", "(SELECT count(*) FROM calendar_events e WHERE e.event_date = t.event_date) > 1"),
+    ("calendar_events", "repeated_key", "(SELECT count(*) FROM calendar_events WHERE event_date = t.event_date) > 1"),
     ("calendar_events", "bad_flag", "is_holiday IS NULL OR is_holiday NOT IN (0, 1)"),
     ("fasting_periods", "bad_bounds", "start_date IS NULL OR end_date IS NULL OR start_date > end_date"),
 )
 
+_OFFENCES = [(table, check, f"SELECT count(*) FROM {table} t WHERE {is_bad}") for table, check, is_bad in _ROW_CHECKS]
+_COPIES = [(table, "extra_copy", f"SELECT count(*) - count(DISTINCT t) FROM {table} t") for table in _COLUMNS]
+
 INPUT_CHECKS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{check}' AS check_name, {n_bad} AS n_bad, count(*) AS n_rows FROM {table}"
-    for table, check, n_bad in (
-        *((table, check, f"(SELECT count(*) FROM {table} t WHERE {is_bad})") for table, check, is_bad in _ROW_CHECKS),
-        *((table, "extra_copy", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))") for table in _COLUMNS),
-    )
+    f"SELECT '{table}' AS table_name, '{check}' AS check_name, ({n_bad}) AS n_bad, count(*) AS n_rows FROM {table}"
+    for table, check, n_bad in _OFFENCES + _COPIES
 )
 
 HEADLINE_FIGURES = """
@@ -81,6 +81,16 @@ FROM (SELECT sku_id, coalesce(sum(quantity), 0) AS total_qty FROM sku_sales WHER
 QUALIFY sku_rank <= 10
 """
 
+TOP_SKUS_BY_ROWS = """
+SELECT sku_id, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, sku_id)::INT AS sku_rank
+FROM sku_sales WHERE sku_id IS NOT NULL GROUP BY 1 QUALIFY sku_rank <= 5
+"""
+
+TOP_CATEGORIES_BY_ROWS = """
+SELECT category, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, category)::INT AS category_rank
+FROM sku_sales WHERE category IS NOT NULL GROUP BY 1 QUALIFY category_rank <= 5
+"""
+
 SALES_WITH_PRODUCTS = """
 SELECT sale_date, s.sku_id, category, quantity, product_category, price, p.sku_id IS NOT NULL AS is_listed
 FROM sku_sales s LEFT JOIN products p ON s.sku_id = p.sku_id

@@ -99,12 +99,12 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autocorrelation of demand and of its changes up to lag 40, overall and per SKU."""
-    return correlation.autocorrelation(_dense(spark, data_dir))
+    return correlation.autocorrelation(_observed(spark, data_dir))
 
 
 def partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial autocorrelation of demand and of its changes up to lag 40, overall and per SKU."""
-    return correlation.partial_autocorrelation(_dense(spark, data_dir))
+    return correlation.partial_autocorrelation(_observed(spark, data_dir))
 
 
 def lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

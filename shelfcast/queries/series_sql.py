@@ -1,6 +1,6 @@
 """The time-series queries in DuckDB SQL, over views named after the input tables."""
 
-from shelfcast.queries.profiles_sql import histogram_of
+from shelfcast.queries.profiles_sql import TOP_SKUS_BY_ROWS, histogram_of
 
 _SERIES = "series_level, series_id"
 _BY_DATE = f"PARTITION BY {_SERIES} ORDER BY sale_date"
@@ -85,14 +85,9 @@ FROM ({resampled("total", "category")})
 QUALIFY dense_rank() OVER (PARTITION BY {_SERIES} ORDER BY year(sale_date) DESC) <= 3
 """
 
-_MOST_OFTEN_SOLD = """
-SELECT sku_id, row_number() OVER (ORDER BY count(*) DESC, sku_id)::INT AS sku_rank
-FROM sku_sales WHERE sku_id IS NOT NULL GROUP BY 1 QUALIFY sku_rank <= 5
-"""
-
 TOP_SKU_TRENDS = f"""
 SELECT sku_id, sale_date, sku_rank, qty, {_trailing("avg", 7)} AS mean_7
-FROM ({resampled("sku")}) JOIN ({_MOST_OFTEN_SOLD}) ON sku_id = series_id
+FROM ({resampled("sku")}) JOIN ({TOP_SKUS_BY_ROWS}) ON sku_id = series_id
 QUALIFY count(*) OVER (PARTITION BY sku_id) > 30
 """
 
@@ -217,7 +212,7 @@ FROM ({_MEASURES})
 INTERMITTENT_DEMAND = f"""
 SELECT series_id AS sku_id, count(*) AS n_days, 100 * avg((qty = 0)::INT) AS zero_pct,
        if(avg(qty) > 0, var_samp(qty) / avg(qty) ^ 2, 0) AS cv_squared,
-       series_id IN (SELECT sku_id FROM ({_MOST_OFTEN_SOLD})) AS is_top_five
+       series_id IN (SELECT sku_id FROM ({TOP_SKUS_BY_ROWS})) AS is_top_five
 FROM ({observed("sku")}) GROUP BY series_id
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -71,10 +71,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another job")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under ``parent`` that goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder. It goes away when it is discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,13 +1,19 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources import files
+from shelfcast.session import is_local
+from shelfcast.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints.
@@ -18,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="shelfcast-")
     if not context.getCheckpointDir():
@@ -28,15 +34,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return files.create_temporary_folder(spark, checkpoint_root(spark))
+    return TemporaryFolder(spark, checkpoint_root(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a written copy.
 
-    Unlike an RDD checkpoint the copy is Parquet, so later steps still prune columns and row groups.
+    Unlike an RDD checkpoint the copy is Parquet, so later steps still prune columns and row groups. It
+    lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the copies materialized within the block at its end, so that they never pile up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

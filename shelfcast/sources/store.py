@@ -12,6 +12,7 @@ writes to a store at a time; any number may read it.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 from shelfcast.sources.readers import local_rows
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import scratch_folder, scratch_scope
 from shelfcast.sources.tables import Table
 
 _WHOLE_TABLE = ""
 _PART_COLUMN = "part"
+_OWN_FOLDER = re.compile(f"[0-9a-f]{{32}}|{_PART_COLUMN}=.+")
 
 
 class MissingOutputError(LookupError):
@@ -162,13 +164,33 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit everything written inside the block at once, or nothing if the block fails."""
+        """Commit everything written inside the block at once, or nothing if the block fails.
+
+        Intermediate results that the block materializes end with it.
+        """
         change = Transaction(self.spark, self.root, self._latest_state())
         commit_file = self._commit_file(self._commit_no + 1)
-        yield change
+        with scratch_scope():
+            yield change
         state = {"tables": change.tables, "models": change.models, "progress": change.progress}
         files.create_text(self.spark, commit_file, json.dumps(state))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the latest commit does not use. They may be cleared while no job is running."""
+        snapshot = self.current()
+        in_use = {folder for name in snapshot.tables for folder in snapshot.folders(name).values()}
+        in_use |= set(map(snapshot.model_path, snapshot.models))
+
+        def unused_below(folder: str) -> Iterator[str]:
+            for name in files.list_names(self.spark, folder):
+                path = f"{folder}/{name}"
+                if any(used.startswith(f"{path}/") for used in in_use):
+                    yield from unused_below(path)
+                elif path not in in_use and _OWN_FOLDER.fullmatch(name):
+                    yield path
+
+        return list(unused_below(self.root))
+
     def _commit_file(self, commit_no: int) -> str:
         return f"{self.root}/_commits/{commit_no:08d}.json"
 

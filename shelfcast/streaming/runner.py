@@ -56,4 +56,5 @@ def start_into_store(
             change.progress[mark] = batch_id
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.trigger(**trigger).start()

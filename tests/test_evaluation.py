@@ -39,7 +39,8 @@ def test_partly_forecast_month_is_judged_whole_or_by_matched_days(spark):
 
 def test_category_error_weighs_skus_equally_and_the_sample_sku_can_be_chosen(spark):
     months = [("A", "2023-01", 10.0), ("A", "2023-02", 30.0), ("B", "2023-01", 50.0)]
-    monthly = local_rows(spark, [(*month[:2], 1.0, 1.0, 0.0, month[2]) for month in months], tables.BACKTEST_MONTHLY.schema)
+    rows = [(sku_id, month, 1.0, 1.0, 0.0, pct_error) for sku_id, month, pct_error in months]
+    monthly = local_rows(spark, rows, tables.BACKTEST_MONTHLY.schema)
     test = local_rows(spark, [("A", "Food"), ("B", "Food")], "sku_id string, category string")
     assert column(error_analysis.error_by_category(monthly, test), "pct_error") == [35]
     assert column(error_analysis.sku_monthly_view(monthly, sku_id="B"), "pct_error") == [50]

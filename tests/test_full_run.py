@@ -1,9 +1,9 @@
 """The whole run and the command line."""
 
-import csv
 from dataclasses import replace
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from shelfcast import cli
@@ -54,7 +54,8 @@ def test_repeating_a_stage_or_changing_a_setting_makes_later_stages_run_again(sp
 
 def test_commands_go_from_csv_files_to_a_csv_report(spark, tmp_path, capsys):
     # Tomorrow's demand is today's plus 1, less 7 after a Sunday, so a linear model can be exact.
-    sales = [f"{day(n)},{sku},Food,{level + day(n).weekday()}" for n in range(1, 141) for sku, level in (("A", 1), ("B", 9))]
+    levels = {"A": 1, "B": 9}
+    sales = [f"{day(n)},{sku},Food,{levels[sku] + day(n).weekday()}" for n in range(1, 141) for sku in levels]
     raw_files = {
         "raw/calendar_events.csv": ["date,event_name,is_holiday", f"{day(1)},Feast,1", f"{day(200)},Feast,1"],
         "raw/fasting_periods.csv": ["fasting_name,start_date,end_date", f"Fast,{day(50)},{day(60)}"],
@@ -75,8 +76,8 @@ def test_commands_go_from_csv_files_to_a_csv_report(spark, tmp_path, capsys):
         assert cli.main(f"{command} {places}".split()) == 0
 
     assert "forecast_report" in capsys.readouterr().out
-    metrics = [row for path in (tmp_path / "metrics").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
-    assert [(row["n_pairs"], row["mae"]) for row in metrics if row["grain"] == "daily"] == [("28", "0.0")]
+    metrics = pd.concat(map(pd.read_csv, (tmp_path / "metrics").glob("*.csv"))).set_index("grain")
+    assert (metrics.n_pairs["daily"], metrics.mae["daily"]) == (28, 0)
     exported = read_table(spark, f"{tmp_path}/train", tables.TRAIN)
     assert_same_rows(exported, Store(spark, f"{tmp_path}/out").read(tables.TRAIN))
 

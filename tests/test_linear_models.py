@@ -50,7 +50,8 @@ def test_fit_agrees_with_mllib(spark, expected_inputs):
     rows = spark.createDataFrame(expected_inputs.query("is_complete")[[*FEATURES, LABEL]])
     theirs = LinearRegression(labelCol=LABEL, solver="normal").fit(feature_vector().transform(rows))
     ours = fit_linear(rows)
-    np.testing.assert_allclose([ours.intercept, *ours.weights.values()], [theirs.intercept, *theirs.coefficients], rtol=1e-6)
+    expected = [theirs.intercept, *theirs.coefficients]
+    np.testing.assert_allclose([ours.intercept, *ours.weights.values()], expected, rtol=1e-6)
 
 
 def test_without_train_rows_there_is_no_model(spark, tmp_path):

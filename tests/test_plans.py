@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from shelfcast.models.many_linear import compare_category_models, fit_category_models
+from shelfcast.operators.encoding import complete_rows
 from shelfcast.operators.features import feature_rows
 from shelfcast.queries import accuracy, calendars, features, forecasts, series
 from shelfcast.queries.shop import Shop
+from shelfcast.sources.scratch import materialize
 
 # The JVM leaves a method with more bytecodes than this to its interpreter.
 JIT_LIMIT = 8_000
@@ -31,9 +34,10 @@ def test_feature_rows_shuffle_only_sparse_sums_and_stay_in_the_jvm(spark, awkwar
     assert not re.search("Python|Arrow|received_at", plan)
 
 
-def test_model_inputs_compile_into_methods_that_the_jvm_optimizes(spark, configure, awkward_shop, plan_of):
+def test_the_longest_generated_method_is_still_optimized(spark, configure, awkward_shop, plan_of):
     configure("spark.sql.adaptive.enabled", False)
-    code = plan_of(features.model_inputs(spark, awkward_shop), "codegen")
+    rows = complete_rows(features.model_inputs(spark, awkward_shop))
+    code = plan_of(compare_category_models(rows, materialize(fit_category_models(rows))), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
 

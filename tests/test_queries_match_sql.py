@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.operators.joins import BROADCAST_SETTING
@@ -36,8 +38,12 @@ SQL_OF = {
     forecasts.walk_forward_backtest: forecasts_sql.WALK_FORWARD_MONTHLY,
     forecasts.backtest_error_report: forecasts_sql.BACKTEST_ERROR_REPORT,
     forecasts.recursive_forecast_linear: forecasts_sql.LINEAR_FORECAST,
+    forecasts.forecast_seed_state: forecasts_sql.FORECAST_SEEDS,
+    forecasts.monthly_forecast: forecasts_sql.MONTHLY_LINEAR_FORECAST,
+    forecasts.recursive_monthly_vs_actual: forecasts_sql.MONTHLY_LINEAR_COMPARISON,
     forecasts.forecast_beyond_sales: forecasts_sql.FORECAST_BEYOND_SALES,
     forecasts.recursive_backtest_by_origin: forecasts_sql.ERROR_BY_ORIGIN,
+    accuracy.monthly_actuals: accuracy_sql.MONTHLY_ACTUALS,
     accuracy.compare_forecast_daily: accuracy_sql.DAILY_COMPARISON,
     accuracy.compare_forecast_monthly: accuracy_sql.MONTHLY_COMPARISON,
     accuracy.forecast_error_report: accuracy_sql.FORECAST_ERROR_REPORT,
@@ -75,6 +81,7 @@ SQL_OF = {
     calendars.event_holiday_share: calendars_sql.EVENT_HOLIDAY_SHARE,
     calendars.event_timeline: calendars_sql.EVENT_TIMELINE,
     calendars.period_durations: calendars_sql.PERIOD_DURATIONS,
+    calendars.holiday_dates: calendars_sql.HOLIDAY_DATES,
     calendars.holiday_sales: calendars_sql.HOLIDAY_SALES,
     calendars.holiday_mean_sales: calendars_sql.HOLIDAY_MEAN_SALES,
     calendars.weekday_holiday_means: calendars_sql.WEEKDAY_HOLIDAY_MEANS,
@@ -86,6 +93,8 @@ SQL_OF = {
     profiles.exploration_report: profiles_sql.HEADLINE_FIGURES,
     profiles.category_share: profiles_sql.CATEGORY_SHARE,
     profiles.top_skus_by_quantity: profiles_sql.TOP_SKUS_BY_QUANTITY,
+    profiles.top_skus_by_rows: profiles_sql.TOP_SKUS_BY_ROWS,
+    profiles.top_categories_by_rows: profiles_sql.TOP_CATEGORIES_BY_ROWS,
     profiles.sales_with_products: profiles_sql.SALES_WITH_PRODUCTS,
     profiles.products_per_category: profiles_sql.PRODUCTS_PER_CATEGORY,
     profiles.price_histogram: profiles_sql.PRICE_HISTOGRAM,
@@ -101,11 +110,19 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_shop):
+    """The selected queries' outcomes on the awkward shop. Each leaves most cores idle, so they run side by side."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(lambda run: run(spark, awkward_shop).toArrow(), query) for query in selected}
+
+
 @pytest.mark.parametrize("query", SQL_OF)
-def test_on_odd_rows(spark, awkward_shop, query):
+def test_on_odd_rows(results, awkward_shop, query):
     expected = sql_result(SQL_OF[query], awkward_shop)
     assert len(expected) > 0
-    assert_same_rows(query(spark, awkward_shop), expected)
+    assert_same_rows(results[query].result(), expected)
 
 
 @pytest.mark.parametrize(

@@ -118,7 +118,8 @@ def test_seed_needs_enough_complete_rows(ramp):
 
 
 def test_short_panel_uses_fill_values_until_it_has_the_days(spark):
-    rows = forecast_beyond_sales(sales_of(spark, A=[5, 6, 7]), calendar_of(spark), linear_model(fill_value=1, qty_lag_7=1), 8)
+    model = linear_model(fill_value=1, qty_lag_7=1)
+    rows = forecast_beyond_sales(sales_of(spark, A=[5, 6, 7]), calendar_of(spark), model, 8)
     assert column(rows, "predicted_qty", "step_no") == [1, 1, 1, 1, 1, 5, 6, 7]
     assert column(rows, "demand_date")[0] == day(4)
 

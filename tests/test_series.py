@@ -30,7 +30,8 @@ def test_partial_autocorrelation_solves_the_yule_walker_equations(spark, awkward
     for key, quantities in days.groupby(["series_level", "series_id"]).qty:
         for form, values in (("level", quantities.to_numpy()), ("difference", np.diff(quantities))):
             for lag in range(min(41, (len(values) + 1) // 2)):
-                expected[*key, form, lag] = pytest.approx((yule_walker(values, lag), 1.96 / len(values) ** 0.5), abs=1e-9)
+                band = 1.96 / len(values) ** 0.5
+                expected[*key, form, lag] = pytest.approx((yule_walker(values, lag), band), abs=1e-9)
 
     rows = partial_autocorrelation(spark, awkward_shop).collect()
     assert len(rows) == len(expected)

@@ -6,12 +6,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.sources import tables
+from shelfcast.session import run_together
+from shelfcast.sources import files, tables
 from shelfcast.sources.readers import Inputs, SchemaError, local_rows, read_table
-from shelfcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize
+from shelfcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
 from shelfcast.sources.store import MissingOutputError, Store
-from tests.builders import column
+from tests.builders import column, sales_of
 
 
 def test_csv_columns_are_found_by_header(spark, tmp_path):
@@ -79,6 +81,19 @@ def test_table_can_be_replaced_from_itself_while_a_reader_keeps_the_old_one(spar
     assert column(earlier, "id") == [0, 1, 2]
 
 
+def test_superseded_folders_are_exactly_those_no_longer_read(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("Not ours")
+    store, snapshots = Store(spark, str(tmp_path)), []
+    for skus in ({"A": [1], "B": [1]}, {"B": [2]}):
+        with store.transaction() as change:
+            change.replace_parts(tables.SALES, sales_of(spark, **skus), F.col("sku_id"))
+            change.replace("numbers", spark.range(1))
+        snapshots.append(store.current())
+    assert column(store.read(tables.SALES), "quantity", "sku_id") == [1, 2]
+    first = snapshots[0]
+    assert store.superseded_folders() == [*first.folders("numbers").values(), first.folders(tables.SALES)["B"]]
+
+
 def test_second_of_two_writers_at_once_fails(spark, tmp_path):
     with pytest.raises(FileExistsError), Store(spark, str(tmp_path)).transaction() as slow:
         slow.progress["winner"] = "slow"
@@ -92,6 +107,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(str(root) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scope_discards_only_the_copies_made_within_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        (copy,) = run_together(spark, [lambda: materialize(kept)])
+    assert not any(files.exists(spark, path) for path in copy.inputFiles())
+    assert kept.count() == 3
+
+
 def test_cluster_must_name_its_checkpoint_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"

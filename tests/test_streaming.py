@@ -1,6 +1,7 @@
 """Streams end with the batch result, however rows are batched and wherever they are interrupted."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,12 +40,12 @@ def stream_with_a_stop(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("is_commit_written", [False, True], ids=["before the commit", "after the commit"])
 def test_daily_sales(stream_with_a_stop, awkward_shop, is_commit_written):
-    store = stream_with_a_stop(lambda path, store: jobs.maintain_daily_sales(path, store, FILE_BY_FILE), is_commit_written)
+    store = stream_with_a_stop(partial(jobs.maintain_daily_sales, pace=FILE_BY_FILE), is_commit_written)
     assert_same_rows(store.read(tables.STREAMED_SALES), sql_result(loading_sql.DAILY_SALES_WITH_LATE, awkward_shop))
 
 
 def test_latest_features(stream_with_a_stop, awkward_shop):
-    store = stream_with_a_stop(lambda path, store: jobs.maintain_latest_features(path, store, FILE_BY_FILE), True)
+    store = stream_with_a_stop(partial(jobs.maintain_latest_features, pace=FILE_BY_FILE), True)
     latest = store.read(tables.LATEST_FEATURES).drop("recent_qty")
     assert_same_rows(latest, sql_result(loading_sql.LATEST_SKU_FEATURES, awkward_shop))
 
