@@ -1,6 +1,5 @@
-"""What all models share: the feature vector, fill values, and the ways a model can be unusable."""
+"""What all models share: fill values, and the ways a model can be unusable."""
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from shelfcast.defaults import FEATURES
@@ -20,11 +19,6 @@ def require_rows(rows: DataFrame) -> None:
         raise NoTrainingRowsError("There are no rows to train on; check the split date and the holidays")
 
 
-def feature_vector() -> VectorAssembler:
-    """The stage that lines up the features for MLlib. Saved with a model, it records their order."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-
-
 def feature_medians(inputs: DataFrame) -> dict[str, float]:
     """The exact median of each feature's non-null values, or 0 if it has none."""
     return dict.fromkeys(FEATURES, 0.0) | column_medians(inputs, FEATURES)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES
-from shelfcast.kernels.arrays import stack_columns
+from shelfcast.kernels.arrays import to_matrix
 from shelfcast.kernels.predictors import TreePredictor
 from shelfcast.models.common import ModelError
 
@@ -45,10 +45,10 @@ class TreeModel:
         predictor = self._predictor
 
         @F.arrow_udf("double")
-        def sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            return pa.array(predictor.predict(stack_columns(columns)))
+        def sum_of_leaves(features: pa.Array) -> pa.Array:
+            return pa.array(predictor.predict(to_matrix(features, len(FEATURES))))
 
-        return sum_of_leaves(*FEATURES)
+        return sum_of_leaves(F.array(*FEATURES))
 
     def predictor(self) -> TreePredictor:
         return self._predictor

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL
 from shelfcast.functions.errors import non_negative
-from shelfcast.models.common import feature_vector, require_rows
+from shelfcast.models.common import require_rows
+from shelfcast.models.tree_features import MAX_BINS, WORKING_COLUMNS, feature_stages
 from shelfcast.session import run_together
 
 
@@ -17,7 +18,6 @@ from shelfcast.session import run_together
 class ForestSettings:
     n_trees: int = 12
     max_depth: int = 7
-    max_bins: int = 128
     min_leaf_rows: int = 20
     seed: int = 42
 
@@ -32,7 +32,7 @@ class TwoStageModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``sale_probability``, ``size_if_sold`` and their product to complete model inputs."""
         for stage in (self.chance, self.size):
-            rows = stage.transform(rows).drop("features")
+            rows = stage.transform(rows).drop(*WORKING_COLUMNS)
         return rows.withColumn("predicted_qty", F.col("sale_probability") * F.col("size_if_sold"))
 
 
@@ -48,11 +48,11 @@ def fit_two_stage(rows: DataFrame, settings: ForestSettings = ForestSettings())
             predictionCol=output,
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
+            maxBins=MAX_BINS,
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
-        return Pipeline(stages=[feature_vector(), forest]).fit(stage_rows.withColumn("label", label))
+        return Pipeline(stages=[*feature_stages(), forest]).fit(stage_rows.withColumn("label", label))
 
     stages = [
         lambda: fit(rows, is_sold.cast("double"), "sale_probability"),

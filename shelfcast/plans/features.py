@@ -2,17 +2,18 @@
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.defaults import SPLIT_DATE
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.changes import apply_changes, feature_changes
-from shelfcast.operators.features import Splits, feature_rows
+from shelfcast.operators.features import Splits, time_split, train_and_test_rows
 from shelfcast.operators.panel import sku_category_map
 from shelfcast.operators.spans import Span
 from shelfcast.plans.reporting import log_rows
+from shelfcast.session import run_together
 from shelfcast.sources.readers import Inputs
 from shelfcast.sources.store import Snapshot, Store, Transaction
 from shelfcast.sources.tables import EVENTS, PERIODS, TEST, TRAIN
@@ -42,13 +43,12 @@ def build_feature_splits(sales: DataFrame, calendar: Calendar, store: Store, spl
         report_rejected_skus(categories)
         panel_span = Span.of(categories, "first_date", "last_date")
         splits = Splits.complete_within(panel_span, calendar.holiday_span(), split_date)
-        write_splits(change, feature_rows(sales, calendar, splits), split_date)
+        write_splits(change, *train_and_test_rows(sales, calendar, splits))
+        change.progress["split_date"] = split_date.isoformat()
 
 
-def write_splits(change: Transaction, rows: DataFrame, split_date: date) -> None:
-    """Write both tables in one pass, each SKU's rows together and in date order."""
-    change.route(rows, F.col("split_name"), [TRAIN, TEST], order=["sku_id", "sale_date"])
-    change.progress["split_date"] = split_date.isoformat()
+def write_splits(change: Transaction, train: DataFrame, test: DataFrame) -> None:
+    run_together(change.spark, [partial(change.replace, TRAIN, train), partial(change.replace, TEST, test)])
 
 
 def refresh_feature_splits(
@@ -63,6 +63,7 @@ def refresh_feature_splits(
         split_date = date.fromisoformat(change.progress["split_date"])
         changes = change.replace(FEATURE_CHANGES, feature_changes(stored, sales, calendar, split_date, received_since))
         if not changes.isEmpty():
-            write_splits(change, apply_changes(stored, changes), split_date)
+            to_train, to_test = time_split(changes)
+            write_splits(change, apply_changes(change.read(TRAIN), to_train), apply_changes(change.read(TEST), to_test))
     log_rows("Feature changes", changes.groupBy("change_type").count())
     return changes

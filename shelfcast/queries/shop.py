@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.comparison import compare_daily, current_runs
 from shelfcast.operators.encoding import model_inputs
-from shelfcast.operators.features import Splits, feature_rows, label_rows
+from shelfcast.operators.features import Splits, label_rows, train_and_test_rows
 from shelfcast.plans.features import read_calendar, write_splits
 from shelfcast.sources import tables
 from shelfcast.sources.readers import Inputs
@@ -62,5 +62,5 @@ class Shop:
         """A temporary store with the train table, the test table or both, for a job to read."""
         store = Store.temporary(self.inputs.spark)
         with store.transaction() as change:
-            write_splits(change, feature_rows(self.sales, self.calendar, splits), splits.split_date)
+            write_splits(change, *train_and_test_rows(self.sales, self.calendar, splits))
         return store

@@ -89,7 +89,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return the rows as written."""
-        self.drop(table)
+        self.tables.pop(_name_of(table), None)
         return self.replace_part(table, _WHOLE_TABLE, rows)
 
     def replace_part(self, table: Table | str, part: str, rows: DataFrame) -> DataFrame:
@@ -106,14 +106,11 @@ class Transaction(Snapshot):
         parted = _declared_columns(rows, table).withColumn(_PART_COLUMN, part).hint("rebalance", _PART_COLUMN)
         self._parts(table).update(self._write_parts(table.name, parted))
 
-    def route(
-        self, rows: DataFrame, to: Column, tables: Sequence[Table], part: str = _WHOLE_TABLE, order: Sequence[str] = ()
-    ) -> None:
-        """Write several tables, or one part of each, in a single pass; ``to`` names each row's table."""
-        parted = rows.withColumn(_PART_COLUMN, to).sortWithinPartitions(_PART_COLUMN, *order)
-        written = self._write_parts("-".join(table.name for table in tables), parted)
+    def route(self, rows: DataFrame, to: Column, tables: Sequence[Table], part: str) -> None:
+        """Add a new part to each of several tables in a single pass; ``to`` names each row's table."""
+        written = self._write_parts("-".join(table.name for table in tables), rows.withColumn(_PART_COLUMN, to))
         for table in tables:
-            self._parts(table).pop(part, None)
+            self.create(table)
             if table.name in written:
                 self._parts(table)[part] = written[table.name]
 
@@ -121,10 +118,6 @@ class Transaction(Snapshot):
         """Make sure that a table exists, if need be without rows."""
         self._parts(table)
 
-    def drop(self, table: Table | str) -> None:
-        """Take a table out of the store's content. Its files stay where they are."""
-        self.tables.pop(_name_of(table), None)
-
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model in place of an earlier one of that name, and return its path."""
         path = _new_path(name)

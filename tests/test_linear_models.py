@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from shelfcast.defaults import FEATURES, LABEL
-from shelfcast.models.common import ModelError, feature_vector
+from shelfcast.models.common import ModelError
 from shelfcast.models.linear import LinearModel, fit_linear
 from shelfcast.queries import features_sql, training
 from shelfcast.sources.readers import local_rows
@@ -48,7 +49,8 @@ def test_global_model_fills_with_medians_and_minimises_the_error(spark, awkward_
 
 def test_fit_agrees_with_mllib(spark, expected_inputs):
     rows = spark.createDataFrame(expected_inputs.query("is_complete")[[*FEATURES, LABEL]])
-    theirs = LinearRegression(labelCol=LABEL, solver="normal").fit(feature_vector().transform(rows))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    theirs = LinearRegression(labelCol=LABEL, solver="normal").fit(vectors)
     ours = fit_linear(rows)
     expected = [theirs.intercept, *theirs.coefficients]
     np.testing.assert_allclose([ours.intercept, *ours.weights.values()], expected, rtol=1e-6)

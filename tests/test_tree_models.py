@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES, LABEL, TREES
-from shelfcast.models.boosting import BoostingSettings, fit_boosted_trees
+from shelfcast.models.boosting import BoostingSettings, fit_boosted_trees, score_boosted
 from shelfcast.models.common import ModelError
 from shelfcast.models.saved import load_model
 from shelfcast.models.scoring import of_skus_with_history, walk_forward_scores
@@ -57,7 +57,7 @@ def test_boosted_model_beats_the_mean_and_its_saved_trees_predict_the_same(store
     assert mae < 0.6 * error_of_the_mean(inputs)
 
     saved = PipelineModel.load(store.current().model_path(training.BOOSTED_MODEL))
-    assert tuple(saved.stages[0].getInputCols()) == FEATURES
+    assert tuple(name.removesuffix("_bin") for name in saved.stages[-2].getInputCols()) == FEATURES
     from_tree_table = walk_forward_scores(time_split(inputs)[1], load_model(store.current(), TREES))
     assert_same_rows(from_tree_table.drop("abs_error"), holdout.drop("holdout_mae"))
 
@@ -67,6 +67,14 @@ def test_boosting_stops_when_more_trees_do_not_help(inputs):
     assert fit_boosted_trees(learnt_at_once).stages[-1].getNumTrees == 1
 
 
+def test_trees_tell_a_rare_best_seller_from_ordinary_skus(spark):
+    level = F.when(F.col("id") < 30, 30_000.0).otherwise(F.col("id") / 1_000)
+    values = {name: level if name in ("sku_avg_28d", LABEL) else F.lit(0.0) for name in (*FEATURES, LABEL)}
+    rows = spark.range(30_000).withColumns({**values, "sku_id": F.col("id"), "sale_date": F.lit(day(1))})
+    scores = score_boosted(fit_boosted_trees(rows, BoostingSettings(max_trees=1)), rows)
+    assert scores.where(F.abs(F.col("predicted_qty") - F.col(LABEL)) > 2).isEmpty()
+
+
 def test_tuning_saves_the_depth_with_the_least_error(store, inputs):
     results = training.tune_boosted_model(time_split(inputs)[0], store, (1, 5), settings=FEW_TREES)
     stump, deeper = results.orderBy("max_depth").collect()
