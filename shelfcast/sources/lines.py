@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.operators.joins import lookup_join
 from shelfcast.sources import files
-from shelfcast.sources.readers import read_table
+from shelfcast.sources.readers import has_extension, read_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
 
@@ -15,7 +15,7 @@ _SPLIT = ("file_path", "file_block_start")
 
 def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The lines of all files at or below ``path``, or of a Parquet table that already holds them."""
-    if (files.first_data_file(spark, path) or "").endswith(".parquet"):
+    if has_extension(spark, path, "parquet"):
         return read_table(spark, path, table)
     return number_lines(scan_text(spark.read, path), path)
 

@@ -28,16 +28,18 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or holds it in a type that cannot be converted."""
 
 
-def is_csv(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a CSV file, compressed or not, or a folder of such files."""
-    return "csv" in (files.first_data_file(spark, path) or "").lower().split(".")[1:]
+def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
+    """Whether a file, a folder or the files in that folder carry an extension, compressed or not."""
+    if path.rstrip("/").lower().endswith(f".{extension}"):
+        return True
+    return extension in (files.first_data_file(spark, path) or "").lower().split(".")[1:]
 
 
 def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """All columns of a CSV or Parquet input. CSV columns are text, named by the header."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no input at {path}")
-    if not is_csv(spark, path):
+    if not has_extension(spark, path, "csv"):
         return spark.read.parquet(path)
     text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
     return text.select(*[null_if_missing(column_named(name)).alias(name) for name in text.columns])

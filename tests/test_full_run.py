@@ -82,6 +82,23 @@ def test_commands_go_from_csv_files_to_a_csv_report(spark, tmp_path, capsys):
     assert_same_rows(exported, Store(spark, f"{tmp_path}/out").read(tables.TRAIN))
 
 
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("run --stage validate", "validation_report"),
+        ("ingest products", "loaded_products"),
+        ("merge first", "merged_daily_sales"),
+        ("publish", "published_monthly"),
+        ("stream latest-features", "latest_sku_features"),
+        ("forecast-ahead --horizon 2 --models {shop}", "demand_forecast"),
+    ],
+)
+def test_command_fills_its_table(spark, awkward_shop, tmp_path, command, table):
+    arguments = command.format(shop=awkward_shop).split()
+    assert cli.main([*arguments, "--data", awkward_shop, "--output", str(tmp_path)]) == 0
+    assert not Store(spark, str(tmp_path)).read(table).isEmpty()
+
+
 def test_query_command_shows_rows(spark, awkward_shop, capsys):
     assert cli.main(["query", "event_timeline", "--data", awkward_shop]) == 0
     assert "Labour Day" in capsys.readouterr().out

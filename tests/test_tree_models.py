@@ -11,6 +11,7 @@ from shelfcast.models.common import ModelError
 from shelfcast.models.saved import load_model
 from shelfcast.models.scoring import of_skus_with_history, walk_forward_scores
 from shelfcast.models.trees import TreeModel
+from shelfcast.models.two_stage import ForestSettings
 from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
 from shelfcast.operators.features import time_split
 from shelfcast.plans import training
@@ -98,6 +99,11 @@ def test_two_stage_model_beats_both_base_rates_without_seeing_test_labels(store,
     assert (rows.predicted_qty - rows[LABEL]).abs().mean() < 0.6 * error_of_the_mean(inputs)
 
 
+def test_same_seed_gives_the_same_model_however_the_rows_arrive(store, inputs):
+    small = ForestSettings(n_trees=2, max_depth=2)
+    assert_same_rows(*(training.train_two_stage_model(inputs.repartition(n), store, small) for n in (2, 7)))
+
+
 def test_backtest_needs_ninety_train_rows(spark):
     train = local_rows(spark, [("short",)] * 89 + [("long",)] * 90, "sku_id string")
     assert column(of_skus_with_history(train.distinct(), train), "sku_id") == ["long"]
