@@ -41,6 +41,9 @@ _BOOSTING = {
     "--max-depth": dict(type=int, default=BoostingSettings.max_depth),
     "--max-trees": dict(type=int, default=BoostingSettings.max_trees),
     "--learning-rate": dict(type=float, default=BoostingSettings.learning_rate),
+    "--stopping-share": dict(
+        type=float, default=BoostingSettings.stopping_share, help="rows held back for early stopping; 0 grows all trees"
+    ),
 }
 _RESULT = {
     "--to": dict(metavar="FOLDER", help="write all rows to this new folder instead of showing the first"),
@@ -81,7 +84,7 @@ def _table_and_path(text: str) -> tuple[str, str]:
 
 
 def _boosting(args: Namespace) -> BoostingSettings:
-    return BoostingSettings(max_depth=args.max_depth, max_trees=args.max_trees, learning_rate=args.learning_rate)
+    return BoostingSettings(args.max_depth, args.learning_rate, args.max_trees, stopping_share=args.stopping_share)
 
 
 def _saved_models(args: Namespace, store: Store) -> Inputs | None:
