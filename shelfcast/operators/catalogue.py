@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import attach_summary, lookup_join, shuffle_join
 from shelfcast.operators.ordering import exact_quantiles, with_rank
 from shelfcast.operators.tabulation import complete, histogram
+from shelfcast.operators.tallies import count_quantities
 from shelfcast.sources.scratch import materialize
 
 # Price bands by name and lower edge. A band excludes its lower edge and includes the next band's.
@@ -64,7 +65,7 @@ def price_band_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     Both sides are summed per SKU first, so the pairs of sales and entries are never formed.
     """
-    sold = sales.groupBy("sku_id").agg(F.sum("quantity").alias("qty"), F.count("quantity").alias("n_sales"))
+    sold = sales.groupBy("sku_id").agg(F.sum("quantity").alias("qty"), count_quantities(sales).alias("n_sales"))
     entries = products.groupBy("sku_id", price_band_no(F.col("price")).alias("band_no")).count()
     bands = (
         shuffle_join(sold, entries, ["sku_id"])

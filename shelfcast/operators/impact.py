@@ -16,6 +16,7 @@ from shelfcast.operators.series import (
     resample_daily,
 )
 from shelfcast.operators.tabulation import complete
+from shelfcast.operators.tallies import count_quantities
 
 _PERIOD = ("fasting_name", "start_date", "end_date")
 _FLAG_VALUES = range(2)
@@ -39,11 +40,8 @@ def holiday_mean_sales(series: DataFrame, events: DataFrame) -> DataFrame:
 
 def weekday_holiday_means(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Mean quantity per sales row and per day, for holidays and other days on each weekday."""
-    days = resample_daily(
-        aggregate_levels(
-            sales, [TOTAL], "sale_date", total("quantity").alias("qty"), F.count("quantity").alias("n_quantities")
-        )
-    )
+    sums = total("quantity").alias("qty"), count_quantities(sales).alias("n_quantities")
+    days = resample_daily(aggregate_levels(sales, [TOTAL], "sale_date", *sums))
     cell_no = F.weekday("sale_date") * len(_FLAG_VALUES) + holiday_flag(F.col("sale_date"), events)
     n_quantities = F.sum(F.when(~F.col("is_filled"), F.col("n_quantities")))
     cells = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.stats import percent, total
 from shelfcast.operators.ordering import top_rows, with_rank
+from shelfcast.operators.tallies import count_rows
 from shelfcast.sources.scratch import materialize
 
 
@@ -18,7 +19,7 @@ def top_skus_by_quantity(sales: DataFrame, n: int = 10) -> DataFrame:
 
 def top_by_rows(sales: DataFrame, key: str, n: int = 5, rank_name: str = "rank") -> DataFrame:
     """The ``n`` SKUs or categories that were sold most often, whatever the quantity."""
-    counts = sales.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
+    counts = sales.where(F.isnotnull(key)).groupBy(key).agg(count_rows(sales).alias("n_rows"))
     return top_rows(counts, [F.desc("n_rows"), key], n, rank_name)
 
 

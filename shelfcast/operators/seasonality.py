@@ -11,8 +11,10 @@ from shelfcast.functions import dates
 from shelfcast.functions.dates import MONTHS, WEEKDAYS
 from shelfcast.functions.stats import over_full_frame, total, whole_partition
 from shelfcast.operators.joins import attach_summary
-from shelfcast.operators.series import SERIES, TOTAL, aggregate_levels, in_date_order
+from shelfcast.operators.series import SERIES, TOTAL, aggregate_levels, daily_total_sales, in_date_order
 from shelfcast.operators.tabulation import complete, histogram
+from shelfcast.operators.tallies import count_rows
+from shelfcast.sources.scratch import materialize
 
 MIN_DECOMPOSITION_DAYS = 14
 
@@ -65,7 +67,7 @@ def category_weekday_profile(sales: DataFrame, n_categories: int = 5) -> DataFra
     cells = (
         sales.where(F.isnotnull("category"))
         .groupBy("category", F.coalesce(F.weekday("sale_date"), F.lit(-1)).alias("day_of_week"))
-        .agg(F.count("*").alias("n_rows"), *_total_and_lifetime())
+        .agg(count_rows(sales).alias("n_rows"), *_total_and_lifetime())
     )
     undated_and_weekdays = range(-1, 7)
     return (
@@ -97,8 +99,9 @@ def monthly_sales_by_year(dense: DataFrame) -> DataFrame:
     return complete(cells.agg(F.sum("qty").alias("total_qty")), [*SERIES, "year_no"], "month_no", MONTHS)
 
 
-def daily_sales_histogram(daily_totals: DataFrame, n_bins: int = 50) -> DataFrame:
-    """The distribution of ``total_qty`` over trading days, with its mean and exact median."""
+def daily_sales_histogram(sales: DataFrame, n_bins: int = 50) -> DataFrame:
+    """The distribution of the shop's total over trading days, with its mean and exact median."""
+    daily_totals = materialize(daily_total_sales(sales))
     centre = daily_totals.agg(F.avg("total_qty").alias("mean_qty"), F.median("total_qty").alias("median_qty"))
     return attach_summary(histogram(daily_totals, "total_qty", n_bins, "n_days"), centre)
 

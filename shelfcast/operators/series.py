@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.stats import total, whole_partition
 from shelfcast.operators.spans import spread_by
+from shelfcast.operators.tallies import count_rows
 
 TOTAL, CATEGORY, SKU = "total", "category", "sku"
 SERIES = ("series_level", "series_id")
@@ -83,7 +84,8 @@ def dense_series(sales: DataFrame, levels: Sequence[str] = (TOTAL,)) -> DataFram
 
 def daily_total_sales(sales: DataFrame) -> DataFrame:
     """Quantity and number of sales rows per trading day."""
-    return dated(sales).groupBy("sale_date").agg(total("quantity").alias("total_qty"), F.count("*").alias("n_rows"))
+    sums = total("quantity").alias("total_qty"), count_rows(sales).alias("n_rows")
+    return dated(sales).groupBy("sale_date").agg(*sums)
 
 
 def missing_dates(series: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that check and profile the raw inputs before any model is built."""
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -19,6 +18,7 @@ from shelfcast.operators import (
     trends,
 )
 from shelfcast.operators import events as event_profiles
+from shelfcast.operators.tallies import tally
 from shelfcast.plans.reporting import log_rows
 from shelfcast.session import run_together
 from shelfcast.sources.readers import Inputs
@@ -40,7 +40,7 @@ def validate_inputs(inputs: Inputs, store: Store, with_products: bool = True) ->
     checks = quality.validate_inputs(sales, products, inputs.read(EVENTS), inputs.read(PERIODS))
     with store.transaction() as change:
         report = change.replace(VALIDATION_REPORT, checks)
-    log_rows("Input check", report.where(F.col("n_bad") > 0), logging.INFO)
+    log_rows("Input check", report.where(F.col("n_bad") > 0))
     return report
 
 
@@ -57,22 +57,20 @@ def describe_inputs(inputs: Inputs) -> DataFrame:
 
 def exploration_report(inputs: Inputs, store: Store) -> DataFrame:
     """Replace the tables behind the exploratory charts, and return the headline figures."""
-    sales, products, events, periods = map(inputs.read, (SALES, PRODUCTS, EVENTS, PERIODS))
-    # Most sections need only the shop's total per day, so the sales are reduced to that once.
-    totals = materialize(series.daily_total_sales(sales))
-    by_day = totals.select("sale_date", F.col("total_qty").alias("quantity"))
-    filled = materialize(series.resample_daily(series.observed_days(by_day)))
+    products, events, periods = map(inputs.read, (PRODUCTS, EVENTS, PERIODS))
+    # Each section reads the smallest tally of the sales that has its keys.
+    by_sku_day = materialize(tally(inputs.read(SALES), "sale_date", "sku_id", "category"))
+    by_category_day = materialize(tally(by_sku_day, "sale_date", "category"))
+    filled = materialize(series.resample_daily(series.observed_days(by_category_day)))
     observed, dense = filled.where(~F.col("is_filled")).drop("is_filled"), filled.drop("is_filled")
 
     sections = {
-        HEADLINE_FIGURES: partial(quality.headline_figures, sales, products, events, periods),
+        HEADLINE_FIGURES: partial(quality.headline_figures, by_sku_day, products, events, periods),
         "dataset_overview": partial(quality.dataset_overview, _raw_tables(inputs)),
         "example_rows": partial(quality.example_rows, _raw_tables(inputs)),
-        **_product_sections(sales, products),
-        **_sales_sections(sales, totals, by_day),
+        **_product_sections(by_sku_day, products),
+        **_sales_sections(by_category_day, events),
         **_calendar_sections(events, periods),
-        "holiday_sales": partial(impact.holiday_sales, by_day, events),
-        "weekday_holiday_means": partial(impact.weekday_holiday_means, sales, events),
         **_impact_sections(observed, dense, events, periods),
         **_series_sections(observed, dense),
     }
@@ -87,26 +85,28 @@ def exploration_report(inputs: Inputs, store: Store) -> DataFrame:
     return headline
 
 
-def _sales_sections(sales: DataFrame, totals: DataFrame, by_day: DataFrame) -> Sections:
+def _sales_sections(by_category_day: DataFrame, events: DataFrame) -> Sections:
     return {
-        "daily_total_sales": lambda: totals,
-        "daily_sales_histogram": partial(seasonality.daily_sales_histogram, totals),
-        "weekday_profile": partial(seasonality.weekday_profile, by_day),
-        "month_profile": partial(seasonality.month_profile, by_day),
-        "category_share": partial(rankings.category_share, sales),
-        "category_weekday_profile": partial(seasonality.category_weekday_profile, sales),
-        "top_skus_by_quantity": partial(rankings.top_skus_by_quantity, sales),
-        "top_sku_trends": partial(trends.top_sku_trends, sales),
-        "intermittent_demand": partial(forecastability.intermittent_demand, sales),
+        "daily_sales_histogram": partial(seasonality.daily_sales_histogram, by_category_day),
+        "daily_total_sales": partial(series.daily_total_sales, by_category_day),
+        "weekday_profile": partial(seasonality.weekday_profile, by_category_day),
+        "month_profile": partial(seasonality.month_profile, by_category_day),
+        "category_share": partial(rankings.category_share, by_category_day),
+        "category_weekday_profile": partial(seasonality.category_weekday_profile, by_category_day),
+        "holiday_sales": partial(impact.holiday_sales, by_category_day, events),
+        "weekday_holiday_means": partial(impact.weekday_holiday_means, by_category_day, events),
     }
 
 
-def _product_sections(sales: DataFrame, products: DataFrame) -> Sections:
+def _product_sections(by_sku_day: DataFrame, products: DataFrame) -> Sections:
     return {
         "price_box_stats": partial(catalogue.price_box_stats, products),
         "price_histogram": partial(catalogue.price_histogram, products),
         "products_per_category": partial(catalogue.products_per_category, products),
-        "price_band_demand": partial(catalogue.price_band_demand, sales, products),
+        "price_band_demand": partial(catalogue.price_band_demand, by_sku_day, products),
+        "top_skus_by_quantity": partial(rankings.top_skus_by_quantity, by_sku_day),
+        "top_sku_trends": partial(trends.top_sku_trends, by_sku_day),
+        "intermittent_demand": partial(forecastability.intermittent_demand, by_sku_day),
     }
 
 

@@ -89,7 +89,7 @@ def monthly_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's daily totals in 50 bins, with their mean and median."""
-    return seasonality.daily_sales_histogram(daily_total_sales(spark, data_dir))
+    return seasonality.daily_sales_histogram(Shop(spark, data_dir).sales)
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

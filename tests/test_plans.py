@@ -6,10 +6,13 @@ import pytest
 
 from shelfcast.models.many_linear import compare_category_models, fit_category_models
 from shelfcast.operators.encoding import complete_rows
+from shelfcast.operators.error_analysis import sku_monthly_view, top_sku_comparison
 from shelfcast.operators.features import feature_rows
 from shelfcast.queries import accuracy, calendars, features, forecasts, series
 from shelfcast.queries.shop import Shop
+from shelfcast.sources.readers import local_rows
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import MONTHLY_COMPARISON
 
 # The JVM leaves a method with more bytecodes than this to its interpreter.
 JIT_LIMIT = 8_000
@@ -57,6 +60,12 @@ def test_python_scores_each_row_once(spark, awkward_shop, plan_of, query):
     assert plan_of(query(spark, awkward_shop)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("view", [sku_monthly_view, top_sku_comparison])
+def test_leaders_per_model_are_picked_before_the_shuffle(spark, plan_of, view):
+    monthly = local_rows(spark, [("m", 30, "A", "2023-01", 1.0, 1.0, 0.0, 0.0)] * 9, MONTHLY_COMPARISON.schema)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(view(monthly, ["model_type"])))
+
+
 @pytest.mark.parametrize("query", [features.calendar_days, calendars.period_uplift, series.calendar_heatmap])
 def test_ranges_and_grids_need_no_nested_loop(spark, awkward_shop, plan_of, query):
     assert not re.search("NestedLoop|Cartesian", plan_of(query(spark, awkward_shop)))
