@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -43,11 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint the copy is Parquet, so later steps still prune columns and row groups. It
     lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    spark = rows.sparkSession
+    return materialize_from(rows.sparkSession, lambda: rows)
+
+
+def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and discard the copies that it made on the way."""
     folder = TemporaryFolder(spark, checkpoint_root(spark))
     if scope := _SCOPE.get():
         scope.callback(folder.discard)
-    rows.write.parquet(f"{folder.path}/rows")
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
