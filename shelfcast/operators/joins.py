@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.functions.csv_fields import column_named
 from shelfcast.functions.dates import month_index
 from shelfcast.functions.stats import total
 from shelfcast.session import shuffle_partitions
@@ -17,6 +18,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
+_HASHABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def max_broadcast_bytes(rows: DataFrame) -> int:
@@ -69,7 +71,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return marked.drop("hot_key").fillna({"n_pieces": 1})
 
     # The partition id separates exact copies. Unlike a random number, it is the same on a retry.
-    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    scalars = [column_named(column.name) for column in facts.schema if isinstance(column.dataType, _HASHABLE)]
+    row_hash = F.xxhash64(F.spark_partition_id(), *scalars)
     split = with_pieces(facts).withColumn("salt", F.pmod(row_hash, F.col("n_pieces")))
     repeated = with_pieces(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
     joined = split.drop("n_pieces").join(repeated.drop("n_pieces").hint("merge"), [*keys, "salt"], how)
