@@ -1,11 +1,16 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.kernels.stars import spanning_stars
 from shelfcast.operators.joins import shuffle_join
 from shelfcast.sources.scratch import materialize
 
+_LINKS_PER_TASK = 500_000
+
 
 def precedence(node: str, attempt: int = 0) -> Column:
     """A random order of nodes, another for each attempt. Distinct 64-bit integers never tie."""
@@ -15,19 +20,20 @@ def precedence(node: str, attempt: int = 0) -> Column:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the links ``(a, b)`` a ``label``: one of the nodes that it is connected with.
 
-    Each step moves every node onto the first of its neighbours and itself. That removes a constant share of
-    the nodes whatever the graph's shape, so a chain takes logarithmically many steps. The only grouping is a
-    minimum, which is taken on the map side first; both sides of each join are written tables, so that Spark
-    can split the task of a node with very many links.
+    In each step, every task first reduces its bounded share of the links to stars. Then every node moves onto
+    the first of its neighbours and itself, which removes a constant share of the nodes whatever the graph's
+    shape, so even a chain takes logarithmically many steps. The only grouping is a minimum, which is taken on
+    the map side first, and Spark is free to split the join task of a node with very many links.
     """
     links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))
     steps = []
-    while not links.isEmpty():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        reachable = ends.select("node", F.explode(F.array("a", "b")).alias("label"))
-        first = F.min_by("label", precedence("label", len(steps))).alias("label")
-        steps.append(materialize(reachable.groupBy("node").agg(first)))
-        moved = relabel(relabel(links, "a", steps[-1]), "b", steps[-1])
+    while n_links := links.count():
+        ranks = {f"{end}_rank": precedence(end, len(steps)) for end in ("a", "b")}
+        shares = links.coalesce(math.ceil(n_links / _LINKS_PER_TASK)).withColumns(ranks)
+        stars = materialize(shares.mapInArrow(spanning_stars, "a long, b long"))
+        ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
+        steps.append(materialize(ends.groupBy("node").agg(F.min_by("a", ranks["a_rank"]).alias("label"))))
+        moved = relabel(relabel(stars, "a", steps[-1]), "b", steps[-1])
         links = materialize(moved.where(F.col("a") != F.col("b")).distinct())
 
     labels = steps.pop() if steps else links.toDF("node", "label")

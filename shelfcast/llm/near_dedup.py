@@ -102,17 +102,17 @@ def drop_near_duplicates(
 
 def _linked_sets(sets: DataFrame, all_texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """``node`` and ``label`` of the sets that may have a partner. Connected ones have the same label."""
-    suspects = materialize(_with_contested_halves(sets.withColumn("label", F.col("node"))))
-    wanted = shuffle_join(sets, suspects, ["node"], "left_semi").select(f"first.{ROW_KEY}", "node")
-    fetched = lookup_join(all_texts.drop("id"), materialize(wanted), [ROW_KEY])
+    sharing = _with_contested_halves(sets.withColumn("label", F.col("node")))
+    suspects = materialize(shuffle_join(sharing, sets.select("node", f"first.{ROW_KEY}"), ["node"]))
+    fetched = lookup_join(all_texts.drop("id"), suspects.select(ROW_KEY, "node"), [ROW_KEY])
     texts = materialize(fetched.select("node", "text").dropDuplicates(["node"]))
 
     first_groups = connected_components(_confirmed(_pairs_with_leaders(suspects), texts, settings))
-    labelled = materialize(relabel(suspects, "label", first_groups))
+    labelled = materialize(relabel(suspects.drop(ROW_KEY), "label", first_groups))
     unsettled = _able_to_link(_with_contested_halves(labelled), texts, settings)
     late_links = _confirmed(_pairs_across_groups(unsettled, settings), texts, settings)
     merged = connected_components(late_links.selectExpr("a_label AS a", "b_label AS b"))
-    return materialize(relabel(labelled.select("node", "label"), "label", merged))
+    return relabel(labelled.select("node", "label"), "label", merged)
 
 
 def _with_contested_halves(sets: DataFrame) -> DataFrame:
@@ -127,8 +127,9 @@ def _with_contested_halves(sets: DataFrame) -> DataFrame:
     return (
         with_group_minima(halves, "half", "node", extremes)
         .where(F.col("lowest") != -F.col("negated_highest"))
-        .groupBy("node", "label")
+        .groupBy("node")
         .agg(
+            F.min("label").alias("label"),
             F.collect_list(F.when(F.col("is_left"), F.col("half"))).alias("left"),
             F.collect_list(F.when(~F.col("is_left"), F.col("half"))).alias("right"),
         )

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import near_dedup
+from shelfcast.llm import components, near_dedup
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.kernels import shingles
 from shelfcast.llm.near_dedup import NearDuplicateSettings, near_duplicate_groups
@@ -94,8 +94,10 @@ def test_pairs_at_the_threshold_nearly_always_share_a_table_key():
     assert sum(all(set(a[side]) & set(b[side]) for side in ("left", "right")) for a, b in pairs) >= 1995
 
 
-def test_components_of_a_chain_a_star_and_a_pair(spark):
+def test_components_whose_links_are_scattered_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 10)
     links = [*pairwise(range(100)), *[(999, leaf) for leaf in range(200, 300)], (500, 501), (501, 500), (600, 600)]
+    random.Random(0).shuffle(links)
     labels = dict(connected_components(documents(spark, links, "a long, b long")).collect())
     groups = {frozenset(node for node in labels if labels[node] == label) for label in set(labels.values())}
     assert groups == set(map(frozenset, (range(100), [999, *range(200, 300)], (500, 501))))
