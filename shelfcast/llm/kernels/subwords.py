@@ -119,14 +119,12 @@ class SubwordNetwork:
         return gradient
 
     def train_on(self, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Go on training from ``weights`` over a task's ``text`` and ``label``, and report where that ends."""
-        weights, n_texts = weights.copy(), 0
-        for batch in batches:
-            labels = batch["label"].to_numpy(zero_copy_only=False)
-            self._fit(weights, SubwordBags.of(batch["text"], self.orders, self.bits), labels)
-            n_texts += len(labels)
-        if n_texts:
-            yield weight_chunks(weights, n_texts)
+        """Train from ``weights`` on all of a task's ``text`` and ``label`` at once, and report where that ends."""
+        if batches := list(batches):
+            examples, weights = pa.Table.from_batches(batches), weights.copy()
+            bags = SubwordBags.of(examples["text"].combine_chunks(), self.orders, self.bits)
+            self._fit(weights, bags, examples["label"].to_numpy())
+            yield weight_chunks(weights, len(examples))
 
     def _fit(self, weights: np.ndarray, bags: SubwordBags, labels: np.ndarray) -> None:
         """Descend on the embeddings and the output layer together, under a Gaussian prior.
