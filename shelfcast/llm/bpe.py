@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.csv_fields import column_named
 from shelfcast.llm.kernels.merges import LETTER, NO_MERGE, NUMBER, OTHER, SPACE, MergeTable
+from shelfcast.llm.rows import with_fields
 from shelfcast.llm.text import kernel_udf, text_or_empty
 from shelfcast.sources import files
 
@@ -76,6 +77,13 @@ def encode(docs: DataFrame, tokenizer: MergeTable, text_col: str = "text") -> Da
     return docs.withColumn("token_ids", to_ids(text_or_empty(text_col)))
 
 
+def encode_and_verify(docs: DataFrame, tokenizer: MergeTable, text_col: str = "text") -> DataFrame:
+    """:func:`encode`, and add whether the text ``round_trips``. One call does both, so no text is sent back."""
+    result_type = "token_ids array<int>, round_trips boolean"
+    to_ids = kernel_udf(docs.sparkSession, tokenizer.encode_and_verify, result_type, _PIECE_BYTES)
+    return with_fields(docs, to_ids(text_or_empty(text_col)))
+
+
 def decode(docs: DataFrame, tokenizer: MergeTable, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded_text`` to every row, with special tokens spelled out.
 

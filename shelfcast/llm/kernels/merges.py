@@ -55,6 +55,10 @@ class MergeTable:
         offsets = offsets_of(lengths)[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
         return pa.array(to_strings(from_flat_bytes(data, offsets)), pa.string())
 
+    def encode_and_verify(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts)], ["token_ids", "round_trips"])
+
     def _encode_segments(self, segments: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments, laid end to end, and their offsets. Each distinct word is merged once."""
         points, lengths = code_points(segments)
