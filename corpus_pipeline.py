@@ -41,13 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding them ``round_trips``."""
-    tokenizer = bpe.load_tokenizer(spark)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded_text") == F.coalesce("text", F.lit("")),
-    }
-    return decoded.withColumns(checks).drop("text", "decoded_text")
+    encoded = bpe.encode_and_verify(docs, bpe.load_tokenizer(spark))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
