@@ -15,6 +15,7 @@ from shelfcast.models.boosting import BoostingSettings
 from shelfcast.models.common import ModelError, NoTrainingRowsError
 from shelfcast.operators.comparison import current_runs
 from shelfcast.operators.encoding import model_inputs_of_table
+from shelfcast.operators.running import RUNNING_TABLES
 from shelfcast.plans import evaluation, exploration, features, forecasting, full_run, ingest, training
 from shelfcast.plans.reporting import log
 from shelfcast.queries import accuracy, calendars, forecasts, loading, profiles, series
@@ -32,6 +33,8 @@ Handler = Callable[[Namespace, Inputs, Store], None]
 
 _COMMANDS: dict[str, tuple[Handler, dict[str, dict]]] = {}
 
+_USER_ERRORS = (FileNotFoundError, SchemaError, MissingOutputError, ModelError, NoTrainingRowsError, ingest.LoadError)
+
 _SPLIT = {"--split-date": dict(type=date.fromisoformat, default=defaults.SPLIT_DATE, help="first test day")}
 _MODEL = {
     "--model-type": dict(choices=defaults.MODEL_TYPES, default=defaults.TREES),
@@ -228,7 +231,7 @@ def _ingest(args: Namespace, inputs: Inputs, store: Store) -> None:
     job(read_lines(store.spark, inputs.location(export), export), store)
 
 
-@command("merge", {"delivery": dict(help="the delivery's name; one that is already merged is skipped")})
+@command("merge", {"delivery": dict(help="the delivery's name; rows that were merged under it are skipped")})
 def _merge(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Merge sku_sales as one delivery into the stored daily sales."""
     ingest.merge_delivery(store, args.delivery, inputs.read(tables.RECEIVED_SALES))
@@ -269,7 +272,8 @@ def _show(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Show or export a stored table; without a name, list all tables and their current folders."""
     snapshot = store.current()
     if args.table:
-        _deliver(snapshot.read(args.table), args)
+        running = RUNNING_TABLES.get(args.table) if snapshot.has(args.table) else None
+        _deliver(running.read(snapshot) if running else snapshot.read(args.table), args)
         return
     for name in sorted(snapshot.tables):
         print(name, *sorted(snapshot.folders(name).values()), sep="\n    ")
@@ -309,7 +313,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     store = Store(spark, args.output) if args.output else Store.temporary(spark)
     try:
         args.handler(args, Inputs(spark, args.data, dict(args.input)), store)
-    except (FileNotFoundError, SchemaError, MissingOutputError, ModelError, NoTrainingRowsError) as error:
+    except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

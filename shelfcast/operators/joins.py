@@ -51,6 +51,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted_join(facts, lookup, keys, how)
 
 
+def even_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` for ``facts`` in which no key can be frequent, so that none has to be looked for."""
+    strategy = "broadcast" if measure_bytes(lookup) <= max_broadcast_bytes(lookup) else "merge"
+    return facts.join(lookup.hint(strategy), list(keys), how)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which no key brings much more than its share of ``facts`` to one task.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import running
 from shelfcast.plans import forecasting, ingest
 from shelfcast.sources import tables
 from shelfcast.sources.lines import read_lines
@@ -42,7 +43,7 @@ def merge_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily SKU sales after every delivery has been merged in, late rows included."""
     store = Store.temporary(spark)
     ingest.merge_monthly_deliveries(Inputs(spark, data_dir).read(tables.RECEIVED_SALES), store, FIRST_MONTHLY_DELIVERY)
-    return store.read(tables.MERGED_SALES)
+    return running.MERGED_SALES.read(store.current())
 
 
 def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +57,14 @@ def stream_daily_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily SKU sales and their late part, after all sales have streamed in."""
     store = Store.temporary(spark)
     streams.maintain_daily_sales(Inputs(spark, data_dir).location(tables.SALES), store).awaitTermination()
-    return store.current().read_or_empty(tables.STREAMED_SALES)
+    return running.STREAMED_SALES.read(store.current())
 
 
 def stream_latest_sku_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's newest lag and rolling features, after all sales have streamed in."""
     store = Store.temporary(spark)
     streams.maintain_latest_features(Inputs(spark, data_dir).location(tables.SALES), store).awaitTermination()
-    return store.current().read_or_empty(tables.LATEST_FEATURES).drop("recent_qty")
+    return running.LATEST_FEATURES.read(store.current()).drop("recent_qty")
 
 
 def stream_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,4 @@ def stream_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
     issued = inputs.read(tables.ISSUED_FORECASTS)
     streams.track_forecasts(inputs.location(tables.SALES), issued, store).awaitTermination()
-    return store.current().read_or_empty(tables.FORECAST_TRACKING)
+    return running.FORECAST_TRACKING.read(store.current())

@@ -29,10 +29,10 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """Name each line's file and number it from 1, without shuffling the lines.
 
-    A large file is read by many tasks. A first pass counts the lines of each split, which gives every
-    split the number at which it starts.
+    A large file is read by many tasks, and Spark may cut it differently each time. So the files are scanned
+    once, and the number at which each split starts is worked out from the written copy.
     """
-    positioned = scanned.withColumn("position", F.monotonically_increasing_id())
+    positioned = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     earlier_splits = Window.partitionBy("file_name").orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("n_lines").over(earlier_splits), F.lit(0))
     splits = materialize(

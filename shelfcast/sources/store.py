@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ from shelfcast.sources.tables import Table
 
 _WHOLE_TABLE = ""
 _PART_COLUMN = "part"
+_UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
 _OWN_FOLDER = re.compile(f"[0-9a-f]{{32}}|{_PART_COLUMN}=.+")
 
 
@@ -100,11 +102,17 @@ class Transaction(Snapshot):
         self._parts(table)[part] = path
         return self.read(table, [part])
 
-    def replace_parts(self, table: Table, rows: DataFrame, part: Column) -> None:
-        """Add or replace the parts that ``rows`` fall into. Part names must be safe in a path."""
-        # Rebalancing gives a small part one file, and splits a large one over as many tasks as it needs.
-        parted = _declared_columns(rows, table).withColumn(_PART_COLUMN, part).hint("rebalance", _PART_COLUMN)
-        self._parts(table).update(self._write_parts(table.name, parted))
+    def replace_parts(self, table: Table, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> set[str]:
+        """Add or replace the parts that ``rows`` fall into, each file in this ``order``, and return their names."""
+        parted = _declared_columns(rows, table).withColumn(_PART_COLUMN, part)
+        written = self._write_parts(table.name, parted.sortWithinPartitions(_PART_COLUMN, *order))
+        self._parts(table).update(written)
+        return set(written)
+
+    def drop_parts(self, table: Table, parts: Iterable[str] | None = None) -> None:
+        """Stop using these parts of a table, or all. Their folders stay."""
+        for part in list(self._parts(table) if parts is None else parts):
+            self._parts(table).pop(part, None)
 
     def route(self, rows: DataFrame, to: Column, tables: Sequence[Table], part: str) -> None:
         """Add a new part to each of several tables in a single pass; ``to`` names each row's table."""
@@ -132,7 +140,8 @@ class Transaction(Snapshot):
         path, prefix = _new_path(name), f"{_PART_COLUMN}="
         rows.write.partitionBy(_PART_COLUMN).parquet(f"{self.root}/{path}")
         entries = files.list_names(self.spark, f"{self.root}/{path}")
-        return {entry.removeprefix(prefix): f"{path}/{entry}" for entry in entries if entry.startswith(prefix)}
+        folders = {entry.removeprefix(prefix): f"{path}/{entry}" for entry in entries if entry.startswith(prefix)}
+        return {"" if part == _UNNAMED_PART else unquote(part): folder for part, folder in folders.items()}
 
 
 class Store:

@@ -86,8 +86,8 @@ _FEATURE_ROW = _schema(
     target_qty=DOUBLE,
 )
 
-TRAIN = Table("train", _FEATURE_ROW)
-TEST = Table("test", _FEATURE_ROW)
+TRAIN = Table("train", _FEATURE_ROW, SALES.headers)
+TEST = Table("test", _FEATURE_ROW, SALES.headers)
 
 # What the training jobs report.
 
@@ -135,6 +135,9 @@ _COMPARED_MONTH = {
     **_ERRORS,
 }
 
+FORECAST_FILE = Table(
+    "forecast", _schema(sku_id=TEXT, forecast_date=DATE, predicted_qty=LONG), {"forecast_date": "date"}
+)
 DAILY_FORECAST = Table("daily_forecast", _schema(**_RUN, **_FORECAST_DAY))
 MONTHLY_FORECAST = Table("monthly_forecast", _schema(**_RUN, **_FORECAST_MONTH))
 PUBLISHED_DAILY = Table("published_daily", _schema(model_type=TEXT, **_FORECAST_DAY, issued_at=INSTANT))
@@ -146,7 +149,10 @@ MONTHLY_COMPARISON = Table("monthly_comparison", _schema(**_RUN, **_COMPARED_MON
 # Tables that are kept up to date load by load.
 
 _SKU_DAY = {"sale_date": DATE, "sku_id": TEXT, "category": TEXT, "daily_qty": DOUBLE, "n_rows": LONG}
+_FILE_VERSION = _schema(file_name=TEXT, last_line_no=LONG, content_hash=LONG, n_records=LONG, load_no=LONG)
 
+SALES_FILES = Table("sales_files", _FILE_VERSION)
+PRODUCT_FILES = Table("product_files", _FILE_VERSION)
 LOADED_SALES = Table("loaded_sales", _schema(file_name=TEXT, **_SALE))
 SALES_QUARANTINE = Table("sales_quarantine", _schema(**_LINE, reason=TEXT))
 SALES_LEDGER = Table(

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.dates import year_month
 from shelfcast.operators import running
 from shelfcast.operators.comparison import current_runs
 from shelfcast.plans.ingest import load_sales_lines
 from shelfcast.sources import tables
 from shelfcast.sources.lines import number_lines, scan_text
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store, Transaction
-from shelfcast.sources.upsert import upsert
 from shelfcast.streaming.runner import Pace, start_into_store, stream_parquet
 
 
@@ -29,7 +28,7 @@ def maintain_daily_sales(sales_path: str, store: Store, pace: Pace = Pace()) ->
     table = tables.STREAMED_SALES
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        upsert(change, table, running.daily_sums_with_late(batch), running.combine_daily_sums, year_month("sale_date"))
+        running.STREAMED_SALES.upsert(change, running.daily_sums_with_late(batch))
 
     sales = stream_parquet(store.spark, sales_path, tables.RECEIVED_SALES, pace)
     return start_into_store(sales, store, table.name, merge, pace)
@@ -40,7 +39,7 @@ def maintain_latest_features(sales_path: str, store: Store, pace: Pace = Pace())
     table = tables.LATEST_FEATURES
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        upsert(change, table, running.latest_features(batch), running.combine_latest_features, F.lit("all"))
+        running.LATEST_FEATURES.upsert(change, running.latest_features(batch))
 
     sales = stream_parquet(store.spark, sales_path, tables.SALES, pace)
     return start_into_store(sales, store, table.name, merge, pace)
@@ -55,12 +54,15 @@ def track_forecasts(sales_path: str, issued: DataFrame, store: Store, pace: Pace
     table = tables.FORECAST_TRACKING
     if not store.current().has(tables.TRACKED_FORECASTS):
         with store.transaction() as change:
-            change.replace(tables.TRACKED_FORECASTS, running.forecasts_to_track(current_runs(issued)))
-    tracked = store.read(tables.TRACKED_FORECASTS)
+            forecasts = running.forecasts_to_track(current_runs(issued))
+            change.replace_parts(tables.TRACKED_FORECASTS, forecasts, F.col("year_month"))
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        updates = running.sales_against_forecasts(batch, tracked)
-        upsert(change, table, updates, running.combine_tracking, F.col("year_month"))
+        is_tracked = F.col("year_month").isin(list(change.folders(tables.TRACKED_FORECASTS)))
+        days = materialize(running.sales_by_forecast_date(batch).where(is_tracked))
+        months = [month for (month,) in days.select("year_month").distinct().collect()]
+        updates = running.sales_against_forecasts(days, change.read(tables.TRACKED_FORECASTS, months))
+        running.FORECAST_TRACKING.upsert(change, updates)
 
     sales = stream_parquet(store.spark, sales_path, tables.SALES, pace)
     return start_into_store(sales, store, table.name, merge, pace)

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.operators import running
 from shelfcast.queries import loading_sql
 from shelfcast.sources import files, tables
 from shelfcast.sources.readers import Inputs
@@ -41,19 +42,21 @@ def stream_with_a_stop(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("is_commit_written", [False, True], ids=["before the commit", "after the commit"])
 def test_daily_sales(stream_with_a_stop, awkward_shop, is_commit_written):
     store = stream_with_a_stop(partial(jobs.maintain_daily_sales, pace=FILE_BY_FILE), is_commit_written)
-    assert_same_rows(store.read(tables.STREAMED_SALES), sql_result(loading_sql.DAILY_SALES_WITH_LATE, awkward_shop))
+    daily = running.STREAMED_SALES.read(store.current())
+    assert_same_rows(daily, sql_result(loading_sql.DAILY_SALES_WITH_LATE, awkward_shop))
 
 
 def test_latest_features(stream_with_a_stop, awkward_shop):
     store = stream_with_a_stop(partial(jobs.maintain_latest_features, pace=FILE_BY_FILE), True)
-    latest = store.read(tables.LATEST_FEATURES).drop("recent_qty")
+    latest = running.LATEST_FEATURES.read(store.current()).drop("recent_qty")
     assert_same_rows(latest, sql_result(loading_sql.LATEST_SKU_FEATURES, awkward_shop))
 
 
 def test_forecast_tracking(spark, stream_with_a_stop, awkward_shop):
     issued = Inputs(spark, awkward_shop).read(tables.ISSUED_FORECASTS)
     store = stream_with_a_stop(lambda path, store: jobs.track_forecasts(path, issued, store, FILE_BY_FILE), True)
-    assert_same_rows(store.read(tables.FORECAST_TRACKING), sql_result(loading_sql.FORECAST_TRACKING, awkward_shop))
+    tracking = running.FORECAST_TRACKING.read(store.current())
+    assert_same_rows(tracking, sql_result(loading_sql.FORECAST_TRACKING, awkward_shop))
 
 
 def test_csv_files(spark, awkward_shop, tmp_path, monkeypatch):
@@ -70,7 +73,7 @@ def test_csv_files(spark, awkward_shop, tmp_path, monkeypatch):
     rejected = store.read(tables.SALES_QUARANTINE).collect()
     assert len(rejected) == 19
     assert all(row.line_text == SALES_FILES[row.file_name][row.line_no - 1] for row in rejected)
-    assert column(store.read(tables.SALES_LEDGER), "total_qty", "file_name") == [2.75, 0]
+    assert column(running.SALES_LEDGER.read(store.current()), "total_qty", "file_name") == [2.75, 0]
 
 
 def test_stream_refuses_to_go_on_without_its_checkpoint(spark, tmp_path):
