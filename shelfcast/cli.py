@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,12 @@ def _saved_models(args: Namespace, store: Store) -> Inputs | None:
     return Inputs(store.spark, args.models) if args.models else None
 
 
+def _import_named_splits(inputs: Inputs, store: Store) -> None:
+    """Take over the tables given as ``--input train=PATH`` or ``--input test=PATH``."""
+    if inputs.locations.keys() & {tables.TRAIN.name, tables.TEST.name}:
+        features.import_feature_splits(replace(inputs, folder=None), store)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.to is None:
         rows.show(40, truncate=40)
@@ -115,10 +122,11 @@ def _explore(args: Namespace, inputs: Inputs, store: Store) -> None:
     exploration.exploration_report(inputs, store)
 
 
-@command("features", _SPLIT)
+@command("features", {**_SPLIT, "--by-month": dict(action="store_true", help="part the tables for cheap refreshes")})
 def _features(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Build the train and test tables from sales and calendars."""
-    features.build_feature_splits(inputs.read(tables.SALES), features.read_calendar(inputs), store, args.split_date)
+    sales, calendar = inputs.read(tables.SALES), features.read_calendar(inputs)
+    features.build_feature_splits(sales, calendar, store, args.split_date, args.by_month)
 
 
 @command("refresh", {"--received-since": dict(type=_utc_time, help="time of the last build, in UTC")})
@@ -131,6 +139,7 @@ def _refresh(args: Namespace, inputs: Inputs, store: Store) -> None:
 @command("train", {"kind": dict(choices=("boosted", "tuned", "linear", "per-category", "two-stage")), **_BOOSTING})
 def _train(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Fit a model on the train table and save it."""
+    _import_named_splits(inputs, store)
     match args.kind:
         case "boosted":
             training.train_boosted_model(store, _boosting(args))
@@ -148,6 +157,7 @@ def _train(args: Namespace, inputs: Inputs, store: Store) -> None:
 @command("backtest", _MODEL)
 def _backtest(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Score the test period one day ahead and compare it with actual demand by month."""
+    _import_named_splits(inputs, store)
     evaluation.walk_forward_backtest(store, args.model_type, _saved_models(args, store))
 
 
@@ -161,6 +171,7 @@ def _backtest(args: Namespace, inputs: Inputs, store: Store) -> None:
 )
 def _forecast(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Forecast recursively from the end of the train period."""
+    _import_named_splits(inputs, store)
     calendar, models = features.read_calendar(inputs), _saved_models(args, store)
     timing = recursion.AS_TRAINED if args.as_trained else recursion.FRESHEST
     forecasting.forecast_test_period(store, calendar, args.model_type, args.horizon, models, timing)
@@ -178,12 +189,15 @@ def _forecast_ahead(args: Namespace, inputs: Inputs, store: Store) -> None:
     {
         "--model-type": dict(nargs="+", help="default: every type that has forecasts"),
         "--issued": dict(action="store_true", help="compare the input issued_forecasts, not those made here"),
+        "--forecast": dict(action="append", type=_table_and_path, metavar="MODEL=PATH", help="compare this table"),
     },
 )
 def _compare(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Compare forecasts with actual demand by day and by month."""
     issued = current_runs(inputs.read(tables.ISSUED_FORECASTS)) if args.issued else None
-    evaluation.compare_forecasts(store, args.model_type, forecasts=issued)
+    handed_in = evaluation.read_forecast_files(inputs, dict(args.forecast)) if args.forecast else issued
+    _import_named_splits(inputs, store)
+    evaluation.compare_forecasts(store, args.model_type, forecasts=handed_in)
 
 
 @command(
@@ -293,7 +307,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler, input=[], output=None)
+        sub.set_defaults(handler=handler, input=[], output=None, date_format=None)
         for flag, settings in options.items():
             sub.add_argument(flag, **settings)
         sub.add_argument("--data", metavar="FOLDER", required=name == "query", help="folder of the input tables")
@@ -301,6 +315,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(
                 "--input", action="append", type=_table_and_path, metavar="TABLE=PATH", help="an input kept elsewhere"
             )
+            sub.add_argument("--date-format", metavar="PATTERN", help="of dates in CSV tables, such as M/d/yyyy")
             sub.add_argument("--output", metavar="FOLDER", required=True, help="folder of the stored tables and models")
     return parser
 
@@ -312,7 +327,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     store = Store(spark, args.output) if args.output else Store.temporary(spark)
     try:
-        args.handler(args, Inputs(spark, args.data, dict(args.input)), store)
+        args.handler(args, Inputs(spark, args.data, dict(args.input), args.date_format), store)
     except _USER_ERRORS as error:
         log.error("%s", error)
         return 1

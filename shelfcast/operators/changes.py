@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import BASE_FEATURES, LABEL, TOLERANCE
 from shelfcast.operators.calendars import Calendar
-from shelfcast.operators.features import Splits, panel_for, with_base_features
-from shelfcast.operators.joins import lookup_join, shuffle_join
+from shelfcast.operators.features import Splits, StoredFeatures, panel_for, with_base_features
+from shelfcast.operators.joins import even_lookup_join, shuffle_join
 from shelfcast.operators.panel import keyed_sales
 from shelfcast.operators.spans import Span, date_literal
+from shelfcast.sources.readers import SchemaError
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import TRAIN
 
@@ -35,7 +36,7 @@ def feature_changes(
     days = panel.unfold(shuffle_join(panel.skus(), scope, ["sku_id"]), splits.days, since=F.col("refresh_from"))
     # A stored SKU that has vanished from the sales has no scope, and all its rows are deleted.
     is_in_scope = F.isnull("refresh_from") | (F.col("sale_date") >= F.col("refresh_from"))
-    old = lookup_join(stored, scope, ["sku_id"], "left").where(is_in_scope)
+    old = even_lookup_join(stored, scope, ["sku_id"], "left").where(is_in_scope)
     return _differences(old, with_base_features(days, calendar, splits))
 
 
@@ -74,7 +75,18 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows with the changes applied."""
+    """The stored rows with the changes applied, and each SKU's rows in one partition."""
     outdated = changes.where(F.col("change_type") != INSERT).select(*_KEY)
     incoming = changes.where(F.col("change_type") != DELETE).select(*stored.columns)
-    return lookup_join(stored, outdated, _KEY, "left_anti").unionByName(incoming)
+    return even_lookup_join(stored, outdated, _KEY, "left_anti").unionByName(incoming).repartition("sku_id")
+
+
+def require_consistent(rows: DataFrame, table_name: str) -> None:
+    """Refuse feature rows that lack a value, or whose values do not follow from their quantities and dates."""
+    if not rows.where(F.greatest(*map(F.isnull, rows.columns))).isEmpty():
+        raise SchemaError(f"{table_name} has rows with missing values")
+    stored = StoredFeatures.of(rows)
+    days = stored.panel.unfold(stored.panel.skus(), stored.splits.days)
+    differences = _differences(rows, with_base_features(days, stored, stored.splits))
+    if stored.has_whole_history and (odd := differences.first()):
+        raise SchemaError(f"The features of {odd.sku_id!r} on {odd.sale_date} contradict the rest of {table_name}")

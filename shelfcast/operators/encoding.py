@@ -1,5 +1,7 @@
 """Model inputs: the feature rows with 28-day SKU statistics and the category encoding added."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from shelfcast.functions.history import next_day_target, sku_rolling_stats
 from shelfcast.functions.stats import in_order_of, whole_partition
 from shelfcast.kernels.encoding import running_means
 from shelfcast.operators.calendars import Calendar
-from shelfcast.operators.features import Splits, panel_for, panel_of_table, with_base_features
+from shelfcast.operators.features import Splits, StoredFeatures, panel_for, with_base_features
 from shelfcast.operators.joins import lookup_join, shuffle_join
 from shelfcast.operators.ordering import BLOCK
 from shelfcast.operators.panel import Panel
@@ -26,20 +28,25 @@ def model_inputs(sales: DataFrame, calendar: Calendar, splits: Splits | None = N
     category's first row takes the mean label of the whole split.
     """
     splits = splits or Splits.of_sales(sales, calendar)
-    panel = panel_for(sales, splits)
-    blocks = panel.skus_in_blocks()
-    days = panel.unfold(category_target_encoding(panel, blocks, splits), splits.days)
-    return _within_splits(with_base_features(days, calendar, splits), splits, _mean_labels(panel, blocks, splits))
+    return _inputs_of_panel(panel_for(sales, splits), splits, lambda days: with_base_features(days, calendar, splits))
 
 
 def model_inputs_of_table(rows: DataFrame) -> DataFrame:
-    """:func:`model_inputs` for stored train or test rows, or both."""
-    splits = Splits.of_table(rows)
-    panel = panel_of_table(rows, splits)
+    """:func:`model_inputs` for stored train or test rows, or both. Only their non-zero quantities are shuffled."""
+    stored = StoredFeatures.of(rows)
+
+    def with_stored_features(days: DataFrame) -> DataFrame:
+        if stored.has_whole_history:
+            return with_base_features(days, stored, stored.splits)
+        return shuffle_join(days.drop("category", "daily_qty"), rows, ["sku_id", "sale_date"])
+
+    return _inputs_of_panel(stored.panel, stored.splits, with_stored_features)
+
+
+def _inputs_of_panel(panel: Panel, splits: Splits, with_features: Callable[[DataFrame], DataFrame]) -> DataFrame:
     blocks = panel.skus_in_blocks()
-    encoded = category_target_encoding(panel, blocks, splits).drop("category")
-    days = shuffle_join(rows, encoded, ["sku_id"]).withColumn("day_no", panel.day_no("sale_date"))
-    return _within_splits(days, splits, _mean_labels(panel, blocks, splits))
+    days = panel.unfold(category_target_encoding(panel, blocks, splits), splits.days)
+    return _within_splits(with_features(days), splits, _mean_labels(panel, blocks, splits))
 
 
 def leak_free_model_inputs(sales: DataFrame, calendar: Calendar, splits: Splits | None = None) -> DataFrame:

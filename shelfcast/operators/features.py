@@ -6,13 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, SPLIT_DATE, WARM_UP_DAYS
+from shelfcast.defaults import CALENDAR_FEATURES, LABEL, SPLIT_DATE, WARM_UP_DAYS
 from shelfcast.functions.history import lag_features, next_day_target, rolling_mean_features
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.panel import Panel, sales_span
 from shelfcast.operators.spans import Span, date_literal, spread_by
 from shelfcast.session import run_together
-from shelfcast.sources.readers import local_rows
+from shelfcast.sources.readers import SchemaError, local_rows
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import TEST, TRAIN
 
@@ -38,21 +38,6 @@ class Splits:
         spans = run_together(sales.sparkSession, [lambda: sales_span(sales), calendar.holiday_span])
         return cls.complete_within(*spans, split_date)
 
-    @classmethod
-    def of_table(cls, rows: DataFrame) -> "Splits":
-        """The days of stored feature rows, checked to be the same unbroken range for all SKUs."""
-        first_test_day = F.min(F.when(F.col("split_name") == TEST.name, F.col("sale_date")))
-        first, last, split_date, n_days, is_even = (
-            rows.groupBy("sale_date", "split_name")
-            .count()
-            .agg(F.min("sale_date"), F.max("sale_date"), first_test_day, F.count("*"), F.min("count") == F.max("count"))
-            .first()
-        )
-        days = Span.between(first, last)
-        if n_days != len(days) or is_even is False:
-            raise ValueError("A feature table must hold every SKU on every one of its days")
-        return cls(days, split_date or days.last + timedelta(1))
-
     @property
     def train(self) -> "Splits":
         return Splits(self.days.before(self.split_date), self.split_date)
@@ -75,16 +60,56 @@ def panel_for(sales: DataFrame, splits: Splits) -> Panel:
     return Panel.of_sales(sales, splits.days.widened(before=WARM_UP_DAYS, after=1))
 
 
-def panel_of_table(rows: DataFrame, splits: Splits) -> Panel:
-    """The quantities that stored feature rows cover: the first day's own, and then every label."""
-    is_first_day = F.col("sale_date") == date_literal(splits.days.first)
-    as_next_day = {"sale_date": F.date_add("sale_date", 1), "daily_qty": F.col(LABEL)}
-    labels = rows.where(F.col(LABEL) != 0).withColumns(as_next_day)
-    daily = rows.where(is_first_day).unionByName(labels).select("sku_id", "category", "sale_date", "daily_qty")
-    return Panel(daily, splits.days.widened(after=1))
+@dataclass(frozen=True)
+class StoredFeatures:
+    """Stored feature rows reduced to what they were made from: sparse quantities and one row per date.
+
+    Generating the rows again from these is far cheaper than shuffling and sorting them.
+    """
+
+    rows: DataFrame
+    splits: Splits
+    dates: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "StoredFeatures":
+        """Checks that all SKUs have the same unbroken range of days. Only one row per day is collected."""
+        by_date = [F.min(name).alias(name) for name in CALENDAR_FEATURES]
+        dates = rows.groupBy("sale_date", "split_name").agg(F.count("*").alias("n_rows"), *by_date).toArrow()
+        days, names = dates["sale_date"].to_pylist(), dates["split_name"].to_pylist()
+        span = Span.between(min(days, default=None), max(days, default=None))
+        if len(days) != len(span) or len(dates["n_rows"].unique()) > 1:
+            raise SchemaError("A feature table must hold every SKU on every one of its days")
+        test_days = (day for day, name in zip(days, names, strict=True) if name == TEST.name)
+        splits = Splits(span, min(test_days, default=span.last + timedelta(1)))
+        return cls(rows, splits, rows.sparkSession.createDataFrame(dates.select(["sale_date", *CALENDAR_FEATURES])))
+
+    @property
+    def panel(self) -> Panel:
+        """The quantities of one scan: every label, and from the first rows the days before the first label."""
+        day_no = F.datediff("sale_date", date_literal(self.splits.days.first))
+
+        def known(offset: int, quantity: str, is_wanted: Column) -> Column:
+            day = F.date_add("sale_date", offset).alias("sale_date")
+            return F.when(is_wanted, F.struct(day, F.col(quantity).alias("daily_qty")))
+
+        is_sold, is_early = F.col(LABEL) != 0, day_no < WARM_UP_DAYS
+        earliest = known(-WARM_UP_DAYS, f"qty_lag_{WARM_UP_DAYS}", is_early)
+        quantities = F.array(earliest, known(0, "daily_qty", day_no == 0), known(1, LABEL, is_sold))
+        daily = self.rows.where(is_sold | is_early).select("sku_id", "category", F.inline(quantities))
+        return Panel(daily.where(F.isnotnull("sale_date")), self.splits.days.widened(before=WARM_UP_DAYS, after=1))
+
+    @property
+    def has_whole_history(self) -> bool:
+        """Whether there are enough days for their longest lags to tell every quantity before the first."""
+        return len(self.splits.days) >= WARM_UP_DAYS
+
+    def attach(self, rows: DataFrame, span: Span) -> DataFrame:
+        """The rows with the stored calendar features of their date."""
+        return rows.join(span.broadcast_if_short(self.dates), "sale_date")
 
 
-def with_base_features(unfolded: DataFrame, calendar: Calendar, splits: Splits) -> DataFrame:
+def with_base_features(unfolded: DataFrame, calendar: Calendar | StoredFeatures, splits: Splits) -> DataFrame:
     """Add the twelve features, the label and the split's name to days of a panel."""
     columns = {
         **lag_features(),

@@ -25,7 +25,7 @@ def _in_ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def _sum_before(weight: str, window: WindowSpec) -> Column:
+def _sum_before(weight: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
@@ -48,6 +48,20 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return blocks.join(offsets, BLOCK).select(*rows.columns, rank.cast("int").alias(name))
 
 
+def with_totals_before(rows: DataFrame, key: str, order: str, totals: Mapping[str, Column]) -> DataFrame:
+    """For each of ``totals``, add its sum over the earlier rows of the same ``key``, and as ``all_<name>`` over all."""
+    blocks = _in_ordered_blocks(rows, [key, order])
+    by_block, in_block = Window.partitionBy(key).orderBy(BLOCK), Window.partitionBy(key, BLOCK).orderBy(order)
+    offsets = (
+        blocks.groupBy(key, BLOCK)
+        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+        .withColumns({f"all_{name}": F.sum(name).over(whole_partition(by_block)) for name in totals})
+        .withColumns({name: _sum_before(name, by_block) for name in totals})
+    )
+    placed = blocks.join(offsets.hint("merge"), [key, BLOCK])
+    return placed.withColumns({name: F.col(name) + _sum_before(value, in_block) for name, value in totals.items()})
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, rank_name: str) -> DataFrame:
     """The first ``n`` rows in the given order, numbered from 1."""
     return rows.orderBy(*order).limit(n).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))

@@ -10,10 +10,12 @@ from shelfcast.functions.history import quantity_after
 from shelfcast.functions.stats import total
 from shelfcast.operators.ordering import BLOCK
 from shelfcast.operators.spans import Span, date_literal, spread_by
+from shelfcast.operators.tallies import count_rows
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 SKU_DAY = ("sale_date", "sku_id", "category")
+SALE_DATES = "sku_sales.sale_date"
 
 
 def keyed_sales(sales: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def sku_category_map(sales: DataFrame) -> DataFrame:
         keyed_sales(sales)
         .groupBy("sku_id", "category")
         .agg(
-            F.count("*").alias("n_rows"),
+            count_rows(sales).alias("n_rows"),
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
         )
@@ -50,7 +52,12 @@ def sku_category_map(sales: DataFrame) -> DataFrame:
 
 def sales_span(sales: DataFrame) -> Span:
     """The days that the panel covers."""
-    return Span.of(keyed_sales(sales))
+    return Span.of(keyed_sales(sales)).checked(SALE_DATES)
+
+
+def categories_span(categories: DataFrame) -> Span:
+    """:func:`sales_span` from a :func:`sku_category_map`, without another pass over the sales."""
+    return Span.of(categories, "first_date", "last_date").checked(SALE_DATES)
 
 
 @dataclass(frozen=True)

@@ -33,18 +33,17 @@ def dated(sales: DataFrame) -> DataFrame:
 def aggregate_levels(
     sales: DataFrame, levels: Sequence[str], by: Column | str, *aggregates: Column
 ) -> DataFrame:
-    """Aggregate the dated sales per series of each level and value of ``by``."""
-
-    def one_level(level: str) -> DataFrame:
-        series_id = F.lit("all") if level == TOTAL else F.col(_KEY_OF_LEVEL[level])
-        return (
-            dated(sales)
-            .where(series_id.isNotNull())
-            .groupBy(F.lit(level).alias("series_level"), series_id.alias("series_id"), by)
-            .agg(*aggregates)
-        )
-
-    return reduce(DataFrame.unionByName, map(one_level, levels))
+    """Aggregate the dated sales per series of each level and value of ``by``, all in one scan."""
+    ids = [F.lit("all") if level == TOTAL else F.col(_KEY_OF_LEVEL[level]) for level in levels]
+    return (
+        dated(sales)
+        .select("*", F.posexplode(F.array(*ids)).alias("level_no", "series_id"))
+        .where(F.isnotnull("series_id"))
+        .groupBy("level_no", "series_id", by)
+        .agg(*aggregates)
+        .select(F.get(F.lit(list(levels)), "level_no").alias("series_level"), "*")
+        .drop("level_no")
+    )
 
 
 def observed_days(sales: DataFrame, levels: Sequence[str] = (TOTAL,)) -> DataFrame:

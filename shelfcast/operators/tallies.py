@@ -11,10 +11,13 @@ _ROWS, _QUANTITIES = "tallied_rows", "tallied_quantities"
 
 
 def tally(sales: DataFrame, *keys: str) -> DataFrame:
-    """One row per value of ``keys``, nulls included. ``sales`` may itself be a finer tally."""
-    return sales.groupBy(*keys).agg(
-        F.sum("quantity").alias("quantity"), count_rows(sales).alias(_ROWS), count_quantities(sales).alias(_QUANTITIES)
-    )
+    """One row per value of ``keys``, nulls included. ``sales`` may itself be a finer tally.
+
+    If the sales have a ``received_at``, each row keeps its latest.
+    """
+    counts = count_rows(sales).alias(_ROWS), count_quantities(sales).alias(_QUANTITIES)
+    latest = [F.max("received_at").alias("received_at")] if "received_at" in sales.columns else []
+    return sales.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), *counts, *latest)
 
 
 def count_rows(sales: DataFrame) -> Column:

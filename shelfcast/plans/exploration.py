@@ -22,11 +22,12 @@ from shelfcast.operators.tallies import tally
 from shelfcast.plans.reporting import log_rows
 from shelfcast.session import run_together
 from shelfcast.sources.readers import Inputs
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import EVENTS, PERIODS, PRODUCTS, RECEIVED_SALES, SALES
 
 VALIDATION_REPORT = "validation_report"
+EXAMPLE_ROWS = "example_rows"
 HEADLINE_FIGURES = "headline_figures"
 
 Sections = dict[str, Callable[[], DataFrame]]
@@ -48,13 +49,15 @@ def _raw_tables(inputs: Inputs) -> dict[str, DataFrame]:
     return {table.name: inputs.as_stored(table) for table in (SALES, PRODUCTS, EVENTS, PERIODS)}
 
 
-def describe_inputs(inputs: Inputs) -> DataFrame:
-    """Show three rows of each raw input, and return the shape and nulls of all their columns."""
+def describe_inputs(inputs: Inputs, store: Store) -> DataFrame:
+    """Store and show three rows of each raw input, and return the shape and nulls of all their columns."""
     raw = _raw_tables(inputs)
-    log_rows("Example row", quality.example_rows(raw))
+    with store.transaction() as change:
+        log_rows("Example row", change.replace(EXAMPLE_ROWS, quality.example_rows(raw)))
     return quality.dataset_overview(raw)
 
 
+@scratch_scope()
 def exploration_report(inputs: Inputs, store: Store) -> DataFrame:
     """Replace the tables behind the exploratory charts, and return the headline figures."""
     products, events, periods = map(inputs.read, (PRODUCTS, EVENTS, PERIODS))
@@ -67,7 +70,7 @@ def exploration_report(inputs: Inputs, store: Store) -> DataFrame:
     sections = {
         HEADLINE_FIGURES: partial(quality.headline_figures, by_sku_day, products, events, periods),
         "dataset_overview": partial(quality.dataset_overview, _raw_tables(inputs)),
-        "example_rows": partial(quality.example_rows, _raw_tables(inputs)),
+        EXAMPLE_ROWS: partial(quality.example_rows, _raw_tables(inputs)),
         **_product_sections(by_sku_day, products),
         **_sales_sections(by_category_day, events),
         **_calendar_sections(events, periods),

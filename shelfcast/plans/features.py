@@ -4,21 +4,25 @@ import logging
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.defaults import SPLIT_DATE
 from shelfcast.operators.calendars import Calendar
-from shelfcast.operators.changes import apply_changes, feature_changes
+from shelfcast.operators.changes import apply_changes, feature_changes, require_consistent
 from shelfcast.operators.features import Splits, time_split, train_and_test_rows
-from shelfcast.operators.panel import sku_category_map
+from shelfcast.operators.panel import SKU_DAY, categories_span, keyed_sales, sku_category_map
 from shelfcast.operators.spans import Span
-from shelfcast.plans.reporting import log_rows
+from shelfcast.operators.tallies import tally
+from shelfcast.plans.reporting import log, log_rows
 from shelfcast.session import run_together
-from shelfcast.sources.readers import Inputs
-from shelfcast.sources.store import Snapshot, Store, Transaction
-from shelfcast.sources.tables import EVENTS, PERIODS, TEST, TRAIN
+from shelfcast.sources.readers import Inputs, conform
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.store import WHOLE_TABLE, Snapshot, Store, Transaction
+from shelfcast.sources.tables import EVENTS, PERIODS, TEST, TRAIN, Table
 
 SKU_CATEGORIES = "sku_categories"
+REJECTED_SKUS = "rejected_skus"
 FEATURE_CHANGES = "feature_changes"
 
 
@@ -30,25 +34,43 @@ def read_both_splits(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(TRAIN).unionByName(snapshot.read(TEST))
 
 
-def report_rejected_skus(categories: DataFrame) -> None:
-    """Warn of the SKUs in a SKU-to-category map that the panel leaves out."""
-    conflicts = categories.where("is_conflict").select("sku_id", "category", "n_rows")
-    log_rows("Rejected SKU, sold under several categories", conflicts.orderBy("sku_id", "category"), logging.WARNING)
+def record_categories(change: Transaction, sales: DataFrame) -> Span:
+    """Store each SKU's categories and report the SKUs that are rejected for several. Returns the panel's days."""
+    categories = change.replace(SKU_CATEGORIES, sku_category_map(sales))
+    rejected = change.replace(REJECTED_SKUS, categories.where("is_conflict").select("sku_id", "category", "n_rows"))
+    if n_rejected := rejected.select("sku_id").distinct().count():
+        log.warning("%d SKUs are rejected; all are listed in %s", n_rejected, *change.folders(REJECTED_SKUS).values())
+        log_rows("Rejected SKU, sold under several categories", rejected.orderBy("sku_id", "category"), logging.WARNING)
+    return categories_span(categories)
 
 
-def build_feature_splits(sales: DataFrame, calendar: Calendar, store: Store, split_date: date = SPLIT_DATE) -> None:
-    """Replace the train and test tables. ``sku_categories`` records which SKUs were rejected."""
+def build_feature_splits(
+    sales: DataFrame, calendar: Calendar, store: Store, split_date: date = SPLIT_DATE, by_month: bool = False
+) -> None:
+    """Replace the train and test tables, and the lists of categories and rejected SKUs.
+
+    Tables that will be refreshed should be parted ``by_month``. That costs a sort now, which the first
+    refresh otherwise makes up for.
+    """
     with store.transaction() as change:
-        categories = change.replace(SKU_CATEGORIES, sku_category_map(sales))
-        report_rejected_skus(categories)
-        panel_span = Span.of(categories, "first_date", "last_date")
-        splits = Splits.complete_within(panel_span, calendar.holiday_span(), split_date)
-        write_splits(change, *train_and_test_rows(sales, calendar, splits))
+        spans = run_together(store.spark, [partial(record_categories, change, sales), calendar.holiday_span])
+        splits = Splits.complete_within(*spans, split_date)
+        write_splits(change, *train_and_test_rows(sales, calendar, splits), by_month=by_month)
         change.progress["split_date"] = split_date.isoformat()
 
 
-def write_splits(change: Transaction, train: DataFrame, test: DataFrame) -> None:
-    run_together(change.spark, [partial(change.replace, TRAIN, train), partial(change.replace, TEST, test)])
+def write_splits(change: Transaction, train: DataFrame, test: DataFrame, by_month: bool = False) -> None:
+    write = partial(_replace_months, change) if by_month else change.replace
+    run_together(change.spark, [partial(write, TRAIN, train), partial(write, TEST, test)])
+
+
+def _replace_months(change: Transaction, table: Table, rows: DataFrame, months: list[str] | None = None) -> None:
+    change.drop_parts(table, months)
+    change.replace_parts(table, rows, _month(), order=["sku_id", "sale_date"])
+
+
+def _month() -> Column:
+    return F.trunc("sale_date", "month")
 
 
 def refresh_feature_splits(
@@ -56,14 +78,36 @@ def refresh_feature_splits(
 ) -> DataFrame:
     """Bring the stored train and test tables up to date, and return the rows that changed.
 
-    See :func:`~shelfcast.operators.changes.feature_changes` for ``received_since``.
+    The sales are read once, and only the months with changes are rewritten. See
+    :func:`~shelfcast.operators.changes.feature_changes` for ``received_since``.
     """
     with store.transaction() as change:
+        daily = materialize(tally(keyed_sales(sales), *SKU_DAY))
+        record_categories(change, daily)
         stored = read_both_splits(change)
         split_date = date.fromisoformat(change.progress["split_date"])
-        changes = change.replace(FEATURE_CHANGES, feature_changes(stored, sales, calendar, split_date, received_since))
-        if not changes.isEmpty():
-            to_train, to_test = time_split(changes)
-            write_splits(change, apply_changes(change.read(TRAIN), to_train), apply_changes(change.read(TEST), to_test))
+        changes = change.replace(FEATURE_CHANGES, feature_changes(stored, daily, calendar, split_date, received_since))
+        by_table = zip((TRAIN, TEST), time_split(changes), strict=True)
+        run_together(store.spark, [partial(_apply_to, change, *each) for each in by_table])
     log_rows("Feature changes", changes.groupBy("change_type").count())
     return changes
+
+
+def _apply_to(change: Transaction, table: Table, changes: DataFrame) -> None:
+    if touched := [month for (month,) in changes.select(_month().cast("string")).distinct().collect()]:
+        months = None if WHOLE_TABLE in change.folders(table) else touched
+        _replace_months(change, table, apply_changes(change.read(table, months), changes), months)
+
+
+def import_feature_splits(inputs: Inputs, store: Store) -> None:
+    """Replace the stored ``train`` and ``test`` by those among the inputs, such as CSV files from another team.
+
+    Jobs take lags and rolling means from the quantities, so a table in which they disagree is refused.
+    """
+    with store.transaction() as change:
+
+        def take_over(table: Table) -> None:
+            named = inputs.as_stored(table).withColumn("split_name", F.lit(table.name))
+            require_consistent(change.replace(table, conform(named, table, inputs.date_format)), table.name)
+
+        run_together(store.spark, [partial(take_over, table) for table in (TRAIN, TEST) if inputs.has(table)])

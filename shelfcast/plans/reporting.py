@@ -10,12 +10,15 @@ MAX_LOGGED_ROWS = 50
 
 
 def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
-    """Log the first rows of a result. Nothing is computed if the log would not show it."""
+    """Log the first rows of a stored result, and say so if it has more."""
     if not log.isEnabledFor(level):
         return
-    for row in rows.take(MAX_LOGGED_ROWS):
+    first_rows = rows.take(MAX_LOGGED_ROWS + 1)
+    for row in first_rows[:MAX_LOGGED_ROWS]:
         values = (f"{name}={_shown(value)}" for name, value in row.asDict().items())
         log.log(level, "%s: %s", title, ", ".join(values))
+    if len(first_rows) > MAX_LOGGED_ROWS:
+        log.log(level, "%s: %d of %d rows shown; the stored table has all", title, MAX_LOGGED_ROWS, rows.count())
 
 
 def _shown(value: object) -> str:

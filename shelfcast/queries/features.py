@@ -11,7 +11,6 @@ from shelfcast.operators.sketches import approx_quantiles
 from shelfcast.operators.spans import Span
 from shelfcast.plans import features as jobs
 from shelfcast.queries.shop import Shop
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import RECEIVED_SALES
 
@@ -30,17 +29,17 @@ def daily_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every SKU's demand on every day of the sales period. Rejected SKUs are named in the log."""
+    """Every SKU's demand on every day of the sales period. Rejected SKUs are listed in a table that the log names."""
     sales = Shop(spark, data_dir).sales
-    categories = materialize(panel.sku_category_map(sales))
-    jobs.report_rejected_skus(categories)
-    return panel.dense_panel(sales, Span.of(categories, "first_date", "last_date"))
+    with Store.temporary(spark).transaction() as change:
+        span = jobs.record_categories(change, sales)
+    return panel.dense_panel(sales, span)
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday, holiday and fasting features of every day from the first sale to the longest horizon."""
     shop = Shop(spark, data_dir)
-    return shop.calendar.days(Span.of(shop.sales).widened(after=LONGEST_HORIZON_DAYS))
+    return shop.calendar.days(Span.of(shop.sales).checked(panel.SALE_DATES).widened(after=LONGEST_HORIZON_DAYS))
 
 
 def build_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,8 @@ def refresh_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that change when tables built at the start of 2024 take in the sales received since."""
     shop, store = Shop(spark, data_dir), Store.temporary(spark)
     sales = shop.inputs.read(RECEIVED_SALES)
-    jobs.build_feature_splits(sales.where(F.col("received_at") < F.lit(LAST_BUILD)), shop.calendar, store)
+    known_then = sales.where(F.col("received_at") < F.lit(LAST_BUILD))
+    jobs.build_feature_splits(known_then, shop.calendar, store, by_month=True)
     return jobs.refresh_feature_splits(sales, shop.calendar, store, LAST_BUILD).select(
         "sku_id", "sale_date", "change_type", "split_name", "daily_qty", "qty_lag_1", "qty_roll_14", "target_qty"
     )

@@ -15,8 +15,8 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape, columns and missing values of the four raw inputs. Example rows go to the log."""
-    return exploration.describe_inputs(Inputs(spark, data_dir))
+    """The shape, columns and missing values of the four raw inputs. Example rows are stored and logged."""
+    return exploration.describe_inputs(Inputs(spark, data_dir), Store.temporary(spark))
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,12 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return conform(read_as_stored(spark, path), table)
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
+def conform(rows: DataFrame, table: Table, date_format: str | None = None) -> DataFrame:
     """Pick the declared columns by name and bring them to the declared types.
 
     A missing column or an unusable type fails at once. Text that does not parse fails when it is
-    read; the ingest jobs are the way to set such lines aside instead.
+    read; the ingest jobs are the way to set such lines aside instead. Dates are ISO unless
+    ``date_format`` gives a Spark pattern such as ``M/d/yyyy``. A whole number may be written as ``1.0``.
     """
     stored_types = {column.name: column.dataType for column in rows.schema}
     columns = []
@@ -67,7 +68,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
                 f"{table.name}.{name} is {stored_types[name].simpleString()}, "
                 f"but must be {declared.dataType.simpleString()}"
             )
-        value = _convert(F.col(name), stored_types[name], declared.dataType, f"{table.name}.{name}")
+        value = _convert(F.col(name), stored_types[name], declared.dataType, f"{table.name}.{name}", date_format)
         columns.append(value.alias(declared.name))
     return rows.select(*columns)
 
@@ -81,17 +82,28 @@ def _is_convertible(stored: T.DataType, declared: T.DataType) -> bool:
         return isinstance(stored, _TIME_TYPES)
     if isinstance(declared, T.DoubleType):
         return isinstance(stored, T.NumericType)
+    if isinstance(declared, T.IntegralType):
+        return isinstance(stored, (T.NumericType, T.BooleanType))
     return isinstance(stored, (T.IntegralType, T.BooleanType))
 
 
-def _convert(value: Column, stored: T.DataType, declared: T.DataType, label: str) -> Column:
+def _convert(value: Column, stored: T.DataType, declared: T.DataType, label: str, date_format: str | None) -> Column:
+    if isinstance(stored, T.FractionalType) and isinstance(declared, T.IntegralType):
+        value, stored = value.cast("string"), T.StringType()
     if isinstance(stored, (T.DoubleType, T.FloatType)):
         return F.nanvl(value.cast(declared), F.lit(None))
     if stored == declared or not isinstance(stored, T.StringType):
         return value.cast(declared)
-    text = null_if_missing(value)
-    complaint = F.concat(F.lit(f"{label} is not a {declared.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(declared), F.raise_error(complaint)))
+
+    text, expected = null_if_missing(value), declared.simpleString()
+    parsed = text.try_cast(declared)
+    if isinstance(declared, T.DateType) and date_format:
+        parsed, expected = F.try_to_date(text, date_format), f"date in the format {date_format}"
+    elif isinstance(declared, T.IntegralType):
+        decimal = text.try_cast("double")
+        parsed = F.coalesce(parsed, F.when(decimal % 1 == 0, decimal.try_cast(declared)))
+    complaint = F.concat(F.lit(f"{label} is not a {expected}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(parsed, F.raise_error(complaint)))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
@@ -106,12 +118,13 @@ class Inputs:
     """Where a job finds its inputs.
 
     A table is read from its entry in ``locations``, or else from ``folder``, where it is called
-    ``<name>.parquet``, ``<name>.csv`` or just ``<name>``.
+    ``<name>.parquet``, ``<name>.csv`` or just ``<name>``. See :func:`conform` for ``date_format``.
     """
 
     spark: SparkSession
     folder: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
+    date_format: str | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def find(self, table: Table) -> str | None:
@@ -138,4 +151,11 @@ class Inputs:
         return self._opened[table.name]
 
     def read(self, table: Table) -> DataFrame:
-        return conform(self.as_stored(table), table)
+        return conform(self.as_stored(table), table, self.date_format)
+
+    def fingerprint(self, table: Table) -> tuple | None:
+        """A value that changes when a file of the input does, or the way it is read. No content is read for it."""
+        if not self.has(table):
+            return None
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location(table))
+        return self.date_format, listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -29,7 +29,7 @@ from shelfcast.sources.readers import local_rows
 from shelfcast.sources.scratch import scratch_folder, scratch_scope
 from shelfcast.sources.tables import Table
 
-_WHOLE_TABLE = ""
+WHOLE_TABLE = ""
 _PART_COLUMN = "part"
 _UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
 _OWN_FOLDER = re.compile(f"[0-9a-f]{{32}}|{_PART_COLUMN}=.+")
@@ -92,7 +92,7 @@ class Transaction(Snapshot):
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return the rows as written."""
         self.tables.pop(_name_of(table), None)
-        return self.replace_part(table, _WHOLE_TABLE, rows)
+        return self.replace_part(table, WHOLE_TABLE, rows)
 
     def replace_part(self, table: Table | str, part: str, rows: DataFrame) -> DataFrame:
         """Add or replace one part of a table, and return the rows as written."""

@@ -1,19 +1,24 @@
 """Error measures on cases worked out by hand, and the comparison and publishing jobs."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import ZeroPolicy, error_columns
 from shelfcast.operators import comparison, error_analysis
+from shelfcast.operators.forecastability import demand_classes
+from shelfcast.operators.quality import validate_inputs
+from shelfcast.operators.spans import Span
 from shelfcast.plans.evaluation import FORECAST_METRICS, compare_forecasts
 from shelfcast.plans.forecasting import publish_forecasts
 from shelfcast.queries import accuracy_sql
 from shelfcast.queries.shop import Shop
-from shelfcast.sources import tables
+from shelfcast.sources import files, tables
 from shelfcast.sources.readers import local_rows
 from shelfcast.sources.store import Store
 from tests.awkward_shop import at
-from tests.builders import column, day
+from tests.builders import calendar_of, column, day
 from tests.expectations import assert_same_rows, sql_result
 
 
@@ -72,3 +77,85 @@ def test_publishing_replaces_a_model_whole_and_never_goes_back(spark):
         publish_forecasts(issued(spark, *runs), store)
     assert column(store.read(tables.PUBLISHED_DAILY), "sku_id") == ["kept"] * 3 + ["untouched"] * 2
     assert column(store.read(tables.PUBLISHED_MONTHLY), "predicted_qty", "sku_id") == [3, 2]
+
+
+def test_every_run_is_published_in_turn(spark, monkeypatch):
+    published, create = [], files.create_text
+
+    def note_commit(session, path, text):
+        published.append(json.loads(text)["progress"]["published"]["m"])
+        create(session, path, text)
+
+    monkeypatch.setattr(files, "create_text", note_commit)
+    publish_forecasts(issued(spark, *[("m", hour, "A", 1) for hour in (3, 1, 2)]), Store.temporary(spark))
+    assert published == sorted(set(published)) and len(published) == 3
+
+
+def test_comparisons_take_any_model_name_and_drop_those_that_no_longer_match(spark, awkward_shop):
+    shop, name = Shop(spark, awkward_shop), "v2/50% [é]"
+    store, forecasts = shop.store_with(shop.splits.test), shop.forecasts.withColumn("model_type", F.lit(name))
+    compare_forecasts(store, grains=["monthly"], forecasts=forecasts)
+    assert column(store.read(tables.MONTHLY_COMPARISON, [name]).select("model_type").distinct(), "model_type") == [name]
+    compare_forecasts(store, grains=["monthly"], forecasts=forecasts.withColumn("sku_id", F.lit("never sold")))
+    assert store.read(tables.MONTHLY_COMPARISON).isEmpty()
+
+
+@pytest.fixture
+def pairs(spark):
+    """SKU A sells 4 and 6, and B 0 and 2. Model m says 5 and 3 for A and 1 and 2 for B; n says 2 for A's first day."""
+    sold = [("A", 8, 4.0), ("A", 9, 6.0), ("B", 8, 0.0), ("B", 9, 2.0)]
+    labels = [(sku, day(n), "Food", quantity) for sku, n, quantity in sold]
+    predicted = [("m", "A", 1, 5), ("m", "A", 2, 3), ("m", "B", 1, 1), ("m", "B", 2, 2), ("n", "A", 1, 2)]
+    forecasts = local_rows(spark, predicted, "model_type string, sku_id string, step_no int, predicted_qty long")
+    test = local_rows(spark, labels, "sku_id string, sale_date date, category string, target_qty double")
+    return comparison.compare_daily(forecasts.withColumn("forecast_date", F.date_add(F.lit(day(7)), "step_no")), test)
+
+
+def test_error_by_horizon_by_hand(pairs):
+    steps = error_analysis.error_by_horizon(pairs).where("model_type = 'm'").drop("model_type")
+    assert sorted(steps.collect()) == [(1, 2, 1, 1, 50, 50), (2, 2, 1.5, -1.5, 37.5, pytest.approx(500 / 12))]
+
+
+def test_error_by_segment_by_hand(spark, pairs):
+    classes = local_rows(spark, [("A", "smooth"), ("B", "smooth")], "sku_id string, demand_class string")
+    calendar = calendar_of(spark, holidays=[9], periods=[(9, 10)])
+    segments = error_analysis.error_by_segment(pairs.where("model_type = 'm'"), classes, calendar, Span(day(8), day(9)))
+    assert sorted(row[2:] for row in segments.collect()) == [("fasting", 2, 2, 1.5, 37.5), ("holiday", 2, 2, 1, 50)]
+
+
+def test_best_model_by_hand(pairs):
+    best = error_analysis.best_model_per_sku(pairs)
+    assert sorted(best.collect()) == [("A", 2, 1, "m", 1, 2), ("B", 1, 2, "m", 0.5, None)]
+
+
+def test_skill_against_the_last_train_week_by_hand(spark, pairs):
+    labels = [("A", day(-6), 99.0), ("A", day(1), 2.0), ("A", day(2), 6.0), ("B", day(1), -3.0), ("B", day(2), 10.0)]
+    train = local_rows(spark, labels, "sku_id string, sale_date date, target_qty double")
+    skill = error_analysis.forecast_skill_vs_naive(pairs, train)
+    assert sorted(skill.collect()) == [("m", "Food", 4, 1.25, 2.5, 0.5), ("n", "Food", 1, 2, 2, 1)]
+
+
+def test_demand_classes_by_hand(spark):
+    classes = demand_classes(sales_of(spark, even=[4, 5, 6], jumpy=[1, 1, 10], rare=[5, None, 0, None, 5]))
+    assert sorted(classes.collect()) == [
+        ("even", 3, 0, pytest.approx(1 / 25), "smooth"),
+        ("jumpy", 3, 0, pytest.approx(27 / 16), "erratic"),
+        ("rare", 5, 3, pytest.approx(7.5 / 4), "intermittent"),
+    ]
+
+
+def test_input_checks_by_hand(spark):
+    rows = [(day(1), "A", "Tea", -1.0)] * 2 + [(None, "A", "Tea", None), (day(1), "unlisted", "Tea", 1.0)]
+    products = local_rows(spark, [("A", "Tea", 0.0), ("A", "Tea", 2.0)], tables.PRODUCTS.schema)
+    calendar = calendar_of(spark, holidays=[1], periods=[(5, 4), (1, 2)])
+    checks = validate_inputs(local_rows(spark, rows, tables.SALES.schema), products, calendar.events, calendar.periods)
+    assert {(row.check_name, row.n_bad, row.n_rows) for row in checks.where("n_bad > 0").collect()} == {
+        ("null_key", 1, 4),
+        ("null_quantity", 1, 4),
+        ("negative_quantity", 2, 4),
+        ("extra_copy", 1, 4),
+        ("unknown_sku", 1, 4),
+        ("bad_price", 1, 2),
+        ("repeated_key", 2, 2),
+        ("bad_bounds", 1, 2),
+    }

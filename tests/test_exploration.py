@@ -48,6 +48,13 @@ def test_report_table(report, awkward_shop, table):
 
 def test_overview_shows_three_rows_of_each_input(spark, awkward_shop, caplog):
     with caplog.at_level(logging.INFO, "shelfcast"):
-        describe_inputs(Inputs(spark, awkward_shop))
+        describe_inputs(Inputs(spark, awkward_shop), Store.temporary(spark))
     for table in ("sku_sales", "products", "calendar_events", "fasting_periods"):
         assert caplog.text.count(f"table_name={table},") == 3
+
+
+def test_example_rows_are_stored_whatever_the_log_level(spark, awkward_shop, caplog):
+    store = Store.temporary(spark)
+    with caplog.at_level("ERROR", "shelfcast"):
+        describe_inputs(Inputs(spark, awkward_shop), store)
+    assert store.read("example_rows").count() == 12

@@ -52,6 +52,15 @@ def test_repeating_a_stage_or_changing_a_setting_makes_later_stages_run_again(sp
         run_all(inputs, store, settings, only="everything")
 
 
+def test_new_sales_at_the_same_path_start_a_new_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(full_run, "_stage_jobs", lambda *_: dict.fromkeys(STAGES, Mock()))
+    store = Store.temporary(spark)
+    for n_rows in (1, 2):
+        write_files(tmp_path, {"sku_sales.csv": ["date,sku_id,category,quantity", *["2023-01-05,A,Tea,1"] * n_rows]})
+        assert run_all(Inputs(spark, str(tmp_path)), store) == list(STAGES)
+    assert run_all(Inputs(spark, str(tmp_path)), store) == []
+
+
 def test_commands_go_from_csv_files_to_a_csv_report(spark, tmp_path, capsys):
     # Tomorrow's demand is today's plus 1, less 7 after a Sunday, so a linear model can be exact.
     levels = {"A": 1, "B": 9}
@@ -81,6 +90,20 @@ def test_commands_go_from_csv_files_to_a_csv_report(spark, tmp_path, capsys):
     exported = read_table(spark, f"{tmp_path}/train", tables.TRAIN)
     assert_same_rows(exported, Store(spark, f"{tmp_path}/out").read(tables.TRAIN))
 
+    for table in ("test", "daily_forecast"):
+        assert cli.main(f"show {table} --to {tmp_path}/{table} {places}".split()) == 0
+    for command in (
+        f"train linear --input train={tmp_path}/train",
+        f"compare --input test={tmp_path}/test --forecast linear={tmp_path}/daily_forecast",
+    ):
+        assert cli.main(f"{command} --output {tmp_path}/from_csv".split()) == 0
+    for table in (tables.DAILY_COMPARISON.name, tables.LINEAR_FIT.name):
+        both = (Store(spark, f"{tmp_path}/{folder}").read(table) for folder in ("out", "from_csv"))
+        assert_same_rows(*(rows.drop("horizon_days", "weight") for rows in both))
+
+    exported.withColumn("qty_lag_7", exported.qty_lag_7 + 1).write.parquet(f"{tmp_path}/edited")
+    assert cli.main(f"train linear --input train={tmp_path}/edited --output {tmp_path}/from_csv".split()) == 1
+
 
 @pytest.mark.parametrize(
     "command, table",

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from shelfcast.models.many_linear import compare_category_models, fit_category_models
-from shelfcast.operators.encoding import complete_rows
+from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
 from shelfcast.operators.error_analysis import sku_monthly_view, top_sku_comparison
 from shelfcast.operators.features import feature_rows
 from shelfcast.queries import accuracy, calendars, features, forecasts, series
 from shelfcast.queries.shop import Shop
 from shelfcast.sources.readers import local_rows
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import MONTHLY_COMPARISON
+from shelfcast.sources.tables import MONTHLY_COMPARISON, TRAIN
 
 # The JVM leaves a method with more bytecodes than this to its interpreter.
 JIT_LIMIT = 8_000
@@ -69,3 +69,14 @@ def test_leaders_per_model_are_picked_before_the_shuffle(spark, plan_of, view):
 @pytest.mark.parametrize("query", [features.calendar_days, calendars.period_uplift, series.calendar_heatmap])
 def test_ranges_and_grids_need_no_nested_loop(spark, awkward_shop, plan_of, query):
     assert not re.search("NestedLoop|Cartesian", plan_of(query(spark, awkward_shop)))
+
+
+@pytest.mark.parametrize("query", [series.resample_daily, series.weekday_profile])
+def test_all_levels_of_series_come_from_one_scan(spark, awkward_shop, plan_of, query):
+    assert plan_of(query(spark, awkward_shop)).count("FileScan") == 1
+
+
+def test_stored_rows_are_not_shuffled_to_get_their_late_features(spark, awkward_shop, plan_of):
+    shop = Shop(spark, awkward_shop)
+    plan = plan_of(model_inputs_of_table(shop.store_with(shop.splits.train).read(TRAIN)))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|FileScan parquet [^ ]*qty_lag", plan)
