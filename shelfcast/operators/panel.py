@@ -52,12 +52,12 @@ def sku_category_map(sales: DataFrame) -> DataFrame:
 
 def sales_span(sales: DataFrame) -> Span:
     """The days that the panel covers."""
-    return Span.of(keyed_sales(sales)).checked(SALE_DATES)
+    return Span.of(keyed_sales(sales))
 
 
 def categories_span(categories: DataFrame) -> Span:
     """:func:`sales_span` from a :func:`sku_category_map`, without another pass over the sales."""
-    return Span.of(categories, "first_date", "last_date").checked(SALE_DATES)
+    return Span.of(categories, "first_date", "last_date")
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from shelfcast.sources.readers import SchemaError
 # A table with one narrow row per day stays within a few megabytes up to this many days.
 MAX_BROADCAST_DAYS = 100_000
 
-# Beyond these, a date stands for "unknown" or "never", and leaves no room to count days from it.
-EARLIEST_DAY, LATEST_DAY = date(100, 1, 1), date(9899, 12, 31)
+# A later date stands for "unknown" or "never", and leaves no room for a forecast after it.
+LATEST_DAY = date(9899, 12, 31)
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,10 @@ class Span:
     def between(cls, first: date | None, last: date | None) -> "Span":
         return NO_DAYS if first is None or last is None else cls(first, last)
 
-    def checked(self, source: str) -> "Span":
-        """This span, unless the column ``source`` has stretched it to a placeholder date."""
-        for day in (self.first, self.last):
-            if not EARLIEST_DAY <= day <= LATEST_DAY:
-                raise SchemaError(f"{source} holds the placeholder date {day}; correct or remove those rows")
+    def with_a_future(self, source: str) -> "Span":
+        """This span, unless the column ``source`` has stretched it to the end of time."""
+        if self.last > LATEST_DAY:
+            raise SchemaError(f"{source} holds the placeholder date {self.last}; correct or remove those rows")
         return self
 
     def widened(self, before: int = 0, after: int = 0) -> "Span":

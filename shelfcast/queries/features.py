@@ -39,7 +39,8 @@ def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday, holiday and fasting features of every day from the first sale to the longest horizon."""
     shop = Shop(spark, data_dir)
-    return shop.calendar.days(Span.of(shop.sales).checked(panel.SALE_DATES).widened(after=LONGEST_HORIZON_DAYS))
+    sold = Span.of(shop.sales).with_a_future(panel.SALE_DATES)
+    return shop.calendar.days(sold.widened(after=LONGEST_HORIZON_DAYS))
 
 
 def build_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
