@@ -56,13 +56,13 @@ def _filled_features(fill_values: Mapping[str, float]) -> dict[str, Column]:
     return {name: F.coalesce(F.col(name).cast("double"), F.lit(fill_values[name])) for name in FEATURES}
 
 
-def fit_linear(train_inputs: DataFrame) -> LinearModel:
+def fit_linear(train_inputs: DataFrame, medians: Mapping[str, float] | None = None) -> LinearModel:
     """Ordinary least squares on all rows, with the features' medians in place of nulls.
 
     The inputs are read several times, so they should be materialized.
     """
     require_rows(train_inputs)
-    medians = feature_medians(train_inputs)
+    medians = medians or feature_medians(train_inputs)
     filled = train_inputs.withColumns({**_filled_features(medians), "all": F.lit(0)})
     intercept, *weights = solve(pool(product_sums(filled, "all"), []), []).first()["weights"]
     return LinearModel(intercept, dict(zip(FEATURES, weights, strict=True)), medians)

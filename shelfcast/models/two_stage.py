@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import LABEL
 from shelfcast.functions.errors import non_negative
 from shelfcast.models.common import require_rows
-from shelfcast.models.tree_features import MAX_BINS, WORKING_COLUMNS, feature_stages
+from shelfcast.models.tree_features import WORKING_COLUMNS, TreeInputs, feature_stages
 from shelfcast.session import run_together
 
 
@@ -44,15 +44,15 @@ def fit_two_stage(rows: DataFrame, settings: ForestSettings = ForestSettings())
     sized_rows = rows if rows.where(is_sold).isEmpty() else rows.where(is_sold)
 
     def fit(stage_rows: DataFrame, label: Column, output: str) -> PipelineModel:
+        inputs = TreeInputs.of(stage_rows.withColumn("label", label))
         forest = RandomForestRegressor(
             predictionCol=output,
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
-            maxBins=MAX_BINS,
-            minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
+            **inputs.learner_options(settings.min_leaf_rows),
         )
-        return Pipeline(stages=[*feature_stages(), forest]).fit(stage_rows.withColumn("label", label))
+        return PipelineModel([*feature_stages(), forest.fit(inputs.rows)])
 
     stages = [
         lambda: fit(rows, is_sold.cast("double"), "sale_probability"),

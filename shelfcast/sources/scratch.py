@@ -52,9 +52,12 @@ def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     if scope := _SCOPE.get():
         scope.callback(folder.discard)
     with scratch_scope():
-        rows = build()
-        rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        return _write_copy(build(), folder)
+
+
+def _write_copy(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 @contextmanager
@@ -63,3 +66,22 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
+
+
+@contextmanager
+def latest_copy() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for the state of a loop: each copy is discarded once the next one is written."""
+    folders: list[TemporaryFolder] = []
+
+    def save(rows: DataFrame) -> DataFrame:
+        folders.append(TemporaryFolder(rows.sparkSession, checkpoint_root(rows.sparkSession)))
+        copy = _write_copy(rows, folders[-1])
+        if len(folders) > 1:
+            folders.pop(0).discard()
+        return copy
+
+    try:
+        yield save
+    finally:
+        for folder in folders:
+            folder.discard()

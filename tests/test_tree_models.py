@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES, LABEL, TREES
@@ -23,7 +24,7 @@ from shelfcast.sources.store import Store
 from tests.builders import calendar_of, column, day, sales_of
 from tests.expectations import assert_same_rows
 
-FEW_TREES = BoostingSettings(max_trees=4)
+FEW_TREES = BoostingSettings(max_trees=4, learning_rate=0.6)
 
 
 @pytest.fixture(scope="module")
@@ -63,17 +64,31 @@ def test_boosted_model_beats_the_mean_and_its_saved_trees_predict_the_same(store
     assert_same_rows(from_tree_table.drop("abs_error"), holdout.drop("holdout_mae"))
 
 
-def test_boosting_stops_when_more_trees_do_not_help(inputs):
+def test_default_boosting_starts_from_the_mean_shrinks_every_tree_and_converges(inputs):
+    train, test = time_split(complete_rows(inputs))
+    model = fit_boosted_trees(train)
+    ensemble = model.stages[-1]
+    assert ensemble.trees[0].depth == 0 and ensemble.getNumTrees > 30
+    assert list(ensemble.treeWeights) == [1.0] + [0.05] * (ensemble.getNumTrees - 1)
+    mae = mean_of(score_boosted(model, test), F.abs(F.col("predicted_qty") - F.col(LABEL)))
+    assert mae < 0.6 * error_of_the_mean(inputs)
+
+
+def test_boosting_waits_before_it_stops_and_drops_the_useless_trees(inputs, monkeypatch):
+    fits, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
     learnt_at_once = complete_rows(inputs).withColumn(LABEL, F.col("is_weekend") * 5.0)
-    assert fit_boosted_trees(learnt_at_once).stages[-1].getNumTrees == 1
+    assert fit_boosted_trees(learnt_at_once, BoostingSettings(learning_rate=1.0)).stages[-1].getNumTrees == 2
+    assert len(fits) == 2 + 10
 
 
-def test_trees_tell_a_rare_best_seller_from_ordinary_skus(spark):
-    level = F.when(F.col("id") < 30, 30_000.0).otherwise(F.col("id") / 1_000)
+def test_trees_tell_a_rare_best_seller_from_ordinary_skus_far_beyond_the_sample_size(spark):
+    level = F.when(F.col("id") < 2, 30_000.0).when(F.col("id") < 4, -900.0).otherwise(F.col("id") % 2 * 20.0)
     values = {name: level if name in ("sku_avg_28d", LABEL) else F.lit(0.0) for name in (*FEATURES, LABEL)}
-    rows = spark.range(30_000).withColumns({**values, "sku_id": F.col("id"), "sale_date": F.lit(day(1))})
-    scores = score_boosted(fit_boosted_trees(rows, BoostingSettings(max_trees=1)), rows)
-    assert scores.where(F.abs(F.col("predicted_qty") - F.col(LABEL)) > 2).isEmpty()
+    rows = spark.range(1_000_000).withColumns({**values, "sku_id": F.col("id"), "sale_date": F.lit(day(1))})
+    one_tree = BoostingSettings(max_depth=3, learning_rate=1.0, max_trees=1, min_leaf_rows=2, stopping_share=0)
+    scores = score_boosted(fit_boosted_trees(rows, one_tree), rows)
+    assert scores.where(F.abs(F.col("predicted_qty") - F.greatest(LABEL, F.lit(0))) > 1e-6).isEmpty()
 
 
 def test_tuning_saves_the_depth_with_the_least_error(store, inputs):
