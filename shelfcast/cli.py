@@ -11,13 +11,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import defaults
-from shelfcast.models import recursion
+from shelfcast.models import recursion, smoothing
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.models.common import ModelError, NoTrainingRowsError
 from shelfcast.operators.comparison import current_runs
 from shelfcast.operators.encoding import model_inputs_of_table
 from shelfcast.operators.running import RUNNING_TABLES
-from shelfcast.plans import evaluation, exploration, features, forecasting, full_run, ingest, training
+from shelfcast.operators.spans import Span
+from shelfcast.plans import evaluation, exploration, features, forecasting, full_run, ingest, nightly, training
+from shelfcast.plans.explaining import explain_backtest
 from shelfcast.plans.reporting import log
 from shelfcast.queries import accuracy, calendars, forecasts, loading, profiles, series
 from shelfcast.queries import features as feature_queries
@@ -37,10 +39,9 @@ _COMMANDS: dict[str, tuple[Handler, dict[str, dict]]] = {}
 _USER_ERRORS = (FileNotFoundError, SchemaError, MissingOutputError, ModelError, NoTrainingRowsError, ingest.LoadError)
 
 _SPLIT = {"--split-date": dict(type=date.fromisoformat, default=defaults.SPLIT_DATE, help="first test day")}
-_MODEL = {
-    "--model-type": dict(choices=defaults.MODEL_TYPES, default=defaults.TREES),
-    "--models": dict(metavar="FOLDER", help="folder of a model saved elsewhere (default: the one trained here)"),
-}
+_MODELS = {"--models": dict(metavar="FOLDER", help="folder of a model saved elsewhere (default: the one trained here)")}
+_MODEL = {"--model-type": dict(choices=defaults.MODEL_TYPES, default=defaults.TREES), **_MODELS}
+_MODEL_KINDS = ("boosted", "tuned", "linear", "per-category", "two-stage", "quantile")
 _BOOSTING = {
     "--max-depth": dict(type=int, default=BoostingSettings.max_depth),
     "--max-trees": dict(type=int, default=BoostingSettings.max_trees),
@@ -136,7 +137,7 @@ def _refresh(args: Namespace, inputs: Inputs, store: Store) -> None:
     features.refresh_feature_splits(sales, features.read_calendar(inputs), store, args.received_since)
 
 
-@command("train", {"kind": dict(choices=("boosted", "tuned", "linear", "per-category", "two-stage")), **_BOOSTING})
+@command("train", {"kind": dict(choices=_MODEL_KINDS), **_BOOSTING})
 def _train(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Fit a model on the train table and save it."""
     _import_named_splits(inputs, store)
@@ -152,6 +153,15 @@ def _train(args: Namespace, inputs: Inputs, store: Store) -> None:
             training.train_category_models(model_inputs_of_table(features.read_both_splits(store.current())), store)
         case "two-stage":
             training.train_two_stage_model(model_inputs_of_table(features.read_both_splits(store.current())), store)
+        case "quantile":
+            training.train_quantile_models(model_inputs_of_table(features.read_both_splits(store.current())), store)
+
+
+@command("explain", _MODELS)
+def _explain(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Break the tree model's monthly backtest predictions down by feature."""
+    _import_named_splits(inputs, store)
+    explain_backtest(store, _saved_models(args, store))
 
 
 @command("backtest", _MODEL)
@@ -184,6 +194,33 @@ def _forecast_ahead(args: Namespace, inputs: Inputs, store: Store) -> None:
     forecasting.forecast_coming_days(sales, calendar, store, args.model_type, args.horizon, _saved_models(args, store))
 
 
+@command("smooth", {**_SPLIT, "--horizon": dict(type=int, default=smoothing.SMOOTHING_HORIZON_DAYS, metavar="DAYS")})
+def _smooth(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Fit each SKU's own exponential smoothing model and forecast from the split date."""
+    forecasting.forecast_by_smoothing(inputs.read(tables.SALES), store, args.split_date, args.horizon)
+
+
+@command(
+    "nightly",
+    {
+        "run_date": dict(type=date.fromisoformat, help="knows the sales before it and forecasts the day after it"),
+        "--through": dict(type=date.fromisoformat, metavar="DATE", help="also run every later night up to this one"),
+        **_MODEL,
+    },
+)
+def _nightly(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Add next-day forecasts to the forecast log, each from only the sales received by its night."""
+    sales, calendar = inputs.read(tables.RECEIVED_SALES), features.read_calendar(inputs)
+    runs = Span(args.run_date, args.through or args.run_date)
+    nightly.forecast_nights(sales, calendar, store, runs, args.model_type, _saved_models(args, store))
+
+
+@command("settle")
+def _settle(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Set the forecast log against the demand that is known now."""
+    nightly.settle_forecasts(inputs.read(tables.SALES), store)
+
+
 @command(
     "compare",
     {

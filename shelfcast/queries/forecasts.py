@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LABEL, LINEAR, MIN_BACKTEST_ROWS, TREES
+from shelfcast.defaults import LABEL, LINEAR, MIN_BACKTEST_ROWS, SPLIT_DATE, TREES
 from shelfcast.models import recursion, scoring
 from shelfcast.models.saved import load_model
 from shelfcast.operators import comparison
 from shelfcast.operators.features import Splits
-from shelfcast.plans import evaluation, forecasting
+from shelfcast.operators.panel import SALE_DATES, sales_span
+from shelfcast.operators.spans import Span
+from shelfcast.plans import evaluation, forecasting, nightly
 from shelfcast.queries.shop import Shop
 from shelfcast.sources import tables
 from shelfcast.sources.scratch import materialize
@@ -110,3 +112,11 @@ def recursive_backtest_by_origin(spark: SparkSession, data_dir: str) -> DataFram
     shop = Shop(spark, data_dir)
     model = load_model(shop.inputs, LINEAR)
     return recursion.backtest_by_origin(shop.sales, shop.calendar, model, BACKTEST_ORIGINS)
+
+
+def nightly_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test night's next-day forecast by the tree model from the sales received by then, against final demand."""
+    shop, store = Shop(spark, data_dir), Store.temporary(spark)
+    runs = Span(SPLIT_DATE, sales_span(shop.sales).with_a_future(SALE_DATES).last).widened(after=-1)
+    nightly.forecast_nights(shop.inputs.read(tables.RECEIVED_SALES), shop.calendar, store, runs, models=shop.inputs)
+    return nightly.settle_forecasts(shop.sales, store)

@@ -203,3 +203,32 @@ FORECAST_TRACKING = Table(
         is_exceeded=FLAG,
     ),
 )
+
+# The nightly log, demand ranges, models of single SKUs, and explanations.
+
+_LOG_ENTRY = {"run_date": DATE, "sku_id": TEXT, "predicted_qty": DOUBLE}
+_SMOOTHING_FIT = {"alpha": DOUBLE, "gamma": DOUBLE, "fit_rmse": DOUBLE}
+
+FORECAST_LOG = Table("forecast_log", _schema(**_LOG_ENTRY))
+SETTLED_FORECASTS = Table("settled_forecasts", _schema(**_LOG_ENTRY, actual_qty=DOUBLE))
+QUANTILE_LEAVES = Table("quantile_leaves", _schema(horizon_days=INT, leaf=DOUBLE, ratios=T.ArrayType(DOUBLE)))
+QUANTILE_HOLDOUT = Table(
+    "quantile_holdout",
+    _schema(
+        sku_id=TEXT, sale_date=DATE, horizon_days=INT, actual_qty=DOUBLE, p10_qty=DOUBLE, p50_qty=DOUBLE, p90_qty=DOUBLE
+    ),
+)
+SMOOTHING_MODELS = Table(
+    "smoothing_models",
+    _schema(sku_id=TEXT, last_date=DATE, **_SMOOTHING_FIT, level=DOUBLE, weekday_effects=T.ArrayType(DOUBLE)),
+)
+SMOOTHING_FORECAST = Table(
+    "smoothing_forecast",
+    _schema(sku_id=TEXT, demand_date=DATE, **_SMOOTHING_FIT, predicted_qty=DOUBLE, actual_qty=DOUBLE),
+)
+BACKTEST_EXPLANATION = Table(
+    "backtest_explanation",
+    _schema(
+        sku_id=TEXT, year_month=TEXT, term=TEXT, n_days=LONG, contribution_qty=DOUBLE, mean_abs_contribution=DOUBLE
+    ),
+)
