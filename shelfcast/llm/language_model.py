@@ -12,7 +12,7 @@ Every shared unit sets 0.5 aside for an unseen word, so the probabilities add up
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ SMOOTHING = 0.5
 # An epoch takes the texts in slices of growing size, in sixteenths, and averages the tasks' weights after each.
 _SLICE_BOUNDS = (0, 1, 5, 16)
 _MAX_BROADCAST_TOKEN_BYTES = 48
+# Counts are 64-bit numbers, so their histogram has at most 4,096 bins.
+_BINS_PER_DOUBLING = 64
 
 _PARTIAL_SCORE = "n_tokens long, log_counts double, rare_tokens array<string>, log_scale double"
 
@@ -97,10 +99,10 @@ def score_documents(
     smoothed counts alone. A null or empty text is scored as its end token; rows with null or repeated
     identifiers are scored each on its own.
 
-    The counts of the ``n_common`` most frequent short tokens are broadcast. All other tokens meet theirs in a
-    join, which the frequent ones can therefore not skew. The number has no bearing on the result.
+    The counts of up to ``n_common`` of the most frequent short tokens are broadcast. All other tokens meet theirs
+    in a join, which the frequent ones can therefore not skew. The number has no bearing on the result.
     """
-    common = _most_frequent(model.counts, n_common)
+    common = common_tokens(model.counts, n_common)
     log_counts = np.log10(common["n"].to_numpy() + SMOOTHING)
     scorer = Scorer(model.lexicon, model.network, model.weights, _strings(common["token"]), log_counts)
     score = kernel_udf(docs.sparkSession, scorer, _PARTIAL_SCORE, piece_size=1 << 25)
@@ -127,6 +129,18 @@ def score_documents(
     )
 
 
+def common_tokens(counts: DataFrame, limit: int) -> pa.Table:
+    """The most frequent short tokens with their counts, ``limit`` at most. Those that tie for the last places stay out.
+
+    The cut comes from a histogram of the counts. Sorting would send ``limit`` rows from every task to a single one.
+    """
+    bin_no = F.floor(F.log2("n") * _BINS_PER_DOUBLING)
+    histogram = sorted(_short(counts).groupBy(bin_no).count().collect(), reverse=True)
+    sizes = accumulate(n_tokens for _, n_tokens in histogram)
+    first_excluded = next((row[0] for row, size in zip(histogram, sizes, strict=True) if size > limit), -1)
+    return _short(counts).where(bin_no > first_excluded).toArrow()
+
+
 def _lexicon(counts: DataFrame, total_mass: float, settings: LanguageModelSettings) -> Lexicon:
     n_units = settings.network.n_units
     is_end = F.col("token") == END_TOKEN
@@ -151,7 +165,11 @@ def _lexicon(counts: DataFrame, total_mass: float, settings: LanguageModelSettin
 
 def _most_frequent(counts: DataFrame, limit: int, first: Column | None = None) -> pa.Table:
     order = [F.desc("n"), "token"] if first is None else [first.desc(), F.desc("n"), "token"]
-    return counts.where(F.octet_length("token") <= _MAX_BROADCAST_TOKEN_BYTES).orderBy(*order).limit(limit).toArrow()
+    return _short(counts).orderBy(*order).limit(limit).toArrow()
+
+
+def _short(counts: DataFrame) -> DataFrame:
+    return counts.where(F.octet_length("token") <= _MAX_BROADCAST_TOKEN_BYTES)
 
 
 def _strings(column: pa.ChunkedArray) -> pa.Array:

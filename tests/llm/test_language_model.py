@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.llm.kernels.descent import named_parts
 from shelfcast.llm.kernels.gru import END, Network
-from shelfcast.llm.language_model import LanguageModelSettings, fit_language_model, score_documents
+from shelfcast.llm.language_model import LanguageModelSettings, common_tokens, fit_language_model, score_documents
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, with_clashes, words_of
 
 TINY = Network(n_classes=3, class_size=4, embedding_size=3, hidden_size=5, window=4)
@@ -114,3 +114,10 @@ def test_an_empty_corpus_gives_a_uniform_model_and_no_scores(spark):
     row = score_documents(documents(spark, [(1, "some words", None)]), untrained).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
     assert row.score == pytest.approx(3 * math.log10(1 / untrained.network.n_units))
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_common_tokens_never_exceed_their_limit(spark, limit, expected):
+    rows = [("a", 2**62), ("b", 7), ("c", 7), ("d", 1), ("long" * 20, 50)]
+    common = common_tokens(spark.createDataFrame(rows, "token string, n long"), limit)
+    assert sorted(common["token"].to_pylist()) == list(expected)
