@@ -130,3 +130,17 @@ def test_query_command_shows_rows(spark, awkward_shop, capsys):
 def test_command_out_of_order_says_what_is_missing(spark, tmp_path, caplog):
     assert cli.main(["backtest", "--output", str(tmp_path)]) == 1
     assert "has no table 'stored_trees' yet" in caplog.text
+
+
+def test_commands_add_ranges_explanations_and_rival_forecasts(spark, awkward_shop, tmp_path):
+    steps = [
+        (["features"], "test"),
+        (["train", "quantile"], "quantile_holdout"),
+        (["explain", "--models", awkward_shop], "backtest_explanation"),
+        (["smooth", "--horizon", "7"], "smoothing_forecast"),
+        (["nightly", "2023-10-02", "--models", awkward_shop], "forecast_log"),
+        (["settle"], "settled_forecasts"),
+    ]
+    for command, table in steps:
+        assert cli.main([*command, "--data", awkward_shop, "--output", str(tmp_path)]) == 0
+        assert not Store(spark, str(tmp_path)).read(table).isEmpty()
