@@ -3,14 +3,16 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES, LABEL, TREES
-from shelfcast.models.boosting import BoostingSettings, fit_boosted_trees, score_boosted
+from shelfcast.models import boosting
+from shelfcast.models.boosting import BoostingSettings, count_useful_trees, fit_boosted_trees, score_boosted
 from shelfcast.models.common import ModelError
 from shelfcast.models.saved import load_model
 from shelfcast.models.scoring import of_skus_with_history, walk_forward_scores
+from shelfcast.models.tree_features import feature_stages
 from shelfcast.models.trees import TreeModel
 from shelfcast.models.two_stage import ForestSettings
 from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
@@ -75,14 +77,32 @@ def test_default_boosting_starts_from_the_mean_shrinks_every_tree_and_converges(
 
 
 def test_boosting_waits_before_it_stops_and_drops_the_useless_trees(inputs, monkeypatch):
-    fits, fit = [], DecisionTreeRegressor.fit
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
+    stretches, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda gbt, rows: stretches.append(gbt.getMaxIter() - 1) or fit(gbt, rows))
     learnt_at_once = complete_rows(inputs).withColumn(LABEL, F.col("is_weekend") * 5.0)
     assert fit_boosted_trees(learnt_at_once, BoostingSettings(learning_rate=1.0)).stages[-1].getNumTrees == 2
-    assert len(fits) == 2 + 10
+    assert stretches == [10, 20]
 
 
-def test_trees_tell_a_rare_best_seller_from_ordinary_skus_far_beyond_the_sample_size(spark):
+@pytest.mark.parametrize("n_idle, n_kept", [(0, 3), (9, 12), (10, 2)])
+def test_a_gain_counts_only_within_ten_trees_of_the_last(n_idle, n_kept):
+    assert count_useful_trees([3.0, 2.0, *[2.0] * n_idle, 1.0, 1.5], BoostingSettings()) == n_kept
+
+
+def test_stretches_give_the_model_that_fitting_one_tree_at_a_time_gives(inputs):
+    train = time_split(complete_rows(inputs))[0]
+    settings = BoostingSettings(max_depth=4, max_trees=5, min_leaf_rows=1, stopping_share=0, patience=2)
+    rows = PipelineModel(feature_stages()).transform(score_boosted(fit_boosted_trees(train, settings), train))
+    rows = materialize(rows.withColumn("expected", F.lit(mean_of(train, LABEL))))
+    for _ in range(settings.max_trees):
+        residuals = rows.withColumn("label", F.col(LABEL) - F.col("expected"))
+        scored = DecisionTreeRegressor(maxDepth=4, maxBins=1000).fit(residuals).transform(rows)
+        rows = scored.withColumn("expected", F.col("expected") + 0.05 * F.col("prediction")).drop("prediction")
+    assert rows.where(F.abs(F.col("predicted_qty") - F.col("expected")) > 1e-9).isEmpty()
+
+
+def test_trees_tell_a_rare_best_seller_from_ordinary_skus_far_beyond_the_sample_size(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_BIN_LIMIT", 255)
     level = F.when(F.col("id") < 2, 30_000.0).when(F.col("id") < 4, -900.0).otherwise(F.col("id") % 2 * 20.0)
     values = {name: level if name in ("sku_avg_28d", LABEL) else F.lit(0.0) for name in (*FEATURES, LABEL)}
     rows = spark.range(1_000_000).withColumns({**values, "sku_id": F.col("id"), "sale_date": F.lit(day(1))})
