@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfcast.llm import bpe, queries
-from shelfcast.llm.queries_sql import EXACT_DUPLICATES
+from shelfcast.llm import bpe, queries, queries_sql
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
 from tests.expectations import assert_same_rows, sql_result
@@ -43,8 +42,16 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_exact_duplicates_match_their_sql(spark, sample_shop):
-    assert_same_rows(queries.exact_duplicates(spark, sample_shop), sql_result(EXACT_DUPLICATES, sample_shop))
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        pytest.param(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES, id="exact duplicates"),
+        pytest.param(queries.near_duplicates, queries_sql.NEAR_DUPLICATES, id="near duplicates"),
+        pytest.param(queries.quality_verdicts, queries_sql.QUALITY_VERDICTS, id="quality verdicts"),
+    ],
+)
+def test_queries_match_their_sql(spark, sample_shop, query, sql):
+    assert_same_rows(query(spark, sample_shop), sql_result(sql, sample_shop))
 
 
 @pytest.fixture(scope="module")
