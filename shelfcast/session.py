@@ -17,6 +17,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job has more stages than the default of 100 classes covers, so it would compile the same code over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
