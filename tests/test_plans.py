@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfcast.models.many_linear import compare_category_models, fit_category_models
 from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
 from shelfcast.operators.error_analysis import sku_monthly_view, top_sku_comparison
 from shelfcast.operators.features import feature_rows
+from shelfcast.plans.evaluation import compare_forecasts
 from shelfcast.queries import accuracy, calendars, features, forecasts, series
 from shelfcast.queries.shop import Shop
 from shelfcast.sources.readers import local_rows
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import MONTHLY_COMPARISON, TRAIN
+from shelfcast.sources.tables import DAILY_COMPARISON, MONTHLY_COMPARISON, TRAIN
 
 # The JVM leaves a method with more bytecodes than this to its interpreter.
 JIT_LIMIT = 8_000
@@ -80,3 +83,19 @@ def test_stored_rows_are_not_shuffled_to_get_their_late_features(spark, awkward_
     shop = Shop(spark, awkward_shop)
     plan = plan_of(model_inputs_of_table(shop.store_with(shop.splits.train).read(TRAIN)))
     assert not re.search("SortMergeJoin|ShuffledHashJoin|FileScan parquet [^ ]*qty_lag", plan)
+
+
+@pytest.mark.parametrize("grain, table", [("daily", DAILY_COMPARISON), ("monthly", MONTHLY_COMPARISON)])
+def test_all_models_are_compared_in_one_scan_of_the_test_table(spark, awkward_shop, plan_of, monkeypatch, grain, table):
+    shop = Shop(spark, awkward_shop)
+    store, plans, write = shop.store_with(shop.splits.test), [], DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    five_models = shop.forecasts.withColumn("model_type", F.explode(F.lit(list("abcde"))))
+    compare_forecasts(store, grains=[grain], forecasts=five_models)
+    assert store.read(table).select("model_type").distinct().count() == 5
+    assert len(re.findall("FileScan parquet [^ ]*sale_date", "".join(plans))) == 1
