@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,14 @@ def max_broadcast_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, or a variant of it that no column of these tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """The memory that rows of scalars and numeric arrays take, from their real lengths.
 
@@ -33,10 +41,10 @@ def measure_bytes(rows: DataFrame) -> int:
     """
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for column in rows.schema:
-        if isinstance(column.dataType, T.StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
+            size += F.zeroifnull(F.octet_length(column_named(column.name)))
         elif isinstance(column.dataType, T.ArrayType):
-            size += F.coalesce(F.array_size(column.name), F.lit(0)) * _BYTES_PER_FIELD
+            size += F.zeroifnull(F.array_size(column_named(column.name))) * _BYTES_PER_FIELD
     return rows.agg(total(size)).first()[0]
 
 
@@ -62,27 +70,28 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     A key with more rows than a quarter of an average task is split into pieces of that size, and only
     its lookup rows are repeated. There can be at most four such keys per shuffle partition, which
-    bounds the list that is broadcast.
+    bounds the list that is broadcast. The columns of both sides may have any names.
     """
-    counts = materialize(facts.groupBy(*keys).agg(F.count("*").alias("key_rows")))
-    n_rows = counts.agg(total("key_rows")).first()[0]
+    names = (unused_name(name, facts, lookup) for name in ("key_rows", "hot_key", "n_pieces", "salt"))
+    key_rows, hot_key, n_pieces, salt = names
+    counts = materialize(facts.groupBy(*keys).agg(F.count("*").alias(key_rows)))
+    n_rows = counts.agg(total(key_rows)).first()[0]
     piece_rows = max(math.ceil(n_rows / (4 * shuffle_partitions(facts.sparkSession))), 1)
-    hot_keys = counts.where(F.col("key_rows") > piece_rows).select(
-        F.struct(*keys).alias("hot_key"), F.ceil(F.col("key_rows") / piece_rows).alias("n_pieces")
+    hot_keys = counts.where(F.col(key_rows) > piece_rows).select(
+        F.struct(*keys).alias(hot_key), F.ceil(F.col(key_rows) / piece_rows).alias(n_pieces)
     )
+    pieces = F.coalesce(n_pieces, F.lit(1))
 
-    def with_pieces(rows: DataFrame) -> DataFrame:
+    def salted(rows: DataFrame, value: Column) -> DataFrame:
         # Struct equality also matches null keys, which are often the hottest of all.
-        marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("hot_key"), "left")
-        return marked.drop("hot_key").fillna({"n_pieces": 1})
+        marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, n_pieces)
 
     # The partition id separates exact copies. Unlike a random number, it is the same on a retry.
     scalars = [column_named(column.name) for column in facts.schema if isinstance(column.dataType, _HASHABLE)]
-    row_hash = F.xxhash64(F.spark_partition_id(), *scalars)
-    split = with_pieces(facts).withColumn("salt", F.pmod(row_hash, F.col("n_pieces")))
-    repeated = with_pieces(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    joined = split.drop("n_pieces").join(repeated.drop("n_pieces").hint("merge"), [*keys, "salt"], how)
-    return joined.drop("salt")
+    split = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), pieces))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return split.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

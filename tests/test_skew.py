@@ -29,6 +29,19 @@ def test_salted_join_equals_a_plain_join(facts, lookup, how):
     assert_same_rows(salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["salted", "broadcast"])
+def test_lookups_keep_columns_of_any_name(configure, facts, lookup, limit):
+    configure(BROADCAST_SETTING, limit)
+    facts = facts.toDF("key_rows").withColumns({name: F.lit(name) for name in ("salt", "_salt", "Hot_Key", "a.b")})
+    lookup = lookup.toDF("key_rows", "n_pieces").withColumn("c.d", F.lit("text"))
+    assert_same_rows(
+        *(
+            joined.toDF(*[name.replace(".", " ") for name in joined.columns])
+            for joined in (lookup_join(facts, lookup, ["key_rows"], "left"), facts.join(lookup, "key_rows", "left"))
+        )
+    )
+
+
 def test_large_lookup_spreads_copies_and_nulls_over_all_tasks(configure, facts, lookup):
     configure(BROADCAST_SETTING, measure_bytes(lookup) - 1)
     configure("spark.sql.adaptive.enabled", False)
