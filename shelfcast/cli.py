@@ -274,7 +274,7 @@ def _publish(args: Namespace, inputs: Inputs, store: Store) -> None:
 
 @command("ingest", {"kind": dict(choices=("sales", "products"))})
 def _ingest(args: Namespace, inputs: Inputs, store: Store) -> None:
-    """Load the CSV files in sales_export or product_export, setting bad lines aside."""
+    """Load new and corrected CSV files from sales_export or product_export, setting bad lines aside."""
     job, export = {
         "sales": (ingest.ingest_sales, tables.SALES_EXPORT),
         "products": (ingest.ingest_products, tables.PRODUCT_EXPORT),

@@ -6,7 +6,6 @@ anything is partitioned by series, so even the shop's total is only one row per
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F

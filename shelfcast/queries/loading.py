@@ -26,7 +26,7 @@ def quarantine_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unreadable line of the sales exports, with its place and the reason."""
     store = Store.temporary(spark)
     ingest.ingest_sales(_export_lines(spark, data_dir, tables.SALES_EXPORT), store)
-    return store.read(tables.SALES_QUARANTINE)
+    return store.read(tables.SALES_QUARANTINE).drop("origin_path")
 
 
 def ingest_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or host."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, which is the same however it was spelled."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    return system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

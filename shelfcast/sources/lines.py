@@ -1,33 +1,53 @@
-"""CSV exports as numbered lines: ``file_name``, ``line_no`` and ``line_text``."""
+"""CSV exports as numbered lines: ``file_path``, ``file_name``, ``line_no`` and ``line_text``."""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import lookup_join, shuffle_join
 from shelfcast.sources import files
-from shelfcast.sources.readers import has_extension, read_table
+from shelfcast.sources.readers import has_extension, local_rows, read_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Table
 
-_SPLIT = ("file_path", "file_block_start")
+_SPLIT = ("uri", "block_start")
 
 
 def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The lines of all files at or below ``path``, or of a Parquet table that already holds them."""
+    """The lines of all files at or below ``path``, or of a Parquet table that already holds them.
+
+    A file without a single byte has one empty line, so that a load can tell that it was emptied.
+    """
     if has_extension(spark, path, "parquet"):
-        return read_table(spark, path, table)
-    return number_lines(scan_text(spark.read, path), path)
+        return lines_below(read_table(spark, path, table), files.qualified_path(spark, path))
+    scanned = scan_text(spark.read, path)
+    positioned, splits = _positions(scanned, path)
+    lines, listed = _numbered(positioned, splits), scanned.inputFiles()
+    if len(listed) == splits.select("uri").distinct().count():
+        return lines
+    named = local_rows(spark, zip(listed), "uri string").select(*_file_names(spark, path))
+    empty = shuffle_join(named.distinct(), splits, ["file_path"], "left_anti")
+    return lines.unionByName(empty.withColumns({"line_no": F.lit(1), "line_text": F.lit("")}))
+
+
+def lines_below(lines: DataFrame, folder: str) -> DataFrame:
+    """Give a ``file_path`` to lines that only have a ``file_name``."""
+    return lines.select(F.concat(F.lit(f"{folder}/"), "file_name").alias("file_path"), "*")
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line below ``folder`` with the file split that it was read from."""
     lines = reader.schema("line_text string").option("recursiveFileLookup", True).text(folder)
-    return lines.select("line_text", *[f"_metadata.{name}" for name in _SPLIT])
+    return lines.select("line_text", "_metadata.file_path", "_metadata.file_block_start").toDF("line_text", *_SPLIT)
 
 
 def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Name each line's file and number it from 1, without shuffling the lines.
+    """Name each line's file and number it from 1, without shuffling the lines."""
+    return _numbered(*_positions(scanned, folder))
+
+
+def _positions(scanned: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lines with a ``position``, and per split the ``shift`` that turns its positions into line numbers.
 
     A large file is read by many tasks, and Spark may cut it differently each time. So the files are scanned
     once, and the number at which each split starts is worked out from the written copy.
@@ -38,16 +58,27 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     splits = materialize(
         positioned.groupBy(*_SPLIT)
         .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-        .withColumn("file_name", _file_name(scanned.sparkSession, folder))
-        .select(*_SPLIT, "file_name", (lines_before + 1 - F.col("first_position")).alias("shift"))
+        .select("*", *_file_names(scanned.sparkSession, folder))
+        .select(*_SPLIT, "file_path", "file_name", (lines_before + 1 - F.col("first_position")).alias("shift"))
     )
-    numbered = lookup_join(positioned, splits, _SPLIT)
-    return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+    return positioned, splits
+
+
+def _numbered(positioned: DataFrame, splits: DataFrame) -> DataFrame:
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return lookup_join(positioned, splits, _SPLIT).select("file_path", "file_name", line_no, "line_text")
 
 
-def _file_name(spark: SparkSession, folder: str) -> Column:
-    """A file's path below ``folder``. A subfolder called ``*.csv`` is one file written in parts."""
-    depth = len(files.absolute_path(spark, folder).rstrip("/").split("/")) - files.is_file(spark, folder)
-    path = F.regexp_replace("file_path", r"^[^:/]+:(//[^/]*)?", "")
-    relative = F.regexp_replace(F.regexp_replace(path, f"^([^/]*/){{{depth}}}", ""), r"(?<=\.csv)/.*", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def _file_names(spark: SparkSession, folder: str) -> tuple[Column, Column]:
+    """The full path of the file at ``uri``, and its path below ``folder``.
+
+    A subfolder called ``*.csv`` is one file written in parts.
+    """
+    top = files.qualified_path(spark, folder).rstrip("/")
+    if files.is_file(spark, folder):
+        top = top.rpartition("/")[0]
+    scheme_and_host = r"^[^:/]+:(//[^/]*)?"
+    decoded = F.url_decode(F.replace(F.regexp_replace("uri", scheme_and_host, ""), F.lit("+"), F.lit("%2B")))
+    below_top = F.substr(decoded, F.length(F.regexp_replace(F.lit(top), scheme_and_host, "")) + 2)
+    name = F.regexp_replace(below_top, r"(?s)(?<=\.csv)/.*", "")
+    return F.concat(F.lit(f"{top}/"), name).alias("file_path"), name.alias("file_name")

@@ -114,13 +114,13 @@ class Transaction(Snapshot):
         for part in list(self._parts(table) if parts is None else parts):
             self._parts(table).pop(part, None)
 
-    def route(self, rows: DataFrame, to: Column, tables: Sequence[Table], part: str) -> None:
-        """Add a new part to each of several tables in a single pass; ``to`` names each row's table."""
-        written = self._write_parts("-".join(table.name for table in tables), rows.withColumn(_PART_COLUMN, to))
-        for table in tables:
-            self.create(table)
-            if table.name in written:
-                self._parts(table)[part] = written[table.name]
+    def route(self, rows: DataFrame, to: Column, tables: Sequence[Table], part: Column) -> None:
+        """Add new parts to several tables in a single pass; ``to`` names each row's table."""
+        parted = rows.withColumn(_PART_COLUMN, F.concat_ws(".", to, part))
+        parts = {table.name: self._parts(table) for table in tables}
+        for name, folder in self._write_parts("-".join(parts), parted).items():
+            table_name, _, part_name = name.partition(".")
+            parts[table_name][part_name] = folder
 
     def create(self, table: Table) -> None:
         """Make sure that a table exists, if need be without rows."""

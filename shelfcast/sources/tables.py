@@ -149,21 +149,31 @@ MONTHLY_COMPARISON = Table("monthly_comparison", _schema(**_RUN, **_COMPARED_MON
 # Tables that are kept up to date load by load.
 
 _SKU_DAY = {"sale_date": DATE, "sku_id": TEXT, "category": TEXT, "daily_qty": DOUBLE, "n_rows": LONG}
-_FILE_VERSION = _schema(file_name=TEXT, last_line_no=LONG, content_hash=LONG, n_records=LONG, load_no=LONG)
+
+# ``origin_path`` is where a file was first loaded from. It names the file for good, wherever its copies turn up.
+_ORIGIN = {"origin_path": TEXT}
+_FILE_VERSION = _schema(
+    load_no=LONG,
+    change_type=TEXT,
+    file_name=TEXT,
+    file_path=TEXT,
+    **_ORIGIN,
+    last_line_no=LONG,
+    content_hash=LONG,
+    n_records=LONG,
+)
+_LINE_COUNTS = {"file_name": TEXT, "n_accepted": LONG, "n_rejected": LONG}
 
 SALES_FILES = Table("sales_files", _FILE_VERSION)
 PRODUCT_FILES = Table("product_files", _FILE_VERSION)
-LOADED_SALES = Table("loaded_sales", _schema(file_name=TEXT, **_SALE))
-SALES_QUARANTINE = Table("sales_quarantine", _schema(**_LINE, reason=TEXT))
+LOADED_SALES = Table("loaded_sales", _schema(file_name=TEXT, **_SALE, **_ORIGIN))
+SALES_QUARANTINE = Table("sales_quarantine", _schema(**_LINE, reason=TEXT, **_ORIGIN))
 SALES_LEDGER = Table(
-    "sales_ledger",
-    _schema(
-        file_name=TEXT, n_accepted=LONG, n_rejected=LONG, total_qty=DOUBLE, first_date=DATE, last_date=DATE
-    ),
+    "sales_ledger", _schema(**_LINE_COUNTS, total_qty=DOUBLE, first_date=DATE, last_date=DATE, **_ORIGIN)
 )
-LOADED_PRODUCTS = Table("loaded_products", _schema(file_name=TEXT, line_no=LONG, **_PRODUCT))
-PRODUCT_QUARANTINE = Table("product_quarantine", _schema(**_LINE, reason=TEXT))
-PRODUCT_LEDGER = Table("product_ledger", _schema(file_name=TEXT, n_accepted=LONG, n_rejected=LONG))
+LOADED_PRODUCTS = Table("loaded_products", _schema(file_name=TEXT, line_no=LONG, **_PRODUCT, **_ORIGIN))
+PRODUCT_QUARANTINE = Table("product_quarantine", _schema(**_LINE, reason=TEXT, **_ORIGIN))
+PRODUCT_LEDGER = Table("product_ledger", _schema(**_LINE_COUNTS, **_ORIGIN))
 MERGED_SALES = Table("merged_daily_sales", _schema(**_SKU_DAY, n_deliveries=LONG, last_received_at=INSTANT))
 STREAMED_SALES = Table("streamed_daily_sales", _schema(**_SKU_DAY, late_qty=DOUBLE))
 LATEST_FEATURES = Table(

@@ -15,7 +15,10 @@ from shelfcast.streaming.runner import Pace, start_into_store, stream_parquet
 
 
 def ingest_sales_files(folder: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
-    """Load sales CSV files as they arrive into the sales table, its quarantine and the file ledger."""
+    """Load sales CSV files as they arrive into the sales table, its quarantine and the file ledger.
+
+    A stream reads each path once. For files that get corrected in place, use the batch load.
+    """
 
     def load(change: Transaction, batch: DataFrame) -> None:
         load_sales_lines(change, number_lines(batch, folder))

@@ -67,7 +67,7 @@ def test_csv_files(spark, awkward_shop, tmp_path, monkeypatch):
         jobs.ingest_sales_files(str(tmp_path), store, FILE_BY_FILE).awaitTermination()
     jobs.ingest_sales_files(str(tmp_path), store, FILE_BY_FILE).awaitTermination()
 
-    columns = ", ".join(tables.LOADED_SALES.columns)
+    columns = f"file_name, {', '.join(tables.SALES.columns)}, 'file:{tmp_path}/' || file_name AS origin_path"
     accepted = f"SELECT {columns} FROM ({loading_sql.JUDGED_SALES_LINES}) WHERE reason IS NULL"
     assert_same_rows(store.read(tables.LOADED_SALES), sql_result(accepted, awkward_shop))
     rejected = store.read(tables.SALES_QUARANTINE).collect()
