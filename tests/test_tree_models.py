@@ -3,16 +3,16 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FEATURES, LABEL, TREES
-from shelfcast.models import boosting
+from shelfcast.models import boosting, tree_features
 from shelfcast.models.boosting import BoostingSettings, count_useful_trees, fit_boosted_trees, score_boosted
 from shelfcast.models.common import ModelError
 from shelfcast.models.saved import load_model
 from shelfcast.models.scoring import of_skus_with_history, walk_forward_scores
-from shelfcast.models.tree_features import feature_stages
+from shelfcast.models.tree_features import WEIGHT, TreeInputs, feature_stages
 from shelfcast.models.trees import TreeModel
 from shelfcast.models.two_stage import ForestSettings
 from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
@@ -77,11 +77,13 @@ def test_default_boosting_starts_from_the_mean_shrinks_every_tree_and_converges(
 
 
 def test_boosting_waits_before_it_stops_and_drops_the_useless_trees(inputs, monkeypatch):
-    stretches, fit = [], GBTRegressor.fit
-    monkeypatch.setattr(GBTRegressor, "fit", lambda gbt, rows: stretches.append(gbt.getMaxIter() - 1) or fit(gbt, rows))
+    depths, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(
+        DecisionTreeRegressor, "fit", lambda learner, rows: depths.append(learner.getMaxDepth()) or fit(learner, rows)
+    )
     learnt_at_once = complete_rows(inputs).withColumn(LABEL, F.col("is_weekend") * 5.0)
     assert fit_boosted_trees(learnt_at_once, BoostingSettings(learning_rate=1.0)).stages[-1].getNumTrees == 2
-    assert stretches == [10, 20]
+    assert depths == [0] + [8] * 11
 
 
 @pytest.mark.parametrize("n_idle, n_kept", [(0, 3), (9, 12), (10, 2)])
@@ -89,23 +91,50 @@ def test_a_gain_counts_only_within_ten_trees_of_the_last(n_idle, n_kept):
     assert count_useful_trees([3.0, 2.0, *[2.0] * n_idle, 1.0, 1.5], BoostingSettings()) == n_kept
 
 
-def test_stretches_give_the_model_that_fitting_one_tree_at_a_time_gives(inputs):
+def test_pooled_rows_and_stretches_give_the_model_of_a_plain_loop_at_the_default_depth_and_leaf_size(inputs):
     train = time_split(complete_rows(inputs))[0]
-    settings = BoostingSettings(max_depth=4, max_trees=5, min_leaf_rows=1, stopping_share=0, patience=2)
+    settings = BoostingSettings(max_trees=5, stopping_share=0, patience=2)
     rows = PipelineModel(feature_stages()).transform(score_boosted(fit_boosted_trees(train, settings), train))
     rows = materialize(rows.withColumn("expected", F.lit(mean_of(train, LABEL))))
     for _ in range(settings.max_trees):
         residuals = rows.withColumn("label", F.col(LABEL) - F.col("expected"))
-        scored = DecisionTreeRegressor(maxDepth=4, maxBins=1000).fit(residuals).transform(rows)
+        scored = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=20, maxBins=1000).fit(residuals).transform(rows)
         rows = scored.withColumn("expected", F.col("expected") + 0.05 * F.col("prediction")).drop("prediction")
     assert rows.where(F.abs(F.col("predicted_qty") - F.col("expected")) > 1e-9).isEmpty()
 
 
+def rows_with_level(spark, n_rows, level):
+    """Model inputs that all differ in their calendar features, and whose label is their ``sku_avg_28d``."""
+    digits = {"day_of_year": 1, "days_to_holiday": 50, "days_since_holiday": 2500}
+    values = dict.fromkeys(FEATURES, F.lit(0.0)) | dict.fromkeys(("sku_avg_28d", LABEL), level)
+    values |= {name: F.floor(F.col("id") / unit) % 50 for name, unit in digits.items()}
+    return spark.range(n_rows).withColumns({**values, "sku_id": F.col("id"), "sale_date": F.lit(day(1))})
+
+
+def test_a_leaf_needs_twenty_real_rows_whether_or_not_rare_ones_are_repeated(spark, monkeypatch):
+    level = F.when(F.col("id") == 0, 30_000.0).when(F.col("id") % 5_003 == 0, 500.0).otherwise(F.col("id") % 2 * 20.0)
+    rows, one_tree = rows_with_level(spark, 100_000, level), BoostingSettings(3, 1.0, 1, stopping_share=0)
+    for bin_limit in (1_000, 64):
+        monkeypatch.setattr(boosting, "_BIN_LIMIT", bin_limit)
+        outlier = score_boosted(fit_boosted_trees(rows, one_tree), rows.where("id = 0")).first()
+        assert outlier.predicted_qty == pytest.approx((30_000 + 19 * 500) / 20)
+
+
+def test_the_copies_of_a_best_seller_are_spread_over_all_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 40)
+    monkeypatch.setattr(tree_features, "_MIN_ROWS_PER_TASK", 1)
+    level = F.when(F.col("id") < 100, F.pow(1.07, "id") * 100).otherwise(1.0)
+    prepared = TreeInputs.of(rows_with_level(spark, 100_000, level), bin_limit=64)
+    tasks = prepared.rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(WEIGHT)).collect()
+    _, sizes, weights = zip(*tasks, strict=True)
+    assert sum(sizes) > 110_000 and sum(weights) == pytest.approx(100_000)
+    assert len(sizes) == 40 and max(sizes) < 1.2 * np.median(sizes)
+
+
 def test_trees_tell_a_rare_best_seller_from_ordinary_skus_far_beyond_the_sample_size(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_BIN_LIMIT", 255)
     level = F.when(F.col("id") < 2, 30_000.0).when(F.col("id") < 4, -900.0).otherwise(F.col("id") % 2 * 20.0)
-    values = {name: level if name in ("sku_avg_28d", LABEL) else F.lit(0.0) for name in (*FEATURES, LABEL)}
-    rows = spark.range(1_000_000).withColumns({**values, "sku_id": F.col("id"), "sale_date": F.lit(day(1))})
+    rows = rows_with_level(spark, 1_000_000, level).withColumn("day_of_week", F.floor(F.col("id") / 125_000))
     one_tree = BoostingSettings(max_depth=3, learning_rate=1.0, max_trees=1, min_leaf_rows=2, stopping_share=0)
     scores = score_boosted(fit_boosted_trees(rows, one_tree), rows)
     assert scores.where(F.abs(F.col("predicted_qty") - F.greatest(LABEL, F.lit(0))) > 1e-6).isEmpty()
