@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,6 @@ from shelfcast.models import recursion, smoothing
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.models.common import ModelError, NoTrainingRowsError
 from shelfcast.operators.comparison import current_runs
-from shelfcast.operators.encoding import model_inputs_of_table
 from shelfcast.operators.running import RUNNING_TABLES
 from shelfcast.operators.spans import Span
 from shelfcast.plans import evaluation, exploration, features, forecasting, full_run, ingest, nightly, training
@@ -141,20 +141,27 @@ def _refresh(args: Namespace, inputs: Inputs, store: Store) -> None:
 def _train(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Fit a model on the train table and save it."""
     _import_named_splits(inputs, store)
+    inputs_of = partial(features.stored_inputs, store.current())
     match args.kind:
         case "boosted":
             training.train_boosted_model(store, _boosting(args))
         case "tuned":
-            train_inputs = model_inputs_of_table(store.read(tables.TRAIN))
-            training.tune_boosted_model(train_inputs, store, settings=_boosting(args))
+            training.tune_boosted_model(inputs_of(tables.TRAIN), store, settings=_boosting(args))
         case "linear":
             training.train_linear_model(store)
         case "per-category":
-            training.train_category_models(model_inputs_of_table(features.read_both_splits(store.current())), store)
+            training.train_category_models(inputs_of(tables.TRAIN, tables.TEST), store)
         case "two-stage":
-            training.train_two_stage_model(model_inputs_of_table(features.read_both_splits(store.current())), store)
+            training.train_two_stage_model(inputs_of(tables.TRAIN, tables.TEST), store)
         case "quantile":
-            training.train_quantile_models(model_inputs_of_table(features.read_both_splits(store.current())), store)
+            training.train_quantile_models(inputs_of(tables.TRAIN, tables.TEST), store)
+
+
+@command("score", _MODEL)
+def _score(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Write every train and test row with its model inputs and the model's value."""
+    _import_named_splits(inputs, store)
+    evaluation.score_tables(store, args.model_type, _saved_models(args, store))
 
 
 @command("explain", _MODELS)
@@ -344,7 +351,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler, input=[], output=None, date_format=None)
+        sub.set_defaults(handler=handler, input=[], output=None, date_format=None, multiline=None)
         for flag, settings in options.items():
             sub.add_argument(flag, **settings)
         sub.add_argument("--data", metavar="FOLDER", required=name == "query", help="folder of the input tables")
@@ -353,6 +360,11 @@ def build_parser() -> argparse.ArgumentParser:
                 "--input", action="append", type=_table_and_path, metavar="TABLE=PATH", help="an input kept elsewhere"
             )
             sub.add_argument("--date-format", metavar="PATTERN", help="of dates in CSV tables, such as M/d/yyyy")
+            sub.add_argument(
+                "--multiline",
+                action=argparse.BooleanOptionalAction,
+                help="whether quoted CSV fields hold line breaks (default: search the files for them)",
+            )
             sub.add_argument("--output", metavar="FOLDER", required=True, help="folder of the stored tables and models")
     return parser
 
@@ -364,7 +376,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     store = Store(spark, args.output) if args.output else Store.temporary(spark)
     try:
-        args.handler(args, Inputs(spark, args.data, dict(args.input), args.date_format), store)
+        args.handler(args, Inputs(spark, args.data, dict(args.input), args.date_format, args.multiline), store)
     except _USER_ERRORS as error:
         log.error("%s", error)
         return 1

@@ -12,6 +12,8 @@ MISSING_VALUES = ("", "NA", "NaN")
 
 # A quoted or plain field with the comma after it. Possessive, so that long lines never backtrack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A line of whole fields, and then one whose quotes are never closed.
+OPEN_RECORD = r'\A(?:"(?:[^"]++|"")*+"[^,]*+,|(?!")[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 _NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import FEATURES
 from shelfcast.kernels.predictors import LinearPredictor
 from shelfcast.models.common import ModelError, feature_medians, require_rows
-from shelfcast.models.least_squares import pool, product_sums, solve
+from shelfcast.models.least_squares import solve_one
 from shelfcast.sources.readers import local_rows
 from shelfcast.sources.tables import WEIGHTS
 
@@ -63,6 +63,5 @@ def fit_linear(train_inputs: DataFrame, medians: Mapping[str, float] | None = No
     """
     require_rows(train_inputs)
     medians = medians or feature_medians(train_inputs)
-    filled = train_inputs.withColumns({**_filled_features(medians), "all": F.lit(0)})
-    intercept, *weights = solve(pool(product_sums(filled, "all"), []), []).first()["weights"]
+    intercept, *weights = solve_one(train_inputs.withColumns(_filled_features(medians)))
     return LinearModel(intercept, dict(zip(FEATURES, weights, strict=True)), medians)

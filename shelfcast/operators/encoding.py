@@ -12,13 +12,15 @@ from shelfcast.kernels.encoding import running_means
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.features import Splits, StoredFeatures, panel_for, with_base_features
 from shelfcast.operators.joins import lookup_join, shuffle_join
-from shelfcast.operators.ordering import BLOCK
+from shelfcast.operators.ordering import BLOCK, with_totals_before
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.spans import date_literal, spread_by
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import TEST, TRAIN
 
+_INPUT_COLUMNS = ("sku_id", "sale_date", "split_name", "category", *FEATURES, LABEL)
+
 
 def model_inputs(sales: DataFrame, calendar: Calendar, splits: Splits | None = None) -> DataFrame:
     """The fifteen features and the label, with each split worked out on its own.
@@ -32,7 +34,48 @@ def model_inputs(sales: DataFrame, calendar: Calendar, splits: Splits | None = N
 
 
 def model_inputs_of_table(rows: DataFrame) -> DataFrame:
-    """:func:`model_inputs` for stored train or test rows, or both. Only their non-zero quantities are shuffled."""
+    """:func:`model_inputs` for any train or test rows, or both, taking their rows and values as given.
+
+    Preceding rows count, whatever days lie between them. Rows of one SKU and date all count, in an order that their
+    values fix, and rows without a date come last. The statistics need a SKU and 28 known quantities. A missing label
+    adds nothing to the encoding, and a row without a category takes its split's mean label. A row ``is_complete``
+    if it has every feature and its label.
+
+    A category is cut into ranges of dates and SKUs, so no task holds one whole. A SKU has about a row per day.
+    """
+    label = F.when(F.isnotnull("category"), F.col(LABEL))
+    keys = {"group": F.coalesce("category", F.lit("")), "tie_break": F.xxhash64(*TRAIN.columns)}
+    by_date = F.asc_nulls_last("sale_date")
+    encoded = with_totals_before(
+        rows.select(*TRAIN.columns).withColumns(keys),
+        ["split_name", "group"],
+        [by_date, F.asc_nulls_last("sku_id"), "tie_break"],
+        {"label_sum": label, "n_labels": F.isnotnull(label).cast("int")},
+    )
+    names = [TRAIN.name, TEST.name]
+    means = F.array(*[F.avg(F.when(F.col("split_name") == name, F.col(LABEL))) for name in names])
+    split_mean = rows.agg(F.map_from_arrays(F.lit(names), means)).scalar()[F.col("split_name")]
+    encoding = F.coalesce(F.when(F.isnotnull("category"), F.try_divide("label_sum", "n_labels")), split_mean)
+
+    # Rows without a SKU are no series, and would otherwise all meet in one task.
+    series = Window.partitionBy("sku_id", "split_name", F.when(F.isnull("sku_id"), F.col("tie_break")))
+    recent = series.orderBy(by_date, "tie_break", "n_labels").rowsBetween(-STATS_DAYS, -1)
+    has_stats = F.isnotnull("sku_id") & (F.count("daily_qty").over(recent) == STATS_DAYS)
+    stats = {"sku_avg_28d": F.avg("daily_qty"), "sku_std_28d": F.stddev_samp("daily_qty")}
+    is_complete = F.least(*map(F.isnotnull, (*FEATURES, LABEL))).alias("is_complete")
+    return (
+        encoded.withColumn("category_te", encoding)
+        .withColumns({name: F.when(has_stats, statistic.over(recent)) for name, statistic in stats.items()})
+        .select(*_INPUT_COLUMNS, is_complete)
+    )
+
+
+def model_inputs_of_grid(rows: DataFrame) -> DataFrame:
+    """:func:`model_inputs_of_table` for rows that were built from sales and have not been edited.
+
+    They have every SKU on every day and their features follow from their quantities, so only the non-zero
+    quantities have to be shuffled.
+    """
     stored = StoredFeatures.of(rows)
 
     def with_stored_features(days: DataFrame) -> DataFrame:
@@ -143,5 +186,5 @@ def _with_late_features(days: DataFrame, days_so_far: Column, encoding: Column)
     return (
         days.withColumns({**stats, "category_te": encoding, "is_complete": is_complete})
         .withColumns({name: F.when(F.col("is_complete"), F.col(name)) for name in stats})
-        .select("sku_id", "sale_date", "split_name", "category", *FEATURES, LABEL, "is_complete")
+        .select(*_INPUT_COLUMNS, "is_complete")
     )

@@ -10,10 +10,9 @@ from shelfcast.defaults import CALENDAR_FEATURES, LABEL, SPLIT_DATE, WARM_UP_DAY
 from shelfcast.functions.history import lag_features, next_day_target, rolling_mean_features
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.panel import Panel, sales_span
-from shelfcast.operators.spans import Span, date_literal, spread_by
+from shelfcast.operators.spans import Span, date_literal
 from shelfcast.session import run_together
 from shelfcast.sources.readers import SchemaError, local_rows
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import TEST, TRAIN
 
 
@@ -120,28 +119,21 @@ def with_base_features(unfolded: DataFrame, calendar: Calendar | StoredFeatures,
     return calendar.attach(unfolded, splits.days).withColumns(columns)
 
 
-def _rows_of(panel: Panel, skus: DataFrame, calendar: Calendar, splits: Splits) -> DataFrame:
-    if not splits.days:
-        return local_rows(skus.sparkSession, [], TRAIN.schema)
-    return with_base_features(panel.unfold(skus, splits.days), calendar, splits).select(*TRAIN.columns)
-
-
 def feature_rows(sales: DataFrame, calendar: Calendar, splits: Splits | None = None) -> DataFrame:
     """The train and test rows, told apart by ``split_name``. Pass ``splits.test``, say, to build only those."""
     splits = splits or Splits.of_sales(sales, calendar)
+    if not splits.days:
+        return local_rows(sales.sparkSession, [], TRAIN.schema)
     panel = panel_for(sales, splits)
-    return _rows_of(panel, panel.skus(), calendar, splits)
+    return with_base_features(panel.unfold(panel.skus(), splits.days), calendar, splits).select(*TRAIN.columns)
 
 
 def train_and_test_rows(sales: DataFrame, calendar: Calendar, splits: Splits) -> tuple[DataFrame, DataFrame]:
-    """:func:`feature_rows` as two tables that share one pass over the sales.
+    """:func:`feature_rows` as two tables. Both read the sales, which should therefore be gathered.
 
     Each SKU's rows are generated together and in date order, so writing them needs no sort.
     """
-    panel = panel_for(sales, splits)
-    is_shared = splits.train.days and splits.test.days
-    skus = spread_by(materialize(panel.skus()), "sku_id") if is_shared else panel.skus()
-    return _rows_of(panel, skus, calendar, splits.train), _rows_of(panel, skus, calendar, splits.test)
+    return feature_rows(sales, calendar, splits.train), feature_rows(sales, calendar, splits.test)
 
 
 def label_rows(sales: DataFrame, splits: Splits) -> DataFrame:

@@ -48,17 +48,22 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return blocks.join(offsets, BLOCK).select(*rows.columns, rank.cast("int").alias(name))
 
 
-def with_totals_before(rows: DataFrame, key: str, order: str, totals: Mapping[str, Column]) -> DataFrame:
-    """For each of ``totals``, add its sum over the earlier rows of the same ``key``, and as ``all_<name>`` over all."""
-    blocks = _in_ordered_blocks(rows, [key, order])
-    by_block, in_block = Window.partitionBy(key).orderBy(BLOCK), Window.partitionBy(key, BLOCK).orderBy(order)
+def with_totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """For each of ``totals``, add its sum over the group's earlier rows, and as ``all_<name>`` over all of them.
+
+    The ``keys`` must not hold nulls.
+    """
+    blocks = _in_ordered_blocks(rows, [*keys, *order])
+    by_block, in_block = Window.partitionBy(*keys).orderBy(BLOCK), Window.partitionBy(*keys, BLOCK).orderBy(*order)
     offsets = (
-        blocks.groupBy(key, BLOCK)
+        blocks.groupBy(*keys, BLOCK)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .withColumns({f"all_{name}": F.sum(name).over(whole_partition(by_block)) for name in totals})
         .withColumns({name: _sum_before(name, by_block) for name in totals})
     )
-    placed = blocks.join(offsets.hint("merge"), [key, BLOCK])
+    placed = blocks.join(offsets.hint("merge"), [*keys, BLOCK])
     return placed.withColumns({name: F.col(name) + _sum_before(value, in_block) for name, value in totals.items()})
 
 

@@ -17,6 +17,8 @@ from shelfcast.sources.scratch import materialize
 SKU_DAY = ("sale_date", "sku_id", "category")
 SALE_DATES = "sku_sales.sale_date"
 
+_SOLD = "days_sold"
+
 
 def keyed_sales(sales: DataFrame) -> DataFrame:
     """The sales that have a date, a SKU and a category."""
@@ -38,21 +40,42 @@ def daily_sku_sales(sales: DataFrame, *more_aggregates: Column) -> DataFrame:
 
 def sku_category_map(sales: DataFrame) -> DataFrame:
     """The categories that each SKU was sold under; ``is_conflict`` marks SKUs with more than one."""
+    if _is_gathered(sales):
+        return sales.drop(_SOLD)
+    return _per_sku_and_category(keyed_sales(sales), count_rows(sales))
+
+
+def gather_sales(sales: DataFrame) -> DataFrame:
+    """Read the sales once, and write them down as their :func:`sku_category_map` with the days that sold.
+
+    The outcome stands in for the sales in that function, in :func:`sales_span` and in :meth:`Panel.of_sales`, so a
+    job that needs several of them never scans the sales again.
+    """
+    daily = spread_by(daily_sku_sales(sales), "sku_id")
+    return materialize(_per_sku_and_category(daily, F.sum("n_rows"), _days_sold(F.lit(True))))
+
+
+def _is_gathered(sales: DataFrame) -> bool:
+    return _SOLD in sales.columns
+
+
+def _days_sold(is_wanted: Column) -> Column:
+    sale = F.when(is_wanted & (F.col("daily_qty") != 0), F.struct("sale_date", "daily_qty"))
+    return F.sort_array(F.collect_list(sale)).alias(_SOLD)
+
+
+def _per_sku_and_category(rows: DataFrame, n_rows: Column, *more_aggregates: Column) -> DataFrame:
+    dates = F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")
     return (
-        keyed_sales(sales)
-        .groupBy("sku_id", "category")
-        .agg(
-            count_rows(sales).alias("n_rows"),
-            F.min("sale_date").alias("first_date"),
-            F.max("sale_date").alias("last_date"),
-        )
+        rows.groupBy("sku_id", "category")
+        .agg(n_rows.alias("n_rows"), *dates, *more_aggregates)
         .withColumn("is_conflict", F.count("*").over(Window.partitionBy("sku_id")) > 1)
     )
 
 
 def sales_span(sales: DataFrame) -> Span:
     """The days that the panel covers."""
-    return Span.of(keyed_sales(sales))
+    return categories_span(sales) if _is_gathered(sales) else Span.of(keyed_sales(sales))
 
 
 def categories_span(categories: DataFrame) -> Span:
@@ -78,6 +101,9 @@ class Panel:
     def of_sales(cls, sales: DataFrame, span: Span | None = None) -> "Panel":
         """The panel over the whole sales period, or over any part of it."""
         span = sales_span(sales) if span is None else span
+        if _is_gathered(sales):
+            in_span = F.filter(_SOLD, lambda sale: span.contains(sale["sale_date"])).alias(_SOLD)
+            return cls(sales.where(~F.col("is_conflict")).select("sku_id", "category", in_span), span)
         # Sales outside the span only tell which SKUs and categories exist, so they can share one date.
         day_or_outside = F.when(span.contains("sale_date"), F.col("sale_date")).otherwise(
             F.date_sub(date_literal(span.first), 1)
@@ -116,24 +142,21 @@ class Panel:
         )
 
     def _gather(self, daily: DataFrame) -> DataFrame:
-        sale = F.struct(self.day_no("sale_date").alias("day_no"), "daily_qty")
-        sold = F.collect_list(F.when(self.span.contains("sale_date") & (F.col("daily_qty") != 0), sale))
+        if not _is_gathered(daily):
+            only_category = F.when(F.min("category") == F.max("category"), F.min("category")).alias("category")
+            skus = daily.groupBy("sku_id").agg(only_category, _days_sold(self.span.contains("sale_date")))
+            daily = skus.where(F.isnotnull("category"))
 
         def zeros_up_to(day_no: Column, previous_sale: Column) -> Column:
-            return F.array_repeat(F.lit(0.0), day_no - F.coalesce(previous_sale["day_no"] + 1, F.lit(0)))
-
-        def zeros_then_sale(this: Column, index: Column) -> Column:
-            return F.array_append(zeros_up_to(this["day_no"], F.get("sold", index - 1)), this["daily_qty"])
-
-        zeros_at_end = zeros_up_to(F.lit(len(self.span)), F.try_element_at("sold", F.lit(-1)))
-        every_day = F.concat(F.flatten(F.transform("sold", zeros_then_sale)), zeros_at_end)
-        has_one_category = F.min("category") == F.max("category")
-        return (
-            daily.groupBy("sku_id")
-            .agg(F.when(has_one_category, F.min("category")).alias("category"), F.sort_array(sold).alias("sold"))
-            .where(F.isnotnull("category"))
-            .select("sku_id", "category", every_day.alias("qty"))
-        )
+            return F.array_repeat(F.lit(0.0), day_no - F.zeroifnull(self.day_no(previous_sale["sale_date"]) + 1))
+
+        def zeros_then_sale(this: Column, previous_sale: Column) -> Column:
+            zeros = zeros_up_to(F.coalesce(self.day_no(this["sale_date"]), F.lit(len(self.span))), previous_sale)
+            return F.when(this.isNull(), zeros).otherwise(F.array_append(zeros, this["daily_qty"]))
+
+        # Shifted by one, the list is also one longer, which yields the zeros after the last sale.
+        every_day = F.flatten(F.zip_with(_SOLD, F.array_prepend(_SOLD, None), zeros_then_sale))
+        return daily.select("sku_id", "category", every_day.alias("qty"))
 
 
 def dense_panel(sales: DataFrame, span: Span | None = None) -> DataFrame:

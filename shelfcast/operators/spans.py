@@ -57,8 +57,8 @@ class Span:
     def overlap(self, other: "Span") -> "Span":
         return Span(max(self.first, other.first), min(self.last, other.last))
 
-    def contains(self, day: str) -> Column:
-        return F.col(day).between(date_literal(self.first), date_literal(self.last))
+    def contains(self, day: Column | str) -> Column:
+        return (F.col(day) if isinstance(day, str) else day).between(date_literal(self.first), date_literal(self.last))
 
     def days(self, spark: SparkSession, column: str) -> DataFrame:
         """One row per day."""
@@ -73,6 +73,11 @@ class Span:
 NO_DAYS = Span(date(1970, 1, 2), date(1970, 1, 1))
 
 
+def latest_dates(rows: DataFrame, n_dates: int, column: str = "sale_date") -> list[date]:
+    """The last so many dates that occur in a column, oldest first. This runs a job."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().orderBy(F.desc(column)).take(n_dates))
+
+
 def date_literal(day: date) -> Column:
     """A date constant that, unlike ``lit``, does not pass through the JVM's legacy calendar."""
     return F.lit(day.isoformat()).cast("date")

@@ -6,7 +6,8 @@ from shelfcast.defaults import TREES
 from shelfcast.models.explanation import monthly_contributions
 from shelfcast.models.saved import load_model
 from shelfcast.models.scoring import of_skus_with_history
-from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
+from shelfcast.operators.encoding import complete_rows
+from shelfcast.plans.features import stored_inputs
 from shelfcast.plans.training import stored_train_inputs
 from shelfcast.sources.readers import Inputs
 from shelfcast.sources.store import Store
@@ -21,5 +22,5 @@ def explain_backtest(store: Store, models: Inputs | None = None) -> DataFrame:
     with store.transaction() as change:
         model = load_model(models or change, TREES)
         _, medians = stored_train_inputs(change)
-        explained = monthly_contributions(complete_rows(model_inputs_of_table(change.read(TEST))), model, medians)
+        explained = monthly_contributions(complete_rows(stored_inputs(change, TEST)), model, medians)
         return change.replace(BACKTEST_EXPLANATION, of_skus_with_history(explained, change.read(TRAIN)))

@@ -2,29 +2,32 @@
 
 import logging
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SPLIT_DATE
 from shelfcast.operators.calendars import Calendar
-from shelfcast.operators.changes import apply_changes, feature_changes, require_consistent
+from shelfcast.operators.changes import apply_changes, feature_changes
+from shelfcast.operators.encoding import model_inputs_of_grid, model_inputs_of_table
 from shelfcast.operators.features import Splits, time_split, train_and_test_rows
-from shelfcast.operators.panel import SKU_DAY, categories_span, keyed_sales, sku_category_map
+from shelfcast.operators.panel import SKU_DAY, categories_span, gather_sales, keyed_sales, sku_category_map
 from shelfcast.operators.spans import Span
 from shelfcast.operators.tallies import tally
 from shelfcast.plans.reporting import log, log_rows
 from shelfcast.session import run_together
 from shelfcast.sources.readers import Inputs, conform
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.store import WHOLE_TABLE, Snapshot, Store, Transaction
+from shelfcast.sources.store import WHOLE_TABLE, MissingOutputError, Snapshot, Store, Transaction
 from shelfcast.sources.tables import EVENTS, PERIODS, TEST, TRAIN, Table
 
 SKU_CATEGORIES = "sku_categories"
 REJECTED_SKUS = "rejected_skus"
 FEATURE_CHANGES = "feature_changes"
 
+_IMPORTED = "imported_tables"
+
 
 def read_calendar(inputs: Inputs) -> Calendar:
     return Calendar(inputs.read(EVENTS), inputs.read(PERIODS))
@@ -34,6 +37,17 @@ def read_both_splits(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(TRAIN).unionByName(snapshot.read(TEST))
 
 
+def is_imported(snapshot: Snapshot, *tables: Table) -> bool:
+    """Whether any of these feature tables was handed in, so that nothing is known about its rows."""
+    return any(table.name in snapshot.progress.get(_IMPORTED, ()) for table in tables)
+
+
+def stored_inputs(snapshot: Snapshot, *tables: Table) -> DataFrame:
+    """The model inputs of the stored train table, test table or both."""
+    rows = reduce(DataFrame.unionByName, map(snapshot.read, tables))
+    return model_inputs_of_table(rows) if is_imported(snapshot, *tables) else model_inputs_of_grid(rows)
+
+
 def record_categories(change: Transaction, sales: DataFrame) -> Span:
     """Store each SKU's categories and report the SKUs that are rejected for several. Returns the panel's days."""
     categories = change.replace(SKU_CATEGORIES, sku_category_map(sales))
@@ -53,15 +67,20 @@ def build_feature_splits(
     refresh otherwise makes up for.
     """
     with store.transaction() as change:
-        spans = run_together(store.spark, [partial(record_categories, change, sales), calendar.holiday_span])
-        splits = Splits.complete_within(*spans, split_date)
-        write_splits(change, *train_and_test_rows(sales, calendar, splits), by_month=by_month)
+        gathered = gather_sales(sales)
+
+        def build() -> None:
+            splits = Splits.of_sales(gathered, calendar, split_date)
+            write_splits(change, *train_and_test_rows(gathered, calendar, splits), by_month=by_month)
+
+        run_together(store.spark, [build, partial(record_categories, change, gathered)])
         change.progress["split_date"] = split_date.isoformat()
 
 
 def write_splits(change: Transaction, train: DataFrame, test: DataFrame, by_month: bool = False) -> None:
     write = partial(_replace_months, change) if by_month else change.replace
     run_together(change.spark, [partial(write, TRAIN, train), partial(write, TEST, test)])
+    change.progress.pop(_IMPORTED, None)
 
 
 def _replace_months(change: Transaction, table: Table, rows: DataFrame, months: list[str] | None = None) -> None:
@@ -82,6 +101,8 @@ def refresh_feature_splits(
     :func:`~shelfcast.operators.changes.feature_changes` for ``received_since``.
     """
     with store.transaction() as change:
+        if is_imported(change, TRAIN, TEST):
+            raise MissingOutputError(f"{store.root} has imported feature tables; build them from sales to refresh them")
         daily = materialize(tally(keyed_sales(sales), *SKU_DAY))
         record_categories(change, daily)
         stored = read_both_splits(change)
@@ -102,12 +123,16 @@ def _apply_to(change: Transaction, table: Table, changes: DataFrame) -> None:
 def import_feature_splits(inputs: Inputs, store: Store) -> None:
     """Replace the stored ``train`` and ``test`` by those among the inputs, such as CSV files from another team.
 
-    Jobs take lags and rolling means from the quantities, so a table in which they disagree is refused.
+    Their rows and values are taken as given: days may be missing or repeated, and values rounded, changed or left
+    out; see :func:`~shelfcast.operators.encoding.model_inputs_of_table`. A missing column or an unreadable value
+    stops the import, and the stored tables stay as they were.
     """
+    given = [table for table in (TRAIN, TEST) if inputs.has(table)]
     with store.transaction() as change:
 
         def take_over(table: Table) -> None:
             named = inputs.as_stored(table).withColumn("split_name", F.lit(table.name))
-            require_consistent(change.replace(table, conform(named, table, inputs.date_format)), table.name)
+            change.replace(table, conform(named, table, inputs.date_format))
 
-        run_together(store.spark, [partial(take_over, table) for table in (TRAIN, TEST) if inputs.has(table)])
+        run_together(store.spark, [partial(take_over, table) for table in given])
+        change.progress[_IMPORTED] = sorted({*change.progress.get(_IMPORTED, ()), *(table.name for table in given)})

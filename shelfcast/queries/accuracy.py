@@ -87,7 +87,7 @@ def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, whether each model beats repeating the last train week."""
     shop = Shop(spark, data_dir)
-    last_train_week = label_rows(shop.sales, Splits(shop.splits.train.days.newest(7)))
+    last_train_week = label_rows(shop.gathered_sales, Splits(shop.splits.train.days.newest(7)))
     return error_analysis.forecast_skill_vs_naive(shop.pairs(), last_train_week)
 
 

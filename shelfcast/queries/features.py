@@ -30,7 +30,7 @@ def daily_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU's demand on every day of the sales period. Rejected SKUs are listed in a table that the log names."""
-    sales = Shop(spark, data_dir).sales
+    sales = Shop(spark, data_dir).gathered_sales
     with Store.temporary(spark).transaction() as change:
         span = jobs.record_categories(change, sales)
     return panel.dense_panel(sales, span)
@@ -64,13 +64,13 @@ def refresh_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fifteen features and the label, with each split worked out on its own."""
     shop = Shop(spark, data_dir)
-    return encoding.model_inputs(shop.sales, shop.calendar)
+    return shop.model_inputs(shop.splits)
 
 
 def leak_free_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three late features over one unbroken history, without labels of the same day."""
     shop = Shop(spark, data_dir)
-    return encoding.leak_free_model_inputs(shop.sales, shop.calendar).drop(*BASE_FEATURES, "is_complete")
+    return encoding.leak_free_model_inputs(shop.gathered_sales, shop.calendar).drop(*BASE_FEATURES, "is_complete")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.comparison import compare_daily, current_runs
 from shelfcast.operators.encoding import model_inputs
 from shelfcast.operators.features import Splits, label_rows, train_and_test_rows
+from shelfcast.operators.panel import gather_sales
 from shelfcast.plans.features import read_calendar, write_splits
 from shelfcast.sources import tables
 from shelfcast.sources.readers import Inputs
@@ -43,16 +44,23 @@ class Shop:
         """Each model's latest issued run."""
         return current_runs(self.inputs.read(tables.ISSUED_FORECASTS))
 
+    @cached_property
+    def gathered_sales(self) -> DataFrame:
+        return gather_sales(self.sales)
+
     @cached_property
     def splits(self) -> Splits:
-        return Splits.of_sales(self.sales, self.calendar)
+        return Splits.of_sales(self.gathered_sales, self.calendar)
 
     @cached_property
     def test_labels(self) -> DataFrame:
-        return label_rows(self.sales, self.splits.test)
+        return label_rows(self.gathered_sales, self.splits.test)
 
     def model_inputs(self, splits: Splits) -> DataFrame:
-        return model_inputs(self.sales, self.calendar, splits)
+        return model_inputs(self.gathered_sales, self.calendar, splits)
+
+    def train_and_test_rows(self, splits: Splits) -> tuple[DataFrame, DataFrame]:
+        return train_and_test_rows(self.gathered_sales, self.calendar, splits)
 
     def pairs(self) -> DataFrame:
         """The current forecasts matched to test labels."""
@@ -62,5 +70,5 @@ class Shop:
         """A temporary store with the train table, the test table or both, for a job to read."""
         store = Store.temporary(self.inputs.spark)
         with store.transaction() as change:
-            write_splits(change, *train_and_test_rows(self.sales, self.calendar, splits))
+            write_splits(change, *self.train_and_test_rows(splits))
         return store

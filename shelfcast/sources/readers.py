@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfcast.functions.csv_fields import column_named, null_if_missing
+from shelfcast.functions.csv_fields import OPEN_RECORD, column_named, null_if_missing
 from shelfcast.sources import files
 from shelfcast.sources.tables import Table
 
@@ -35,16 +35,27 @@ def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
     return extension in (files.first_data_file(spark, path) or "").lower().split(".")[1:]
 
 
-def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of a CSV or Parquet input. CSV columns are text, named by the header."""
+def read_as_stored(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """All columns of a CSV or Parquet input. CSV columns are text, named by the header.
+
+    ``multiline`` says whether quoted fields hold line breaks. Such a file cannot be cut at an arbitrary line, so one
+    task reads it whole, and a large table should come as many files. Unless told, the text is searched for them.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no input at {path}")
     if not has_extension(spark, path, "csv"):
         return spark.read.parquet(path)
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+    multiline = may_hold_quoted_line_breaks(spark, path) if multiline is None else multiline
+    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline).csv(path)
     return text.select(*[null_if_missing(column_named(name)).alias(name) for name in text.columns])
 
 
+def may_hold_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line of these CSV files ends within a quoted field."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & line.rlike(OPEN_RECORD)).isEmpty()
+
+
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV or Parquet input as ``table``."""
     return conform(read_as_stored(spark, path), table)
@@ -118,13 +129,15 @@ class Inputs:
     """Where a job finds its inputs.
 
     A table is read from its entry in ``locations``, or else from ``folder``, where it is called
-    ``<name>.parquet``, ``<name>.csv`` or just ``<name>``. See :func:`conform` for ``date_format``.
+    ``<name>.parquet``, ``<name>.csv`` or just ``<name>``. See :func:`conform` for ``date_format``,
+    and :func:`read_as_stored` for ``multiline``.
     """
 
     spark: SparkSession
     folder: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
     date_format: str | None = None
+    multiline: bool | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def find(self, table: Table) -> str | None:
@@ -147,7 +160,7 @@ class Inputs:
     def as_stored(self, table: Table) -> DataFrame:
         """The input with all its columns. Its files are listed once, so every step sees the same rows."""
         if table.name not in self._opened:
-            self._opened[table.name] = read_as_stored(self.spark, self.location(table))
+            self._opened[table.name] = read_as_stored(self.spark, self.location(table), self.multiline)
         return self._opened[table.name]
 
     def read(self, table: Table) -> DataFrame:
@@ -158,4 +171,5 @@ class Inputs:
         if not self.has(table):
             return None
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location(table))
-        return self.date_format, listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        checksum = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return self.date_format, self.multiline, checksum

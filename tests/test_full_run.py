@@ -101,8 +101,12 @@ def test_commands_go_from_csv_files_to_a_csv_report(spark, tmp_path, capsys):
         both = (Store(spark, f"{tmp_path}/{folder}").read(table) for folder in ("out", "from_csv"))
         assert_same_rows(*(rows.drop("horizon_days", "weight") for rows in both))
 
-    exported.withColumn("qty_lag_7", exported.qty_lag_7 + 1).write.parquet(f"{tmp_path}/edited")
-    assert cli.main(f"train linear --input train={tmp_path}/edited --output {tmp_path}/from_csv".split()) == 1
+    edits = {"rounded": (exported.withColumn("qty_roll_7", exported.qty_roll_7.cast("int")), 0)}
+    edits["incomplete"] = exported.drop("qty_lag_7"), 1
+    for name, (rows, status) in edits.items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+        command = f"score --model-type linear --input train={tmp_path}/{name} --output {tmp_path}/from_csv"
+        assert cli.main(command.split()) == status
 
 
 @pytest.mark.parametrize(

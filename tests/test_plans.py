@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfcast.defaults import FEATURES, LABEL
+from shelfcast.models.linear import fit_linear
 from shelfcast.models.many_linear import compare_category_models, fit_category_models
-from shelfcast.operators.encoding import complete_rows, model_inputs_of_table
+from shelfcast.operators.encoding import complete_rows
 from shelfcast.operators.error_analysis import sku_monthly_view, top_sku_comparison
 from shelfcast.operators.features import feature_rows
 from shelfcast.plans.evaluation import compare_forecasts
+from shelfcast.plans.features import stored_inputs
 from shelfcast.queries import accuracy, calendars, features, forecasts, series
 from shelfcast.queries.shop import Shop
 from shelfcast.sources.readers import local_rows
@@ -81,7 +84,7 @@ def test_all_levels_of_series_come_from_one_scan(spark, awkward_shop, plan_of, q
 
 def test_stored_rows_are_not_shuffled_to_get_their_late_features(spark, awkward_shop, plan_of):
     shop = Shop(spark, awkward_shop)
-    plan = plan_of(model_inputs_of_table(shop.store_with(shop.splits.train).read(TRAIN)))
+    plan = plan_of(stored_inputs(shop.store_with(shop.splits.train).current(), TRAIN))
     assert not re.search("SortMergeJoin|ShuffledHashJoin|FileScan parquet [^ ]*qty_lag", plan)
 
 
@@ -99,3 +102,27 @@ def test_all_models_are_compared_in_one_scan_of_the_test_table(spark, awkward_sh
     compare_forecasts(store, grains=[grain], forecasts=five_models)
     assert store.read(table).select("model_type").distinct().count() == 5
     assert len(re.findall("FileScan parquet [^ ]*sale_date", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [features.build_feature_splits, features.model_inputs, forecasts.walk_forward_backtest]
+)
+def test_feature_jobs_read_every_sale_once(spark, awkward_shop, monkeypatch, query):
+    sales, n_read = Shop(spark, awkward_shop).sales, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Shop, "sales", sales.mapInArrow(counted, sales.schema))
+    assert query(spark, awkward_shop).count() > 0
+    assert n_read.value == sales.count()
+
+
+def test_the_global_linear_fit_is_one_pass_in_the_jvm(spark, plan_of, monkeypatch):
+    rows = spark.range(50).withColumns({name: F.col("id") * 1.0 for name in (*FEATURES, LABEL)})
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda result: plans.append(plan_of(result)) or collect(result))
+    fit_linear(rows, dict.fromkeys(FEATURES, 0.0))
+    assert len(plans) == 1 and not re.search("Python|Arrow", plans[0])

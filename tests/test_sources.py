@@ -1,5 +1,6 @@
 """Reading inputs, and the all-or-nothing store."""
 
+import csv
 import gzip
 from datetime import date
 from pathlib import Path
@@ -25,6 +26,31 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
     ]
 
 
+# Made up for the tests: fields that a reader which goes by lines would cut, drop or take for records.
+BROKEN_FIELDS = ["Tea\ngreen", "\n", 'say "hi",\n\n2023-01-01,X,Y,1\n', "a\ndate,sku_id,category,quantity\n#b", "a\rb"]
+
+
+@pytest.mark.parametrize("multiline, line_end", [(None, "\n"), (None, "\r\n"), (True, "\n")])
+def test_a_quoted_line_break_never_ends_a_record(spark, tmp_path, multiline, line_end):
+    rows = [(date(2023, 1, 5), "007", text, float(n)) for n, text in enumerate(BROKEN_FIELDS)]
+    with open(tmp_path / "sku_sales.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow(["date", "sku_id", "category", "quantity", "remark"])
+        writer.writerows((*row, row[2]) for row in rows)
+    sales = Inputs(spark, str(tmp_path), multiline=multiline).read(tables.SALES)
+    assert sales.collect() == rows
+    assert (sales.count(), column(sales.select("quantity"), "quantity")) == (len(rows), list(range(len(rows))))
+
+
+def test_files_without_quoted_line_breaks_are_still_read_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    lines = ["date,sku_id,category,quantity", *['2023-01-05,5" nail,"Tools, ""small""",1'] * 200]
+    (tmp_path / "sku_sales.csv").write_text("\n".join(lines))
+    sales = Inputs(spark, str(tmp_path)).read(tables.SALES)
+    assert sales.select(F.spark_partition_id()).distinct().count() > 4
+    assert sales.collect() == [(date(2023, 1, 5), '5" nail', 'Tools, "small"', 1)] * 200
+
+
 def test_folder_of_compressed_price_lists(spark, tmp_path):
     (tmp_path / "list.csv.gz").write_bytes(gzip.compress(b"SKU ID,product category,price in birr\nA,Tea,12\n"))
     assert Inputs(spark, locations={"products": str(tmp_path)}).read(tables.PRODUCTS).collect() == [("A", "Tea", 12)]
