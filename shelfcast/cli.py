@@ -18,11 +18,22 @@ from shelfcast.models.common import ModelError, NoTrainingRowsError
 from shelfcast.operators.comparison import current_runs
 from shelfcast.operators.running import RUNNING_TABLES
 from shelfcast.operators.spans import Span
-from shelfcast.plans import evaluation, exploration, features, forecasting, full_run, ingest, nightly, training
+from shelfcast.plans import (
+    evaluation,
+    exploration,
+    features,
+    forecasting,
+    full_run,
+    ingest,
+    nightly,
+    planning,
+    training,
+)
 from shelfcast.plans.explaining import explain_backtest
 from shelfcast.plans.reporting import log
 from shelfcast.queries import accuracy, calendars, forecasts, loading, profiles, series
 from shelfcast.queries import features as feature_queries
+from shelfcast.queries import planning as planning_queries
 from shelfcast.queries import training as training_queries
 from shelfcast.session import build_session
 from shelfcast.sources import tables
@@ -67,10 +78,10 @@ def command(name: str, options: dict[str, dict] | None = None) -> Callable[[Hand
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (accuracy, calendars, feature_queries, forecasts, loading, profiles, series, training_queries)
+    modules = accuracy, calendars, forecasts, loading, profiles, series
     return {
         name: function
-        for module in modules
+        for module in (*modules, feature_queries, planning_queries, training_queries)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -201,6 +212,25 @@ def _forecast_ahead(args: Namespace, inputs: Inputs, store: Store) -> None:
     forecasting.forecast_coming_days(sales, calendar, store, args.model_type, args.horizon, _saved_models(args, store))
 
 
+@command("forecast-new", {**_SPLIT, "--model-type": _MODEL["--model-type"]})
+def _forecast_new(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Extend the stored forecast to products that have not sold yet, from their nearest in category and price."""
+    products, sales = inputs.read(tables.PRODUCTS), inputs.read(tables.SALES)
+    planning.forecast_new_products(products, sales, store, args.model_type, args.split_date)
+
+
+@command("reconcile", {"--issued": dict(action="store_true", help="take issued_forecasts, not those made here")})
+def _reconcile(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Make one non-negative plan in which SKUs, categories and the shop add up."""
+    planning.reconcile_forecasts(store, current_runs(inputs.read(tables.ISSUED_FORECASTS)) if args.issued else None)
+
+
+@command("clean")
+def _clean(args: Namespace, inputs: Inputs, store: Store) -> None:
+    """Write a demand history with stock-outs filled in and spikes cut down."""
+    planning.clean_demand_history(inputs.read(tables.SALES), inputs.read(tables.EVENTS), store)
+
+
 @command("smooth", {**_SPLIT, "--horizon": dict(type=int, default=smoothing.SMOOTHING_HORIZON_DAYS, metavar="DAYS")})
 def _smooth(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Fit each SKU's own exponential smoothing model and forecast from the split date."""

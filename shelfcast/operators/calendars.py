@@ -40,6 +40,12 @@ def holiday_flag(day: Column, events: DataFrame) -> Column:
     return F.array_contains(_as_array(_holidays(events)), day).cast("int")
 
 
+def days_around_holidays(events: DataFrame, n_days: int) -> Column:
+    """An array of the dates that lie at most ``n_days`` from a holiday."""
+    around = F.sequence(F.date_sub("event_date", n_days), F.date_add("event_date", n_days))
+    return _as_array(_holidays(events).select(F.explode(around)))
+
+
 def with_holiday_features(days: DataFrame, day: Column, events: DataFrame) -> DataFrame:
     """Add ``is_holiday`` and the days to the next and since the last holiday, null where there is none."""
     upcoming = F.filter("holidays", lambda holiday: holiday >= day)

@@ -34,7 +34,7 @@ def unused_name(name: str, *tables: DataFrame) -> str:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The memory that rows of scalars and numeric arrays take, from their real lengths.
+    """The memory that rows of scalars and of arrays of scalars take, from their real lengths.
 
     Spark's own estimate rests on compressed file sizes and ignores generators, so it can be too low
     by orders of magnitude.
@@ -45,6 +45,8 @@ def measure_bytes(rows: DataFrame) -> int:
             size += F.zeroifnull(F.octet_length(column_named(column.name)))
         elif isinstance(column.dataType, T.ArrayType):
             size += F.zeroifnull(F.array_size(column_named(column.name))) * _BYTES_PER_FIELD
+            if isinstance(column.dataType.elementType, T.StringType):
+                size += F.octet_length(F.concat_ws("", column_named(column.name)))
     return rows.agg(total(size)).first()[0]
 
 

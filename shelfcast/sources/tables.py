@@ -242,3 +242,20 @@ BACKTEST_EXPLANATION = Table(
         sku_id=TEXT, year_month=TEXT, term=TEXT, n_days=LONG, contribution_qty=DOUBLE, mean_abs_contribution=DOUBLE
     ),
 )
+
+# Planning: repaired history, forecasts of products without one, and forecasts that add up.
+
+CLEANED_DEMAND = Table(
+    "cleaned_demand", _schema(sku_id=TEXT, sale_date=DATE, daily_qty=DOUBLE, day_status=TEXT, cleaned_qty=DOUBLE)
+)
+NEW_PRODUCT_PEERS = Table("new_product_peers", _schema(sku_id=TEXT, peer_no=INT, peer_id=TEXT, price_gap=DOUBLE))
+NEW_PRODUCT_FORECAST = Table(
+    "new_product_forecast",
+    _schema(sku_id=TEXT, forecast_date=DATE, n_peers=INT, nearest_sku_id=TEXT, predicted_qty=DOUBLE),
+)
+RECONCILED_FORECAST = Table(
+    "reconciled_forecast",
+    _schema(
+        model_type=TEXT, forecast_date=DATE, series_level=TEXT, series_id=TEXT, base_qty=DOUBLE, reconciled_qty=DOUBLE
+    ),
+)

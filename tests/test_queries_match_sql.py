@@ -16,6 +16,8 @@ from shelfcast.queries import (
     forecasts_sql,
     loading,
     loading_sql,
+    planning,
+    planning_sql,
     profiles,
     profiles_sql,
     series,
@@ -107,6 +109,7 @@ SQL_OF = {
     loading.stream_daily_sku_sales: loading_sql.DAILY_SALES_WITH_LATE,
     loading.stream_latest_sku_features: loading_sql.LATEST_SKU_FEATURES,
     loading.stream_forecast_tracking: loading_sql.FORECAST_TRACKING,
+    planning.clean_demand_history: planning_sql.CLEANED_DEMAND,
 }
 
 
