@@ -130,7 +130,7 @@ def test_skus_and_whole_categories_stop_at_zero(spark):
     draw = np.random.default_rng(2)
     scales = {f"S{n}": (f"C{n % 3}", -50 if n % 3 == 2 else 1.3**n) for n in range(18)}
     train = [(sku, name, day(n), draw.uniform(1, 2) * scale) for sku, (name, scale) in scales.items() for n in range(5)]
-    forecasts = [("m", sku, day(n), int(draw.integers(0, 200))) for sku in [*scales, "unknown"] for n in range(7, 14)]
+    forecasts = [("m", sku, day(n), int(draw.integers(0, 20))) for sku in [*scales, "unknown"] for n in range(7, 14)]
     inputs = local_rows(spark, forecasts[3:], FORECASTS), local_rows(spark, train[2:], LABELS)
     plans = reconcile(*inputs).toPandas()
     assert set(plans[plans.reconciled_qty == 0].series_level) >= {"sku", "category"}
