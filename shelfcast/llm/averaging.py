@@ -1,4 +1,7 @@
-"""Combining the weights that many tasks have trained from one starting point."""
+"""Combining the arrays that many tasks have worked out: their sums, or the weights that they have trained."""
+
+import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -6,6 +9,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.text import map_batches
+
+
+def sum_arrays(rows: DataFrame, kernel: Callable, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of the arrays whose ``nonzero_cells`` a kernel yields. One array is collected, whatever the tasks."""
+    partial_sums = map_batches(rows, kernel, "cell long, value double")
+    cells = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), math.prod(shape)).reshape(shape) + 0.0
+
 
 def average_weights(chunks: DataFrame, untrained: np.ndarray) -> np.ndarray:
     """The mean of the tasks' weight chunks, by their numbers of examples; ``untrained`` if no task had any.

@@ -20,6 +20,11 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def uniform_draw(seed: int, *values: Column | str) -> Column:
+    """A random number in [0, 1) that depends on these values alone, and so not on partitions or retries."""
+    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1 << 53)) / (1 << 53)
+
+
 def salt_of(rows: DataFrame, member: str) -> Column:
     """Deals the members of a group out over as many parts as there are tasks."""
     return F.pmod(F.xxhash64(F.lit("salt"), member), F.lit(shuffle_partitions(rows.sparkSession)))

@@ -1,7 +1,7 @@
 """Cutting Arrow batches into pieces, and moving between Arrow columns and flat NumPy arrays."""
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,17 @@ def map_pieces(kernel: Callable[..., pa.Array], *columns: pa.Array, size: int =
     return pa.concat_arrays([kernel(*piece) for piece in pieces(*columns, size=size)])
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted numeric or boolean column with its rows, which are streamed and never held whole."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch[key].to_numpy(zero_copy_only=False))) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+    return groupby(runs(), lambda run: run[key][0].as_py())
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -54,6 +65,23 @@ def rows_to_lists(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def lists_to_rows(lists: pa.Array, width: int) -> np.ndarray:
+    """The first ``width`` entries of lists of numbers as a matrix of doubles, with 0 for any that are missing."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    if lengths.max(initial=0) > width:
+        values = values[np.arange(len(values)) - offsets_of(lengths)[:-1].repeat(lengths) < width]
+    matrix = np.zeros((len(lists), width))
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
+
+
+def nonzero_cells(values: np.ndarray) -> pa.RecordBatch:
+    """A task's share of a sum of arrays, as rows of ``cell`` and ``value``."""
+    cells = np.flatnonzero(values)
+    return pa.record_batch({"cell": cells, "value": values.ravel()[cells].astype(np.float64)})
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 

@@ -90,7 +90,7 @@ def words_taken(schedule: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The stream in order: a document's row, unchanged, for every time that it is taken."""
-    offset = unused_name(docs, "word_offset")
+    offset = unused_name("word_offset", docs)
     taken = schedule.where("is_taken").select(ROW_KEY, F.col("word_offset").alias(offset))
     return pick(docs, taken).orderBy(offset).drop(offset)
 

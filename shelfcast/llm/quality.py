@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import column_named
 from shelfcast.llm.kernels.statistics import text_statistics
-from shelfcast.llm.rows import ROW_KEY, annotate, row_key, unused_name, with_fields
+from shelfcast.llm.rows import ROW_KEY, annotate, row_key, with_fields
 from shelfcast.llm.text import WHITE_SPACE, kernel_udf, text_or_empty
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import lookup_join, unused_name
 from shelfcast.sources.scratch import materialize, materialize_from
 
 _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -74,7 +74,7 @@ def clean_documents(
     host_col: str = "source",
 ) -> DataFrame:
     """The rows that :func:`apply_quality_rules` keeps, with their clean text and all other columns unchanged."""
-    original = unused_name(docs, "original")
+    original = unused_name("original", docs)
     others = F.struct(*map(column_named, docs.drop(text_col).columns)).alias(original)
     packed = docs.select(*map(column_named, (id_col, text_col, host_col)), others)
     judged = apply_quality_rules(packed, settings, id_col, text_col, host_col)

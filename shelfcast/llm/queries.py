@@ -1,7 +1,7 @@
 """Ready-made queries that apply each operator to a whole corpus.
 
-They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and ``pages`` (page_id, url, html)
-from ``<name>.parquet`` in ``data_dir``, and return one row per document or page.
+They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url,
+html) and ``embeddings`` (vec_id, embedding) from ``<name>.parquet`` in ``data_dir``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from shelfcast.llm.exact_dedup import exact_duplicate_groups
 from shelfcast.llm.language_id import fit_language_identifier, identify_languages
 from shelfcast.llm.language_model import fit_language_model, score_documents
 from shelfcast.llm.near_dedup import NearDuplicateSettings, near_duplicate_groups
+from shelfcast.llm.neighbours import build_index, nearest_neighbours
 from shelfcast.llm.quality import apply_quality_rules
 from shelfcast.llm.rows import ROW_KEY
 from shelfcast.llm.sharding import assign_shards
@@ -122,3 +123,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which of them stays."""
     return exact_duplicate_groups(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop(ROW_KEY)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other rows of ``embeddings`` for every row whose identifier is a multiple of 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.csv_fields import column_named
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import lookup_join, unused_name
 
 ROW_KEY = "row_key"
 
@@ -30,42 +30,34 @@ def row_key(docs: DataFrame, columns: Sequence[str] | None = None) -> Column:
 
 def with_fields(docs: DataFrame, results: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    name = unused_name(docs, "results")
+    name = unused_name("results", docs)
     return _unpacked(docs.withColumn(name, results), name)
 
 
 def annotate(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     """Every document with the columns of its one row in ``findings``, or with nulls."""
-    name = unused_name(docs, ROW_KEY)
+    name = unused_name(ROW_KEY, docs)
     return _joined(docs.withColumn(name, key), name, findings, "left")
 
 
 def pick(docs: DataFrame, choices: DataFrame) -> DataFrame:
     """Every row of ``choices`` with the columns of the document that it names."""
-    name = unused_name(docs, ROW_KEY)
+    name = unused_name(ROW_KEY, docs)
     return _joined(docs.withColumn(name, row_key(docs)).dropDuplicates([name]), name, choices, "inner")
 
 
 def look_up(docs: DataFrame, value: Column, table: DataFrame, key: str) -> DataFrame:
     """Every document with the other columns of the row of ``table`` whose ``key`` is its ``value``, however common."""
-    name = unused_name(docs, key)
+    name = unused_name(key, docs)
     facts = docs.withColumn(name, value).drop(*table.drop(key).columns)
     return lookup_join(facts, table.withColumnRenamed(key, name), [name], "left").drop(name)
 
 
 def _joined(keyed: DataFrame, key: str, results: DataFrame, how: str) -> DataFrame:
-    name = unused_name(keyed, "results")
+    name = unused_name("results", keyed)
     packed = results.select(F.col(ROW_KEY).alias(key), F.struct(*results.drop(ROW_KEY).columns).alias(name))
     return _unpacked(keyed.join(packed.hint("merge"), key, how).drop(key), name)
 
 
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, or a variant of it that none of the columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

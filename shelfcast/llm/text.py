@@ -1,4 +1,9 @@
-"""Expressions on text columns, and the way from a column to a kernel and back."""
+"""Expressions on text columns, and the way from a column to a kernel and back.
+
+Spark's own limit on an Arrow batch suits narrow rows, not whole documents. Unless the session has a value for
+``spark.sql.execution.arrow.maxBytesPerBatch``, planning a kernel sets it to ``BATCH_BYTES``. Since plans run later,
+the setting stays. It changes no result.
+"""
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -49,7 +54,6 @@ def map_batches(
 
 
 def _share(spark: SparkSession, kernel: Callable):
-    # Spark's own limit suits narrow rows. Whole documents need a lower one, unless the user has chosen it.
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return spark.sparkContext.broadcast(_WithCode(kernel))

@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use inside or return.
 CLASHING_NAMES = """
     row_key _row_key results original id row_no block salt site host line content size draw label node left
-    word_offset Score KEPT shard token_ids a.b
+    word_offset Score KEPT shard token_ids a.b n_pieces hot_key vector cell rank step path
 """.split()
 
 
