@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -37,26 +37,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return TemporaryFolder(spark, checkpoint_root(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a written copy.
+def materialize(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and continue from a written copy, with a folder for each value of the columns ``by``.
 
     Unlike an RDD checkpoint the copy is Parquet, so later steps still prune columns and row groups. It
     lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    return materialize_from(rows.sparkSession, lambda: rows)
+    return materialize_from(rows.sparkSession, lambda: rows, by)
 
 
-def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def materialize_from(spark: SparkSession, build: Callable[[], DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """:func:`materialize` what ``build`` returns, and discard the copies that it made on the way."""
     folder = TemporaryFolder(spark, checkpoint_root(spark))
     if scope := _SCOPE.get():
         scope.callback(folder.discard)
     with scratch_scope():
-        return _write_copy(build(), folder)
+        return _write_copy(build(), folder, by)
 
 
-def _write_copy(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
+def _write_copy(rows: DataFrame, folder: TemporaryFolder, by: Sequence[str] = ()) -> DataFrame:
+    (rows.write.partitionBy(*by) if by else rows.write).parquet(f"{folder.path}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
