@@ -2,8 +2,8 @@
 
 Nothing else in the library depends on this package. Its operators share these rules:
 
-* A null text counts as empty, and a text is always processed whole. A task holds one Arrow batch at a
-  time, so its memory follows the batch size or the longest text, whichever is larger.
+* A null text counts as empty, and a text is always processed whole. A task holds one Arrow batch at a time, and
+  goes through a long text in windows or parts that change no result.
 * Identifiers need not be unique or present. Every input row has its own result, and a null identifier
   sorts after all others.
 * Columns that an operator does not use never disturb it. Where it returns them, one that has the name of

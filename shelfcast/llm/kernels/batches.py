@@ -19,9 +19,20 @@ def pieces(*columns: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[pa.Arr
     for column in columns:
         length = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
         lengths += length(column).fill_null(0).to_numpy()
+    for rows in runs_of_size(lengths, size):
+        yield tuple(column[rows] for column in columns)
+
+
+def runs_of_size(lengths: Sequence[int] | np.ndarray, size: int) -> list[slice]:
+    """Runs of whole items whose lengths add up to about ``size``. At least one."""
     cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size)) + 1
-    for start, end in pairwise([0, *cuts, len(lengths)]):
-        yield tuple(column[start:end] for column in columns)
+    return [slice(start, end) for start, end in pairwise([0, *cuts, len(lengths)])]
+
+
+def runs_in_window(offsets: np.ndarray, start: int, length: int) -> tuple[slice, np.ndarray]:
+    """Of runs laid end to end, those that reach into a window, and their offsets within it."""
+    runs = slice(np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + length))
+    return runs, np.clip(offsets[runs.start : runs.stop + 1] - start, 0, length)
 
 
 def map_pieces(kernel: Callable[..., pa.Array], *columns: pa.Array, size: int = PIECE_BYTES) -> pa.Array:

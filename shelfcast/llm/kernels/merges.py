@@ -1,14 +1,22 @@
 """Byte-level byte-pair encoding of a whole batch at once."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.kernels.batches import code_points, flat_bytes, from_flat_bytes, offsets_of, to_lists, to_strings
+from shelfcast.llm.kernels.batches import (
+    code_points,
+    flat_bytes,
+    from_flat_bytes,
+    offsets_of,
+    runs_of_size,
+    to_lists,
+    to_strings,
+)
 
 # The kinds of character whose runs are words.
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -18,6 +26,9 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 NO_MERGE = np.iinfo(np.int32).max
 _UNKNOWN = -1
 
+STRETCH_CHARS = 2 << 20
+_END_OF_WORD = re.compile(r"\S(?=[ \t\n\r])")
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -39,14 +50,11 @@ class MergeTable:
     def encode(self, texts: pa.Array) -> pa.Array:
         longest_first = sorted(self.added_ids, key=len, reverse=True)
         added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        by_text = [added.split(text) for text in to_strings(texts)]
+        by_text = [[part for each in added.split(text) for part in self._stretches(each)] for text in to_strings(texts)]
         segments = [segment for parts in by_text for segment in parts]
-        # A single byte holds the place of an added token.
-        ids, offsets = self._encode_segments([" " if segment in self.added_ids else segment for segment in segments])
-        for segment, start in zip(segments, offsets, strict=False):
-            if segment in self.added_ids:
-                ids[start] = self.added_ids[segment]
-        return to_lists(ids, offsets[offsets_of([len(parts) for parts in by_text])])
+        runs = runs_of_size([len(segment) for segment in segments], STRETCH_CHARS)
+        ids = pa.concat_arrays([self._encode_with_added_tokens(segments[run]) for run in runs])
+        return to_lists(ids.values, ids.offsets.to_numpy()[offsets_of([len(parts) for parts in by_text])])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -59,6 +67,22 @@ class MergeTable:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts)], ["token_ids", "round_trips"])
 
+    def _stretches(self, segment: str) -> Iterator[str]:
+        """A long segment cut where white space begins, which is always between two words."""
+        start = 0
+        while segment not in self.added_ids and (end := _END_OF_WORD.search(segment, start + STRETCH_CHARS)):
+            yield segment[start : end.end()]
+            start = end.end()
+        yield segment[start:]
+
+    def _encode_with_added_tokens(self, segments: Sequence[str]) -> pa.Array:
+        # A single byte holds the place of an added token.
+        ids, offsets = self._encode_segments([" " if segment in self.added_ids else segment for segment in segments])
+        for segment, start in zip(segments, offsets, strict=False):
+            if segment in self.added_ids:
+                ids[start] = self.added_ids[segment]
+        return to_lists(ids, offsets)
+
     def _encode_segments(self, segments: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments, laid end to end, and their offsets. Each distinct word is merged once."""
         points, lengths = code_points(segments)

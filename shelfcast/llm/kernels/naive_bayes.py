@@ -13,7 +13,7 @@ from shelfcast.llm.kernels.ngrams import Bags, hashed_ngrams
 UNDETERMINED = "und"
 
 
-def _features(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[Bags]:
+def _features(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[tuple[slice, Bags]]:
     return hashed_ngrams([f" {text.lower()} " if text else "" for text in to_strings(texts)], orders, bits)
 
 
@@ -23,7 +23,7 @@ def count_ngrams(batches: Iterable[pa.RecordBatch], orders: Sequence[int], bits:
         for language in batch["lang"].unique():
             counts = np.zeros(1 << bits, np.int64)
             for (texts,) in pieces(batch["text"].filter(pc.equal(batch["lang"], language))):
-                for bags in _features(texts, orders, bits):
+                for _, bags in _features(texts, orders, bits):
                     counts += np.bincount(bags.columns, minlength=len(counts))
             buckets = np.flatnonzero(counts)
             yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
@@ -43,8 +43,8 @@ class NaiveBayes:
         if not self.languages:
             return to_struct(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        for bags in _features(texts, self.orders, self.bits):
-            joint += [bags.times(row) for row in self.log_likelihoods]
+        for rows, bags in _features(texts, self.orders, self.bits):
+            joint[:, rows] += [bags.times(row) for row in self.log_likelihoods]
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         return to_struct(

@@ -5,7 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.llm.kernels.batches import code_points, owners_of, reduce_runs
+from shelfcast.llm.kernels.batches import PIECE_BYTES, offsets_of, owners_of, reduce_runs, runs_in_window
+
+WINDOW_CHARS = PIECE_BYTES
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -23,16 +25,23 @@ class Bags(NamedTuple):
         return np.bincount(self.columns, np.repeat(vector, self.sizes), n_columns)
 
 
-def hashed_ngrams(strings: Sequence[str], orders: Sequence[int], bits: int) -> Iterator[Bags]:
-    """For each order, the n-grams of every string in ``2 ** bits`` buckets that all orders share."""
-    points, lengths = code_points(strings)
-    owners = owners_of(lengths)
-    hashes = np.full(len(points), _MULTIPLIER)
-    for order in range(1, max(orders) + 1):
-        last_points = points[order - 1 :]
-        hashes = (hashes[: len(last_points)] ^ last_points) * _MULTIPLIER
-        hashes ^= hashes >> np.uint32(15)
-        if order in orders:
-            within_string = hashes[owners[: len(hashes)] == owners[order - 1 :]]
-            buckets = within_string * _MULTIPLIER >> np.uint32(32 - bits)
-            yield Bags(np.maximum(lengths - order + 1, 0), buckets.astype(np.intp))
+def hashed_ngrams(strings: Sequence[str], orders: Sequence[int], bits: int) -> Iterator[tuple[slice, Bags]]:
+    """The n-grams of all strings in ``2 ** bits`` buckets, as parts that each cover one order and some strings.
+
+    The strings are gone through in overlapping windows, so a part is small however long one of them is.
+    """
+    joined, bounds = "".join(strings), offsets_of([len(string) for string in strings])
+    for start in range(0, len(joined), WINDOW_CHARS):
+        points = np.frombuffer(joined[start : start + WINDOW_CHARS + max(orders) - 1].encode("utf-32-le"), np.uint32)
+        rows, edges = runs_in_window(bounds, start, len(points))
+        owners = owners_of(np.diff(edges))
+        hashes = np.full(len(points), _MULTIPLIER)
+        for order in range(1, max(orders) + 1):
+            last_points = points[order - 1 :][:WINDOW_CHARS]
+            hashes = (hashes[: len(last_points)] ^ last_points) * _MULTIPLIER
+            hashes ^= hashes >> np.uint32(15)
+            if order in orders:
+                within_string = hashes[owners[: len(hashes)] == owners[order - 1 :][:WINDOW_CHARS]]
+                buckets = within_string * _MULTIPLIER >> np.uint32(32 - bits)
+                sizes = np.minimum(edges[1:] - order + 1, WINDOW_CHARS) - edges[:-1]
+                yield rows, Bags(np.maximum(sizes, 0), buckets.astype(np.intp))

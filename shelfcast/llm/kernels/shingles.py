@@ -1,10 +1,21 @@
 """Sets of word shingles: their MinHash keys, their hashes and their exact overlap."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.kernels.batches import flat_bytes, offsets_of, reduce_runs, rows_to_lists, to_lists, to_struct
+from shelfcast.llm.kernels.batches import (
+    PIECE_BYTES,
+    flat_bytes,
+    offsets_of,
+    reduce_runs,
+    rows_to_lists,
+    runs_in_window,
+    to_lists,
+    to_struct,
+)
 from shelfcast.llm.kernels.words import Words, is_first_appearance, number_tuples
 
 PARITY_WORDS = 16
@@ -21,21 +32,31 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
     data, lengths = flat_bytes(words)
-    places = np.arange(len(data)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    return reduce_runs(np.add, _scramble((places << 8 | data).view(np.uint64)), lengths)
+    hashes, offsets = np.zeros(len(words), np.uint64), offsets_of(lengths)
+    for start in range(0, len(data), PIECE_BYTES):
+        window = data[start : start + PIECE_BYTES]
+        runs, edges = runs_in_window(offsets, start, len(window))
+        places = np.arange(start, start + len(window)) - np.repeat(offsets[runs], np.diff(edges))
+        hashes[runs] += reduce_runs(np.add, _scramble((places << 8 | window).view(np.uint64)), np.diff(edges))
+    return hashes
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every distinct shingle, text after text, and the text that it belongs to."""
+    hashes, owners = map(np.concatenate, zip(*_distinct_shingles_in_parts(texts, width), strict=True))
+    by_text = np.argsort(owners, kind="stable")
+    return hashes[by_text], owners[by_text]
+
+
+def _distinct_shingles_in_parts(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = Words.of(pc.ascii_lower(texts))
-    owners, _, members = words.windows(width)
     # The appended entry is the hash of the filler in the shingle of a short text.
     word_hashes = np.append(_word_hashes(words.distinct), np.uint64(0))
-    hashes = np.zeros(len(owners), np.uint64)
-    for place, ids in enumerate(members):
-        hashes += _scramble(word_hashes + np.uint64(place))[ids]
-    is_new = is_first_appearance(number_tuples(owners, *members))
-    return _scramble(hashes[is_new]), owners[is_new]
+    at_place = [_scramble(word_hashes + np.uint64(place)) for place in range(width)]
+    for owners, _, members in words.windows(width):
+        hashes = sum(of_word[ids] for of_word, ids in zip(at_place, members, strict=True))
+        is_new = is_first_appearance(number_tuples(owners, *members))
+        yield _scramble(hashes[is_new]), owners[is_new]
 
 
 def sketch(texts: pa.Array, width: int, n_halves: int, hashes_per_half: int, seed: int) -> pa.Array:
@@ -76,13 +97,13 @@ def hashed_sets(texts: pa.Array, width: int) -> pa.Array:
 def overlap(firsts: pa.Array, seconds: pa.Array, width: int) -> pa.Array:
     """The sizes of the intersection and the union of each pair's sets, comparing words rather than hashes."""
     n_pairs = len(firsts)
-    owners, _, members = Words.of(pc.ascii_lower(pa.concat_arrays([firsts, seconds]))).windows(width)
-    sides, pairs = np.divmod(owners, max(n_pairs, 1))
-    numbers = number_tuples(pairs, *members)
-    pair_of_number = pairs[is_first_appearance(numbers)]
-    is_on_side = np.zeros((2, len(pair_of_number)), bool)
-    is_on_side[sides, numbers] = True
-    return to_struct(
-        n_common=np.bincount(pair_of_number[is_on_side.all(axis=0)], minlength=n_pairs),
-        n_either=np.bincount(pair_of_number, minlength=n_pairs),
-    )
+    n_common, n_either = np.zeros((2, n_pairs), np.int64)
+    for owners, _, members in Words.of(pc.ascii_lower(pa.concat_arrays([firsts, seconds]))).windows(width):
+        sides, pairs = np.divmod(owners, max(n_pairs, 1))
+        numbers = number_tuples(pairs, *members)
+        pair_of_number = pairs[is_first_appearance(numbers)]
+        is_on_side = np.zeros((2, len(pair_of_number)), bool)
+        is_on_side[sides, numbers] = True
+        n_common += np.bincount(pair_of_number[is_on_side.all(axis=0)], minlength=n_pairs)
+        n_either += np.bincount(pair_of_number, minlength=n_pairs)
+    return to_struct(n_common=n_common, n_either=n_either)

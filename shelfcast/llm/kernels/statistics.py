@@ -37,9 +37,9 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _is_in_repeated_window(words: Words) -> np.ndarray:
-    texts, starts, members = words.windows(REPEAT_WINDOW)
-    numbers = number_tuples(texts, *members)
-    repeated = starts[np.bincount(numbers)[numbers] > 1]
     is_covered = np.zeros(len(words.ids), bool)
-    is_covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
+    for texts, starts, members in words.windows(REPEAT_WINDOW):
+        numbers = number_tuples(texts, *members)
+        repeated = starts[np.bincount(numbers)[numbers] > 1]
+        is_covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
     return is_covered

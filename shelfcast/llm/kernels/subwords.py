@@ -1,152 +1,159 @@
-"""A two-class softmax over the mean embedding of a text's hashed character n-grams."""
+"""A two-class softmax over the mean embedding of a text's hashed character n-grams.
+
+Averaging and the output layer are both linear. So each bucket is projected onto the gap between the two logits first,
+and tasks only ever handle that one number per bucket.
+"""
 
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-
-from shelfcast.llm.kernels.batches import owners_of, reduce_runs, to_strings
-from shelfcast.llm.kernels.descent import Adam, Shapes, named_parts, weight_chunks, zero_weights
+import pyarrow.compute as pc
+
+from shelfcast.llm.kernels.batches import (
+    nonzero_cells,
+    owners_of,
+    pieces,
+    reduce_runs,
+    to_lists,
+    to_strings,
+    to_struct,
+)
+from shelfcast.llm.kernels.descent import Shapes, named_parts
 from shelfcast.llm.kernels.ngrams import Bags, hashed_ngrams
 from shelfcast.llm.kernels.words import Words
 
-# A shorter text is filled up with zero vectors, or else one chance resemblance would decide its class.
-_MIN_NGRAMS = 300
+FEATURES = "columns array<int>, shares array<double>"
 
 
 @dataclass(frozen=True)
-class SubwordBags:
-    """Texts as bags of words, and each distinct word as bags of n-grams, one per order.
+class Subwords:
+    """How texts become bags of n-grams: those of each word in lower case, without punctuation around it.
 
-    ``shares`` is what one n-gram weighs in the mean of each text.
+    Every mean takes in ``smoothing`` zero vectors as well, or one chance resemblance could decide a text of few words.
     """
 
-    words: Bags
-    ngrams: Sequence[Bags]
-    n_buckets: int
-    shares: np.ndarray
+    orders: tuple[int, ...] = (3, 4, 5)
+    bits: int = 18
+    smoothing: float = 100.0
 
-    @classmethod
-    def of(cls, texts: pa.Array, orders: Sequence[int], bits: int) -> "SubwordBags":
+    def means(self, texts: pa.Array, of_bucket: np.ndarray) -> np.ndarray:
+        """The mean of a value over each text's n-grams."""
+        by_text, words, shares = self._split(texts)
+        of_word = np.zeros(len(words))
+        for rows, bags in hashed_ngrams(words, self.orders, self.bits):
+            of_word[rows] += bags.times(of_bucket)
+        return by_text.times(of_word) * shares
+
+    def count_by_class(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each bucket occurs in the ``text`` of either ``label``, counting a word once per text."""
+        counts = np.zeros((2, 1 << self.bits))
+        for batch in batches:
+            for label, of_class in enumerate(counts):
+                for (texts,) in pieces(batch["text"].filter(pc.equal(batch["label"], bool(label))), size=1 << 21):
+                    by_text, words, _ = self._split(texts)
+                    n_texts = np.bincount(_mentions(by_text, len(words))[1], minlength=len(words))
+                    for rows, bags in hashed_ngrams(words, self.orders, self.bits):
+                        of_class += bags.transposed_times(n_texts[rows], len(of_class))
+        yield nonzero_cells(counts)
+
+    def features(self, texts: pa.Array, buckets: np.ndarray) -> pa.Array:
+        """Per text, the ``columns`` in ``buckets`` of those that it has, and their ``shares`` in its mean."""
+        by_text, words, shares = self._split(texts)
+        column_of, width = np.full(1 << self.bits, -1), len(buckets) + 1
+        column_of[buckets] = np.arange(len(buckets))
+        hits = [np.zeros(0, np.int64)]
+        for rows, bags in hashed_ngrams(words, self.orders, self.bits):
+            columns = column_of[bags.columns]
+            hits.append((np.arange(rows.start, rows.stop).repeat(bags.sizes) * width + columns)[columns >= 0])
+        hit_words, hit_columns = np.divmod(np.sort(np.concatenate(hits)), width)
+        of_word = to_lists(hit_columns, np.searchsorted(hit_words, np.arange(len(words) + 1)))
+
+        text_numbers, word_numbers, n_mentions = _mentions(by_text, len(words))
+        of_mention = of_word.take(word_numbers)
+        mention = pc.list_parent_indices(of_mention).to_numpy()
+        cells, places = np.unique(text_numbers[mention] * width + of_mention.flatten().to_numpy(), return_inverse=True)
+        owners, columns = np.divmod(cells, width)
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return to_struct(
+            columns=to_lists(columns.astype(np.int32), offsets),
+            shares=to_lists(np.bincount(places, n_mentions[mention]) * shares[owners], offsets),
+        )
+
+    def _split(self, texts: pa.Array) -> tuple[Bags, list[str], np.ndarray]:
+        """The texts as bags of words, those words with their ends marked, and what an n-gram weighs in each text."""
         words = Words.of(texts)
         marked = [f"<{word.lower().strip(string.punctuation)}>" for word in to_strings(words.distinct)]
-        ngrams = list(hashed_ngrams(marked, orders, bits))
-        by_text = Bags(words.per_text, words.ids.astype(np.intp))
-        n_ngrams = by_text.times(sum(bags.sizes for bags in ngrams))
-        return cls(by_text, ngrams, 1 << bits, 1 / np.maximum(n_ngrams, _MIN_NGRAMS))
+        lengths, by_text = np.fromiter(map(len, marked), np.int64, len(marked)), Bags(words.per_text, words.ids)
+        n_ngrams = by_text.times(sum(np.maximum(lengths - order + 1, 0) for order in self.orders))
+        return by_text, marked, 1 / np.maximum(n_ngrams + self.smoothing, 1)
 
-    def means(self, of_bucket: np.ndarray) -> np.ndarray:
-        """The mean of a value over each text's n-grams."""
-        return self.words.times(sum(bags.times(of_bucket) for bags in self.ngrams)) * self.shares
-
-    def spread(self, of_text: np.ndarray) -> np.ndarray:
-        """The transpose of :meth:`means`."""
-        return self._by_bucket(self.words.transposed_times(of_text * self.shares, self._n_words))
-
-    def counts_in(self, is_chosen: np.ndarray) -> np.ndarray:
-        """How often each bucket occurs in the chosen texts, counting a word once per text."""
-        owners = owners_of(self.words.sizes)
-        pairs = np.sort((owners.astype(np.int64) * self._n_words + self.words.columns)[is_chosen[owners]])
-        once_per_text = pairs[np.diff(pairs, prepend=-1) > 0]
-        return self._by_bucket(np.bincount(once_per_text % max(self._n_words, 1), minlength=self._n_words))
-
-    def only(self, buckets: np.ndarray) -> "SubwordBags":
-        """The same texts with just these buckets, which are numbered anew."""
-        numbers = np.full(self.n_buckets, -1)
-        numbers[buckets] = np.arange(len(buckets))
-        narrowed = []
-        for bags in self.ngrams:
-            columns = numbers[bags.columns]
-            narrowed.append(Bags(reduce_runs(np.add, columns >= 0, bags.sizes, np.int64), columns[columns >= 0]))
-        return SubwordBags(self.words, narrowed, len(buckets), self.shares)
 
-    @property
-    def _n_words(self) -> int:
-        return len(self.ngrams[0].sizes)
+def _mentions(by_text: Bags, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and word, with their counts."""
+    pairs = owners_of(by_text.sizes).astype(np.int64) * n_words + by_text.columns
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return *np.divmod(pairs, max(n_words, 1)), counts
+
 
-    def _by_bucket(self, of_word: np.ndarray) -> np.ndarray:
-        return sum(bags.transposed_times(of_word, self.n_buckets) for bags in self.ngrams)
+def evidence(negatives: np.ndarray, positives: np.ndarray, n_standard_errors: float) -> np.ndarray:
+    """Per bucket, a number that grows with the part of its log frequency ratio that lies beyond chance."""
+    share = (positives.sum() + 1) / (positives.sum() + negatives.sum() + 2)
+    log_ratio = np.log((positives / share + 1) / (negatives / (1 - share) + 1))
+    standard_error = np.sqrt(1 / (positives + share) + 1 / (negatives + 1 - share))
+    return np.round(3 * np.maximum(np.abs(log_ratio) - n_standard_errors * standard_error, 0) ** 2, 1)
 
 
 @dataclass(frozen=True)
-class SubwordNetwork:
-    """The sizes of the classifier and the settings of its training."""
+class Layers:
+    """An embedding for each of ``n_buckets``, and the output layer, in one flat vector of weights."""
 
-    orders: tuple[int, ...] = (3, 4, 5)
-    bits: int = 18
-    embedding_size: int = 8
-    n_steps: int = 80
-    rate: float = 0.1
-    penalty: float = 0.02
-    n_standard_errors: float = 2.0
+    n_buckets: int
+    embedding_size: int
 
-    def shapes(self, n_buckets: int) -> Shapes:
-        return {"embedding": (n_buckets, self.embedding_size), "to_class": (2, self.embedding_size), "bias": (2,)}
+    @property
+    def shapes(self) -> Shapes:
+        return {"embedding": (self.n_buckets, self.embedding_size), "to_class": (2, self.embedding_size), "bias": (2,)}
 
     def initial_weights(self, positive_share: float, seed: int) -> np.ndarray:
         """Weights that give every text the same probability."""
-        shapes = self.shapes(1 << self.bits)
-        weights = zero_weights(shapes)
-        parts = named_parts(weights, shapes)
-        parts.to_class[1] = np.random.default_rng(seed).normal(0, 0.5, self.embedding_size)
-        parts.to_class[0] = -parts.to_class[1]
-        parts.bias[:] = np.log([1 - positive_share, positive_share])
-        return weights
-
-    def predict(self, weights: np.ndarray, texts: pa.Array) -> pa.Array:
-        return pa.array(self.probabilities(weights, SubwordBags.of(texts, self.orders, self.bits)))
-
-    def probabilities(self, weights: np.ndarray, bags: SubwordBags) -> np.ndarray:
-        """The softmax probability of class 1, which depends only on the gap between the two logits.
-
-        Averaging and the output layer are both linear, so the buckets are projected first and averaged after.
-        """
-        parts = named_parts(weights, self.shapes(bags.n_buckets))
-        gaps = bags.means(parts.embedding @ (parts.to_class[1] - parts.to_class[0])) + (parts.bias[1] - parts.bias[0])
-        return np.exp(-np.logaddexp(0, -gaps))
-
-    def gradient(self, weights: np.ndarray, bags: SubwordBags, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy."""
-        gradient, shapes = np.empty_like(weights), self.shapes(bags.n_buckets)
-        parts, slopes = named_parts(weights, shapes), named_parts(gradient, shapes)
-        errors = (self.probabilities(weights, bags) - labels) / len(labels)
-        by_bucket = bags.spread(errors).astype(weights.dtype)
-        slopes.embedding[:] = np.outer(by_bucket, parts.to_class[1] - parts.to_class[0])
-        slopes.to_class[:] = np.outer([-1, 1], by_bucket @ parts.embedding)
-        slopes.bias[:] = -errors.sum(), errors.sum()
+        direction = np.random.default_rng(seed).normal(0, 0.5, self.embedding_size)
+        embedding = np.zeros(self.n_buckets * self.embedding_size)
+        return np.concatenate([embedding, -direction, direction, np.log([1 - positive_share, positive_share])])
+
+    def gaps(self, weights: np.ndarray) -> np.ndarray:
+        """What each bucket, and last the bias, adds to the gap between the logits."""
+        parts = named_parts(weights, self.shapes)
+        return np.append(parts.embedding @ (parts.to_class[1] - parts.to_class[0]), parts.bias[1] - parts.bias[0])
+
+    def gradient(self, weights: np.ndarray, at_gaps: np.ndarray) -> np.ndarray:
+        """The derivatives of a loss at all weights, given those at the :meth:`gaps`."""
+        gradient = np.empty_like(weights)
+        parts, slopes = named_parts(weights, self.shapes), named_parts(gradient, self.shapes)
+        slopes.embedding[:] = np.outer(at_gaps[:-1], parts.to_class[1] - parts.to_class[0])
+        slopes.to_class[:] = np.outer([-1, 1], at_gaps[:-1] @ parts.embedding)
+        slopes.bias[:] = -at_gaps[-1], at_gaps[-1]
         return gradient
 
-    def train_on(self, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train from ``weights`` on all of a task's ``text`` and ``label`` at once, and report where that ends."""
-        if batches := list(batches):
-            examples, weights = pa.Table.from_batches(batches), weights.copy()
-            bags = SubwordBags.of(examples["text"].combine_chunks(), self.orders, self.bits)
-            self._fit(weights, bags, examples["label"].to_numpy())
-            yield weight_chunks(weights, len(examples))
-
-    def _fit(self, weights: np.ndarray, bags: SubwordBags, labels: np.ndarray) -> None:
-        """Descend on the embeddings and the output layer together, under a Gaussian prior.
-
-        There are far more buckets than texts, so each one's prior is only as wide as the evidence that it
-        tells the classes apart. A bucket without any keeps its vector.
-        """
-        evidence = self._evidence(bags.counts_in(labels), bags.counts_in(~labels)).astype(weights.dtype)
-        widths = np.ones_like(weights)
-        named_parts(widths, self.shapes(bags.n_buckets)).embedding[:] = evidence[:, None]
-        moving, bags = np.flatnonzero(widths), bags.only(np.flatnonzero(evidence))
-        optimiser, widths = Adam(weights[moving]), widths[moving]
-        pull = self.penalty / len(labels) / widths**2
-        named_parts(pull, self.shapes(bags.n_buckets)).bias[:] = 0
-        for _ in range(self.n_steps):
-            gradient = self.gradient(optimiser.weights, bags, labels) + pull * optimiser.weights
-            optimiser.step(gradient, self.rate * widths)
-        weights[moving] = optimiser.weights
-
-    def _evidence(self, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
-        """Grows with the part of a bucket's log frequency ratio that lies beyond chance."""
-        share = (positives.sum() + 1) / (positives.sum() + negatives.sum() + 2)
-        log_ratio = np.log((positives / share + 1) / (negatives / (1 - share) + 1))
-        standard_error = np.sqrt(1 / (positives + share) + 1 / (negatives + 1 - share))
-        return np.round(3 * np.maximum(np.abs(log_ratio) - self.n_standard_errors * standard_error, 0) ** 2, 1)
+
+def sum_slopes(batches: Iterable[pa.RecordBatch], gaps: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The derivatives at the ``gaps`` of the summed cross-entropy of examples with ``FEATURES`` and a ``label``."""
+    slopes = np.zeros_like(gaps)
+    for batch in batches:
+        sizes = pc.list_value_length(batch["columns"]).to_numpy()
+        columns, shares = (batch[name].flatten().to_numpy() for name in ("columns", "shares"))
+        toxic = _logistic(reduce_runs(np.add, gaps[columns] * shares, sizes) + gaps[-1])
+        errors = toxic - batch["label"].to_numpy(zero_copy_only=False)
+        slopes += np.append(np.bincount(columns, shares * errors.repeat(sizes), len(gaps) - 1), errors.sum())
+    yield nonzero_cells(slopes)
+
+
+def predict(texts: pa.Array, subwords: Subwords, gap_of_bucket: np.ndarray, bias: float) -> pa.Array:
+    """The softmax probability of class 1."""
+    return pa.array(_logistic(subwords.means(texts, gap_of_bucket) + bias))
+
+
+def _logistic(gaps: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -gaps))

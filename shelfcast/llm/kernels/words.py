@@ -1,5 +1,6 @@
 """The words of a batch of texts as integers, so that comparing them is exact and vectorised."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from shelfcast.llm.kernels.batches import offsets_of, owners_of
 
 NO_WORD = -1
+WINDOWS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -27,18 +29,27 @@ class Words:
         encoded = lists.flatten().dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy())
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """Every run of ``width`` words within a text: its text, its start in ``ids``, and an array per word of it.
 
-        A text with fewer words, but at least one, has a single window that is filled up with ``NO_WORD``.
+        A text with fewer words, but at least one, has a single window that is filled up with ``NO_WORD``. Very many
+        windows come in several parts, with equal ones always in the same.
         """
         n_windows = np.maximum(self.per_text - width + 1, self.per_text > 0)
         texts = owners_of(n_windows)
-        bounds = offsets_of(self.per_text)
-        starts = np.arange(len(texts)) + (bounds - offsets_of(n_windows))[texts]
-        room = self.per_text[texts]
+        shifts = (offsets_of(self.per_text) - offsets_of(n_windows)).astype(np.int32)
+        starts = np.arange(len(texts), dtype=np.int32) + shifts[texts]
         padded = np.append(self.ids, np.full(width, NO_WORD, np.int32))
-        return texts, starts, [np.where(place < room, padded[place:][starts], NO_WORD) for place in range(width)]
+
+        def members(part: np.ndarray | slice) -> Iterator[np.ndarray]:
+            room, firsts = self.per_text[texts[part]], starts[part]
+            return (np.where(place < room, padded[place:][firsts], NO_WORD) for place in range(width))
+
+        parts = [slice(None)]
+        if (n_parts := -(-len(texts) // WINDOWS_AT_ONCE)) > 1:
+            part_numbers = sum(members(slice(None))) % n_parts
+            parts = (np.flatnonzero(part_numbers == number) for number in range(n_parts))
+        return ((texts[part], starts[part], list(members(part))) for part in parts)
 
 
 def number_tuples(*columns: np.ndarray) -> np.ndarray:

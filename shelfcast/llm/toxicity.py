@@ -4,7 +4,6 @@ A word is the sum of the vectors of its character n-grams, so a misspelling or a
 labelled still shares most of its vectors with a word that was.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,20 +13,37 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import column_named
 from shelfcast.functions.stats import total
-from shelfcast.llm.averaging import average_weights
-from shelfcast.llm.kernels.descent import WEIGHT_CHUNKS
-from shelfcast.llm.kernels.subwords import SubwordNetwork
-from shelfcast.llm.text import BATCH_BYTES, kernel_udf, map_batches, text_or_empty
-from shelfcast.operators.joins import lookup_join
+from shelfcast.llm.averaging import sum_arrays
+from shelfcast.llm.kernels.descent import Adam, named_parts
+from shelfcast.llm.kernels.subwords import FEATURES, Layers, Subwords, evidence, predict, sum_slopes
+from shelfcast.llm.labelled import labelled_sample
+from shelfcast.llm.text import kernel_udf, text_or_empty
 from shelfcast.sources.scratch import materialize, scratch_scope
 
-_BYTES_PER_TASK = BATCH_BYTES // 2
+_FEATURES_PER_TASK = 1 << 22
 _PIECE_BYTES = 2 << 20
 
 
+@dataclass(frozen=True)
+class ToxicitySettings:
+    """Only a bucket whose frequency differs between the classes by over ``n_standard_errors`` gets a vector."""
+
+    subwords: Subwords = Subwords()
+    embedding_size: int = 8
+    n_steps: int = 50
+    rate: float = 0.15
+    penalty: float = 0.02
+    n_standard_errors: float = 2.0
+    seed: int = 0
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    network: SubwordNetwork
+    """The embedding in ``weights`` has a row for each of ``buckets``. All others are zero vectors."""
+
+    subwords: Subwords
+    buckets: np.ndarray
+    layers: Layers
     weights: np.ndarray
 
 
@@ -35,46 +51,58 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 20_000,
-    network: SubwordNetwork = SubwordNetwork(),
-    seed: int = 0,
+    settings: ToxicitySettings = ToxicitySettings(),
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Train on the whole texts of a seeded sample of at most ``max_labelled`` labelled identifiers.
-
-    The sample is dealt out to tasks of bounded size. Each trains embeddings and output layer together, and
-    their weights are averaged.
+    """Train on the whole texts of at most ``max_labelled`` documents; see :mod:`~shelfcast.llm.labelled` for odd ones.
 
-    Null labels, null identifiers and labels without a document are left out. An identifier with several labels
-    is toxic if any of them says so, and equal texts with equal labels count once. Without any example every
-    score is 0.5.
+    There is one model at all times. The counts that choose its buckets, and the gradient of each step, are summed
+    over all tasks, so neither the partitions nor the length of the texts have any bearing on how it is trained.
+    Other columns are ignored, and without any example every score is 0.5.
     """
-    ids = column_named(id_col).alias("id")
+    subwords, is_toxic = settings.subwords, column_named(label_col).cast("boolean")
     with scratch_scope():
-        chosen = materialize(
-            labels.select(ids, column_named(label_col).cast("boolean").alias("label"))
-            .dropna()
-            .groupBy("id")
-            .agg(F.max("label").alias("label"))
-            .orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-            .limit(max_labelled)
-        )
-        texts = docs.select(ids, text_or_empty(text_col).alias("text"))
-        sample = materialize(lookup_join(texts, chosen, ["id"]).select("text", "label").distinct())
-        n_texts, n_toxic, n_bytes = sample.agg(F.count("*"), F.count_if("label"), total(F.octet_length("text"))).first()
-
-        start = network.initial_weights((n_toxic + 1) / (n_texts + 2), seed)
-        dealt = sample.repartition(max(math.ceil(n_bytes / _BYTES_PER_TASK), 1), "text")
-        shuffled = dealt.sortWithinPartitions(F.xxhash64("text"), "label")
-        trained = map_batches(shuffled, partial(network.train_on, start), WEIGHT_CHUNKS)
-        return ToxicityModel(network, average_weights(trained, start))
+        sample = labelled_sample(docs, labels, is_toxic, max_labelled, settings.seed, id_col, text_col)
+        counts = sum_arrays(sample, subwords.count_by_class, (2, 1 << subwords.bits))
+        widths = evidence(*counts, settings.n_standard_errors)
+        buckets = np.flatnonzero(widths)
+
+        describe = kernel_udf(docs.sparkSession, partial(subwords.features, buckets=buckets), FEATURES, _PIECE_BYTES)
+        examples = materialize(sample.select("label", describe("text").alias("found")).select("label", "found.*"))
+        layers = Layers(len(buckets), settings.embedding_size)
+        return ToxicityModel(subwords, buckets, layers, _descend(examples, layers, widths[buckets], settings))
+
+
+def _descend(examples: DataFrame, layers: Layers, bucket_widths: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+    """Fit the embeddings and the output layer together, under a Gaussian prior.
+
+    There are more buckets than texts, so each one's prior is only as wide as the evidence that it tells the classes
+    apart.
+    """
+    n_texts, n_toxic, n_features = examples.agg(F.count("*"), F.count_if("label"), total(F.size("columns"))).first()
+    examples = examples.coalesce(n_features // _FEATURES_PER_TASK + 1)
+    optimiser = Adam(layers.initial_weights((n_toxic + 1) / (n_texts + 2), settings.seed))
+    weights, widths = optimiser.weights, np.ones_like(optimiser.weights)
+    named_parts(widths, layers.shapes).embedding[:] = bucket_widths[:, None]
+    pull = settings.penalty / widths**2
+    named_parts(pull, layers.shapes).bias[:] = 0
+
+    for _ in range(settings.n_steps if n_texts else 0):
+        gaps = layers.gaps(weights)
+        at_gaps = sum_arrays(examples, partial(sum_slopes, gaps=gaps), gaps.shape)
+        optimiser.step((layers.gradient(weights, at_gaps) + pull * weights) / n_texts, settings.rate * widths)
+    return weights
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, to every row.
+    """Add ``score``, the probability that the whole text is toxic, to every row. It replaces a column of that name.
 
-    A null or empty text has the score of the output layer's bias alone.
+    A null or empty text has the score of the output layer's bias alone, and an empty table stays empty.
     """
-    predict = kernel_udf(docs.sparkSession, partial(model.network.predict, model.weights), "double", _PIECE_BYTES)
-    return docs.withColumn("score", predict(text_or_empty(text_col)))
+    gaps, gap_of_bucket = model.layers.gaps(model.weights), np.zeros(1 << model.subwords.bits)
+    gap_of_bucket[model.buckets] = gaps[:-1]
+    kernel = partial(predict, subwords=model.subwords, gap_of_bucket=gap_of_bucket, bias=gaps[-1])
+    score = kernel_udf(docs.sparkSession, kernel, "double", _PIECE_BYTES)
+    return docs.withColumn("score", score(text_or_empty(text_col)))

@@ -1,11 +1,15 @@
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfcast.llm import toxicity
-from shelfcast.llm.kernels.subwords import SubwordBags, SubwordNetwork
-from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
+from shelfcast.llm.kernels import ngrams
+from shelfcast.llm.kernels.descent import named_parts
+from shelfcast.llm.kernels.subwords import Layers, Subwords, sum_slopes
+from shelfcast.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity_model, score_toxicity
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -19,14 +23,44 @@ def text_with(seed, word):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     rows = [(n, text_with(n, INSULTS[n % 3] if n % 5 == 0 else prose(n + 0.5, 1)), "web") for n in range(1, 901)]
     labels = [(n, int(n % 5 == 0)) for n in range(1, 901)]
     odd_labels = [(5, 0), (6, None), (None, 1), (123456, 1), (9001, 0), (9004, 0), (9006, 0)]
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(toxicity, "_BYTES_PER_TASK", 200_000)
-        docs, labels = documents(spark, rows + ODD_ROWS), documents(spark, labels + odd_labels, LABELS)
-        return fit_toxicity_model(with_clashes(docs), with_clashes(labels))
+    return with_clashes(documents(spark, rows + ODD_ROWS)), with_clashes(documents(spark, labels + odd_labels, LABELS))
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity_model(*examples)
+
+
+def plain_probability(model, text):
+    """Look up the vector of every n-gram on its own, average them, and take the softmax."""
+    parts, subwords = named_parts(model.weights, model.layers.shapes), model.subwords
+    vectors, total, n_ngrams = dict(zip(model.buckets, parts.embedding, strict=True)), 0 * parts.to_class[0], 0
+    for word in (f"<{word.lower().strip(string.punctuation)}>" for word in words_of(text)):
+        for ngram in (word[at : at + n] for n in subwords.orders for at in range(len(word) - n + 1)):
+            _, bags = next(ngrams.hashed_ngrams([ngram], [len(ngram)], subwords.bits))
+            total, n_ngrams = total + vectors.get(bags.columns[0], 0), n_ngrams + 1
+    odds = np.exp(parts.to_class @ total / (n_ngrams + subwords.smoothing) + parts.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_are_the_softmax_of_the_mean_vector(spark, model):
+    rows = [(0, text_with(0, MISSPELLINGS[0]), None), (1, INSULTS[1], None), *ODD_ROWS[:9]]
+    scored = score_toxicity(documents(spark, rows), model).collect()
+    assert [row.score for row in scored] == pytest.approx([plain_probability(model, row.text) for row in scored])
+
+
+def test_one_task_and_many_give_the_same_model(configure, monkeypatch, examples):
+    settings = ToxicitySettings(n_steps=4)
+    on_one_task = fit_toxicity_model(*examples, settings=settings)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.files.minPartitionNum", 32)
+    monkeypatch.setattr(toxicity, "_FEATURES_PER_TASK", 1)
+    assert fit_toxicity_model(*examples, settings=settings).weights == pytest.approx(on_one_task.weights, abs=1e-9)
 
 
 @pytest.mark.parametrize("words, is_toxic", [(INSULTS, True), (MISSPELLINGS, True), (("kindly", "tea", "mat"), False)])
@@ -41,18 +75,21 @@ def test_odd_rows_are_scored_as_harmless(spark, model):
     assert len({row.score for row in rows if not (row.text or "").strip()}) == 1
 
 
-def test_the_gradient_of_both_layers_matches_finite_differences():
-    network = SubwordNetwork(bits=4, embedding_size=3)
-    bags = SubwordBags.of(pa.array(["one two two", "", "three"]), network.orders, network.bits)
-    labels = np.array([True, False, False])
-    weights = np.random.default_rng(0).normal(0, 0.3, len(network.initial_weights(0.5, 0)))
+@pytest.mark.parametrize("window", [3, 1000])
+def test_the_gradient_of_both_layers_matches_finite_differences(monkeypatch, window):
+    monkeypatch.setattr(ngrams, "WINDOW_CHARS", window)
+    subwords, buckets, layers = Subwords(bits=4, smoothing=2), np.arange(1, 16, 2), Layers(8, 3)
+    texts, labels = ["one two two", "", "three"], [True, False, False]
+    weights = np.random.default_rng(0).normal(0, 0.3, len(layers.initial_weights(0.5, 0)))
 
     def loss(at):
-        toxic = network.probabilities(at, bags)
-        return -np.log(np.where(labels, toxic, 1 - toxic)).mean()
+        toxic = np.array([plain_probability(ToxicityModel(subwords, buckets, layers, at), text) for text in texts])
+        return -np.log(np.where(labels, toxic, 1 - toxic)).sum()
 
+    batch = pa.RecordBatch.from_struct_array(subwords.features(pa.array(texts), buckets))
+    cells = next(sum_slopes([batch.append_column("label", pa.array(labels))], layers.gaps(weights)))
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
-    assert network.gradient(weights, bags, labels) == pytest.approx(slopes, abs=1e-7)
+    assert layers.gradient(weights, np.bincount(cells["cell"], cells["value"])) == pytest.approx(slopes, abs=1e-7)
 
 
 def test_without_examples_every_score_is_a_half(spark):
@@ -63,4 +100,5 @@ def test_without_examples_every_score_is_a_half(spark):
 
 def test_one_class_of_empty_texts_is_enough_to_train(spark):
     docs = documents(spark, [(1, None, None)])
-    assert score_toxicity(docs, fit_toxicity_model(docs, documents(spark, [(1, 0)], LABELS))).first().score < 0.3
+    model = fit_toxicity_model(docs, documents(spark, [(1, 0)], LABELS), settings=ToxicitySettings(n_steps=3))
+    assert score_toxicity(docs, model).first().score < 0.3
