@@ -17,16 +17,15 @@ from shelfcast.llm.kernels.descent import Adam, Shapes, named_parts, zero_weight
 
 END = 0
 
-_MIN_LANES, _MAX_LANES = 16, 512
-_WANTED_UPDATES = 64
+MAX_LANES = 512
 
 
 @dataclass(frozen=True)
 class Network:
     """The sizes of the network. Unit ``u`` is member ``u % class_size`` of class ``u // class_size``."""
 
-    n_classes: int = 16
-    class_size: int = 16
+    n_classes: int = 64
+    class_size: int = 64
     embedding_size: int = 8
     hidden_size: int = 16
     window: int = 16
@@ -75,9 +74,8 @@ class Network:
             bits[steps] = _FactoredSoftmax(parts, recurrence.states, targets[steps]).log2_probabilities()
         return np.array([bits[place].sum(dtype=np.float64) for place in places])
 
-    def train(self, optimiser: Adam, units: np.ndarray, rate: float) -> None:
+    def train(self, optimiser: Adam, units: np.ndarray, rate: float, n_lanes: int) -> None:
         """One pass of truncated backpropagation: the state crosses a window's start, but gradients do not."""
-        n_lanes = int(np.clip(len(units) // (self.window * _WANTED_UPDATES), _MIN_LANES, _MAX_LANES))
         # The stream wraps around to fill the last lane.
         targets = np.resize(units, (n_lanes, -(-len(units) // n_lanes))).T.copy()
         for gradient in self.gradients(optimiser.weights, targets):
@@ -104,7 +102,7 @@ class Network:
 
 def _pack_lanes(lengths: np.ndarray) -> tuple[list[tuple[slice, int]], tuple[int, int]]:
     """Place each sequence whole in the emptiest lane, longest first. Returns the places and the grid's shape."""
-    n_lanes = int(np.clip(lengths.sum() // lengths.max(initial=1), 1, _MAX_LANES))
+    n_lanes = int(np.clip(lengths.sum() // lengths.max(initial=1), 1, MAX_LANES))
     lanes = [(0, lane) for lane in range(n_lanes)]
     places = {}
     for number in np.argsort(-lengths, kind="stable").tolist():

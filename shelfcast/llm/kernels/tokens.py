@@ -1,5 +1,6 @@
 """The language model's view of a batch of texts: its tokens, their counts, and their units in the network."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -7,19 +8,43 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.kernels.batches import map_pieces, offsets_of, pieces, reduce_runs, to_lists, to_struct
+from shelfcast.llm.kernels.batches import (
+    flat_bytes,
+    from_flat_bytes,
+    map_pieces,
+    offsets_of,
+    owners_of,
+    pieces,
+    reduce_runs,
+    to_lists,
+    to_strings,
+    to_struct,
+)
 from shelfcast.llm.kernels.descent import Adam, weight_chunks
 from shelfcast.llm.kernels.gru import Network
 
 # No word is empty, so the empty string is free to mark the end of a text.
 END_TOKEN = ""
 
+UNIT = np.dtype("<u2")
+
+_SPELLED_OUT_BYTES = 96
+
 
 def tokenize(texts: pa.Array) -> pa.Array:
-    """Each text's words, with A-Z in lower case, and then ``END_TOKEN``."""
+    """Each text's words, with A-Z in lower case, and then ``END_TOKEN``.
+
+    A long word is written as its first letters, a blank and its SHA-256. So every token is small enough to be
+    broadcast, and is still told apart from all others.
+    """
     # Splitting leaves an empty string after trailing white space.
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()).fill_null(""), "", " ")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+    lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+    is_long = pc.greater(pc.binary_length(lists.values), _SPELLED_OUT_BYTES)
+    if not (long_words := to_strings(lists.values.filter(is_long))):
+        return lists
+    digests = pa.array([f"{word[:8]} {hashlib.sha256(word.encode()).hexdigest()}" for word in long_words])
+    return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(lists.values, is_long, digests))
 
 
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,28 +66,39 @@ class Lexicon:
     prefix_length: int
     masses: np.ndarray
 
-    def units(self, texts: pa.Array) -> np.ndarray:
-        """The unit of every token, text after text."""
-        return np.concatenate([self.units_of(tokenize(piece).flatten()) for (piece,) in pieces(texts)])
+    def passages(self, texts: pa.Array, length: int) -> pa.Array:
+        """The units of each text, packed into passages of up to ``length``."""
+        lists = tokenize(texts)
+        units, n_units = self.units_of(lists.flatten()), pc.list_value_length(lists).to_numpy()
+        n_passages = -(-n_units // length)
+        owners, firsts = owners_of(n_passages), offsets_of(n_passages)
+        starts = offsets_of(n_units)[owners] + (np.arange(len(owners)) - firsts[owners]) * length
+        return to_lists(from_flat_bytes(units.view(np.uint8), np.append(starts, len(units)) * UNIT.itemsize), firsts)
 
     def units_of(self, tokens: pa.Array) -> np.ndarray:
         prefixes = pc.utf8_slice_codeunits(tokens, 0, self.prefix_length)
         shared = pc.index_in(prefixes, self.prefixes).fill_null(len(self.prefixes)).to_numpy() + len(self.tokens)
         own = pc.index_in(tokens, self.tokens).fill_null(len(self.masses)).to_numpy()
-        return np.minimum(own, shared).astype(np.min_scalar_type(len(self.masses)))
+        return np.minimum(own, shared).astype(UNIT)
 
 
 def train_on(
-    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, network: Network, weights: np.ndarray, rate: float
+    batches: Iterable[pa.RecordBatch], network: Network, weights: np.ndarray, rate: float, n_lanes: int, n_planned: int
 ) -> Iterator[pa.RecordBatch]:
-    """Go on training from ``weights`` over a task's texts, and report where that ends."""
-    optimiser, n_tokens = Adam(weights.copy()), 0
+    """Go on training from ``weights`` over about ``n_planned`` units in passages, and report where that ends.
+
+    Where the batches end plays no part. Only far more units than planned are taken in several stretches.
+    """
+    optimiser, held, n_units = Adam(weights.copy()), np.zeros(0, UNIT), 0
     for batch in batches:
-        units = lexicon.units(batch["text"])
-        network.train(optimiser, units, rate)
-        n_tokens += len(units)
-    if n_tokens:
-        yield weight_chunks(optimiser.weights, n_tokens)
+        units = flat_bytes(batch["passage"])[0].view(UNIT)
+        held, n_units = np.append(held, units), n_units + len(units)
+        while len(held) > 3 * n_planned:
+            stretch, held = np.split(held, [2 * n_planned])
+            network.train(optimiser, stretch, rate, n_lanes)
+    if n_units:
+        network.train(optimiser, held, rate, n_lanes)
+        yield weight_chunks(optimiser.weights, n_units)
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,16 @@ units by their first letters. Within a unit, a word has its share of the smoothe
     P(token | history) = P(class | history) * P(unit | class, history) * (count + 0.5) / mass of the unit
 
 Every shared unit sets 0.5 aside for an unseen word, so the probabilities add up to 1.
+
+Training goes through the corpus in rounds of equally many steps, and each round takes twice the text per step of the
+one before: first in more lanes of one task, then in more tasks whose weights are averaged. A larger corpus is thus
+trained like a smaller one and then further, and which text goes where follows from a seeded hash alone.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +26,19 @@ from pyspark.sql import functions as F
 from shelfcast.functions.csv_fields import column_named
 from shelfcast.functions.stats import total
 from shelfcast.llm.averaging import average_weights
-from shelfcast.llm.groups import numbered
+from shelfcast.llm.groups import numbered, uniform_draw
 from shelfcast.llm.kernels.descent import WEIGHT_CHUNKS
-from shelfcast.llm.kernels.gru import Network
-from shelfcast.llm.kernels.tokens import END_TOKEN, Lexicon, Scorer, count_tokens, train_on
+from shelfcast.llm.kernels.gru import MAX_LANES, Network
+from shelfcast.llm.kernels.tokens import END_TOKEN, UNIT, Lexicon, Scorer, count_tokens, train_on
 from shelfcast.llm.text import kernel_udf, map_batches, text_or_empty
 from shelfcast.operators.joins import shuffle_join
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.readers import local_rows
+from shelfcast.sources.scratch import materialize, scratch_scope
 
 SMOOTHING = 0.5
 
-# An epoch takes the texts in slices of growing size, in sixteenths, and averages the tasks' weights after each.
-_SLICE_BOUNDS = (0, 1, 5, 16)
-_MAX_BROADCAST_TOKEN_BYTES = 48
+_FIRST_LANES = 16
+_PASSAGE_TOKENS = 2048
 # Counts are 64-bit numbers, so their histogram has at most 4,096 bins.
 _BINS_PER_DOUBLING = 64
 
@@ -46,9 +50,10 @@ class LanguageModelSettings:
     """``word_share`` of the network's units are whole tokens; ``learning_rate`` falls to a quarter by the end."""
 
     network: Network = Network()
-    word_share: float = 0.4
+    word_share: float = 0.9
     prefix_length: int = 2
     n_epochs: int = 1
+    steps_per_round: int = 128
     learning_rate: float = 0.03
     seed: int = 0
 
@@ -66,30 +71,59 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, settings: LanguageModelSettings = LanguageModelSettings(), text_col: str = "text"
+    docs: DataFrame,
+    settings: LanguageModelSettings = LanguageModelSettings(),
+    text_col: str = "text",
+    id_col: str = "doc_id",
 ) -> LanguageModel:
     """Count every token of ``docs`` and train the network on every one of them; nothing is sampled.
 
-    Each task runs truncated backpropagation over its own texts, and the tasks' weights are averaged. A null
-    or empty text is just the end token, and a repeated row counts each time. Without rows the model is uniform.
+    The model depends on the rows and the seed, not on files, partitions or cores. A null or empty text is just the
+    end token, a long one is dealt out in passages, and a repeated row counts each time. Identifiers only serve to
+    deal copies out apart, and other columns are ignored. Without rows the model is uniform.
     """
-    texts = docs.select(text_or_empty(text_col).alias("text"))
-    per_batch = map_batches(texts, count_tokens, "token string, n long")
+    if settings.network.n_units > np.iinfo(UNIT).max:
+        raise ValueError(f"The network may have {np.iinfo(UNIT).max} units at most")
+    texts = docs.select(column_named(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    per_batch = map_batches(texts.drop("id"), count_tokens, "token string, n long")
     counts = materialize(per_batch.groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.agg(total("n"), F.count("*")).first()
     lexicon = _lexicon(counts, n_tokens + SMOOTHING * n_distinct, settings)
-
-    weights = settings.network.initial_weights(lexicon.masses, settings.seed)
-    slices = list(pairwise(_SLICE_BOUNDS)) * settings.n_epochs
-    sixteenth = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(_SLICE_BOUNDS[-1]))
-    for (first, end), slowing in zip(slices, np.geomspace(1, 4, len(slices)).tolist(), strict=True):
-        rate = settings.learning_rate / slowing
-        train = partial(train_on, lexicon=lexicon, network=settings.network, weights=weights, rate=rate)
-        in_slice = texts.where(sixteenth.isin(*range(first, end)))
-        weights = average_weights(map_batches(in_slice, train, WEIGHT_CHUNKS), weights)
+    with scratch_scope():
+        weights = _train(texts, n_tokens, lexicon, settings)
     return LanguageModel(counts, n_tokens, n_distinct, lexicon, settings.network, weights)
 
 
+def _train(texts: DataFrame, n_tokens: int, lexicon: Lexicon, settings: LanguageModelSettings) -> np.ndarray:
+    """Deal the passages into equal lots, numbered from 1. The rounds take lot 1, lots 2 to 3, 4 to 7, and so on."""
+    network = settings.network
+    lot_tokens = _FIRST_LANES * network.window * settings.steps_per_round
+    n_rounds = math.ceil(n_tokens / lot_tokens).bit_length()
+    encode = kernel_udf(texts.sparkSession, partial(lexicon.passages, length=_PASSAGE_TOKENS), "array<binary>", 1 << 22)
+    passages = materialize(
+        texts.select(F.xxhash64("id", "text").alias("row_hash"), encode("text").alias("passages"))
+        .select("row_hash", F.posexplode("passages").alias("passage_no", "passage"))
+        .select("passage", uniform_draw(settings.seed, "row_hash", "passage_no").alias("draw"))
+        .withColumn("lot", F.floor(F.col("draw") * (2**n_rounds - 1)) + 1)
+        .withColumn("round_no", F.length(F.bin("lot")) - 1),
+        by=["round_no"],
+    )
+
+    weights, rounds = network.initial_weights(lexicon.masses, settings.seed), [*range(n_rounds)] * settings.n_epochs
+    for round_no, slowing in zip(rounds, np.geomspace(1, 4, len(rounds)).tolist(), strict=True):
+        n_tasks = max((_FIRST_LANES << round_no) // MAX_LANES, 1)
+        n_lots = (1 << round_no) // n_tasks
+        pace = {"rate": settings.learning_rate / slowing, "n_lanes": _FIRST_LANES * n_lots}
+        train = partial(train_on, network=network, weights=weights, n_planned=lot_tokens * n_lots, **pace)
+        dealt = (
+            passages.where(F.col("round_no") == round_no)
+            .repartitionById(n_tasks, (F.col("lot") % n_tasks).cast("int"))
+            .sortWithinPartitions("draw", "passage")
+        )
+        weights = average_weights(map_batches(dealt.select("passage"), train, WEIGHT_CHUNKS), weights)
+    return weights
+
+
 def score_documents(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", n_common: int = 1 << 18
 ) -> DataFrame:
@@ -97,9 +131,9 @@ def score_documents(
 
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score`` that of the
     smoothed counts alone. A null or empty text is scored as its end token; rows with null or repeated
-    identifiers are scored each on its own.
+    identifiers are scored each on its own. Other columns are ignored, and an empty table has no scores.
 
-    The counts of up to ``n_common`` of the most frequent short tokens are broadcast. All other tokens meet theirs
+    The counts of up to ``n_common`` of the most frequent tokens are broadcast. All other tokens meet theirs
     in a join, which the frequent ones can therefore not skew. The number has no bearing on the result.
     """
     common = common_tokens(model.counts, n_common)
@@ -130,15 +164,15 @@ def score_documents(
 
 
 def common_tokens(counts: DataFrame, limit: int) -> pa.Table:
-    """The most frequent short tokens with their counts, ``limit`` at most. Those that tie for the last places stay out.
+    """The most frequent tokens with their counts, ``limit`` at most. Those that tie for the last places stay out.
 
     The cut comes from a histogram of the counts. Sorting would send ``limit`` rows from every task to a single one.
     """
     bin_no = F.floor(F.log2("n") * _BINS_PER_DOUBLING)
-    histogram = sorted(_short(counts).groupBy(bin_no).count().collect(), reverse=True)
+    histogram = sorted(counts.groupBy(bin_no).count().collect(), reverse=True)
     sizes = accumulate(n_tokens for _, n_tokens in histogram)
     first_excluded = next((row[0] for row, size in zip(histogram, sizes, strict=True) if size > limit), -1)
-    return _short(counts).where(bin_no > first_excluded).toArrow()
+    return counts.where(bin_no > first_excluded).toArrow()
 
 
 def _lexicon(counts: DataFrame, total_mass: float, settings: LanguageModelSettings) -> Lexicon:
@@ -147,8 +181,9 @@ def _lexicon(counts: DataFrame, total_mass: float, settings: LanguageModelSettin
     frequent = _most_frequent(counts, max(int(n_units * settings.word_share), 1), first=is_end).to_pylist()
     tokens = {END_TOKEN: SMOOTHING} | {row["token"]: row["n"] + SMOOTHING for row in frequent}
 
+    own_units = F.broadcast(local_rows(counts.sparkSession, zip(tokens), "token string"))
     by_prefix = (
-        counts.where(~F.col("token").isin(*tokens))
+        counts.join(own_units, "token", "left_anti")
         .groupBy(F.substring("token", 1, settings.prefix_length).alias("token"))
         .agg(F.sum(F.col("n") + SMOOTHING).alias("n"))
     )
@@ -165,11 +200,7 @@ def _lexicon(counts: DataFrame, total_mass: float, settings: LanguageModelSettin
 
 def _most_frequent(counts: DataFrame, limit: int, first: Column | None = None) -> pa.Table:
     order = [F.desc("n"), "token"] if first is None else [first.desc(), F.desc("n"), "token"]
-    return _short(counts).orderBy(*order).limit(limit).toArrow()
-
-
-def _short(counts: DataFrame) -> DataFrame:
-    return counts.where(F.octet_length("token") <= _MAX_BROADCAST_TOKEN_BYTES)
+    return counts.orderBy(*order).limit(limit).toArrow()
 
 
 def _strings(column: pa.ChunkedArray) -> pa.Array:

@@ -7,13 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import language_model
 from shelfcast.llm.kernels.descent import named_parts
 from shelfcast.llm.kernels.gru import END, Network
+from shelfcast.llm.kernels.tokens import tokenize
 from shelfcast.llm.language_model import LanguageModelSettings, common_tokens, fit_language_model, score_documents
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, with_clashes, words_of
 
 TINY = Network(n_classes=3, class_size=4, embedding_size=3, hidden_size=5, window=4)
 CYCLE = prose("cycle", 12).split()
+LONG_WORD = "long" * 500
 
 
 def tokens_of(text):
@@ -60,7 +63,8 @@ def test_backpropagation_matches_finite_differences():
 
 @pytest.fixture(scope="module")
 def training_rows():
-    return [(n, " ".join((CYCLE * 6)[n % 12 :]) + " " + prose(n, 2), "web") for n in range(150)] + ODD_ROWS[:9]
+    cycles = [(n, " ".join((CYCLE * 6)[n % 12 :]) + " " + prose(n, 2), "web") for n in range(150)]
+    return [*cycles, *ODD_ROWS[:9], (150, f"{LONG_WORD} " * 30, "web")]
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +122,28 @@ def test_an_empty_corpus_gives_a_uniform_model_and_no_scores(spark):
 
 @pytest.mark.parametrize(("limit", "expected"), [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
 def test_common_tokens_never_exceed_their_limit(spark, limit, expected):
-    rows = [("a", 2**62), ("b", 7), ("c", 7), ("d", 1), ("long" * 20, 50)]
+    rows = [("a", 2**62), ("b", 7), ("c", 7), ("d", 1)]
     common = common_tokens(spark.createDataFrame(rows, "token string, n long"), limit)
     assert sorted(common["token"].to_pylist()) == list(expected)
+
+
+def test_a_frequent_word_of_any_length_has_a_small_unit_of_its_own(model):
+    long_word, lookalike, _ = tokenize(pa.array([f"{LONG_WORD} {LONG_WORD}x"])).flatten().to_pylist()
+    own_units = model.lexicon.tokens.to_pylist()
+    assert long_word in own_units and lookalike not in own_units and len(long_word) < 100
+
+
+def test_passages_hold_every_unit_once(model):
+    texts = pa.array(["", " ".join(CYCLE[:4]), " ".join(CYCLE), None])
+    passages = model.lexicon.passages(texts, 5).to_pylist()
+    assert [[len(passage) // 2 for passage in each] for each in passages] == [[1], [5], [5, 5, 3], [1]]
+    assert b"".join(sum(passages, [])) == model.lexicon.units_of(tokenize(texts).flatten()).tobytes()
+
+
+def test_the_model_is_the_same_on_one_partition_and_on_thirty_two(spark, configure, monkeypatch, training_rows):
+    monkeypatch.setattr(language_model, "MAX_LANES", 16)
+    settings, weights = LanguageModelSettings(Network(n_classes=8, class_size=8), steps_per_round=8), []
+    for n_partitions, batch_rows in ((1, 10_000), (32, 3)):
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        weights.append(fit_language_model(documents(spark, training_rows).repartition(n_partitions), settings).weights)
+    assert weights[0] == pytest.approx(weights[1], abs=1e-5)
