@@ -10,10 +10,14 @@ redundant. So the groups are found in two steps, which together connect whatever
 
 1. Every member of a bucket is checked against one leader. This joins almost all groups with linear work.
 2. The candidates that are still in different groups are all checked, unless an exact bound rules a link out.
+
+Pages of one template share table keys without being similar. So the second step meets candidates only through their
+rarest shingles, of which any two similar sets must share one (Xiao, Wang, Lin and Yu, 2008).
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ from shelfcast.sources.scratch import materialize, materialize_from
 
 _SKETCH = "n_shingles long, set_key string, left array<long>, right array<long>"
 _ROWS_PER_BLOCK = 128
+_MEETING = ("shingle", "meets_all", "block")
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,7 @@ def near_duplicate_groups(
     Shingles are taken from the whole text, with A-Z in lower case. A text with too few words has one shingle of
     them all; one without words, or null, has none and is linked with nothing. ``component_id`` is the smallest
     identifier that links lead to, where null comes last. That row alone is ``kept``, also among repeated rows.
+    Other columns only tell rows apart, whatever their names, and an empty table has no groups.
     """
     texts = docs.select(column_named(id_col).alias("id"), row_key(docs), text_or_empty(text_col).alias("text"))
     sketch = partial(
@@ -66,14 +72,7 @@ def near_duplicate_groups(
 
     def groups() -> DataFrame:
         rows = numbered(with_fields(texts, kernel_udf(docs.sparkSession, sketch, _SKETCH)("text")).drop("text"))
-        # Rows with equal sets are one node from here on, for which the first of them stands.
-        seniority = F.struct(F.isnull("id").alias("lacks_id"), "id", ROW_KEY, "row_no")
-        sets = materialize(
-            rows.where(F.col("n_shingles") > 0)
-            .groupBy("set_key", "n_shingles", "left", "right")
-            .agg(F.min(seniority).alias("first"), F.count("*").alias("n_rows"))
-            .withColumn("node", F.col("first.row_no"))
-        )
+        rows, sets = _distinct_sets(rows, texts, settings)
         labelled = shuffle_join(sets.drop("left", "right"), _linked_sets(sets, texts, settings), ["node"], "left")
         grouped = labelled.where(F.isnotnull("label") | (F.col("n_rows") > 1))
         grouped = grouped.withColumn("label", F.coalesce("label", "node"))
@@ -100,6 +99,44 @@ def drop_near_duplicates(
     return pick(docs, near_duplicate_groups(docs, settings, id_col, text_col).where("kept").select(ROW_KEY))
 
 
+def _distinct_sets(rows: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``set_key`` that only equal sets share, and for each set one ``node``: its ``first`` row."""
+    seniority = F.struct(F.isnull("id").alias("lacks_id"), "id", ROW_KEY, "row_no")
+    sketch = [F.any_value(name).alias(name) for name in ("n_shingles", "left", "right")]
+    while True:
+        sets = materialize(
+            rows.where(F.col("n_shingles") > 0)
+            .groupBy("set_key")
+            .agg(F.min(seniority).alias("first"), F.count("*").alias("n_rows"), *sketch)
+            .withColumn("node", F.col("first.row_no"))
+        )
+        if (strangers := _rows_with_other_sets(rows, sets, texts, settings)) is None:
+            return rows, sets
+        marked = shuffle_join(rows, strangers.withColumn("mark", F.lit("+")), [ROW_KEY], "left")
+        rows = materialize(marked.withColumn("set_key", F.concat_ws("", "set_key", "mark")).drop("mark"))
+
+
+def _rows_with_other_sets(
+    rows: DataFrame, sets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame | None:
+    """The keys of any rows that share no more than a fingerprint with their set's first row.
+
+    Copies of one text are folded on the map side, so that only differently written ones have their sets compared.
+    """
+    shared = sets.where(F.col("n_rows") > 1).select("set_key", F.col(f"first.{ROW_KEY}").alias("first_key"))
+    members = lookup_join(rows.select("set_key", ROW_KEY), shared, ["set_key"]).distinct()
+    members = materialize(members.select(ROW_KEY, "set_key", (F.col(ROW_KEY) == F.col("first_key")).alias("is_first")))
+    fetched = lookup_join(texts.drop("id"), members, [ROW_KEY])
+    spellings = materialize(fetched.groupBy("set_key", "text").agg(F.max("is_first").alias("is_first")))
+
+    firsts = spellings.where("is_first").select("set_key", F.col("text").alias("first_text"))
+    pairs = shuffle_join(spellings.where(~F.col("is_first")), firsts, ["set_key"])
+    unlike = _with_overlap(pairs, "text", "first_text", settings).where(F.col("n_common") != F.col("n_either"))
+    if unlike.count() == 0:
+        return None
+    return shuffle_join(fetched, unlike, ["set_key", "text"], "left_semi").select(ROW_KEY).distinct()
+
+
 def _linked_sets(sets: DataFrame, all_texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """``node`` and ``label`` of the sets that may have a partner. Connected ones have the same label."""
     sharing = _with_contested_halves(sets.withColumn("label", F.col("node")))
@@ -110,7 +147,9 @@ def _linked_sets(sets: DataFrame, all_texts: DataFrame, settings: NearDuplicateS
     first_groups = connected_components(_confirmed(_pairs_with_leaders(suspects), texts, settings))
     labelled = materialize(relabel(suspects.drop(ROW_KEY), "label", first_groups))
     unsettled = _able_to_link(_with_contested_halves(labelled), texts, settings)
-    late_links = _confirmed(_pairs_across_groups(unsettled, settings), texts, settings)
+    if unsettled.isEmpty():
+        return labelled.select("node", "label")
+    late_links = _confirmed(_pairs_across_groups(unsettled, settings.min_similarity_percent), texts, settings)
     merged = connected_components(late_links.selectExpr("a_label AS a", "b_label AS b"))
     return relabel(labelled.select("node", "label"), "label", merged)
 
@@ -159,14 +198,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
     # Only ``a`` can have very many partners. It comes last, when the rows are heavy enough for Spark to split it.
     for end in ("b", "a"):
         pairs = shuffle_join(pairs, texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), [end])
-    overlap = partial(shingles.overlap, width=settings.shingle_words)
-    measure = kernel_udf(pairs.sparkSession, overlap, "n_common long, n_either long")
-    measured = with_fields(pairs, measure("a_text", "b_text")).drop("a_text", "b_text")
+    measured = _with_overlap(pairs, "a_text", "b_text", settings).drop("a_text", "b_text")
     return measured.where(100 * F.col("n_common") >= settings.min_similarity_percent * F.col("n_either"))
 
 
+def _with_overlap(pairs: DataFrame, text: str, other_text: str, settings: NearDuplicateSettings) -> DataFrame:
+    overlap = partial(shingles.overlap, width=settings.shingle_words)
+    return with_fields(pairs, kernel_udf(pairs.sparkSession, overlap, "n_common long, n_either long")(text, other_text))
+
+
 def _able_to_link(sets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Add ``n_shingles`` and ``parity``, and drop the sets with too many shingles that none of the others has.
+    """Add ``shingles``, ``n_shingles`` and ``parity``, and drop the sets with too many shingles that no other has.
 
     That empties the large buckets of otherwise different documents that share a passage.
     """
@@ -183,38 +225,72 @@ def _able_to_link(sets: DataFrame, texts: DataFrame, settings: NearDuplicateSett
         .agg(F.count("*").alias("n_private"))
     )
     n_shared = F.col("n_shingles") - F.zeroifnull("n_private")
-    counted = shuffle_join(described.drop("shingles"), private, ["node"], "left")
+    counted = shuffle_join(described, private, ["node"], "left")
     return materialize(counted.where(100 * n_shared >= settings.min_similarity_percent * F.col("n_shingles")))
 
 
-def _pairs_across_groups(sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The candidates ``a`` and ``b`` with different labels that could be links, each once.
+def _pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """The candidates ``a`` and ``b`` with different labels that could be links, each once."""
+    rarest = shuffle_join(_rarest_shingles(sets, percent), sets.drop("shingles", "label"), ["node"])
+    probes, members = _meetings(rarest)
+    n_both = F.col("a.n_shingles") + F.col("b.n_shingles")
+    is_wanted = (
+        reduce(and_, (F.col(f"a.{name}") == F.col(f"b.{name}") for name in _MEETING))
+        & (F.col("a.label") != F.col("b.label"))
+        & ((100 + percent) * F.least("a.n_from_here", "b.n_from_here") >= percent * n_both)
+        & _may_be_similar(percent)
+        & F.arrays_overlap("a.left", "b.left")
+        & F.arrays_overlap("a.right", "b.right")
+    )
+    ends = [F.struct(f"{side}.node", f"{side}.label") for side in "ab"]
+    pairs = probes.alias("a").join(members.hint("merge").alias("b"), is_wanted)
+    ordered = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return ordered.selectExpr("a.node AS a", "b.node AS b", "a.label AS a_label", "b.label AS b_label")
 
-    Among the sets with one left half, those outside the largest group are held against all, block by block.
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's shingles that could be the rarest one that it shares with a similar set of another label.
+
+    ``n_from_here`` counts its shingles from that one on, which bounds the overlap. The bound is tighter for the smaller
+    set of a pair, whose rarest shared shingle must be one that ``is_early``. A shingle's bucket has ``n_blocks``, and
+    most of its sets have the label ``largest``.
     """
-    members = sets.withColumn("half", F.explode("left"))
-    n_blocks = F.least(F.ceil(F.sum("count") / _ROWS_PER_BLOCK), F.lit(shuffle_partitions(sets.sparkSession)))
+    mentions = sets.select("node", "label", "n_shingles", F.explode("shingles").alias("shingle"))
+    frequencies = materialize(mentions.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_sets"), F.desc("shingle"))
+    rarest = materialize(
+        lookup_join(mentions, frequencies, ["shingle"])
+        .withColumn("n_from_here", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * F.col("n_from_here") >= percent * F.col("n_shingles"))
+        .withColumn("is_early", (100 + percent) * F.col("n_from_here") >= 2 * percent * F.col("n_shingles"))
+    )
+    n_blocks = F.least(F.ceil(F.sum("n_sets") / _ROWS_PER_BLOCK), F.lit(shuffle_partitions(sets.sparkSession)))
     buckets = materialize(
-        members.groupBy("half", "label")
-        .count()
-        .groupBy("half")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), n_blocks.alias("n_blocks"))
+        rarest.groupBy("shingle", "label")
+        .agg(F.count("*").alias("n_sets"), F.max("is_early").alias("is_early"))
+        .groupBy("shingle")
+        .agg(
+            F.max_by("label", F.struct("n_sets", "label")).alias("largest"),
+            n_blocks.alias("n_blocks"),
+            ((F.count("*") > 1) & F.max("is_early")).alias("is_contested"),
+        )
+        .where("is_contested")
     )
-    members = lookup_join(members, buckets, ["half"])
-    outsiders = members.where(F.col("label") != F.col("largest"))
-    outsiders = outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).alias("a")
-    blocks = members.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).alias("b")
+    return lookup_join(rarest.drop("n_shingles", "n_sets"), buckets, ["shingle"])
 
-    is_wanted = (
-        (F.col("a.half") == F.col("b.half"))
-        & (F.col("a.block") == F.col("b.block"))
-        & ((F.col("b.label") == F.col("b.largest")) | (F.col("a.label") < F.col("b.label")))
-        & _may_be_similar(settings.min_similarity_percent)
-        & F.arrays_overlap("a.right", "b.right")
-        & (F.array_min(F.array_intersect("a.left", "b.left")) == F.col("a.half"))
+
+def _meetings(rarest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables whose rows with equal ``_MEETING`` columns have to be compared.
+
+    Only the sets outside a bucket's largest group go looking, block by block: for all its sets if the shingle is early
+    in their own, and else only for those in which it is.
+    """
+    probes = rarest.where(F.col("label") != F.col("largest")).withColumn("meets_all", F.col("is_early"))
+    roles = F.when(F.col("is_early"), F.lit([True, False])).otherwise(F.lit([True]))
+    return (
+        probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))),
+        rarest.withColumn("meets_all", F.explode(roles)).withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")),
     )
-    pairs = outsiders.join(blocks.hint("merge"), is_wanted)
-    return pairs.selectExpr("a.node AS a", "b.node AS b", "a.label AS a_label", "b.label AS b_label")
 
 
 def _may_be_similar(percent: int) -> Column:

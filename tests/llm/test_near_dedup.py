@@ -4,9 +4,11 @@ from itertools import combinations, pairwise
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import components, near_dedup
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.groups import numbered
 from shelfcast.llm.kernels import shingles
 from shelfcast.llm.near_dedup import NearDuplicateSettings, near_duplicate_groups
 from shelfcast.operators.joins import BROADCAST_SETTING
@@ -68,6 +70,29 @@ def test_no_link_depends_on_good_leaders_or_on_broadcasts(spark, configure, monk
     assert_groups_match_all_pairs(spark)
 
 
+def test_equal_fingerprints_alone_merge_nothing(spark, monkeypatch):
+    def with_one_fingerprint(rows):
+        return numbered(rows.withColumn("set_key", F.lit("collision")))
+
+    monkeypatch.setattr(near_dedup, "numbered", with_one_fingerprint)
+    texts = [prose(0, 30), prose(1, 30), prose(0, 30).upper(), prose(1, 30)]
+    found = near_duplicate_groups(documents(spark, [(n, text, None) for n, text in enumerate(texts)]))
+    assert sorted(found.select("doc_id", "component_id").collect()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
+def test_comparisons_among_pages_of_one_template_grow_with_their_number_not_its_square(spark):
+    def n_comparisons(n_pages):
+        draw, snippets = random.Random(0), [prose(("snippet", n), 25) for n in range(n_pages // 10)]
+        pages = [" ".join([prose("template", 150), *draw.sample(snippets, 3)]) for _ in range(n_pages)]
+        hashes = shingles.hashed_sets(pa.array(pages), WIDTH).field("shingles").to_pylist()
+        rows = [(n, n, len(each), each) for n, each in enumerate(hashes)]
+        sets = documents(spark, rows, "node long, label long, n_shingles long, shingles array<long>")
+        probes, members = near_dedup._meetings(near_dedup._rarest_shingles(sets, 80))
+        return probes.join(members, list(near_dedup._MEETING)).count()
+
+    assert 0 < n_comparisons(2000) < 5 * n_comparisons(500)
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
