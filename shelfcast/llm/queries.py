@@ -13,6 +13,7 @@ from shelfcast.llm.language_id import fit_language_identifier, identify_language
 from shelfcast.llm.language_model import fit_language_model, score_documents
 from shelfcast.llm.near_dedup import NearDuplicateSettings, near_duplicate_groups
 from shelfcast.llm.neighbours import build_index, nearest_neighbours
+from shelfcast.llm.page_outcomes import fit_outcome_model, visible_text
 from shelfcast.llm.quality import apply_quality_rules
 from shelfcast.llm.rows import ROW_KEY
 from shelfcast.llm.sharding import assign_shards
@@ -85,9 +86,13 @@ def fair_queue_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by a rule if one fits, or else by how many of its host's pages look bad."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    judged = url_filter.filter_urls(pages, url_filter.looks_bad(F.col("html")), URL_RULES)
+    """Whether each page is allowed: by a rule if one fits, or else by how many of its host's pages are bad.
+
+    What makes a page bad is learned from the quality labels of the documents.
+    """
+    pages, docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    is_bad = fit_outcome_model(docs, labels).is_bad(visible_text(F.col("html")))
+    judged = url_filter.filter_urls(pages, is_bad, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 

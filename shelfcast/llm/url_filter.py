@@ -26,9 +26,6 @@ TWO_LABEL_SUFFIXES = (
     "com.mx", "com.tr", "com.tw", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk",
 )
 
-# Words that mark a page as advertising for gambling, drugs or pornography.
-SPAM_TERMS = ("bets", "betting", "casino", "cialis", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
-
 
 @dataclass(frozen=True)
 class ReputationSettings:
@@ -50,19 +47,6 @@ def split_url(url: Column) -> Column:
     return F.struct(F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path"))
 
 
-def looks_bad(html: Column, spam_terms: Sequence[str] = SPAM_TERMS, max_symbol_share: float = 0.05) -> Column:
-    """A label for crawls that have none: the visible text has a spam term or many symbols. Null without text."""
-    visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*>|&#?\w+;", " ")
-    has_term = r"(?i)\b(" + "|".join(rf"\Q{term}\E" for term in spam_terms) + r")\b" if spam_terms else "(?!)"
-
-    def judge(text: Column) -> Column:
-        is_noise = F.regexp_count(text, F.lit("[!#$%&*|]")) > max_symbol_share * F.length(text)
-        return F.when(text.rlike(r"\S"), is_noise | text.rlike(has_term))
-
-    # Passing the text through an array has it extracted once instead of once per use.
-    return F.transform(F.array(visible), judge)[0]
-
-
 def filter_urls(
     pages: DataFrame,
     is_bad: Column,
@@ -72,12 +56,13 @@ def filter_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the host's ``bad_rate`` and ``bad_rate_bound``, ``rule`` and ``verdict`` to each page.
 
-    ``is_bad`` is a page's label, or null if it has none. ``rules`` overrule the reputation: they map a host
-    and the start of a path, as in ``example.com/en/``, to a verdict. A rule also covers subdomains, and the
-    longest one that fits wins; of two equally long, the one listed first.
+    ``is_bad`` is a page's label, or null if it has none; :mod:`~shelfcast.llm.page_outcomes` learns one. ``rules``
+    overrule the reputation: they map a host and the start of a path, as in ``example.com/en/``, to a verdict. A rule
+    also covers subdomains, and the longest one that fits wins; of two equally long, the one listed first.
 
     A host without labels is judged by its prior, and without any labels nothing is blocked. Null and malformed
-    URLs together count as one host with an empty name. Repeated rows each count.
+    URLs together count as one host with an empty name. Repeated rows each count. Columns with the names of the
+    results are replaced and all others stay, and an empty table stays empty.
     """
     rules = rules or {}
     if not set(rules.values()) <= {ALLOW, BLOCK}:

@@ -1,12 +1,17 @@
 """All addresses and pages here are made up."""
 
+import math
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm.page_outcomes import fit_outcome_model, visible_text
 from shelfcast.llm.queries import URL_RULES
-from shelfcast.llm.url_filter import ReputationSettings, filter_urls, looks_bad
+from shelfcast.llm.url_filter import ReputationSettings, filter_urls
 from shelfcast.operators.joins import BROADCAST_SETTING
-from tests.llm.corpus import documents, in_any_order, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, with_clashes
 
 PAGES = "url string, is_bad boolean"
 
@@ -33,8 +38,10 @@ def test_urls_are_split_and_the_longest_fitting_rule_wins(spark, configure):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashes(documents(spark, [(case[0], None) for case in cases], PAGES))
-    judged = filter_urls(pages, F.col("is_bad"), URL_RULES).select("url", "host", "path", "rule", "verdict", "site")
-    assert in_any_order(judged.collect()) == in_any_order((*case, "extra") for case in cases)
+    judged = filter_urls(pages, F.col("is_bad"), URL_RULES)
+    assert set(judged.columns) >= set(pages.columns)
+    found = judged.select("url", "host", "path", "rule", "verdict", "site", "salt", "n_pieces").collect()
+    assert in_any_order(found) == in_any_order((*case, *["extra"] * 3) for case in cases)
 
 
 def test_hosts_with_little_evidence_follow_their_domain(spark, forbid_python_tasks):
@@ -59,16 +66,60 @@ def test_the_posterior_by_hand(spark):
     assert (row.bad_rate, row.bad_rate_bound) == pytest.approx((rate, rate - 1.645 * (rate * (1 - rate) / 7) ** 0.5))
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
+def test_all_posteriors_and_prior_strengths_match_a_plain_loop(spark):
+    draw, outcomes = random.Random(3), {}
+    for suffix in "abcde":
+        of_suffix = draw.uniform(0.2, 0.6)
+        for domain in range(4):
+            of_domain = of_suffix + draw.uniform(-0.2, 0.2)
+            for host in range(3):
+                rate = of_domain + draw.uniform(-0.2, 0.2)
+                outcomes[f"h{host}", f"d{domain}", suffix] = [draw.random() < rate for _ in range(draw.randint(1, 40))]
+
+    everything = sum(outcomes.values(), [])
+    posteriors = {(): (sum(everything) + 1, len(everything) + 2)}
+    for n_labels in (1, 2, 3):
+        members = defaultdict(list)
+        for name, pages in outcomes.items():
+            members[name[-n_labels:]] += pages
+        priors, beyond_chance, possible = {}, 0, 0
+        for name, pages in members.items():
+            (n_bad, n), (bad_weight, weight) = (sum(pages), len(pages)), posteriors[name[1:]]
+            priors[name] = prior = (bad_weight - n_bad) / (weight - n)
+            beyond_chance += (n_bad / n - prior) ** 2 - prior * (1 - prior) / n if n > 1 else 0
+            possible += prior * (1 - prior) * (1 - 1 / n)
+        strength = possible / beyond_chance - 1
+        assert 2 < strength < 200
+        posteriors = {name: (strength * priors[name] + sum(p), strength + len(p)) for name, p in members.items()}
+
+    rows = [(f"http://{'.'.join(name)}/", is_bad) for name, pages in outcomes.items() for is_bad in pages]
+    for row in filter_urls(documents(spark, rows, PAGES), F.col("is_bad")).collect():
+        bad_weight, weight = posteriors[tuple(row.host.split("."))]
+        rate = bad_weight / weight
+        bound = max(rate - 1.645 * math.sqrt(rate * (1 - rate) / (weight + 1)), 0)
+        assert (row.bad_rate, row.bad_rate_bound) == pytest.approx((rate, bound))
+        assert row.verdict == ("block" if bound > 0.5 else "allow")
+
+
+def test_pages_are_labelled_by_what_their_visible_text_shares_with_bad_documents(spark, forbid_python_tasks):
+    rows = [(n, f"{prose(n, 20)} {['Glorp', '$$$', 'tea'][min(n % 10, 2)]}", None) for n in range(398)]
+    labels = [(n, int(n % 10 > 1)) for n in range(398)] + [(None, 0), (9001, None)]
+    docs, labels = documents(spark, rows + ODD_ROWS), documents(spark, labels, "doc_id long, quality int")
+    model = fit_outcome_model(with_clashes(docs), with_clashes(labels))
+    bad_share = 81 / 400
+    assert model.log_odds.keys() == {"glorp", "$$$", "tea"}
+    assert model.log_odds["glorp"] == pytest.approx(math.log((40 + bad_share) / bad_share))
+
     cases = {
-        "<p>Visit our CASINO</p>": True,
-        "<p>buy$$$ now!!! ###</p>": True,
-        '<script>casino("</p>")</script><a href="poker">Tea &amp; spills</a>': False,
+        "<p>Visit our GLORP.</p>": True,
+        "<p>buy$$$ now</p>": True,
+        '<script>glorp("</p>")</script><a href="glorp">Tea &amp; glorps</a>': False,
         "<p> </p>": None,
         None: None,
     }
-    pages = documents(spark, [(html,) for html in cases], "html string")
-    assert dict(pages.select("html", looks_bad(F.col("html"))).collect()) == cases
+    pages, text = documents(spark, zip(cases), "html string"), visible_text(F.col("html"))
+    assert dict(pages.select("html", model.is_bad(text)).collect()) == cases
+    assert pages.where(fit_outcome_model(docs, labels.limit(0)).is_bad(text)).isEmpty()
 
 
 def test_no_pages_get_no_verdicts(spark):
