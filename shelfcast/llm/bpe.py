@@ -71,7 +71,8 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> MergeTable:
 def encode(docs: DataFrame, tokenizer: MergeTable, text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` to every row; none for a null or empty text, and all for a text of any length.
 
-    No special tokens are added, but one that is spelled out in the text becomes its id.
+    No special tokens are added, but one that is spelled out in the text becomes its id. A column with the name of the
+    result is replaced and all others stay, and an empty table stays empty.
     """
     to_ids = kernel_udf(docs.sparkSession, tokenizer.encode, "array<int>", _PIECE_BYTES)
     return docs.withColumn("token_ids", to_ids(text_or_empty(text_col)))
@@ -88,7 +89,7 @@ def decode(docs: DataFrame, tokenizer: MergeTable, ids_col: str = "token_ids") -
     """Add ``decoded_text`` to every row, with special tokens spelled out.
 
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become
-    the replacement character.
+    the replacement character. Other columns and empty tables fare as in :func:`encode`.
     """
     to_text = kernel_udf(docs.sparkSession, tokenizer.decode, "string")
     return docs.withColumn("decoded_text", to_text(column_named(ids_col)))

@@ -17,6 +17,8 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
+# Ranges grow in number with the corpus, for as long as their splitters stay within a few megabytes.
+_ROWS_PER_RANGE, _MAX_RANGES = 32_768, 32_768
 _SAMPLE_ROWS_PER_RANGE = 50
 _LEADING_BYTES = 32
 
@@ -26,15 +28,17 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Texts are equal if they are identical once each run of ASCII white space is one blank; null equals empty.
     In each group exactly one row is ``kept``, also among repeated rows: that with the smallest identifier,
-    where null comes last and ``row_key`` breaks ties.
+    where null comes last and ``row_key`` breaks ties. Texts of any length are compared whole. Other columns only tell
+    rows apart, whatever their names, and an empty table has no groups.
     """
     content = F.regexp_replace(text_or_empty(text_col), WHITE_SPACE, " ").alias("content")
-    n_ranges = shuffle_partitions(docs.sparkSession)
+    n_docs = docs.count()
+    n_ranges = max(shuffle_partitions(docs.sparkSession), min(n_docs // _ROWS_PER_RANGE, _MAX_RANGES))
 
     def keyed(rows: DataFrame) -> DataFrame:
         return _with_sort_key(rows.select(column_named(id_col).alias("id"), row_key(docs), content))
 
-    sample = docs.sample(min(_SAMPLE_ROWS_PER_RANGE * n_ranges / max(docs.count(), 1), 1.0), seed=0)
+    sample = docs.sample(min(_SAMPLE_ROWS_PER_RANGE * n_ranges / max(n_docs, 1), 1.0), seed=0)
     runs = materialize(_runs_of_equals(keyed(docs), _splitters(keyed(sample), n_ranges)))
 
     def of_group(name: str) -> Column:

@@ -54,6 +54,7 @@ def identify_languages(docs: DataFrame, model: NaiveBayes, text_col: str = "text
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior ``score`` to every row.
 
     A null text, or one without a letter, is ``und`` with score 0. A tie goes to the language that sorts first.
+    Columns with the names of the results are replaced and all others stay, and an empty table stays empty.
     """
     predict = kernel_udf(docs.sparkSession, model.predict, "lang_pred string, score double")
     return with_fields(docs, predict(text_or_empty(text_col)))

@@ -50,7 +50,8 @@ def schedule_mixture(
     Null is a source like any other. One without a positive weight or without words gets nothing, and a source
     that is listed twice has the sum of its weights. A null text has size 0; a text is never cut, so each source
     misses its target by about a document. Rows with null or equal identifiers, and repeated rows, are separate
-    documents. Ties follow the shuffle, so the result depends only on the rows and the seed.
+    documents. Ties follow the shuffle, so the result depends only on the rows and the seed. Other columns only tell
+    rows apart, whatever their names, and an empty table has an empty schedule.
     """
     if max_repeats < 1:
         raise ValueError("max_repeats must be at least 1")

@@ -46,7 +46,8 @@ def apply_quality_rules(
 
     Lines are compared without regard to case, digits and spacing, and blank ones stay. Equal texts count as one
     document, so copies and repeated rows do not turn their own lines into boilerplate. Null is a host like any
-    other, identifiers may be null, and a null or empty text has no words and fails.
+    other, identifiers may be null, and a null or empty text has no words and fails. Texts of any length are judged
+    whole. Columns with the names of the results are replaced and all others stay, and an empty table stays empty.
     """
     text, key = text_or_empty(text_col), row_key(docs, [id_col, host_col, text_col])
     keyed = docs.select(key, F.xxhash64(column_named(host_col)).alias("host"), text.alias("text"))

@@ -21,7 +21,8 @@ def assign_shards(
     interleaves the sources in proportion, so every stretch of a shard has the mixture too.
 
     The result depends only on the rows and the seed. Null is a source like any other; rows with null or equal
-    identifiers, and repeated rows, each get a slot of their own. With too few rows some shards stay empty.
+    identifiers, and repeated rows, each get a slot of their own. With too few rows, or none, shards stay empty.
+    A text of any length is one row. Columns with the names of the results are replaced, and all others stay.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -54,6 +55,20 @@ def test_lines_that_a_host_repeats_are_removed(judged):
     assert {row.doc_id for row in judged if row.clean_text != (row.text or "")} == {*range(6), 10, *range(30, 35)}
 
 
+def test_removed_lines_are_those_of_plain_counting(judged):
+    def lines_of(text):
+        return [" ".join(words_of(re.sub("[0-9]+", "0", line.lower()))) for line in (text or "").split("\n")]
+
+    texts_of = {host: {text or "" for _, text, source in ROWS if source == host} for _, _, host in ROWS}
+    n_docs = Counter((host, line) for host, texts in texts_of.items() for text in texts for line in set(lines_of(text)))
+    for row in judged:
+        lines, limit = lines_of(row.text), max(4, 0.01 * len(texts_of[row.source]))
+        removed = [n for n, line in enumerate(lines) if line and n_docs[row.source, line] > limit]
+        share = sum(len(lines[n]) for n in removed) / max(sum(map(len, lines)), 1)
+        assert (row.removed_lines, row.removed_share) == (removed, pytest.approx(share))
+        assert row.kept == (not row.base_failed and share <= 0.5)
+
+
 def test_short_repetitive_and_depleted_documents_are_rejected(judged):
     assert [row.doc_id for row in judged if not row.kept and not row.base_failed] == [10]
     failed = {row.doc_id for row in judged if row.base_failed}

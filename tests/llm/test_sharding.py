@@ -2,7 +2,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.llm.groups import group_key
 from shelfcast.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, with_clashes
 
@@ -32,6 +34,17 @@ def test_every_shard_has_the_mixture_of_the_corpus(sharded):
     assert web != sorted(web)
 
 
+def test_places_are_those_of_ranking_and_cutting_in_plain_python(sharded):
+    hashes = {"draw": F.xxhash64(F.lit(0), "doc_id"), "phase": F.xxhash64(F.lit(0), group_key(F.col("source")))}
+    ranks, sizes, by_fraction = Counter(), Counter(SOURCES), []
+    for row in sorted(sharded.withColumns(hashes).collect(), key=lambda row: row.draw):
+        by_fraction.append(((ranks[row.source] + row.phase % 2**30 / 2**30) / sizes[row.source], row.shard, row.slot))
+        ranks[row.source] += 1
+    shards = [4 * position // len(ROWS) for position in range(len(ROWS))]
+    expected = [(shard, position - shards.index(shard)) for position, shard in enumerate(shards)]
+    assert [place[1:] for place in sorted(by_fraction)] == expected
+
+
 def test_only_the_rows_and_the_seed_decide(spark, configure, sharded):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     again = assign_shards(documents(spark, ROWS[::-1]), 4)
