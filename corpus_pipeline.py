@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
 the columns that they were given. Null texts count as empty and are rejected by the first stage, null sources form
-one source, identifiers may be null or repeated, and an empty corpus gives an empty result.
+one source, identifiers may be null or repeated, and an empty corpus gives an empty result. Texts of any length are
+taken whole. Other columns pass through whatever their names, except that the first stage brings ``n_chars`` up to
+date and the last replaces those with the names of its results.
 """
 
 from functools import partial
