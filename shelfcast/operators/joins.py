@@ -72,13 +72,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     A key with more rows than a quarter of an average task is split into pieces of that size, and only
     its lookup rows are repeated. There can be at most four such keys per shuffle partition, which
-    bounds the list that is broadcast. The columns of both sides may have any names.
+    bounds the list that is broadcast. Without any, the join is a plain one, and a side that is already
+    partitioned by the keys stays where it is. The columns of both sides may have any names.
     """
     names = (unused_name(name, facts, lookup) for name in ("key_rows", "hot_key", "n_pieces", "salt"))
     key_rows, hot_key, n_pieces, salt = names
     counts = materialize(facts.groupBy(*keys).agg(F.count("*").alias(key_rows)))
-    n_rows = counts.agg(total(key_rows)).first()[0]
+    n_rows, most_rows = counts.agg(total(key_rows), F.zeroifnull(F.max(key_rows))).first()
     piece_rows = max(math.ceil(n_rows / (4 * shuffle_partitions(facts.sparkSession))), 1)
+    if most_rows <= piece_rows:
+        return shuffle_join(facts, lookup, keys, how)
     hot_keys = counts.where(F.col(key_rows) > piece_rows).select(
         F.struct(*keys).alias(hot_key), F.ceil(F.col(key_rows) / piece_rows).alias(n_pieces)
     )
@@ -90,12 +93,18 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return marked.withColumn(salt, value).drop(hot_key, n_pieces)
 
     # The partition id separates exact copies. Unlike a random number, it is the same on a retry.
-    scalars = [column_named(column.name) for column in facts.schema if isinstance(column.dataType, _HASHABLE)]
+    scalars = [column_named(column.name) for column in facts.schema if _is_hashable(column.dataType)]
     split = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), pieces))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return split.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def _is_hashable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    return isinstance(data_type, _HASHABLE)
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the SKUs, on keys that no two SKUs share.
 

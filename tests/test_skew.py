@@ -52,6 +52,22 @@ def test_large_lookup_spreads_copies_and_nulls_over_all_tasks(configure, facts,
     assert max(task_sizes) < 0.25 * sum(task_sizes)
 
 
+def test_rows_that_differ_only_within_a_struct_are_spread_too(spark, configure, lookup):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    facts = spark.range(0, 8_000, 1, 1).select(F.lit("hot").alias("key"), F.struct("id").alias("details"))
+    task_sizes = column(salted_join(facts, lookup, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < 0.25 * sum(task_sizes)
+
+
+def test_without_a_hot_key_a_partitioned_side_is_not_shuffled_again(spark, capsys):
+    keys = spark.range(1_000).select(F.col("id").cast("string").alias("key"))
+    joined = salted_join(keys, keys.groupBy("key").count(), ["key"])
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert joined.count() == 1_000
+
+
 def test_size_check_counts_long_text_and_arrays(spark):
     rows = local_rows(spark, [("x" * 1_000, [0.0] * 500), (None, None)], "text string, numbers array<double>")
     assert 5_000 < measure_bytes(rows) < 5_200
