@@ -31,7 +31,7 @@ from shelfcast.llm.kernels.descent import WEIGHT_CHUNKS
 from shelfcast.llm.kernels.gru import MAX_LANES, Network
 from shelfcast.llm.kernels.tokens import END_TOKEN, UNIT, Lexicon, Scorer, count_tokens, train_on
 from shelfcast.llm.text import kernel_udf, map_batches, text_or_empty
-from shelfcast.operators.joins import shuffle_join
+from shelfcast.operators.joins import salted_join, shuffle_join
 from shelfcast.sources.readers import local_rows
 from shelfcast.sources.scratch import materialize, scratch_scope
 
@@ -134,7 +134,8 @@ def score_documents(
     identifiers are scored each on its own. Other columns are ignored, and an empty table has no scores.
 
     The counts of up to ``n_common`` of the most frequent tokens are broadcast. All other tokens meet theirs
-    in a join, which the frequent ones can therefore not skew. The number has no bearing on the result.
+    in a join, which splits any that were rare in training but are frequent here. The number has no bearing on
+    the result.
     """
     common = common_tokens(model.counts, n_common)
     log_counts = np.log10(common["n"].to_numpy() + SMOOTHING)
@@ -145,7 +146,7 @@ def score_documents(
 
     mentions = scored.select("row_no", F.explode("rare_tokens").alias("token"))
     of_rare_tokens = (
-        shuffle_join(mentions, model.counts, ["token"], "left")
+        salted_join(mentions, model.counts, ["token"], "left")
         .groupBy("row_no")
         .agg(
             F.count_if(F.isnull("n")).alias("n_unknown"),

@@ -28,7 +28,7 @@ from shelfcast.llm.groups import numbered, salt_of, with_group_minima
 from shelfcast.llm.kernels import shingles
 from shelfcast.llm.rows import ROW_KEY, pick, row_key, with_fields
 from shelfcast.llm.text import kernel_udf, text_or_empty
-from shelfcast.operators.joins import lookup_join, shuffle_join
+from shelfcast.operators.joins import lookup_join, salted_join, shuffle_join
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize, materialize_from
 
@@ -130,7 +130,7 @@ def _rows_with_other_sets(
     spellings = materialize(fetched.groupBy("set_key", "text").agg(F.max("is_first").alias("is_first")))
 
     firsts = spellings.where("is_first").select("set_key", F.col("text").alias("first_text"))
-    pairs = shuffle_join(spellings.where(~F.col("is_first")), firsts, ["set_key"])
+    pairs = salted_join(spellings.where(~F.col("is_first")), firsts, ["set_key"])
     unlike = _with_overlap(pairs, "text", "first_text", settings).where(F.col("n_common") != F.col("n_either"))
     if unlike.count() == 0:
         return None
@@ -195,13 +195,18 @@ def _pairs_with_leaders(suspects: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    # Only ``a`` can have very many partners. It comes last, when the rows are heavy enough for Spark to split it.
-    for end in ("b", "a"):
-        pairs = shuffle_join(pairs, texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), [end])
-    measured = _with_overlap(pairs, "a_text", "b_text", settings).drop("a_text", "b_text")
+    measured = _with_overlap(_with_texts(pairs, texts), "a_text", "b_text", settings).drop("a_text", "b_text")
     return measured.where(100 * F.col("n_common") >= settings.min_similarity_percent * F.col("n_either"))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``a_text`` and ``b_text``. The pairs of a set with very many partners are dealt out over the tasks."""
+    pairs = materialize(pairs)
+    for end in ("b", "a"):
+        pairs = salted_join(pairs, texts.selectExpr(f"node AS {end}", f"text AS {end}_text"), [end])
+    return pairs
+
+
 def _with_overlap(pairs: DataFrame, text: str, other_text: str, settings: NearDuplicateSettings) -> DataFrame:
     overlap = partial(shingles.overlap, width=settings.shingle_words)
     return with_fields(pairs, kernel_udf(pairs.sparkSession, overlap, "n_common long, n_either long")(text, other_text))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.csv_fields import column_named
-from shelfcast.operators.joins import lookup_join, unused_name
+from shelfcast.operators.joins import lookup_join, salted_join, unused_name
 
 ROW_KEY = "row_key"
 
@@ -36,14 +36,19 @@ def with_fields(docs: DataFrame, results: Column) -> DataFrame:
 
 def annotate(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     """Every document with the columns of its one row in ``findings``, or with nulls."""
-    name = unused_name(ROW_KEY, docs)
-    return _joined(docs.withColumn(name, key), name, findings, "left")
+    name, results = unused_name(ROW_KEY, docs), unused_name("results", docs)
+    joined = salted_join(docs.withColumn(name, key), _packed(findings, name, results), [name], "left")
+    return _unpacked(joined.drop(name), results)
 
 
 def pick(docs: DataFrame, choices: DataFrame) -> DataFrame:
-    """Every row of ``choices`` with the columns of the document that it names."""
-    name = unused_name(ROW_KEY, docs)
-    return _joined(docs.withColumn(name, row_key(docs)).dropDuplicates([name]), name, choices, "inner")
+    """Every row of ``choices`` with the columns of the document that it names, however many name the same one.
+
+    The choices are counted first, so they are computed twice; materialize them if that is costly.
+    """
+    name, results = unused_name(ROW_KEY, docs), unused_name("results", docs)
+    distinct = docs.withColumn(name, row_key(docs)).dropDuplicates([name])
+    return _unpacked(salted_join(_packed(choices, name, results), distinct, [name]).drop(name), results)
 
 
 def look_up(docs: DataFrame, value: Column, table: DataFrame, key: str) -> DataFrame:
@@ -53,10 +58,8 @@ def look_up(docs: DataFrame, value: Column, table: DataFrame, key: str) -> DataF
     return lookup_join(facts, table.withColumnRenamed(key, name), [name], "left").drop(name)
 
 
-def _joined(keyed: DataFrame, key: str, results: DataFrame, how: str) -> DataFrame:
-    name = unused_name("results", keyed)
-    packed = results.select(F.col(ROW_KEY).alias(key), F.struct(*results.drop(ROW_KEY).columns).alias(name))
-    return _unpacked(keyed.join(packed.hint("merge"), key, how).drop(key), name)
+def _packed(results: DataFrame, key: str, name: str) -> DataFrame:
+    return results.select(F.col(ROW_KEY).alias(key), F.struct(*results.drop(ROW_KEY).columns).alias(name))
 
 
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
