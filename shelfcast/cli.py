@@ -309,14 +309,20 @@ def _publish(args: Namespace, inputs: Inputs, store: Store) -> None:
     forecasting.publish_forecasts(inputs.read(tables.ISSUED_FORECASTS), store)
 
 
-@command("ingest", {"kind": dict(choices=("sales", "products"))})
+@command(
+    "ingest",
+    {
+        "kind": dict(choices=("sales", "products")),
+        "--modified-after": dict(type=_utc_time, help="skip files last written before this UTC time (default: none)"),
+    },
+)
 def _ingest(args: Namespace, inputs: Inputs, store: Store) -> None:
     """Load new and corrected CSV files from sales_export or product_export, setting bad lines aside."""
     job, export = {
         "sales": (ingest.ingest_sales, tables.SALES_EXPORT),
         "products": (ingest.ingest_products, tables.PRODUCT_EXPORT),
     }[args.kind]
-    job(read_lines(store.spark, inputs.location(export), export), store)
+    job(read_lines(store.spark, inputs.location(export), export, args.modified_after), store)
 
 
 @command("merge", {"delivery": dict(help="the delivery's name; rows that were merged under it are skipped")})

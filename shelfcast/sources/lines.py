@@ -1,5 +1,8 @@
 """CSV exports as numbered lines: ``file_path``, ``file_name``, ``line_no`` and ``line_text``."""
 
+import re
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,32 +15,50 @@ from shelfcast.sources.tables import Table
 
 _SPLIT = ("uri", "block_start")
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
-def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, table: Table, modified_after: datetime | None = None) -> DataFrame:
     """The lines of all files at or below ``path``, or of a Parquet table that already holds them.
 
     A file without a single byte has one empty line, so that a load can tell that it was emptied.
+
+    With ``modified_after``, files last written before that second are never opened, so a load costs what has arrived
+    since and not what the folder holds. A Parquet table is always read whole.
     """
     if has_extension(spark, path, "parquet"):
         return lines_below(read_table(spark, path, table), files.qualified_path(spark, path))
-    scanned = scan_text(spark.read, path)
+    scanned = scan_text(spark.read, _recent_files(spark, path, modified_after) if modified_after else path)
     positioned, splits = _positions(scanned, path)
     lines, listed = _numbered(positioned, splits), scanned.inputFiles()
     if len(listed) == splits.select("uri").distinct().count():
         return lines
-    named = local_rows(spark, zip(listed), "uri string").select(*_file_names(spark, path))
-    empty = shuffle_join(named.distinct(), splits, ["file_path"], "left_anti")
+    empty = shuffle_join(_files_at(spark, listed, path), splits, ["file_path"], "left_anti")
     return lines.unionByName(empty.withColumns({"line_no": F.lit(1), "line_text": F.lit("")}))
 
 
+def _recent_files(spark: SparkSession, folder: str, modified_after: datetime) -> list[str]:
+    """Patterns that each match one file modified after that time. They are no more than Spark itself has listed.
+
+    A file in parts is taken whole if any part is recent, or its older parts would seem to have been deleted.
+    """
+    reader = spark.read.options(modifiedAfter=f"{modified_after.astimezone(UTC):%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+    recent = _files_at(spark, scan_text(reader, folder).inputFiles(), folder)
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", row.file_path) for row in recent.collect()]
+
+
+def _files_at(spark: SparkSession, uris: list[str], folder: str) -> DataFrame:
+    return local_rows(spark, zip(uris), "uri string").select(*_file_names(spark, folder)).distinct()
+
+
 def lines_below(lines: DataFrame, folder: str) -> DataFrame:
     """Give a ``file_path`` to lines that only have a ``file_name``."""
     return lines.select(F.concat(F.lit(f"{folder}/"), "file_name").alias("file_path"), "*")
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line below ``folder`` with the file split that it was read from."""
-    lines = reader.schema("line_text string").option("recursiveFileLookup", True).text(folder)
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Every line at or below ``paths`` with the file split that it was read from."""
+    lines = reader.schema("line_text string").option("recursiveFileLookup", True).text(paths)
     return lines.select("line_text", "_metadata.file_path", "_metadata.file_block_start").toDF("line_text", *_SPLIT)
 
 

@@ -1,10 +1,12 @@
 """Loading export files again after they were corrected. All lines, the broken ones too, are made up for the tests."""
 
 import os
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from shelfcast import cli
 from shelfcast.operators import running
 from shelfcast.operators.joins import BROADCAST_SETTING
 from shelfcast.plans import ingest
@@ -17,6 +19,8 @@ from tests.expectations import assert_same_rows
 HEADER = "date,sku_id,category,quantity"
 PRICE_HEADER = "SKU ID,product category,price in birr"
 
+LAST_LOAD = datetime(2023, 1, 6, 2, tzinfo=UTC)
+
 
 def sales(*quantities: object, day: int = 5) -> list[str]:
     return [HEADER, *(f"2023-01-{day:02},A,Tea,{quantity}" for quantity in quantities)]
@@ -38,6 +42,13 @@ def quantities(store: Store) -> list[float]:
     return column(store.read(tables.LOADED_SALES), "quantity")
 
 
+def write_at(folder: Path, minutes_after_last_load: int, contents: dict[str, list[str]]) -> None:
+    write_files(folder, contents)
+    moment = (LAST_LOAD + timedelta(minutes=minutes_after_last_load)).timestamp()
+    for name in contents:
+        os.utime(folder / name, (moment, moment))
+
+
 def assert_equals_a_fresh_load(store: Store, folder: Path) -> None:
     fresh = Store.temporary(store.spark)
     load(fresh, folder)
@@ -66,6 +77,29 @@ def test_every_kind_of_change_leaves_what_a_fresh_load_would(store, configure, t
     assert_equals_a_fresh_load(store, folder)
 
 
+def test_only_recent_files_are_opened_and_one_in_parts_is_taken_whole(spark, tmp_path):
+    folder, odd_name = tmp_path / "50% of a+b", "till [1]{a,b}*.csv"
+    write_at(folder, -1, {"till 1a.csv": sales(1), "old and empty.csv": [], "big.csv/part-0": sales(2)})
+    write_at(folder, 1, {odd_name: sales(3), "emptied.csv": [], "big.csv/part-1": sales(4)})
+
+    recent = read_lines(spark, str(folder), tables.SALES_EXPORT, LAST_LOAD)
+    assert dict(recent.groupBy("file_name").count().collect()) == {odd_name: 2, "emptied.csv": 1, "big.csv": 4}
+    assert read_lines(spark, str(folder), tables.SALES_EXPORT, LAST_LOAD + timedelta(minutes=2)).isEmpty()
+
+
+def test_loading_only_recent_files_leaves_what_a_fresh_load_would(store, tmp_path):
+    write_at(tmp_path, -1, {"old.csv": sales(1, "?"), "mended.csv": sales(2, "3 pcs"), "big.csv/part-0": sales(4)})
+    load(store, tmp_path)
+    write_at(tmp_path, 1, {"mended.csv": sales(2, 3), "big.csv/part-1": sales(5), "new.csv": sales(6)})
+    write_at(tmp_path, -1, {"backdated.csv": sales(7)})
+
+    places = ["--input", f"sales_export={tmp_path}", "--output", store.root]
+    assert cli.main(["ingest", "sales", "--modified-after", f"{LAST_LOAD:%Y-%m-%dT%H:%M}", *places]) == 0
+    assert quantities(store) == [1, 2, 3, 4, 5, 6]
+    assert load(store, tmp_path) == {"backdated": "new"}
+    assert_equals_a_fresh_load(store, tmp_path)
+
+
 def test_a_correction_may_keep_size_and_time_and_may_be_undone(store, tmp_path):
     load(store, tmp_path, till=sales(1, 2))
     written = (tmp_path / "till.csv").stat()
