@@ -11,6 +11,7 @@ from shelfcast.llm.kernels.projected_search import Projection, Search, Shard, ch
 from shelfcast.llm.neighbours import IndexSettings, build_index, nearest_neighbours
 from shelfcast.llm.queries import nearest_embeddings
 from tests.llm.corpus import documents, in_any_order, with_clashes
+from tests.test_executor_loss import lose_shuffle_output_and_cached_blocks
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 SMALL_SHARDS = IndexSettings(shard_rows=100, max_top_depth=3)
@@ -103,6 +104,15 @@ def test_recall_on_the_sample_embeddings(spark, sample_shop):
     assert recall(rounded(result), brute_force(rows, [row for row in rows if row[0] % 100 == 0])) >= 0.9
 
 
+def test_an_index_and_its_answers_outlive_their_executors(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(300, 6)).tolist()))
+    index = build_index(documents(spark, rows, EMBEDDINGS).repartition(3), SMALL_SHARDS)
+    lose_shuffle_output_and_cached_blocks(spark)
+    found = nearest_neighbours(index, documents(spark, rows[::30], EMBEDDINGS), confidence=1)
+    lose_shuffle_output_and_cached_blocks(spark)
+    assert sorted(rounded(found)) == brute_force(rows, rows[::30])
+
+
 @pytest.mark.parametrize("n_rows, n_queries", [(0, 2), (3, 0), (3, 2)])
 def test_too_few_rows_give_all_there_are(spark, n_rows, n_queries):
     rows = [(n, [n + 1.0, 2.0]) for n in range(3)]

@@ -6,6 +6,7 @@ import pytest
 from shelfcast.llm.kernels.eigen import eigenpairs, pivoted_cholesky
 from shelfcast.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.corpus import documents, with_clashes
+from tests.test_executor_loss import lose_shuffle_output_and_cached_blocks
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf]]
 
@@ -73,3 +74,13 @@ def test_without_variance_there_are_no_components(spark, vectors):
     model = fit_whitening(rows, 16)
     assert [row.whitened for row in whiten(rows, model).collect()] == [None if v is None else [] for v in vectors]
     assert (len(model.explained), identity_error(rows, model)) == (0, 0)
+
+
+def test_whitened_rows_outlive_their_executors(spark):
+    vectors = np.random.default_rng(5).normal(size=(200, 4)) * [8, 4, 2, 1]
+    rows = embeddings(spark, vectors.tolist()).repartition(3)
+    whitened = whiten(rows, fit_whitening(rows)).select("vec_id", "whitened")
+    before = np.array([row.whitened for row in sorted(whitened.collect())])
+    lose_shuffle_output_and_cached_blocks(spark)
+    assert np.array([row.whitened for row in sorted(whitened.collect())]) == pytest.approx(before)
+    assert np.cov(before.T, bias=True) == pytest.approx(np.eye(4))
