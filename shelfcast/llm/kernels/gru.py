@@ -1,10 +1,9 @@
 """A gated recurrent network with a class-factored softmax, run on many sequences side by side.
 
-Sequences lie in the columns ("lanes") of a grid whose rows are time steps. Each ends with ``END``, which also
-serves as the next one's first input and clears the state. Logits are in bits.
+Sequences form one stream, which is cut into the columns ("lanes") of a grid whose rows are time steps. Each sequence
+ends with ``END``, which also serves as the next one's first input and clears the state. Logits are in bits.
 """
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,13 +11,17 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from shelfcast.llm.kernels.batches import offsets_of
 from shelfcast.llm.kernels.descent import Adam, Shapes, named_parts, zero_weights
 
 END = 0
 
 MAX_LANES = 512
 
+# The start of a lane is scored twice, so a lane should be much longer than the state usually remembers.
+_MIN_LANE_STEPS = 1024
+# States that are no more than this many roundings apart count as the same.
+_ROUNDINGS = 64
+
 
 @dataclass(frozen=True)
 class Network:
@@ -61,24 +64,36 @@ class Network:
         return weights
 
     def log2_likelihoods(self, weights: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The log probability of each whole sequence in ``units``; the state is carried from window to window."""
-        lengths = np.diff(np.flatnonzero(units == END), prepend=-1)
-        bounds = offsets_of(lengths)
-        places, shape = _pack_lanes(lengths)
-        targets = np.full(shape, END, units.dtype)
-        for place, start, end in zip(places, bounds[:-1], bounds[1:], strict=True):
-            targets[place] = units[start:end]
-
-        parts, bits = named_parts(weights, self.shapes), np.empty(shape, weights.dtype)
-        for steps, recurrence in self._windows(parts, targets):
-            bits[steps] = _FactoredSoftmax(parts, recurrence.states, targets[steps]).log2_probabilities()
-        return np.array([bits[place].sum(dtype=np.float64) for place in places])
+        """The log probability of each whole sequence in ``units``; the state is carried across windows and lanes.
+
+        A lane must start from the state in which the one before it ends, which is not known at first. So the lanes
+        are swept again from the latest such states, each only until it is back on its earlier course. A network that
+        forgets needs little more than one sweep, however long a sequence is. One that never does needs one per lane.
+        """
+        parts, n_lanes = named_parts(weights, self.shapes), min(len(units) // _MIN_LANE_STEPS + 1, MAX_LANES)
+        inputs, targets = _in_lanes(np.roll(units, 1), n_lanes), _in_lanes(units, n_lanes)
+        starts, tolerance = range(0, len(targets), self.window), _ROUNDINGS * np.finfo(weights.dtype).eps
+        courses = np.full((len(starts), self.hidden_size, n_lanes), np.inf, weights.dtype)
+        at_ends, bits = np.zeros(courses.shape[1:], weights.dtype), np.empty(targets.shape, weights.dtype)
+
+        for first_unsettled in range(n_lanes):
+            lanes = np.arange(first_unsettled, n_lanes)
+            state = at_ends[:, lanes - 1]
+            for start, earlier in zip(starts, courses, strict=True):
+                is_off_course = np.abs(state - earlier[:, lanes]).max(axis=0) > tolerance
+                lanes, state = lanes[is_off_course], state[:, is_off_course]
+                if not len(lanes):
+                    return _sums_by_sequence(bits, units)
+                window = slice(start, start + self.window), lanes
+                states = _Recurrence(parts, inputs[window], state).states
+                bits[window] = _FactoredSoftmax(parts, states, targets[window]).log2_probabilities()
+                earlier[:, lanes], state = state, states[-1]
+            at_ends[:, lanes] = state
+        return _sums_by_sequence(bits, units)
 
     def train(self, optimiser: Adam, units: np.ndarray, rate: float, n_lanes: int) -> None:
         """One pass of truncated backpropagation: the state crosses a window's start, but gradients do not."""
-        # The stream wraps around to fill the last lane.
-        targets = np.resize(units, (n_lanes, -(-len(units) // n_lanes))).T.copy()
-        for gradient in self.gradients(optimiser.weights, targets):
+        for gradient in self.gradients(optimiser.weights, _in_lanes(units, n_lanes)):
             optimiser.step(gradient, rate)
 
     def gradients(self, weights: np.ndarray, targets: np.ndarray) -> Iterator[np.ndarray]:
@@ -86,31 +101,23 @@ class Network:
         parts = named_parts(weights, self.shapes)
         gradient = np.zeros_like(weights)
         slopes = named_parts(gradient, self.shapes)
-        for steps, recurrence in self._windows(parts, targets):
-            recurrence.backward(_FactoredSoftmax(parts, recurrence.states, targets[steps]).backward(slopes), slopes)
-            yield gradient / targets[steps].size
-
-    def _windows(self, parts: SimpleNamespace, targets: np.ndarray) -> Iterator[tuple[slice, "_Recurrence"]]:
         inputs = np.insert(targets[:-1], 0, END, axis=0)
-        state = np.zeros((self.hidden_size, targets.shape[1]), parts.embedding.dtype)
+        state = np.zeros((self.hidden_size, targets.shape[1]), weights.dtype)
         for start in range(0, len(targets), self.window):
             steps = slice(start, start + self.window)
             recurrence = _Recurrence(parts, inputs[steps], state)
             state = recurrence.states[-1]
-            yield steps, recurrence
-
-
-def _pack_lanes(lengths: np.ndarray) -> tuple[list[tuple[slice, int]], tuple[int, int]]:
-    """Place each sequence whole in the emptiest lane, longest first. Returns the places and the grid's shape."""
-    n_lanes = int(np.clip(lengths.sum() // lengths.max(initial=1), 1, MAX_LANES))
-    lanes = [(0, lane) for lane in range(n_lanes)]
-    places = {}
-    for number in np.argsort(-lengths, kind="stable").tolist():
-        start, lane = lanes[0]
-        end = start + int(lengths[number])
-        places[number] = slice(start, end), lane
-        heapq.heapreplace(lanes, (end, lane))
-    return [places[number] for number in range(len(lengths))], (max(lanes)[0], n_lanes)
+            recurrence.backward(_FactoredSoftmax(parts, recurrence.states, targets[steps]).backward(slopes), slopes)
+            yield gradient / targets[steps].size
+
+
+def _in_lanes(stream: np.ndarray, n_lanes: int) -> np.ndarray:
+    """The stream as a grid of steps by lanes. It wraps around to fill the grid."""
+    return np.resize(stream, (n_lanes, -(-len(stream) // n_lanes))).T.copy()
+
+
+def _sums_by_sequence(grid: np.ndarray, units: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(grid.T.ravel()[: len(units)], np.flatnonzero(np.roll(units, 1) == END), dtype=np.float64)
 
 
 class _Recurrence:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm import language_model
+from shelfcast.llm.kernels import gru
 from shelfcast.llm.kernels.descent import named_parts
 from shelfcast.llm.kernels.gru import END, Network
 from shelfcast.llm.kernels.tokens import tokenize
@@ -50,6 +51,27 @@ def test_state_is_carried_across_windows_but_not_across_documents():
     assert TINY.log2_likelihoods(weights, np.concatenate(sequences)) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("update_bias", [0, -4], ids=["forgetful", "long memory"])
+@pytest.mark.parametrize("lane_steps", [1, 7, 150])
+def test_state_is_carried_from_lane_to_lane(monkeypatch, lane_steps, update_bias):
+    monkeypatch.setattr(gru, "_MIN_LANE_STEPS", lane_steps)
+    draw, weights = np.random.default_rng(3), random_weights(TINY)
+    named_parts(weights, TINY.shapes).gate_bias[TINY.hidden_size : 2 * TINY.hidden_size] = update_bias
+    sequences = [[*draw.integers(1, TINY.n_units, length), END] for length in (5, 600, 0, 0, 6, 90)]
+    expected = [plain_log2_likelihood(TINY, weights, sequence) for sequence in sequences]
+    assert TINY.log2_likelihoods(weights, np.concatenate(sequences)) == pytest.approx(expected, rel=1e-11)
+
+
+def test_one_long_text_is_scored_in_many_lanes_at_once(monkeypatch):
+    windows, recurrence = [], gru._Recurrence
+    monkeypatch.setattr(
+        gru, "_Recurrence", lambda parts, inputs, state: windows.append(inputs) or recurrence(parts, inputs, state)
+    )
+    units = np.append(np.random.default_rng(4).integers(1, TINY.n_units, 100_000), END)
+    TINY.log2_likelihoods(random_weights(TINY).astype(np.float32), units)
+    assert sum(map(len, windows)) < 0.02 * len(units) and sum(map(np.size, windows)) < 1.2 * len(units)
+
+
 def test_backpropagation_matches_finite_differences():
     network, weights = replace(TINY, window=6), random_weights(TINY)
     lanes = np.array([[3, 7, END, 11, 2, END], [5, 5, 9, 1, 4, END]])
