@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import LABEL
 from shelfcast.functions.errors import non_negative
 from shelfcast.models.common import require_rows
+from shelfcast.models.packed_trees import PackedRows, needs_packing
 from shelfcast.models.tree_features import WORKING_COLUMNS, TreeInputs, feature_stages
 from shelfcast.session import run_together
 
@@ -44,18 +45,22 @@ def fit_two_stage(rows: DataFrame, settings: ForestSettings = ForestSettings())
     sized_rows = rows if rows.where(is_sold).isEmpty() else rows.where(is_sold)
 
     def fit(stage_rows: DataFrame, label: Column, output: str) -> PipelineModel:
-        inputs = TreeInputs.of(stage_rows.withColumn("label", label))
-        forest = RandomForestRegressor(
-            predictionCol=output,
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            seed=settings.seed,
-            **inputs.learner_options(settings.min_leaf_rows),
-        )
-        return PipelineModel([*feature_stages(), forest.fit(inputs.rows)])
+        return PipelineModel([*feature_stages(), _fit_forest(stage_rows, label, output, settings)])
 
     stages = [
         lambda: fit(rows, is_sold.cast("double"), "sale_probability"),
         lambda: fit(sized_rows, non_negative(LABEL), "size_if_sold"),
     ]
     return TwoStageModel(*run_together(rows.sparkSession, stages))
+
+
+def _fit_forest(rows: DataFrame, label: Column, output: str, settings: ForestSettings) -> RandomForestRegressionModel:
+    params = {"predictionCol": output, "numTrees": settings.n_trees, "maxDepth": settings.max_depth}
+    if needs_packing(rows.count(), settings.n_trees):
+        binning, _ = feature_stages()
+        with PackedRows.of(binning.transform(rows), label=label, draw=F.hash(*rows.columns)) as packed:
+            trees = packed.grow_forest(settings.n_trees, settings.max_depth, settings.min_leaf_rows, settings.seed)
+            return packed.as_model(RandomForestRegressionModel, trees, seed=settings.seed, **params)
+    inputs = TreeInputs.of(rows.withColumn("label", label))
+    options = inputs.learner_options(settings.min_leaf_rows)
+    return RandomForestRegressor(seed=settings.seed, **params, **options).fit(inputs.rows)
