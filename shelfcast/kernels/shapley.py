@@ -3,9 +3,12 @@
 A leaf is a box: one interval per feature. A mix of a row and the baseline lands in it only if it takes from
 the row every feature on which the baseline misses the box, and from the baseline every feature on which the
 row misses it. How often a feature tips that balance depends on just the sizes of those two sets.
+
+Rows that fall on the same side of all of a tree's splits get the same values from it, which are worked out once.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from math import comb
 
 import numpy as np
@@ -23,6 +26,7 @@ class TreeExplainer:
     lower: np.ndarray
     upper: np.ndarray
     leaf_value: np.ndarray
+    tree_no: np.ndarray
     fill_values: np.ndarray
     baseline: np.ndarray
 
@@ -41,18 +45,37 @@ class TreeExplainer:
             level = np.concatenate([left[splits], right[splits]])
         # A missing value that is not filled always goes right, as an infinite one does.
         fill_values = np.where(np.isnan(trees.fill_values), np.inf, trees.fill_values)
-        return cls(lower[is_leaf], upper[is_leaf], trees.leaf_value[is_leaf], fill_values, baseline)
+        tree_no = trees.roots.searchsorted(np.flatnonzero(is_leaf), side="right")
+        return cls(lower[is_leaf], upper[is_leaf], trees.leaf_value[is_leaf], tree_no, fill_values, baseline)
 
     def contributions(self, features: np.ndarray) -> np.ndarray:
         """What each feature of each row adds to the baseline's prediction."""
         filled = np.where(np.isnan(features), self.fill_values, features)
-        n_chunks = 1 + len(filled) * len(self.leaf_value) // _PAIRS_PER_CHUNK
+        columns, total = filled.T.copy(), np.zeros_like(filled)
+        for tree, edges in self._trees:
+            examples, kind = _kinds_of_rows(columns, edges)
+            total += tree._explain_all(filled[examples]).take(kind, axis=0)
+        return total
+
+    @cached_property
+    def _trees(self) -> list[tuple["TreeExplainer", list[np.ndarray]]]:
+        """Each tree on its own, with the values at which it splits each feature."""
+        trees, per_leaf = [], ("lower", "upper", "leaf_value", "tree_no")
+        for leaves in np.split(np.arange(len(self.tree_no)), np.flatnonzero(np.diff(self.tree_no)) + 1):
+            tree = replace(self, **{name: getattr(self, name)[leaves] for name in per_leaf})
+            bounds = np.vstack([tree.lower, tree.upper]).T
+            trees.append((tree, [np.unique(ends[(ends < np.inf) & np.isfinite(ends).any()]) for ends in bounds]))
+        return trees
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         needs_row = (self.baseline <= self.lower) | (self.baseline > self.upper)
         bounded = [np.flatnonzero(column) for column in (np.isfinite(self.lower) | np.isfinite(self.upper)).T]
-        chances = _tipping_chances(len(self.baseline))
-        return np.concatenate(
-            [self._explain(chunk, needs_row, bounded, chances) for chunk in np.array_split(filled, n_chunks)]
-        )
+        return needs_row, bounded, _tipping_chances(len(self.baseline))
+
+    def _explain_all(self, rows: np.ndarray) -> np.ndarray:
+        n_chunks = 1 + len(rows) * len(self.leaf_value) // _PAIRS_PER_CHUNK
+        return np.concatenate([self._explain(chunk, *self._layout) for chunk in np.array_split(rows, n_chunks)])
 
     def _explain(
         self, rows: np.ndarray, needs_row: np.ndarray, bounded: list[np.ndarray], chances: np.ndarray
@@ -72,6 +95,21 @@ class TreeExplainer:
         return gains - np.column_stack(losses)
 
 
+def _kinds_of_rows(columns: np.ndarray, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each kind that the ``edges`` of the features tell apart, and for every row the number of its kind."""
+    key, n_keys = np.zeros(columns.shape[1], dtype=np.int64), 1
+    for values, ends in zip(columns, edges, strict=True):
+        if len(ends):
+            if n_keys * (len(ends) + 1) >= 2**63:
+                key, n_keys = np.unique(key, return_inverse=True)[1], len(key)
+            rank = (values > ends[:, np.newaxis]).sum(axis=0, dtype=np.min_scalar_type(len(ends)))
+            key, n_keys = key * (len(ends) + 1) + rank, n_keys * (len(ends) + 1)
+    kinds, kind = np.unique(key, return_inverse=True)
+    examples = np.empty(len(kinds), dtype=np.intp)
+    examples[kind] = np.arange(len(kind))
+    return examples, kind
+
+
 def _tipping_chances(n_features: int) -> np.ndarray:
     """At [a, b], the share of orders in which a given one of a features comes after the rest and before b others."""
     sizes = range(n_features + 1)

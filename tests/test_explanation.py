@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.defaults import FEATURES
+from shelfcast.kernels.shapley import TreeExplainer
 from shelfcast.models.explanation import contributions
 from shelfcast.models.trees import TreeModel
 from shelfcast.queries.training import explain_tree_forecasts
@@ -51,3 +52,19 @@ def test_monthly_terms_add_up_to_the_unclipped_predictions(spark, awkward_shop,
     medians = expected_inputs.query("split_name == 'train'")[list(FEATURES)].median()
     baseline = explained.query("term == 'baseline'")
     assert np.allclose(baseline.contribution_qty / baseline.n_days, sum_of_leaves(tree_rows(), medians))
+
+
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(spark, monkeypatch):
+    model = TreeModel.load(local_rows(spark, tree_rows(), tables.TREE_NODES.schema))
+    explainer, pairs, explain = TreeExplainer.of(model.predictor(), np.full(15, 2.0)), [], TreeExplainer._explain
+
+    def counted(tree, rows, *more):
+        pairs.append(len(rows) * len(tree.leaf_value))
+        return explain(tree, rows, *more)
+
+    monkeypatch.setattr(TreeExplainer, "_explain", counted)
+    rows = np.random.default_rng(5).uniform(-1, 6, (10_000, len(FEATURES)))
+    found = explainer.contributions(rows)
+    assert sum(pairs) < len(rows) * len(explainer.leaf_value) / 4
+    for position in (0, 4_321, -1):
+        assert found[position] == pytest.approx(by_definition(tree_rows(), rows[position])[1:], abs=1e-9)
