@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import BASE_FEATURES, LABEL, TOLERANCE
+from shelfcast.defaults import BASE_FEATURES, LABEL, TOLERANCE, WARM_UP_DAYS
 from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.features import Splits, panel_for, with_base_features
 from shelfcast.operators.joins import even_lookup_join, shuffle_join
@@ -18,6 +18,9 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 _KEY = ("sku_id", "sale_date")
 
+# A date for each of so many groups of SKUs can be broadcast, however many SKUs there are.
+_SKU_GROUPS = 1 << 18
+
 
 def feature_changes(
     stored: DataFrame, sales: DataFrame, calendar: Calendar, split_date: date, received_since: datetime | None = None
@@ -29,16 +32,31 @@ def feature_changes(
     recomputed from the first day that a newer sale can reach; without it, everything is.
     """
     splits = Splits.of_sales(sales, calendar, split_date)
-    scope = materialize(_first_days_to_refresh(sales, Span.of(stored), splits.days, received_since))
-
-    panel = panel_for(sales, splits)
+    stored_days = Span.of(stored)
+    first_days = _first_days_to_refresh(sales, stored_days, splits.days, received_since)
+    # A stored SKU that has vanished from the sales has no first day, and all its rows are deleted.
+    skus = shuffle_join(stored.select("sku_id").distinct(), first_days, ["sku_id"], "full")
+    scope = materialize(skus.withColumn("refresh_from", F.coalesce("refresh_from", date_literal(stored_days.first))))
+
+    # Sales too old for any refreshed feature only tell their SKU's category, so they can share a date off the panel.
+    is_needed = F.datediff("group_from", "sale_date") <= WARM_UP_DAYS
+    off_the_panel = F.date_sub(date_literal(splits.days.first), WARM_UP_DAYS + 1)
+    day = F.when(is_needed, F.col("sale_date")).otherwise(off_the_panel)
+    panel = panel_for(_with_group_start(keyed_sales(sales), scope).withColumn("sale_date", day), splits)
     days = panel.unfold(shuffle_join(panel.skus(), scope, ["sku_id"]), splits.days, since=F.col("refresh_from"))
-    # A stored SKU that has vanished from the sales has no scope, and all its rows are deleted.
-    is_in_scope = F.isnull("refresh_from") | (F.col("sale_date") >= F.col("refresh_from"))
-    old = even_lookup_join(stored, scope, ["sku_id"], "left").where(is_in_scope)
+
+    candidates = _with_group_start(stored, scope).where(F.col("sale_date") >= F.col("group_from"))
+    old = even_lookup_join(candidates, scope, ["sku_id"]).where(F.col("sale_date") >= F.col("refresh_from"))
     return _differences(old, with_base_features(days, calendar, splits))
 
 
+def _with_group_start(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """Add ``group_from``, the earliest ``refresh_from`` in the hash group of the row's SKU, without a shuffle."""
+    group = F.pmod(F.hash("sku_id"), F.lit(_SKU_GROUPS))
+    starts = scope.groupBy(group.alias("sku_group")).agg(F.min("refresh_from").alias("group_from"))
+    return rows.withColumn("sku_group", group).join(F.broadcast(starts), "sku_group", "left").drop("sku_group")
+
+
 def _first_days_to_refresh(
     sales: DataFrame, stored_days: Span, days: Span, received_since: datetime | None
 ) -> DataFrame:
@@ -74,7 +92,14 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows with the changes applied, and each SKU's rows in one partition."""
+    """The stored rows with the changes applied, and each changed month of a SKU in one partition.
+
+    Months before the first change to a SKU's hash group are passed on without a shuffle.
+    """
     outdated = changes.where(F.col("change_type") != INSERT).select(*_KEY)
     incoming = changes.where(F.col("change_type") != DELETE).select(*stored.columns)
-    return even_lookup_join(stored, outdated, _KEY, "left_anti").unionByName(incoming).repartition("sku_id")
+    marked = _with_group_start(stored, changes.withColumn("refresh_from", F.trunc("sale_date", "month")))
+    may_change = F.coalesce(F.col("sale_date") >= F.col("group_from"), F.lit(False))
+    candidates, untouched = (marked.where(is_wanted).select(*stored.columns) for is_wanted in (may_change, ~may_change))
+    changed = even_lookup_join(candidates, outdated, _KEY, "left_anti").unionByName(incoming)
+    return changed.repartition("sku_id").unionByName(untouched)

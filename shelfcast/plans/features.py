@@ -12,13 +12,11 @@ from shelfcast.operators.calendars import Calendar
 from shelfcast.operators.changes import apply_changes, feature_changes
 from shelfcast.operators.encoding import model_inputs_of_grid, model_inputs_of_table
 from shelfcast.operators.features import Splits, time_split, train_and_test_rows
-from shelfcast.operators.panel import SKU_DAY, categories_span, gather_sales, keyed_sales, sku_category_map
+from shelfcast.operators.panel import categories_span, gather_sales, sku_category_map
 from shelfcast.operators.spans import Span
-from shelfcast.operators.tallies import tally
 from shelfcast.plans.reporting import log, log_rows
 from shelfcast.session import run_together
 from shelfcast.sources.readers import Inputs, conform
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import WHOLE_TABLE, MissingOutputError, Snapshot, Store, Transaction
 from shelfcast.sources.tables import EVENTS, PERIODS, TEST, TRAIN, Table
 
@@ -97,17 +95,16 @@ def refresh_feature_splits(
 ) -> DataFrame:
     """Bring the stored train and test tables up to date, and return the rows that changed.
 
-    The sales are read once, and only the months with changes are rewritten. See
-    :func:`~shelfcast.operators.changes.feature_changes` for ``received_since``.
+    The sales are scanned four times, so that only those near a change are shuffled by day. Only the months with changes
+    are rewritten. See :func:`~shelfcast.operators.changes.feature_changes` for ``received_since``.
     """
     with store.transaction() as change:
         if is_imported(change, TRAIN, TEST):
             raise MissingOutputError(f"{store.root} has imported feature tables; build them from sales to refresh them")
-        daily = materialize(tally(keyed_sales(sales), *SKU_DAY))
-        record_categories(change, daily)
+        record_categories(change, sales)
         stored = read_both_splits(change)
         split_date = date.fromisoformat(change.progress["split_date"])
-        changes = change.replace(FEATURE_CHANGES, feature_changes(stored, daily, calendar, split_date, received_since))
+        changes = change.replace(FEATURE_CHANGES, feature_changes(stored, sales, calendar, split_date, received_since))
         by_table = zip((TRAIN, TEST), time_split(changes), strict=True)
         run_together(store.spark, [partial(_apply_to, change, *each) for each in by_table])
     log_rows("Feature changes", changes.groupBy("change_type").count())
