@@ -126,3 +126,12 @@ def test_the_global_linear_fit_is_one_pass_in_the_jvm(spark, plan_of, monkeypatc
     monkeypatch.setattr(type(rows), "collect", lambda result: plans.append(plan_of(result)) or collect(result))
     fit_linear(rows, dict.fromkeys(FEATURES, 0.0))
     assert len(plans) == 1 and not re.search("Python|Arrow", plans[0])
+
+
+def test_the_sums_of_the_global_linear_fit_are_compiled(spark, configure, plan_of, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(50).withColumns({name: F.col("id") * 1.0 for name in (*FEATURES, LABEL)})
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda result: plans.append(plan_of(result)) or collect(result))
+    fit_linear(rows, dict.fromkeys(FEATURES, 0.0))
+    assert len(re.findall(r"\*\(\d+\) HashAggregate", plans[0])) == plans[0].count("HashAggregate") == 2
