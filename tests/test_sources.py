@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import run_together
 from shelfcast.sources import files, tables
+from shelfcast.sources.lines import read_lines
 from shelfcast.sources.readers import Inputs, SchemaError, local_rows, read_table
 from shelfcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
 from shelfcast.sources.store import MissingOutputError, Store
@@ -149,3 +150,15 @@ def test_cluster_must_name_its_checkpoint_folder():
         checkpoint_root(cluster)
     cluster.conf[CHECKPOINT_SETTING] = "hdfs:///shared"
     assert checkpoint_root(cluster) == "hdfs:///shared"
+
+
+def test_many_subfolders_are_listed_by_few_tasks(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"{number}.csv").mkdir()
+        (tmp_path / f"{number}.csv" / "part").write_text("2023-01-05,A,Tea,1\n")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert read_lines(spark, str(tmp_path), tables.SALES_EXPORT).count() == 100
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage_id) for job in jobs for stage_id in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 100
