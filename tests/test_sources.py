@@ -152,6 +152,13 @@ def test_cluster_must_name_its_checkpoint_folder():
     assert checkpoint_root(cluster) == "hdfs:///shared"
 
 
+def test_file_names_stay_in_the_jvm_unless_a_file_is_empty(spark, tmp_path, monkeypatch):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text("2023-01-05,A,Tea,1\n")
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("Every name was fetched"))
+    assert read_lines(spark, str(tmp_path), tables.SALES_EXPORT).count() == 3
+
+
 def test_many_subfolders_are_listed_by_few_tasks(spark, tmp_path):
     for number in range(100):
         (tmp_path / f"{number}.csv").mkdir()
