@@ -1,12 +1,18 @@
 """What keeps the work on imported feature tables in proportion to their size."""
 
 import re
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from shelfcast.operators import encoding
 from shelfcast.operators.encoding import model_inputs_of_table
 from shelfcast.operators.ordering import BLOCK, with_key_blocks
-from shelfcast.sources.readers import read_table
+from shelfcast.plans import features, training
+from shelfcast.session import saving_disk
+from shelfcast.sources.readers import Inputs, read_table
+from shelfcast.sources.store import Store
 from shelfcast.sources.tables import TRAIN
 from tests.builders import column, write_files
 from tests.test_plans import JIT_LIMIT
@@ -35,3 +41,42 @@ def test_blocks_rise_with_their_keys(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 6)
     blocks = column(with_key_blocks(imported_rows(spark, tmp_path), "sku_id"), BLOCK, "sku_id")
     assert blocks == sorted(blocks) and set(blocks) == set(range(6))
+
+
+def test_the_hash_of_a_row_is_not_shuffled_with_it(spark, tmp_path, capsys):
+    model_inputs_of_table(imported_rows(spark, tmp_path)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("tie_break" in columns for columns in shuffled)
+
+
+def test_more_rows_are_sorted_in_more_tasks_to_the_same_inputs(spark, tmp_path, monkeypatch):
+    rows = imported_rows(spark, tmp_path).withColumn("target_qty", F.crc32("sku_id") % 10 * 1.0)
+    expected = sorted(model_inputs_of_table(rows).collect())
+    monkeypatch.setattr(encoding, "_ROWS_PER_BLOCK", 4)
+    inputs = model_inputs_of_table(rows)
+    assert inputs.rdd.getNumPartitions() == 10 and sorted(inputs.collect()) == expected
+
+
+def test_imported_rows_and_their_inputs_are_stored_tightly(spark, tmp_path):
+    imported_rows(spark, tmp_path)
+    store = Store(spark, str(tmp_path / "store"))
+    features.import_feature_splits(Inputs(spark, str(tmp_path)), store)
+    with store.transaction() as change:
+        assert training.train_inputs_of(change).count() == 40
+    assert {part.suffixes[-2] for part in tmp_path.glob("store/*/*/part-*")} == {".zstd"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
+def test_a_write_that_saves_disk_leaves_no_shuffle_files(spark, tmp_path):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    with saving_disk(spark):
+        spark.range(100).repartition(3).write.parquet(str(tmp_path / "rows"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
