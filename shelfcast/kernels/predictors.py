@@ -1,11 +1,15 @@
 """Saved models as arrays. Both score a matrix with one column per feature, where NaN means missing."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 # Rows times trees walked at once; small enough for the working arrays to stay in cache.
 _WALKS_PER_CHUNK = 32_768
+# Splits times trees up to which a model gets lookup tables, at 8 bytes each at most.
+_MAX_TABLE_CELLS = 2_000_000
+_MAX_LEAVES = 64
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,28 @@ class LinearPredictor:
         return prediction
 
 
+@dataclass(frozen=True)
+class LeafTables:
+    """Trees in which every leaf is a bit, so that a row takes one lookup per feature for all of them.
+
+    ``by_feature`` holds a feature's thresholds and, for the values between any two, each tree's leaves that they
+    allow. Of a tree's leaves, all features together allow just one.
+    """
+
+    all_leaves: np.ndarray
+    by_feature: dict[int, tuple[np.ndarray, np.ndarray]]
+    first_leaf: np.ndarray
+    leaf_value: np.ndarray
+
+    def look_up(self, features: np.ndarray) -> np.ndarray:
+        allowed = np.tile(self.all_leaves, (len(features), 1))
+        for feature, (thresholds, table) in self.by_feature.items():
+            allowed &= table.take(thresholds.searchsorted(features[:, feature]), axis=0)
+        # The position of a single bit is the exponent that it has as a float.
+        leaf_no = (allowed.astype(np.float32).view(np.int32) >> 23) - 127
+        return self.leaf_value.take(self.first_leaf + leaf_no).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class TreePredictor:
     """The nodes of all trees in one numbering. A leaf is its own child, so a finished walk stays put."""
@@ -38,7 +64,40 @@ class TreePredictor:
     def predict(self, features: np.ndarray) -> np.ndarray:
         filled = np.where(np.isnan(features), self.fill_values, features)
         n_chunks = 1 + len(filled) * len(self.roots) // _WALKS_PER_CHUNK
-        return np.concatenate([self._walk(chunk) for chunk in np.array_split(filled, n_chunks)])
+        score = self._tables.look_up if self._tables else self._walk
+        return np.concatenate([score(chunk) for chunk in np.array_split(filled, n_chunks)])
+
+    @cached_property
+    def _tables(self) -> LeafTables | None:
+        """The trees as lookup tables, unless they are too large, share nodes or have NaN for a threshold."""
+        nodes, (right, left) = np.arange(len(self.feature)), self.right_then_left.reshape(-1, 2).T
+        is_leaf, tree = (left == nodes) & (right == nodes), self.roots.searchsorted(nodes, side="right") - 1
+        leaves, splits = nodes[is_leaf], nodes[~is_leaf]
+        linked = np.sort(np.concatenate([self.roots, left[splits], right[splits]]))
+        are_apart = np.array_equal(linked, nodes) and (tree[left] == tree).all() and (tree[right] == tree).all()
+        if not len(splits) or not are_apart or np.isnan(self.threshold[splits]).any():
+            return None
+        first_leaf = leaves.searchsorted(self.roots)
+        leaf_no = np.arange(len(leaves)) - first_leaf[tree[leaves]]
+        if leaf_no.max() >= _MAX_LEAVES or len(splits) * len(self.roots) > _MAX_TABLE_CELLS:
+            return None
+
+        below = np.zeros(len(nodes), dtype=np.min_scalar_type(2 ** int(leaf_no.max())))
+        below[leaves] = np.uint64(1) << leaf_no.astype(np.uint64)
+        for _ in range(self.depth):
+            below = below[left] | below[right]
+
+        def table_of(feature: int) -> tuple[np.ndarray, np.ndarray]:
+            own = splits[self.feature[splits] == feature]
+            thresholds, place = np.unique(self.threshold[own], return_inverse=True)
+            lost_above, lost_up_to = np.zeros((2, len(thresholds) + 1, len(self.roots)), dtype=below.dtype)
+            np.bitwise_or.at(lost_above, (place + 1, tree[own]), below[left[own]])
+            np.bitwise_or.at(lost_up_to, (place, tree[own]), below[right[own]])
+            lost = np.bitwise_or.accumulate(lost_above) | np.bitwise_or.accumulate(lost_up_to[::-1])[::-1]
+            return thresholds, ~lost
+
+        by_feature = {feature: table_of(feature) for feature in np.unique(self.feature[splits]).tolist()}
+        return LeafTables(below[self.roots], by_feature, first_leaf, self.leaf_value[leaves])
 
     def _walk(self, features: np.ndarray) -> np.ndarray:
         """Take every row down every tree, one level at a time. NaN is never at most a threshold."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.history import quantity_after
-from shelfcast.functions.stats import total
+from shelfcast.functions.stats import in_order_of, total
 from shelfcast.operators.ordering import BLOCK
 from shelfcast.operators.spans import Span, date_literal, spread_by
 from shelfcast.operators.tallies import count_rows
@@ -18,6 +18,7 @@ SKU_DAY = ("sale_date", "sku_id", "category")
 SALE_DATES = "sku_sales.sale_date"
 
 _SOLD = "days_sold"
+_DAYS_PER_STRETCH = 16
 
 
 def keyed_sales(sales: DataFrame) -> DataFrame:
@@ -51,8 +52,28 @@ def gather_sales(sales: DataFrame) -> DataFrame:
     The outcome stands in for the sales in that function, in :func:`sales_span` and in :meth:`Panel.of_sales`, so a
     job that needs several of them never scans the sales again.
     """
-    daily = spread_by(daily_sku_sales(sales), "sku_id")
-    return materialize(_per_sku_and_category(daily, F.sum("n_rows"), _days_sold(F.lit(True))))
+    stretches = spread_by(_stretches_of_days(sales), "sku_id")
+    days_sold = F.flatten(in_order_of("first_date", _SOLD)).alias(_SOLD)
+    return materialize(_per_sku_and_category(stretches, F.sum("n_rows"), days_sold, dates=("first_date", "last_date")))
+
+
+def _stretches_of_days(sales: DataFrame) -> DataFrame:
+    """:func:`daily_sku_sales` with many days to a row, so that far fewer rows are shuffled, sorted and collected."""
+    sums = [total(F.when(F.col("day") == n, F.col("quantity"))).alias(f"qty_{n}") for n in range(_DAYS_PER_STRETCH)]
+    dates = F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")
+
+    def sale(n: int) -> Column:
+        quantity = F.col(f"qty_{n}")
+        return F.when(quantity != 0, F.struct(F.date_add("start", n).alias("sale_date"), quantity.alias("daily_qty")))
+
+    return (
+        keyed_sales(sales)
+        .withColumn("day", F.pmod(F.unix_date("sale_date"), F.lit(_DAYS_PER_STRETCH)))
+        .groupBy("sku_id", "category", F.date_sub("sale_date", "day").alias("start"))
+        .agg(F.count("*").alias("n_rows"), *dates, *sums)
+        .withColumn(_SOLD, F.array_compact(F.array(*map(sale, range(_DAYS_PER_STRETCH)))))
+        .select("sku_id", "category", "n_rows", "first_date", "last_date", _SOLD)
+    )
 
 
 def _is_gathered(sales: DataFrame) -> bool:
@@ -64,11 +85,13 @@ def _days_sold(is_wanted: Column) -> Column:
     return F.sort_array(F.collect_list(sale)).alias(_SOLD)
 
 
-def _per_sku_and_category(rows: DataFrame, n_rows: Column, *more_aggregates: Column) -> DataFrame:
-    dates = F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")
+def _per_sku_and_category(
+    rows: DataFrame, n_rows: Column, *more_aggregates: Column, dates: tuple[str, str] = ("sale_date", "sale_date")
+) -> DataFrame:
+    span = F.min(dates[0]).alias("first_date"), F.max(dates[1]).alias("last_date")
     return (
         rows.groupBy("sku_id", "category")
-        .agg(n_rows.alias("n_rows"), *dates, *more_aggregates)
+        .agg(n_rows.alias("n_rows"), *span, *more_aggregates)
         .withColumn("is_conflict", F.count("*").over(Window.partitionBy("sku_id")) > 1)
     )
 
